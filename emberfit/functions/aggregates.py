@@ -18,6 +18,10 @@ def _present(column: str) -> str:
     return f"nanvl(double({quoted(column)}), NULL)"
 
 
+def _counted(column: str, weight: str | None) -> str:
+    return f"if({quoted(weight)} > 0, {_present(column)}, NULL)" if weight else _present(column)
+
+
 def _weighted_count(column: str, weight: str) -> str:
     return f"sum(if({_present(column)} IS NULL, 0, {quoted(weight)}))"
 
@@ -36,14 +40,14 @@ def group_mean(column: str, weight: str | None = None, over: Sequence[str] = ())
     return F.expr(f"try_divide({total}, {_weighted_count(column, weight)}{window})")
 
 
-def group_min(column: str) -> Column:
+def group_min(column: str, weight: str | None = None) -> Column:
     """The least value, null without values."""
-    return F.expr(f"min({_present(column)})")
+    return F.expr(f"min({_counted(column, weight)})")
 
 
-def group_max(column: str) -> Column:
+def group_max(column: str, weight: str | None = None) -> Column:
     """The greatest value, null without values."""
-    return F.expr(f"max({_present(column)})")
+    return F.expr(f"max({_counted(column, weight)})")
 
 
 def group_std(column: str) -> Column:

@@ -63,3 +63,13 @@ def evaluated_once(**columns: str) -> str:
     """
     fields = ", ".join(f"{expression} AS {quoted(name)}" for name, expression in columns.items())
     return f"inline(array(struct({fields})))"
+
+
+def compiled_apart(expression: str) -> str:
+    """The same value, in a form that keeps the projection around it out of its stage's one method.
+
+    Whole-stage code generation puts a projection of dozens of columns into a single method. The JVM
+    does not compile methods over 8,000 bytes, and interprets them some twenty times more slowly. A
+    projection that holds a lambda is generated by itself instead, as many small methods.
+    """
+    return f"transform(array({expression}), _same -> _same)[0]"

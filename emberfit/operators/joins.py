@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import listed, quoted
+from emberfit.functions.sql import evaluated_once, listed, quoted
 from emberfit.operators.columns import suffix_columns
 from emberfit.operators.skew import HotKeys, find_hot_keys, salted_join
 from emberfit.sources.workspace import checkpoint
@@ -37,17 +37,16 @@ def dedup_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], pick: str, order_by: Sequence[str], copies: str | None
 ) -> DataFrame:
-    payload = [name for name in df.columns if name not in keys]
-    kept = f"{pick}(struct({listed(payload or keys)}), struct({listed(order_by or payload or keys)}))"
-    return (
-        df.groupBy(*map(quoted, keys))
-        .agg(F.expr(f"{kept} AS _kept"), F.expr("count(*) AS _copies"))
-        .selectExpr(
-            *map(quoted, keys),
-            *(["_kept.*"] if payload else []),
-            *([f"_copies AS {quoted(copies)}"] if copies else []),
-        )
+    """Columns are picked one by one, all from the same row, so that unused ones can be pruned and
+    numeric ones fit a hash aggregate. A picked struct would force a sort on both sides.
+    """
+    payload = [quoted(name) for name in df.columns if name not in keys]
+    order = listed(order_by) or ", ".join(payload)
+    kept = df.groupBy(*map(quoted, keys)).agg(
+        *(F.expr(f"{pick}({name}, ({order})) AS {name}") for name in payload),
+        F.expr("count(*) AS _copies"),
     )
+    return kept.withColumnRenamed("_copies", copies) if copies else kept.drop("_copies")
 
 
 def lookup_join(
@@ -65,11 +64,9 @@ def lookup_join(
     saves counting the keys of ``rows`` again where they are known.
     """
     keys = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
-    added = {name.lower() for name in lookup.columns if name not in keys.values()}
-    if clashes := added & {name.lower() for name in rows.columns}:
-        raise ValueError(f"both sides have the columns {sorted(clashes)}")
     if not unique:
         lookup = dedup_first(lookup, list(keys.values()), order_by).drop(*order_by)
+    _require_new(set(lookup.columns) - set(keys.values()), rows.columns)
     own_name = {theirs: ours for ours, theirs in keys.items()}
     lookup = lookup.toDF(*(own_name.get(name, name) for name in lookup.columns))
     return salted_join(rows, lookup, list(keys), hot or find_hot_keys(rows, list(keys)))
@@ -83,17 +80,7 @@ def attach_endpoints(
     The pair names its ends in ``<index>_0`` and ``<index>_1``. The other columns of ``points`` are
     added once with each suffix.
     """
-    hot = hot or find_hot_keys(pairs, [group])
-    payload = [name for name in points.columns if name not in (group, index)]
-    for end in ENDS:
-        pairs = lookup_join(
-            pairs,
-            suffix_columns(points, payload, f"_{end}"),
-            {group: group, f"{index}_{end}": index},
-            unique=True,
-            hot=hot,
-        )
-    return pairs
+    return enrich(pairs, [], [points], group, index, hot)
 
 
 def enrich(
@@ -106,17 +93,58 @@ def enrich(
 ) -> DataFrame:
     """Widen pairs with side tables that have one row per group, or per group and index.
 
-    Side tables with the same key are joined to each other first. The pairs, by far the largest
-    table, then go through three joins however many side tables there are.
+    The pairs are by far the largest table, so the side tables are joined to each other first. If
+    the pairs' indexes are at most smallints, a group has at most 65,536 points that matter. They
+    are then packed into the group's row, and one join of the pairs does everything. Wider indexes
+    bound nothing, and take a join per end.
     """
     hot = hot or find_hot_keys(pairs, [group])
-    if per_group:
-        groups = reduce(lambda a, b: a.join(b, [group], "full"), per_group)
-        pairs = lookup_join(pairs, groups, [group], unique=True, hot=hot)
-    if per_point:
-        points = reduce(lambda a, b: a.join(b, [group, index], "full"), per_point)
-        pairs = attach_endpoints(pairs, points, group, index, hot)
-    return pairs
+
+    def with_groups(tables: Sequence[DataFrame]) -> DataFrame:
+        if not tables:
+            return pairs
+        return lookup_join(pairs, _side_by_side(tables, [group]), [group], unique=True, hot=hot)
+
+    if not per_point:
+        return with_groups(per_group)
+    points = _side_by_side(per_point, [group, index])
+    payload = [name for name in points.columns if name not in (group, index)]
+    if all(dict(pairs.dtypes)[f"{index}_{end}"] in ("tinyint", "smallint") for end in ENDS):
+        reachable = points.where(f"{quoted(index)} BETWEEN -32768 AND 32767")
+        packed = reachable.groupBy(quoted(group)).agg(pack_points(index, payload))
+        return unpack_ends(with_groups([*per_group, packed]), index, payload)
+    widened = with_groups(per_group)
+    for end in ENDS:
+        keys = {group: group, f"{index}_{end}": index}
+        renamed = suffix_columns(points, payload, f"_{end}")
+        widened = lookup_join(widened, renamed, keys, unique=True, hot=hot)
+    return widened
+
+
+def pack_points(index: str, payload: Sequence[str]) -> Column:
+    """Aggregate a group's points, one per smallint index, into a map for ``unpack_ends``."""
+    entry = f"struct(smallint({quoted(index)}), struct({listed(payload)}))"
+    return F.expr(f"map_from_entries(collect_list({entry})) AS _points")
+
+
+def unpack_ends(pairs: DataFrame, index: str, payload: Sequence[str]) -> DataFrame:
+    """Replace the joined map of ``pack_points`` by the payload of both ends of each pair."""
+    own = [name for name in pairs.columns if name != "_points"]
+    added = {f"{name}_{end}": f"_end_{end}.{quoted(name)}" for end in ENDS for name in payload}
+    _require_new(added, own)
+    ends = {f"_end_{e}": f"try_element_at(_points, smallint({quoted(f'{index}_{e}')}))" for e in ENDS}
+    return pairs.selectExpr("*", evaluated_once(**ends)).selectExpr(
+        *map(quoted, own), *(f"{value} AS {quoted(name)}" for name, value in added.items())
+    )
+
+
+def _side_by_side(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
+    return reduce(lambda first, second: first.join(second, keys, "full"), tables)
+
+
+def _require_new(added: Iterable[str], present: Iterable[str]) -> None:
+    if clashes := set(map(str.lower, added)) & set(map(str.lower, present)):
+        raise ValueError(f"both sides have the columns {sorted(clashes)}")
 
 
 def join_summary(

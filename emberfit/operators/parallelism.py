@@ -16,11 +16,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # From this size per core on, Spark splits files finely enough without help.
-SPLITTABLE_BYTES_PER_CORE = 8 << 20
+SPLITTABLE_BYTES_PER_CORE = 4 << 20
 MAX_CONCURRENT_JOBS = 8
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, row_id: str, bytes_per_core: int = SPLITTABLE_BYTES_PER_CORE) -> DataFrame:
     """Share out the rows of a few small files before costly per-row work.
 
     A large input is returned as it is: its scan already has enough tasks.
@@ -31,7 +31,7 @@ def spread(df: DataFrame) -> DataFrame:
     if not 0 < len(paths) < cores:
         return df
     size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return df.repartition(cores) if size < cores * SPLITTABLE_BYTES_PER_CORE else df
+    return df.repartition(cores, row_id) if size < cores * bytes_per_core else df
 
 
 def run_together(

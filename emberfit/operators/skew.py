@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 The rows of a hot key are dealt out over several salts, and only that key's partner rows are copied
-once per salt. All other keys keep salt 0 and cost nothing extra.
+once per salt. All other keys have a single salt and are not copied.
 """
 
 from __future__ import annotations
@@ -37,12 +37,18 @@ class HotKeys:
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Give every row one of its key's salts."""
-        draw = seeded_hash("salt", 0, *self.row_id)
-        return rows.selectExpr("*", f"int(pmod({draw}, {self._salt_count()})) AS {SALT}")
+        count = self._salt_count()
+        number = f"if({count} > 1, pmod({seeded_hash('salt', 0, *self.row_id)}, {count}), 0)"
+        return self._with_salt(rows, number)
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Copy every partner row once for each salt of its key."""
-        return partners.selectExpr("*", f"explode(sequence(0, {self._salt_count()} - 1)) {SALT}")
+        copies = partners.selectExpr("*", f"explode(sequence(0, {self._salt_count()} - 1)) {SALT}")
+        return self._with_salt(copies, SALT)
+
+    def _with_salt(self, df: DataFrame, number: str) -> DataFrame:
+        """Mixed with the key's hash, the salt also lets a join sort by an integer, not by text."""
+        return df.withColumn(SALT, F.expr(f"{_fingerprint(self.columns)} ^ {number}"))
 
     def _salt_count(self) -> str:
         key = _fingerprint(self.columns)
@@ -98,7 +104,7 @@ def salted_join(
     if not set(hot.columns) <= set(keys):
         raise ValueError(f"hot columns {hot.columns} are not among the join keys {keys}")
     if hot.salts:
-        joined = hot.salt(rows).join(hot.replicate(partners), [*keys, SALT], how)
+        joined = hot.salt(rows).join(hot.replicate(partners), [SALT, *keys], how)
     else:
         joined = rows.join(partners, list(keys), how)
     own = rows.columns

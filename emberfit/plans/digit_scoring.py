@@ -38,13 +38,13 @@ def classify_new_images(
 
 def score_images_cnn(spark: SparkSession, input_dir: str) -> DataFrame:
     """Logits and a digit for every usable image, from the stored convolutional network."""
-    images = spread(read_usable_images(spark, input_dir))
+    images = spread(read_usable_images(spark, input_dir), "image_id")
     return _with_class(score_network(images, stored_digit_cnn(spark, input_dir), "pixels"))
 
 
 def convolve_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """How strongly each of the CNN's first 64 filters responds to every usable image."""
-    images = spread(read_usable_images(spark, input_dir))
+    images = spread(read_usable_images(spark, input_dir), "image_id")
     responses = filter_responses(images, stored_digit_cnn(spark, input_dir), "pixels")
     return responses.drop("pixels", "label")
 
@@ -53,7 +53,7 @@ def extract_image_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every usable image as the 7 x 7 x 16 values that the CNN's convolutions make of it."""
     network = stored_digit_cnn(spark, input_dir)
     depth = sum(layer.is_convolution for layer in network.architecture.layers)
-    images = spread(read_usable_images(spark, input_dir))
+    images = spread(read_usable_images(spark, input_dir), "image_id")
     return layer_outputs(images, network, "pixels", "features", depth).drop("pixels", "label")
 
 
@@ -74,7 +74,7 @@ def top_k_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def digit_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which digits the stored convolutional network takes for which."""
-    images = spread(read_labeled_images(spark, input_dir))
+    images = spread(read_labeled_images(spark, input_dir), "image_id")
     scored = score_network(images, stored_digit_cnn(spark, input_dir), "pixels")
     return metrics.confusion_matrix(scored, DIGITS).withColumnRenamed("row_count", "image_count")
 
@@ -84,7 +84,7 @@ def sampled_cnn_accuracy(
 ) -> DataFrame:
     """Estimate the stored CNN's accuracy and loss from a random batch of the labelled images."""
     images = read_labeled_images(spark, input_dir)
-    sample = spread(sample_batch(images, "image_id", sample_rows, seed))
+    sample = spread(sample_batch(images, "image_id", sample_rows, seed), "image_id")
     scored = score_network(sample, stored_digit_cnn(spark, input_dir), "pixels")
     return metrics.accuracy(scored).selectExpr(
         f"{images.count()}L AS row_count", "row_count AS sample_rows", "accuracy", "mean_loss"
@@ -92,7 +92,7 @@ def sampled_cnn_accuracy(
 
 
 def _dense_logits(spark: SparkSession, input_dir: str) -> DataFrame:
-    images = spread(read_labeled_images(spark, input_dir))
+    images = spread(read_labeled_images(spark, input_dir), "image_id")
     return score_network(images, stored_digit_mlp(spark, input_dir), "pixels")
 
 

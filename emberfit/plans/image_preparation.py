@@ -40,14 +40,14 @@ def load_labelled_images(
 def prepare_images(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
     """The labelled images with pixels from 0 to 1, split 80/20."""
     images = read_labeled_images(spark, input_dir)
-    return spread(train_test_split(images, "image_id", DIGIT_MLP_TEST_SHARE, seed)).select(
+    return spread(train_test_split(images, "image_id", DIGIT_MLP_TEST_SHARE, seed), "image_id").select(
         "image_id", "split", rescale_pixels("pixels").alias("features"), "label"
     )
 
 
 def fit_pixel_scaler(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean and scale of each pixel position over all labelled images."""
-    fitted = scaler_statistics(spread(read_labeled_images(spark, input_dir)), "pixels")
+    fitted = scaler_statistics(spread(read_labeled_images(spark, input_dir), "image_id"), "pixels")
     return fitted.toDF("pixel_no", "image_count", "pixel_mean", "pixel_scale")
 
 
@@ -55,7 +55,7 @@ def standardize_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every usable image as the 28 x 28 x 1 grid of standardized pixels that the CNN sees."""
     scaler = pixel_scaler(read_labeled_images(spark, input_dir))
     return (
-        spread(read_usable_images(spark, input_dir))
+        spread(read_usable_images(spark, input_dir), "image_id")
         .withColumn("scaled", scaled_array("pixels", scaler))
         .select("image_id", "label", reshape_images("scaled", HEIGHT, WIDTH).alias("grid"))
     )
@@ -63,6 +63,6 @@ def standardize_images(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def max_pool_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every usable image at half its height and width: the maximum of each 2 x 2 block."""
-    return spread(read_usable_images(spark, input_dir)).select(
+    return spread(read_usable_images(spark, input_dir), "image_id").select(
         "image_id", "label", max_pool("pixels", HEIGHT, WIDTH).alias("pooled")
     )

@@ -2,20 +2,29 @@
 
 Molecule statistics run over pair rows, so an atom counts once per pair it is an end of. One
 molecule may hold a third of all pairs, which rules out windows over the pairs. Instead the pairs
-are first counted per atom, statistics are taken over those counts, and the results are joined back
-with the molecule salted.
+are first counted per atom, and each molecule is described in one row from those counts. The pairs
+then go through a single join, with hot molecules salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions import aggregates, geometry
-from emberfit.operators.columns import drop_columns, null_non_finite, union_all
-from emberfit.operators.joins import ENDS, attach_endpoints, dedup_first, lookup_join
+from emberfit.functions.sql import compiled_apart
+from emberfit.operators.columns import null_non_finite, union_all
+from emberfit.operators.joins import (
+    ENDS,
+    attach_endpoints,
+    dedup_first,
+    lookup_join,
+    pack_points,
+    unpack_ends,
+)
 from emberfit.operators.parallelism import spread
 from emberfit.operators.skew import HotKeys, find_hot_keys
 from emberfit.sources.schemas import AXES, STRUCTURES, TARGET, TEST_PAIRS, TRAIN_PAIRS
@@ -25,6 +34,9 @@ MOLECULE = "molecule_name"
 ATOM_KEY = [MOLECULE, "atom_index"]
 SOURCES = {"train": TRAIN_PAIRS, "test": TEST_PAIRS}
 
+# Above this size the molecules are too many to broadcast, and the join itself spreads the pairs.
+SMALL_PAIR_BYTES_PER_CORE = 1 << 20
+
 STATISTICS = ("c", "min", "max", "count", "std")
 END_STATISTICS = [f"{name}_{axis}" for name in STATISTICS for axis in AXES] + ["distance"]
 
@@ -113,47 +125,68 @@ def hot_molecules(pairs: DataFrame) -> HotKeys:
 def locate_pairs(pairs: DataFrame, atoms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the columns of ``atoms`` for both ends, and the displacement along each axis."""
     located = attach_endpoints(pairs, atoms, MOLECULE, "atom_index", hot or hot_molecules(pairs))
-    return located.withColumns(
-        {f"{axis}_diff": geometry.pair_displacement(f"{axis}_0", f"{axis}_1") for axis in AXES}
-    )
+    return located.withColumns(_displacements())
 
 
 def count_atom_uses(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """How many pairs have each atom at each end, for a batch or a stream."""
+    """``uses_0`` and ``uses_1``: how many pairs have an atom at each end. Works on streams too."""
     ends = "posexplode(array(atom_index_0, atom_index_1)) AS (pair_end, atom_index)"
     return (
         pairs.where(f"{MOLECULE} IS NOT NULL")
         .selectExpr(*within, MOLECULE, ends)
-        .groupBy(*within, MOLECULE, "pair_end", "atom_index")
-        .agg(F.expr("count(*) AS uses"))
+        .groupBy(*within, MOLECULE, F.expr("int(atom_index) AS atom_index"))
+        .agg(*(F.expr(f"count_if(pair_end = {end}) AS uses_{end}") for end in ENDS))
     )
 
 
-def end_statistics(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """``pair_rows`` and the ``END_STATISTICS`` per molecule and end, from ``count_atom_uses``.
+def describe_molecules(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per molecule: ``pair_rows``, both ends' statistics and its used atoms' positions.
 
-    The window is safe here: it holds one row per atom index, and a pair's index is a smallint.
+    The window and the packed positions are bounded. They hold one row per atom index in ``uses``,
+    and a pair's index is a smallint.
     """
-    keys = [*within, MOLECULE, "pair_end"]
-    statistics = {"pair_rows": F.expr("sum(uses)")}
-    for axis in AXES:
+    keys = [*within, MOLECULE]
+    statistics = {}
+    for end, axis in product(ENDS, AXES):
+        weight = f"uses_{end}"
         statistics |= {
-            f"c_{axis}": aggregates.group_mean(axis, "uses"),
-            f"min_{axis}": aggregates.group_min(axis),
-            f"max_{axis}": aggregates.group_max(axis),
-            f"count_{axis}": aggregates.group_count(axis, "uses"),
-            f"std_{axis}": aggregates.weighted_std(axis, "uses", f"mean_{axis}"),
+            f"c_{axis}_{end}": aggregates.group_mean(axis, weight),
+            f"min_{axis}_{end}": aggregates.group_min(axis, weight),
+            f"max_{axis}_{end}": aggregates.group_max(axis, weight),
+            f"count_{axis}_{end}": aggregates.group_count(axis, weight),
+            f"std_{axis}_{end}": aggregates.weighted_std(axis, weight, f"mean_{axis}_{end}"),
         }
+    means = {
+        f"mean_{axis}_{end}": aggregates.group_mean(axis, f"uses_{end}", over=keys)
+        for end, axis in product(ENDS, AXES)
+    }
+    distances = {
+        f"distance_{end}": geometry.centroid_sq_norm(*(f"c_{axis}_{end}" for axis in AXES))
+        for end in ENDS
+    }
     return (
-        uses.join(atoms.select(*ATOM_KEY, *AXES), ATOM_KEY, "left")
-        # One shuffle serves the window, the aggregate and any later grouping by molecule.
-        .repartition(*within, MOLECULE)
-        .withColumns({f"mean_{axis}": aggregates.group_mean(axis, "uses", keys) for axis in AXES})
+        uses.join(atoms, ATOM_KEY, "left")
+        .withColumns(means)
         .groupBy(*keys)
-        .agg(*(statistic.alias(name) for name, statistic in statistics.items()))
-        .withColumn("distance", geometry.centroid_sq_norm(*(f"c_{axis}" for axis in AXES)))
-        .selectExpr(*keys, "pair_rows", *END_STATISTICS)
+        .agg(
+            F.expr("sum(uses_0) AS pair_rows"),
+            pack_points("atom_index", AXES),
+            *(statistic.alias(name) for name, statistic in statistics.items()),
+        )
+        .withColumns(distances)
+    )
+
+
+def end_statistics(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``describe_molecules`` with a row per ``pair_end``."""
+    ends = ", ".join(
+        f"struct({end} AS pair_end, pair_rows, "
+        + ", ".join(f"{name}_{end} AS {name}" for name in END_STATISTICS)
+        + ")"
+        for end in ENDS
     )
+    molecules = describe_molecules(uses, atoms, within)
+    return molecules.selectExpr(*within, MOLECULE, f"inline(array({ends}))")
 
 
 def derive_features(
@@ -164,44 +197,43 @@ def derive_features(
     Molecule statistics cover all given pairs that agree in the ``within`` columns. So filter by
     type or target afterwards: filtering before would change the features.
     """
-    hot = hot or hot_molecules(pairs)
-    atoms = drop_columns(atoms, "atom")
-    keys = [*within, MOLECULE]
-    side_by_side = ", ".join(
-        f"max(if(pair_end = {end}, {name}, NULL)) AS {name}_{end}"
-        for end in ENDS
-        for name in END_STATISTICS
-    )
-    molecules = (
-        end_statistics(count_atom_uses(pairs, within), atoms, within)
-        .groupBy(*keys)
-        .agg(F.expr(f"struct({side_by_side}) AS ends"))
-        .selectExpr(*keys, "ends.*")
+    molecules = describe_molecules(count_atom_uses(pairs, within), atoms, within)
+    joined = lookup_join(
+        spread(pairs, "id", SMALL_PAIR_BYTES_PER_CORE),
+        molecules,
+        [*within, MOLECULE],
+        unique=True,
+        hot=hot or hot_molecules(pairs),
     )
-    relative = {}
-    for end in ENDS:
-        for axis in AXES:
-            own, centroid = f"{axis}_{end}", f"c_{axis}_{end}"
-            relative |= {
-                own: F.expr(f"double({own})"),
-                f"mean_dev_{own}": geometry.mean_deviation(own, centroid),
-                f"var_{own}": geometry.group_variance(f"std_{own}"),
-                f"vec_center_{end}_{axis}": geometry.centered_vector(
-                    own, centroid, f"distance_{end}"
-                ),
-            }
-    located = locate_pairs(spread(pairs), atoms, hot)
+    relative = _displacements()
+    for end, axis in product(ENDS, AXES):
+        own, centroid = f"{axis}_{end}", f"c_{axis}_{end}"
+        relative |= {
+            own: F.expr(f"double({own})"),
+            f"mean_dev_{own}": geometry.mean_deviation(own, centroid),
+            f"var_{own}": geometry.group_variance(f"std_{own}"),
+            f"vec_center_{end}_{axis}": geometry.centered_vector(own, centroid, f"distance_{end}"),
+        }
     return (
-        lookup_join(located, molecules, keys, unique=True, hot=hot)
+        unpack_ends(joined, "atom_index", AXES)
         .withColumns(relative)
-        .selectExpr(*pairs.columns, *FEATURES)
+        .selectExpr(*pairs.columns, *_wide({name: name for name in FEATURES}))
     )
 
 
 def pack_features(features: DataFrame, *leading: str, trailing: Sequence[str] = ()) -> DataFrame:
     """The published layout, in which a feature's three axes share one array such as ``c_a_0``."""
-    packed = (
-        f"array({', '.join(names)}) AS {column}" if len(names) > 1 else column
+    packed = {
+        column: f"array({', '.join(names)})" if len(names) > 1 else column
         for column, names in FEATURE_LAYOUT.items()
-    )
-    return features.selectExpr(*leading, *packed, *trailing)
+    }
+    return features.selectExpr(*leading, *_wide(packed), *trailing)
+
+
+def _wide(columns: dict[str, str]) -> list[str]:
+    columns = columns | {"x_diff": compiled_apart(columns["x_diff"])}
+    return [f"{expression} AS {name}" for name, expression in columns.items()]
+
+
+def _displacements() -> dict[str, Column]:
+    return {f"{axis}_diff": geometry.pair_displacement(f"{axis}_0", f"{axis}_1") for axis in AXES}

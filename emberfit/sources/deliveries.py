@@ -99,7 +99,7 @@ def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         CASE WHEN fields IS NULL THEN 'broken quoting'
              WHEN header IS NULL THEN 'no usable header'
              WHEN size(fields) > size(header) THEN 'more fields than the header' END"""
-    data = spread(lines.where("line_text != ''"))
+    data = spread(lines.where("line_text != ''"), "line_no")
     return (
         join_summary(data, headers, ["file_name"], row_id=["line_no"])
         .where("line_no > header_line_no")

@@ -115,10 +115,9 @@ def stream_molecule_stats(
     folder = output_folder(spark, output_dir, "streamed-molecule-stats")
     atoms = _frozen_atoms(spark, input_dir, folder)
     counts = count_atom_uses(stream_table(spark, input_dir, TRAIN_PAIRS, files_per_batch))
-    keys = [MOLECULE, "pair_end"]
-    uses = VersionedTable(spark, f"{folder}/atom_uses", [*keys, "atom_index"], counts.schema)
+    uses = VersionedTable(spark, f"{folder}/atom_uses", ATOM_KEY, counts.schema)
     schema = end_statistics(uses.read(), atoms).schema
-    statistics = VersionedTable(spark, f"{folder}/molecule_stats", keys, schema)
+    statistics = VersionedTable(spark, f"{folder}/molecule_stats", [MOLECULE, "pair_end"], schema)
 
     def update(changed: DataFrame, batch_no: int) -> None:
         touched = store_groups(uses, changed, batch_no).select(MOLECULE).distinct()
