@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.models.arrays import to_matrix
+from emberfit.models.arrays import reuse_freed_arrays, to_matrix
 from emberfit.sources.workspace import checkpoint
 
 # Partial sums up to this size in all are collected as they are. Larger ones are added up by the
@@ -78,10 +78,12 @@ class RowBlocks:
         bounds the size of all tasks' vectors together. ``finish`` may shrink each total before it
         is collected. Sums are taken in task order, so a rerun gives the same bits.
         """
+        reuse_freed_arrays()
         record = self.record
         shared = self._blocks.sparkSession.sparkContext.broadcast(model)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_freed_arrays()
             blocks = (
                 np.frombuffer(cell.as_buffer(), record) for batch in batches for cell in batch[0]
             )

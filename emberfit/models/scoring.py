@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted
 from emberfit.models import layers
-from emberfit.models.arrays import to_matrix, to_vectors
+from emberfit.models.arrays import reuse_freed_arrays, to_matrix, to_vectors
 from emberfit.models.network import Network
 
 
@@ -79,6 +79,7 @@ def _with_output(
 
     @F.arrow_udf("array<double>")
     def apply_network(vectors: pa.Array) -> pa.Array:
+        reuse_freed_arrays()
         weights, mean, scale = shared.value
         raw = to_matrix(vectors, width)
         results = np.empty((len(raw), output_width))

@@ -1,4 +1,4 @@
-"""Comparing results, and reading and writing small input folders."""
+"""A local session, comparing results, and reading and writing small input folders."""
 
 from __future__ import annotations
 
@@ -9,7 +9,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def local_session() -> SparkSession:
+    """A session that starts quickly and stays small, for tables of a few thousand rows."""
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", "-Xmn400m")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def query(folder: str | Path, sql: str) -> pa.Table:
