@@ -18,8 +18,10 @@ from emberfit.functions.sql import quoted, seeded_hash
 SALT = "_salt"
 
 # A key with fewer rows than this cannot hold up a task, whatever its share.
-MIN_ROWS_PER_SALT = 5_000
-SALTS_PER_PARTITION = 8
+MIN_HOT_ROWS = 5_000
+
+# Salts land in partitions at random, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 MAX_SALTS = 20_000
 
 
@@ -83,11 +85,11 @@ def find_hot_keys(
         .limit(slots)
         .collect()
     )
-    rows_per_salt = max(largest.pop(None, 0) / slots, MIN_ROWS_PER_SALT)
+    rows_per_salt = largest.pop(None, 0) / slots
     salts = {
         key: math.ceil(rows / rows_per_salt)
         for key, rows in largest.items()
-        if rows > rows_per_salt
+        if rows > max(rows_per_salt, MIN_HOT_ROWS)
     }
     return HotKeys(tuple(columns), tuple(row_id or df.columns), salts)
 

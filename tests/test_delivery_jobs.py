@@ -36,7 +36,8 @@ def test_inferred_types_are_as_in_sql_and_as_by_hand(spark, odd_dir):
     assert_same_rows(table, query(odd_dir, loading_sql.INFERRED_COLUMNS))
 
     rows = sorted(tuple(row.values()) for row in table.to_pylist())
-    assert [row[2:] for row in rows if row[0].startswith(("odd_3", "odd_5", "odd_6"))] == [
+    assert not {"odd_3/coupling_train.csv", "odd_6/coupling_test.csv"} & {row[0] for row in rows}
+    assert [row[2:] for row in rows if row[0] == "odd_5/not_coupling_train.csv"] == [
         ("a", "bigint", 2),
         ("b", "double", 2),
         ("c", "double", 2),
