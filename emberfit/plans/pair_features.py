@@ -3,7 +3,8 @@
 Molecule statistics run over pair rows, so an atom counts once per pair it is an end of. One
 molecule may hold a third of all pairs, which rules out windows over the pairs. Instead the pairs
 are first counted per atom, and each molecule is described in one row from those counts. The pairs
-then go through a single join, with hot molecules salted.
+then go through a single join: a broadcast if the molecules prove few, else one with hot molecules
+salted.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from emberfit.operators.joins import (
     ENDS,
     attach_endpoints,
     dedup_first,
-    lookup_join,
+    join_summary,
     pack_points,
     unpack_ends,
 )
@@ -189,22 +190,15 @@ def end_statistics(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()
     return molecules.selectExpr(*within, MOLECULE, f"inline(array({ends}))")
 
 
-def derive_features(
-    pairs: DataFrame, atoms: DataFrame, within: Sequence[str] = (), hot: HotKeys | None = None
-) -> DataFrame:
+def derive_features(pairs: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the 59 ``FEATURES`` to ``pairs``, one column each.
 
     Molecule statistics cover all given pairs that agree in the ``within`` columns. So filter by
     type or target afterwards: filtering before would change the features.
     """
     molecules = describe_molecules(count_atom_uses(pairs, within), atoms, within)
-    joined = lookup_join(
-        spread(pairs, "id", SMALL_PAIR_BYTES_PER_CORE),
-        molecules,
-        [*within, MOLECULE],
-        unique=True,
-        hot=hot or hot_molecules(pairs),
-    )
+    spread_pairs = spread(pairs, "id", SMALL_PAIR_BYTES_PER_CORE)
+    joined = join_summary(spread_pairs, molecules, [*within, MOLECULE], row_id=["id"])
     relative = _displacements()
     for end, axis in product(ENDS, AXES):
         own, centroid = f"{axis}_{end}", f"c_{axis}_{end}"
