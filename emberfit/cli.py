@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
         pulsars.resume_network_training,
         image_preparation.load_labelled_images,
         image_preparation.prepare_images,
+        image_preparation.sample_image_batch,
         image_preparation.fit_pixel_scaler,
         image_preparation.standardize_images,
         image_preparation.max_pool_images,

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import double_array, is_finite, quoted
+from emberfit.functions.sql import double_array, is_finite, quoted, text_literal
 from emberfit.sources.schemas import FLOAT_TYPES
 
 
@@ -62,3 +62,11 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Concatenate tables by column name, keeping repeats. A column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def stack(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """``union_all`` of named tables, with the name of each row's table in a leading ``column``."""
+    return union_all(
+        part.selectExpr(f"{text_literal(name)} AS {quoted(column)}", "*")
+        for name, part in parts.items()
+    )

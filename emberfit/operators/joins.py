@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import evaluated_once, listed, quoted
 from emberfit.operators.columns import suffix_columns
-from emberfit.operators.skew import HotKeys, find_hot_keys, salted_join
+from emberfit.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from emberfit.sources.workspace import checkpoint
 
 ENDS = (0, 1)
@@ -37,9 +37,8 @@ def dedup_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], pick: str, order_by: Sequence[str], copies: str | None
 ) -> DataFrame:
-    """Columns are picked one by one, all from the same row, so that unused ones can be pruned and
-    numeric ones fit a hash aggregate. A picked struct would force a sort on both sides.
-    """
+    # Columns are picked one by one, all from the same row, so that unused ones can be pruned and
+    # numeric ones fit a hash aggregate. Picking a struct would force a sort around the shuffle.
     payload = [quoted(name) for name in df.columns if name not in keys]
     order = listed(order_by) or ", ".join(payload)
     kept = df.groupBy(*map(quoted, keys)).agg(
@@ -55,13 +54,14 @@ def lookup_join(
     on: Sequence[str] | Mapping[str, str],
     order_by: Sequence[str] = (),
     unique: bool = False,
+    nulls_match: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the columns of each row's match in ``lookup``; null without one, as for a null key.
+    """Add the columns of each row's match in ``lookup``, or nulls without one.
 
     ``on`` lists the key columns, or maps those of ``rows`` to those of ``lookup``. Of several
-    matches the first by ``order_by`` counts; ``unique`` says that there is at most one. ``hot``
-    saves counting the keys of ``rows`` again where they are known.
+    matches the first by ``order_by`` counts; ``unique`` says that there is at most one. A null key
+    matches nothing unless ``nulls_match``. Known ``hot`` keys save counting the keys of ``rows``.
     """
     keys = dict(on) if isinstance(on, Mapping) else {key: key for key in on}
     if not unique:
@@ -69,7 +69,8 @@ def lookup_join(
     _require_new(set(lookup.columns) - set(keys.values()), rows.columns)
     own_name = {theirs: ours for ours, theirs in keys.items()}
     lookup = lookup.toDF(*(own_name.get(name, name) for name in lookup.columns))
-    return salted_join(rows, lookup, list(keys), hot or find_hot_keys(rows, list(keys)))
+    hot = hot or find_hot_keys(rows, list(keys))
+    return salted_join(rows, lookup, list(keys), hot, nulls_match=nulls_match)
 
 
 def attach_endpoints(
@@ -156,11 +157,11 @@ def join_summary(
     knows. So the summary is computed and measured first: a small one is broadcast, and a large one
     goes through a salted join.
     """
-    size = Observation()
-    as_text = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS bytes")
-    summary = checkpoint(summary.observe(size, as_text))
-    if size.get["bytes"] <= MAX_BROADCAST_BYTES:
-        return salted_join(rows, F.broadcast(summary), keys, HotKeys())
+    summary = checkpoint(summary)
+    # A row's JSON text is a simple measure of its size that covers any schema.
+    (size,) = summary.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if size <= MAX_BROADCAST_BYTES:
+        return salted_join(rows, F.broadcast(summary), keys, NO_HOT_KEYS)
     return salted_join(rows, summary, keys, find_hot_keys(rows, keys, row_id))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +24,15 @@ def spread(df: DataFrame, row_id: str, bytes_per_core: int = SPLITTABLE_BYTES_PE
 
     A large input is returned as it is: its scan already has enough tasks.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = df.inputFiles()
-    if not 0 < len(paths) < cores:
-        return df
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return df.repartition(cores, row_id) if size < cores * bytes_per_core else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    is_small = files.is_small_input(df, cores, cores * bytes_per_core)
+    return df.repartition(cores, row_id) if is_small else df
 
 
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Submit ``job(item)`` for independent items at once, under the caller's job group."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+        return {item: future.result() for item, future in running.items()}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import quoted, seeded_hash
+from emberfit.functions.sql import double_literal, quoted, seeded_hash, text_literal
 from emberfit.operators.columns import distinct_values
 from emberfit.sources.workspace import checkpoint
 
@@ -19,72 +20,96 @@ BUCKET_BITS = 12
 # The search for a split's cut-off narrows down until at most this many rows must be ranked.
 MAX_RANKED_ROWS = 10_000
 
+# How many standard deviations more rows than needed a batch's shortlist aims at.
+SAMPLE_MARGIN = 5
+
 MAX_NUMBERING_BUCKETS = 1 << 16
 
 
-def hold_out(keys: DataFrame, key: str, share: float, seed: int = 0) -> Column:
-    """An expression that is 'test' for exactly ``ceil(share * N)`` of N unique keys, else 'train'.
+class HoldOut(NamedTuple):
+    """``side`` is 'test' or 'train' for a key; ``total`` is the number of keys on both sides."""
+
+    side: Column
+    total: int
+
 
-    The keys with the lowest hashes are held out. Instead of sorting them all, the cut-off is found
-    by counting keys per hash prefix and descending into the one bucket that holds it. Each step
-    collects at most 4,096 counts. The result is a plain comparison, so using it needs no join.
+def hold_out(keys: DataFrame, key: str, share: float, seed: int = 0) -> HoldOut:
+    """Put exactly ``ceil(share * N)`` of N unique keys on the test side: those with the lowest hash.
+
+    Instead of sorting all keys, the cut-off is found by counting them per hash prefix and
+    descending into the one bucket that holds it. Each step collects at most 4,096 counts. The side
+    is a plain comparison with the cut-off, so using it needs no join.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"a share lies between 0 and 1, not at {share}")
     draw, tie_break = seeded_hash("split", seed, key), f"string({quoted(key)})"
-    candidates = keys.selectExpr(f"{draw} AS draw", f"{tie_break} AS tie_break")
-    wanted = None
+    candidates = checkpoint(keys.selectExpr(f"{draw} AS draw", f"{tie_break} AS tie_break"))
+    total = wanted = None
     for shift in range(HASH_BITS - BUCKET_BITS, 0, -BUCKET_BITS):
         bucket = f"shiftright(draw, {shift})"
         counted = candidates.groupBy(F.expr(f"{bucket} AS bucket")).count().toArrow()
         buckets, counts = (column.to_numpy() for column in counted.sort_by("bucket").columns)
-        if wanted is None:
-            wanted = math.ceil(Fraction(str(share)) * int(counts.sum()))
+        if total is None:
+            total = int(counts.sum())
+            wanted = math.ceil(Fraction(str(share)) * total)
         if wanted == 0:
-            return F.lit("train")
+            return HoldOut(F.lit("train"), total)
         place = np.searchsorted(counts.cumsum(), wanted)
         wanted -= int(counts[:place].sum())
         candidates = candidates.where(f"{bucket} = {buckets[place]}")
         if counts[place] <= MAX_RANKED_ROWS:
             break
     lowest = candidates.orderBy("draw", "tie_break").limit(wanted)
-    last = lowest.selectExpr("max(struct(draw, tie_break))").first()[0]
-    at_cut_off = F.expr(f"{draw} = {last.draw}L") & (F.expr(tie_break) <= last.tie_break)
-    return F.when(F.expr(f"{draw} < {last.draw}L") | at_cut_off, "test").otherwise("train")
+    (last,) = lowest.selectExpr("max(struct(draw, tie_break))").first()
+    at_cut_off = f"{draw} = {last.draw}L AND {tie_break} <= {text_literal(last.tie_break)}"
+    return HoldOut(F.expr(f"if({draw} < {last.draw}L OR {at_cut_off}, 'test', 'train')"), total)
 
 
 def train_test_split(df: DataFrame, row_id: str, test_share: float, seed: int = 0) -> DataFrame:
     """Add ``split``: 'test' for a random ``test_share`` of the rows, rounded up, else 'train'."""
-    return df.withColumn("split", hold_out(df, row_id, test_share, seed))
+    return df.withColumn("split", hold_out(df, row_id, test_share, seed).side)
 
 
 def split_labelled(
     df: DataFrame, row_id: str, is_labelled: str, test_share: float, seed: int = 0
-) -> DataFrame:
-    """Split the rows that meet ``is_labelled`` as ``train_test_split`` does; the others are 'new'."""
-    side = hold_out(df.where(is_labelled), row_id, test_share, seed)
-    return df.withColumn("split", F.when(F.expr(is_labelled), side).otherwise("new"))
+) -> tuple[DataFrame, int]:
+    """Split the rows that meet ``is_labelled`` like ``train_test_split``; the others are 'new'.
+
+    Also returns the number of labelled rows, which is found on the way.
+    """
+    side, total = hold_out(df.where(is_labelled), row_id, test_share, seed)
+    return df.withColumn("split", F.when(F.expr(is_labelled), side).otherwise("new")), total
 
 
 def hold_out_groups(df: DataFrame, group: str, test_share: float, seed: int = 0) -> Column:
-    """Like ``hold_out``, over the groups of ``df``. Each has the same chance whatever its size."""
-    return hold_out(checkpoint(distinct_values(df, group)), group, test_share, seed)
+    """The side of each group of ``df``. Each has the same chance, whatever its size."""
+    return hold_out(distinct_values(df, group), group, test_share, seed).side
 
 
 def chance_split(row_id: str, test_share: float, seed: int = 0) -> Column:
     """'test' with the given chance, else 'train'. It needs no row count, so it suits streams."""
-    uniform = f"shiftrightunsigned({seeded_hash('split', seed, row_id)}, 11) / {2**53}D"
-    return F.expr(f"if({uniform} < {float(test_share)!r}D, 'test', 'train')")
+    is_test = _is_among_lowest(seeded_hash("split", seed, row_id), test_share)
+    return F.expr(f"if({is_test}, 'test', 'train')")
 
 
-def sample_batch(df: DataFrame, row_id: str, size: int, seed: int = 0, step: int = 0) -> DataFrame:
+def sample_batch(
+    df: DataFrame, row_id: str, size: int, seed: int = 0, step: int = 0, rows: int | None = None
+) -> DataFrame:
     """Draw ``size`` rows without replacement, or all if fewer. Each ``step`` is a fresh draw.
 
-    Only ids are ranked. The rows themselves are then picked by a filter and stay where they are.
+    These are the rows with the lowest hashes. A plain top-k would send ``size`` rows from every
+    task to a single one, so a filter first keeps only a few more than are needed in all. It is
+    widened in the rare case that it keeps too few. ``rows`` saves a count where it is known.
     """
     draw = seeded_hash(f"batch {step}", seed, row_id)
-    chosen = df.selectExpr(quoted(row_id)).orderBy(F.expr(draw), quoted(row_id)).limit(size)
-    return df.join(chosen, row_id, "left_semi").selectExpr(*map(quoted, df.columns))
+    share = (size + SAMPLE_MARGIN * math.sqrt(size + 1)) / max(rows or df.count(), 1)
+    while share < 1:
+        shortlist = checkpoint(df.where(_is_among_lowest(draw, share)))
+        if shortlist.count() >= size:
+            df = shortlist
+            break
+        share *= 2
+    return df.orderBy(F.expr(draw), quoted(row_id)).limit(size)
 
 
 def sample_epoch(df: DataFrame, row_id: str, batch_size: int, seed: int = 0) -> DataFrame:
@@ -106,6 +131,10 @@ def sample_epoch(df: DataFrame, row_id: str, batch_size: int, seed: int = 0) ->
     return slots.hint("merge").join(numbered, "_number").drop("_number")
 
 
+def _is_among_lowest(draw: str, share: float) -> str:
+    return f"shiftright({draw}, 11) / {2**53}D + 0.5D < {double_literal(share)}"
+
+
 def _number_densely(df: DataFrame, row_id: str, seed: int) -> tuple[DataFrame, int]:
     """Add ``_number``, 0..N-1 in hash order, and return N. Buckets are ranked in parallel."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,10 +18,14 @@ from emberfit.operators.joins import join_summary
 
 @dataclass(frozen=True)
 class Scaler:
-    """A mean and a scale per feature. Both are NaN for a feature without training values."""
+    """A mean and a scale per feature. Both are NaN for a feature without training values.
+
+    ``rows`` is the most training values that any feature had; 0 where that is not known.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
+    rows: int = 0
 
     @classmethod
     def dividing_by(cls, divisor: float, width: int) -> Scaler:
@@ -61,7 +65,7 @@ def fit_scaler(df: DataFrame, features: str | Sequence[str], width: int | None =
     mean, scale = np.full((2, width), np.nan)
     mean[fitted["position"].to_numpy()] = fitted["mean"].to_numpy()
     scale[fitted["position"].to_numpy()] = fitted["scale"].to_numpy()
-    return Scaler(mean, scale)
+    return Scaler(mean, scale, max(fitted["value_count"].to_pylist(), default=0))
 
 
 def apply_scaler(df: DataFrame, scaler: Scaler, features: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ once per salt. All other keys have a single salt and are not copied.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -53,10 +54,14 @@ class HotKeys:
         return df.withColumn(SALT, F.expr(f"{_fingerprint(self.columns)} ^ {number}"))
 
     def _salt_count(self) -> str:
-        key = _fingerprint(self.columns)
-        hot = ", ".join(f"{value}L" for value in self.salts)
-        counts = ", ".join(f"{value}L, {count}" for value, count in self.salts.items())
-        return f"if({key} IN ({hot}), map({counts})[{key}], 1)"
+        by_count = defaultdict(list)
+        for key, count in self.salts.items():
+            by_count[count].append(f"{key}L")
+        cases = " ".join(
+            f"WHEN {_fingerprint(self.columns)} IN ({', '.join(keys)}) THEN {count}"
+            for count, keys in by_count.items()
+        )
+        return f"CASE {cases} ELSE 1 END"
 
 
 NO_HOT_KEYS = HotKeys()
@@ -86,8 +91,9 @@ def find_hot_keys(
         .collect()
     )
     rows_per_salt = largest.pop(None, 0) / slots
+    # With powers of two, a few set lookups tell a row's number of salts however many keys are hot.
     salts = {
-        key: math.ceil(rows / rows_per_salt)
+        key: 2 ** math.ceil(math.log2(rows / rows_per_salt))
         for key, rows in largest.items()
         if rows > max(rows_per_salt, MIN_HOT_ROWS)
     }
@@ -95,7 +101,12 @@ def find_hot_keys(
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "left"
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    hot: HotKeys,
+    how: str = "left",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join on equal ``keys``, splitting the ``hot`` keys of ``rows`` over several tasks.
 
@@ -106,9 +117,9 @@ def salted_join(
     if not set(hot.columns) <= set(keys):
         raise ValueError(f"hot columns {hot.columns} are not among the join keys {keys}")
     if hot.salts:
-        joined = hot.salt(rows).join(hot.replicate(partners), [SALT, *keys], how)
-    else:
-        joined = rows.join(partners, list(keys), how)
-    own = rows.columns
-    added = [name for name in joined.columns if name not in (*own, SALT)]
-    return joined.selectExpr(*map(quoted, own + added))
+        rows, partners, keys = hot.salt(rows), hot.replicate(partners), [SALT, *keys]
+    renamed = {key: f"_partner_key_{place}" for place, key in enumerate(keys)}
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in renamed.items())
+    joined = rows.join(partners.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(SALT, *renamed.values())

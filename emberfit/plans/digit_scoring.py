@@ -83,11 +83,12 @@ def sampled_cnn_accuracy(
     spark: SparkSession, input_dir: str, sample_rows: int = 2_000, seed: int = 0
 ) -> DataFrame:
     """Estimate the stored CNN's accuracy and loss from a random batch of the labelled images."""
-    images = read_labeled_images(spark, input_dir)
-    sample = spread(sample_batch(images, "image_id", sample_rows, seed), "image_id")
-    scored = score_network(sample, stored_digit_cnn(spark, input_dir), "pixels")
-    return metrics.accuracy(scored).selectExpr(
-        f"{images.count()}L AS row_count", "row_count AS sample_rows", "accuracy", "mean_loss"
+    network = stored_digit_cnn(spark, input_dir)
+    images, population = read_labeled_images(spark, input_dir), network.scaler.rows
+    sample = sample_batch(images, "image_id", sample_rows, seed, rows=population)
+    sample = sample.repartition(spark.sparkContext.defaultParallelism, "image_id")
+    return metrics.accuracy(score_network(sample, network, "pixels")).selectExpr(
+        f"{population}L AS row_count", "row_count AS sample_rows", "accuracy", "mean_loss"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberfit.functions.images import max_pool, rescale_pixels, reshape_images
 from emberfit.operators.parallelism import spread
-from emberfit.operators.sampling import train_test_split
+from emberfit.operators.sampling import sample_batch, train_test_split
 from emberfit.operators.scaling import scaled_array, scaler_statistics
 from emberfit.plans.networks import DIGIT_MLP_TEST_SHARE, pixel_scaler
 from emberfit.sources.images import (
@@ -45,6 +45,14 @@ def prepare_images(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFr
     )
 
 
+def sample_image_batch(
+    spark: SparkSession, input_dir: str, batch_size: int = 50, seed: int = 0, step: int = 0
+) -> DataFrame:
+    """One random mini-batch of rescaled labelled images. Each ``step`` is an independent draw."""
+    batch = sample_batch(read_labeled_images(spark, input_dir), "image_id", batch_size, seed, step)
+    return batch.select("image_id", rescale_pixels("pixels").alias("features"), "label")
+
+
 def fit_pixel_scaler(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean and scale of each pixel position over all labelled images."""
     fitted = scaler_statistics(spread(read_labeled_images(spark, input_dir), "image_id"), "pixels")

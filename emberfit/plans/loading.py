@@ -57,7 +57,7 @@ def load_molecule_files(
             deliveries.rejected_lines(parsed).selectExpr(named, "*"),
         )
 
-    accepted, rejected = zip(*run_together(spark, load, MOLECULAR_TABLES))
+    accepted, rejected = zip(*run_together(spark, load, MOLECULAR_TABLES).values())
     set_aside = write_output(union_all(rejected), f"{folder}/rejected_lines")
     names = tuple(table.name for table in MOLECULAR_TABLES)
     tallies = [

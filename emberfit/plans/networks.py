@@ -10,7 +10,7 @@ from emberfit.models.layers import Architecture, Layer
 from emberfit.models.network import Network, restore_weights
 from emberfit.models.scoring import score_network
 from emberfit.models.training import MiniBatchSettings
-from emberfit.operators.columns import assemble_features, union_all
+from emberfit.operators.columns import assemble_features, stack
 from emberfit.operators.metrics import accuracy
 from emberfit.operators.parallelism import run_together, spread
 from emberfit.operators.scaling import Scaler, fit_scaler
@@ -55,10 +55,9 @@ def evaluate_networks(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def evaluate(name: str) -> DataFrame:
         restore, rows = cases[name]
-        scored = score_network(rows, restore(spark, input_dir), "features")
-        return accuracy(scored).selectExpr(f"'{name}' AS model_name", "*")
+        return accuracy(score_network(rows, restore(spark, input_dir), "features"))
 
-    return union_all(run_together(spark, evaluate, cases))
+    return stack("model_name", run_together(spark, evaluate, cases))
 
 
 def stored_pulsar_mlp(spark: SparkSession, input_dir: str) -> Network:

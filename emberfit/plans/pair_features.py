@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions import aggregates, geometry
 from emberfit.functions.sql import compiled_apart
-from emberfit.operators.columns import null_non_finite, union_all
+from emberfit.operators.columns import null_non_finite, stack
 from emberfit.operators.joins import (
     ENDS,
     attach_endpoints,
@@ -93,11 +93,7 @@ def pair_features(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Training and test pairs in one table, told apart by ``source``. A non-finite target is null."""
     tables = {source: read_table(spark, input_dir, table) for source, table in SOURCES.items()}
-    return null_non_finite(stack_sources(tables))
-
-
-def stack_sources(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all(df.selectExpr(f"'{name}' AS source", "*") for name, df in tables.items())
+    return null_non_finite(stack("source", tables))
 
 
 def read_atoms(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from emberfit.sources.versioned import write_output
 from emberfit.sources.workspace import output_folder
 
 ID = "candidate_id"
+WIDTH = len(CANDIDATE_FEATURES)
 
 
 def prepare_candidates(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
@@ -39,8 +40,7 @@ def sample_epoch_batches(
     spark: SparkSession, input_dir: str, batch_size: int = 50, seed: int = 0
 ) -> DataFrame:
     """One epoch of independent random mini-batches of judged candidates."""
-    examples = assemble_features(read_judged_candidates(spark, input_dir), CANDIDATE_FEATURES)
-    return sample_epoch(examples, ID, batch_size, seed).selectExpr(
+    return sample_epoch(_judged_examples(spark, input_dir), ID, batch_size, seed).selectExpr(
         "batch_no", "slot", ID, "features", f"{CANDIDATE_LABEL} AS label"
     )
 
@@ -56,7 +56,8 @@ def train_pulsar_classifier(
     ``input_dir`` may also be one CSV file. Stores ``model``, with its scaler, and ``history``.
     """
     folder = output_folder(spark, output_dir, "pulsar-classifier")
-    return _train(_split_candidates(spark, input_dir, settings.seed), folder, settings)
+    _, history = _train(spark, input_dir, folder, settings)
+    return history
 
 
 def pulsar_predictions(
@@ -67,8 +68,7 @@ def pulsar_predictions(
 ) -> DataFrame:
     """Train the classifier, then classify every usable candidate with the saved model."""
     folder = output_folder(spark, output_dir, "pulsar-classifier")
-    candidates = _split_candidates(spark, input_dir, settings.seed)
-    _train(candidates, folder, settings)
+    candidates, _ = _train(spark, input_dir, folder, settings)
     network, _ = load_model(model_table(spark, f"{folder}/model"))
     return (
         score_network(candidates, network, "features")
@@ -86,9 +86,9 @@ def score_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def pulsar_adam_step(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every weight's gradient over all judged candidates, and its value after a first Adam step."""
-    start = TrainingState.start(stored_pulsar_mlp(spark, input_dir))
-    with _judged_shards(spark, input_dir) as shards:
-        state, measured = training.train_step(shards, start, PULSAR_TRAINING.learning_rate)
+    network, rate = stored_pulsar_mlp(spark, input_dir), PULSAR_TRAINING.learning_rate
+    with _shards(_judged_examples(spark, input_dir), network.scaler.rows) as shards:
+        state, measured = training.train_step(shards, TrainingState.start(network), rate)
     return weight_rows(
         spark, PULSAR_MLP, gradient=measured.gradient, new_value=state.network.weights
     )
@@ -109,7 +109,7 @@ def resume_network_training(
     folder = output_folder(spark, output_dir, "pulsar-checkpoints")
     checkpoints = model_table(spark, f"{folder}/checkpoints")
     network, rate = stored_pulsar_mlp(spark, input_dir), PULSAR_TRAINING.learning_rate
-    with _judged_shards(spark, input_dir) as shards:
+    with _shards(_judged_examples(spark, input_dir), network.scaler.rows) as shards:
         if not checkpoints.exists():
             training.train_full_batch(shards, network, min(stop_after, steps), rate, checkpoints)
         _, curve = training.train_full_batch(shards, network, steps, rate, checkpoints)
@@ -124,21 +124,23 @@ def candidate_scores(candidates: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def _split_candidates(spark: SparkSession, input_dir: str, seed: int) -> DataFrame:
+def _train(
+    spark: SparkSession, input_dir: str, folder: str, settings: MiniBatchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Train and save. Returns the usable candidates with their ``split``, and the history."""
     usable = assemble_features(read_usable_candidates(spark, input_dir), CANDIDATE_FEATURES)
-    return split_labelled(usable, ID, IS_JUDGED, PULSAR_TEST_SHARE, seed)
-
-
-def _train(candidates: DataFrame, folder: str, settings: MiniBatchSettings) -> DataFrame:
-    width = PULSAR_MLP.input_width
-    scaler = fit_scaler(filter_equals(candidates, "split", "train"), "features", width)
+    candidates, judged = split_labelled(usable, ID, IS_JUDGED, PULSAR_TEST_SHARE, settings.seed)
+    scaler = fit_scaler(filter_equals(candidates, "split", "train"), "features", WIDTH)
     start = Network.random(PULSAR_MLP, scaler, settings.seed)
-    with Shards(candidates.where(IS_JUDGED), ID, "features", CANDIDATE_LABEL, width) as shards:
+    with _shards(candidates.where(IS_JUDGED), judged) as shards:
         network, history = training.train_mini_batch(shards, start, settings)
-    save_model(model_table(candidates.sparkSession, f"{folder}/model"), network)
-    return write_output(history.coalesce(1), f"{folder}/history")
+    save_model(model_table(spark, f"{folder}/model"), network)
+    return candidates, write_output(history.coalesce(1), f"{folder}/history")
+
+
+def _judged_examples(spark: SparkSession, input_dir: str) -> DataFrame:
+    return assemble_features(read_judged_candidates(spark, input_dir), CANDIDATE_FEATURES)
 
 
-def _judged_shards(spark: SparkSession, input_dir: str) -> Shards:
-    examples = assemble_features(read_judged_candidates(spark, input_dir), CANDIDATE_FEATURES)
-    return Shards(examples, ID, "features", CANDIDATE_LABEL, PULSAR_MLP.input_width)
+def _shards(examples: DataFrame, rows: int) -> Shards:
+    return Shards(examples, ID, "features", CANDIDATE_LABEL, WIDTH, rows)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,9 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def is_small_input(df: DataFrame, max_files: int, max_bytes: int) -> bool:
+    """Whether ``df`` reads files, but fewer and smaller ones than given."""
+    paths = df._jdf.inputFiles()
+    if not 0 < len(paths) < max_files:
+        return False
+    located = (_locate(df.sparkSession, unquote(path)) for path in paths)
+    return sum(system.getFileStatus(location).getLen() for system, location in located) < max_bytes
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:

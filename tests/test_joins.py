@@ -44,6 +44,8 @@ def test_lookup_neither_loses_nor_doubles_rows(spark):
         (3, "c", None),
         (4, None, None),
     ]
+    with_nulls = joins.lookup_join(rows, lookup, {"mine": "theirs"}, ["no"], nulls_match=True)
+    assert as_tuples(with_nulls)[-1] == (4, None, "null")
 
 
 def test_lookup_refuses_columns_that_differ_only_in_case(spark):

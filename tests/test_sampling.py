@@ -63,6 +63,12 @@ def test_a_batch_is_repeatable_and_each_step_draws_anew(spark):
     assert as_tuples(sampling.sample_batch(spark.range(3), "id", 50)) == [(0,), (1,), (2,)]
 
 
+def test_a_shortlist_that_turns_out_too_short_is_widened(spark):
+    table = spark.range(1000)
+    misjudged = sampling.sample_batch(table, "id", 50, rows=8000)
+    assert ids(misjudged) == ids(sampling.sample_batch(table, "id", 50, rows=1))
+
+
 def test_an_epoch_has_full_independent_batches_of_distinct_rows(spark):
     table = spark.range(5020).selectExpr("id * 3 AS id", "id AS payload")
     epoch = sampling.sample_epoch(table, "id", 50)
