@@ -21,7 +21,8 @@ def _with_image(flat: str, expression: str) -> Column:
     Spark may inline a computed column wherever it is mentioned. Inside a lambda, that would compute
     the whole image again for every cell.
     """
-    return F.expr(f"transform(array({quoted(flat)}), _image -> nvl2(_image, {expression}, NULL))[0]")
+    unless_null = f"if(_image IS NULL, NULL, {expression})"
+    return F.expr(f"transform(array({quoted(flat)}), _image -> {unless_null})[0]")
 
 
 def reshape_images(flat: str, height: int, width: int, channels: int = 1) -> Column:

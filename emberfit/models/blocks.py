@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ from emberfit.sources.workspace import checkpoint
 MAX_COLLECTED_BYTES = 32 << 20
 FAN_IN = 64
 
+VECTORS_PER_BATCH = 16
+
 _SUMS_SCHEMA = "key bigint, source int, dtype string, vector binary"
 
 Summand = Callable[[Iterator[np.ndarray], Any], Iterable[tuple[int, np.ndarray]]]
@@ -34,34 +36,20 @@ Finisher = Callable[[int, np.ndarray, Any], np.ndarray]
 class RowBlocks:
     """Rows packed into binary blocks that a task reads as NumPy records without decoding.
 
-    ``rows`` has a column for each field of ``record``. The SQL expression ``task`` deals them out
-    to ``tasks`` partitions and ``order`` sorts each, so the layout is repeatable. The blocks are
-    checkpointed and cached: a lost executor costs a re-read, and lineage never grows.
+    ``rows`` has a column for each field of ``record``, and keeps its partitions and their order.
+    The blocks are checkpointed and cached, so a lost executor only costs reading them again.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        record: np.dtype,
-        tasks: int,
-        task: str,
-        order: Sequence[str],
-        block_rows: int,
-    ):
+    def __init__(self, rows: DataFrame, record: np.dtype, block_rows: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             records = (_to_records(batch, record) for batch in batches)
             for block in _regroup(records, block_rows):
                 yield pa.record_batch({"block": [block.tobytes()]})
 
-        packed = (
-            rows.repartitionById(tasks, F.expr(f"int({task})"))
-            .sortWithinPartitions(*map(F.expr, order))
-            .select(*record.names)
-            .mapInArrow(pack, "block binary")
-        )
+        self._blocks = checkpoint(rows.select(*record.names).mapInArrow(pack, "block binary"))
         self.record = record
-        self.tasks = tasks
-        self._blocks = checkpoint(packed).persist()
+        self.tasks = self._blocks.rdd.getNumPartitions()
+        self._blocks.persist()
 
     def __enter__(self) -> RowBlocks:
         return self
@@ -91,7 +79,8 @@ class RowBlocks:
             for key, vector in summand(blocks, shared.value):
                 totals[key] = totals[key] + vector if key in totals else vector
             source = TaskContext.get().partitionId()
-            yield _to_batch([_Partial(key, source, total) for key, total in totals.items()])
+            for keys in batched(list(totals), VECTORS_PER_BATCH):
+                yield _to_batch([_Partial(key, source, totals.pop(key)) for key in keys])
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for total in _totals(batches):
@@ -117,6 +106,11 @@ class RowBlocks:
             shared.destroy()
 
 
+def deal_out(rows: DataFrame, tasks: int, task: str, *order: str) -> DataFrame:
+    """Send each row to the partition that the SQL expression ``task`` names, and sort each."""
+    return rows.repartitionById(tasks, F.expr(f"int({task})")).sortWithinPartitions(*order)
+
+
 class _Partial(NamedTuple):
     key: int
     source: int

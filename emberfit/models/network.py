@@ -43,11 +43,12 @@ class Network:
 def restore_weights(layers: DataFrame, model_name: str, architecture: Architecture) -> np.ndarray:
     """The weights of one model from a table with a row per layer, checked against its architecture.
 
-    The table has the columns ``model_name``, ``layer_no`` (from 1), ``shape``, ``kernel``, ``bias``.
+    Its columns are ``model_name``, ``layer_no`` (from 1), ``shape``, ``kernel`` and ``bias``.
     """
     stored = (
         filter_equals(layers, "model_name", model_name)
         .select("layer_no", "shape", "kernel", "bias")
+        .limit(len(architecture.layers) + 1)
         .toArrow()
         .sort_by("layer_no")
     )
@@ -110,11 +111,13 @@ def load_model(
         kernel = tensors.pop(f"layers/{layer_no}/kernel")
         layers.append(Layer(kernel.shape, bool(pooled)))
         parts += [kernel.ravel(), tensors.pop(f"layers/{layer_no}/bias")]
-    architecture = Architecture(mean.shape, tuple(layers))
-    return Network(architecture, np.concatenate(parts), Scaler(mean.ravel(), scale.ravel())), tensors
+    scaler = Scaler(mean.ravel(), scale.ravel())
+    return Network(Architecture(mean.shape, tuple(layers)), np.concatenate(parts), scaler), tensors
 
 
-def weight_rows(spark: SparkSession, architecture: Architecture, **vectors: np.ndarray) -> DataFrame:
+def weight_rows(
+    spark: SparkSession, architecture: Architecture, **vectors: np.ndarray
+) -> DataFrame:
     """``(layer_no, tensor, value_no)`` for every weight, with its entry in each named vector."""
     layer_nos = range(1, len(architecture.layers) + 1)
     tensors = pa.table(

@@ -133,7 +133,8 @@ def unpack_ends(pairs: DataFrame, index: str, payload: Sequence[str]) -> DataFra
     own = [name for name in pairs.columns if name != "_points"]
     added = {f"{name}_{end}": f"_end_{end}.{quoted(name)}" for end in ENDS for name in payload}
     _require_new(added, own)
-    ends = {f"_end_{e}": f"try_element_at(_points, smallint({quoted(f'{index}_{e}')}))" for e in ENDS}
+    indexes = {end: quoted(f"{index}_{end}") for end in ENDS}
+    ends = {f"_end_{end}": f"try_element_at(_points, smallint({indexes[end]}))" for end in ENDS}
     return pairs.selectExpr("*", evaluated_once(**ends)).selectExpr(
         *map(quoted, own), *(f"{value} AS {quoted(name)}" for name, value in added.items())
     )
@@ -149,7 +150,11 @@ def _require_new(added: Iterable[str], present: Iterable[str]) -> None:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: Sequence[str] | None = None
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str] | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Add to each row the columns of its key's row in ``summary``, an aggregate over ``keys``.
 
@@ -161,8 +166,16 @@ def join_summary(
     # A row's JSON text is a simple measure of its size that covers any schema.
     (size,) = summary.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     if size <= MAX_BROADCAST_BYTES:
-        return salted_join(rows, F.broadcast(summary), keys, NO_HOT_KEYS)
-    return salted_join(rows, summary, keys, find_hot_keys(rows, keys, row_id))
+        return salted_join(rows, F.broadcast(summary), keys, NO_HOT_KEYS, how)
+    return salted_join(rows, summary, keys, find_hot_keys(rows, keys, row_id), how)
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """The rows that agree with a row of ``wanted`` in all of its columns.
+
+    While few keys are wanted, as in an update, this scans ``rows`` but does not shuffle them.
+    """
+    return join_summary(rows, wanted.distinct(), wanted.columns, row_id, "left_semi")
 
 
 def with_group_stats(

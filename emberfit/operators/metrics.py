@@ -1,4 +1,4 @@
-"""How good predictions are. The classification metrics read the columns ``logits`` and ``label``."""
+"""How good predictions are. Classification metrics read the columns ``logits`` and ``label``."""
 
 from __future__ import annotations
 

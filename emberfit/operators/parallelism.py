@@ -19,7 +19,9 @@ SPLITTABLE_BYTES_PER_CORE = 4 << 20
 MAX_CONCURRENT_JOBS = 8
 
 
-def spread(df: DataFrame, row_id: str, bytes_per_core: int = SPLITTABLE_BYTES_PER_CORE) -> DataFrame:
+def spread(
+    df: DataFrame, row_id: str, bytes_per_core: int = SPLITTABLE_BYTES_PER_CORE
+) -> DataFrame:
     """Share out the rows of a few small files before costly per-row work.
 
     A large input is returned as it is: its scan already has enough tasks.

@@ -34,7 +34,7 @@ class HoldOut(NamedTuple):
 
 
 def hold_out(keys: DataFrame, key: str, share: float, seed: int = 0) -> HoldOut:
-    """Put exactly ``ceil(share * N)`` of N unique keys on the test side: those with the lowest hash.
+    """Put exactly ``ceil(share * N)`` of N unique keys, those with the lowest hashes, in test.
 
     Instead of sorting all keys, the cut-off is found by counting them per hash prefix and
     descending into the one bucket that holds it. Each step collects at most 4,096 counts. The side

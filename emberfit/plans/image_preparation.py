@@ -24,7 +24,7 @@ from emberfit.sources.workspace import output_folder
 def load_labelled_images(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every image and report its ``status``.
+    """Validate every image and report its ``status``.
 
     One scan stores ``images`` with a folder per status: ``status=ok`` holds those fit for training,
     and every other folder those set aside for one reason.
@@ -40,7 +40,8 @@ def load_labelled_images(
 def prepare_images(spark: SparkSession, input_dir: str, seed: int = 0) -> DataFrame:
     """The labelled images with pixels from 0 to 1, split 80/20."""
     images = read_labeled_images(spark, input_dir)
-    return spread(train_test_split(images, "image_id", DIGIT_MLP_TEST_SHARE, seed), "image_id").select(
+    split = train_test_split(images, "image_id", DIGIT_MLP_TEST_SHARE, seed)
+    return spread(split, "image_id").select(
         "image_id", "split", rescale_pixels("pixels").alias("features"), "label"
     )
 

@@ -1,4 +1,4 @@
-"""Loading delivered CSV files. The input folder holds a ``csv_lines`` table or the files themselves."""
+"""Loading delivered CSV files, from an input folder that holds them or a ``csv_lines`` table."""
 
 from __future__ import annotations
 

@@ -52,7 +52,8 @@ LOAD_COUNTS = " UNION ALL ".join(
                 WHERE ends_with(file_name, '/{table.name}.csv')) AS file_count,
                count(*) FILTER (accepted) AS accepted_rows,
                count(*) FILTER (NOT accepted) AS rejected_rows,
-               {" + ".join(f"accepted_rows - count({name})" for name in table.fields)} AS null_values
+               {" + ".join(f"accepted_rows - count({name})" for name in table.fields)}
+                   AS null_values
         FROM ({judged_lines(table)})"""
     for table in MOLECULAR_TABLES
 )
@@ -90,4 +91,5 @@ CANDIDATE_LINES = f"""
     WHERE len(texts) = 8
       AND coalesce(label_text IN ('0', '1'), true)
       AND 8 = len([text FOR text IN texts
-                   IF regexp_full_match(text, '{_NUMBER}') AND isfinite(try_cast(text AS DOUBLE))])"""
+                   IF regexp_full_match(text, '{_NUMBER}')
+                      AND isfinite(try_cast(text AS DOUBLE))])"""

@@ -46,7 +46,8 @@ DIGIT_CNN_TEST_SHARE = 0.25
 def evaluate_networks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Accuracy and mean loss of each stored network on all labelled rows."""
     candidates = assemble_features(read_judged_candidates(spark, input_dir), CANDIDATE_FEATURES)
-    images = spread(read_labeled_images(spark, input_dir), "image_id").withColumnRenamed("pixels", "features")
+    images = spread(read_labeled_images(spark, input_dir), "image_id")
+    images = images.withColumnRenamed("pixels", "features")
     cases = {
         "pulsar_mlp": (stored_pulsar_mlp, candidates.withColumnRenamed(CANDIDATE_LABEL, "label")),
         "digit_mlp": (stored_digit_mlp, images),

@@ -91,7 +91,7 @@ def pair_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Training and test pairs in one table, told apart by ``source``. A non-finite target is null."""
+    """Training and test pairs, told apart by ``source``. A non-finite target is null."""
     tables = {source: read_table(spark, input_dir, table) for source, table in SOURCES.items()}
     return null_non_finite(stack("source", tables))
 

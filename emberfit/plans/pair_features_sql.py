@@ -69,8 +69,8 @@ def flat_features(pairs: str) -> str:
         for axis in AXES:
             value = f"{axis}_{end}"
             statistics += [
-                f"CASE WHEN molecule_name IS NOT NULL THEN {function}({value}::DOUBLE) OVER molecule"
-                f" END AS {name}_{value}"
+                f"CASE WHEN molecule_name IS NOT NULL THEN {function}({value}::DOUBLE)"
+                f" OVER molecule END AS {name}_{value}"
                 for name, function in zip(
                     ("c", "min", "max", "count", "std"),
                     ("avg", "min", "max", "count", "stddev_samp"),

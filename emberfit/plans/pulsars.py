@@ -11,6 +11,7 @@ from emberfit.models.network import Network, load_model, model_table, save_model
 from emberfit.models.scoring import score_network
 from emberfit.models.training import MiniBatchSettings, Shards, TrainingState
 from emberfit.operators.columns import assemble_features, filter_equals
+from emberfit.operators.parallelism import spread
 from emberfit.operators.sampling import sample_epoch, split_labelled, train_test_split
 from emberfit.operators.scaling import apply_scaler, fit_scaler
 from emberfit.plans.networks import (
@@ -87,7 +88,7 @@ def score_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
 def pulsar_adam_step(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every weight's gradient over all judged candidates, and its value after a first Adam step."""
     network, rate = stored_pulsar_mlp(spark, input_dir), PULSAR_TRAINING.learning_rate
-    with _shards(_judged_examples(spark, input_dir), network.scaler.rows) as shards:
+    with _judged_shards(spark, input_dir) as shards:
         state, measured = training.train_step(shards, TrainingState.start(network), rate)
     return weight_rows(
         spark, PULSAR_MLP, gradient=measured.gradient, new_value=state.network.weights
@@ -109,7 +110,7 @@ def resume_network_training(
     folder = output_folder(spark, output_dir, "pulsar-checkpoints")
     checkpoints = model_table(spark, f"{folder}/checkpoints")
     network, rate = stored_pulsar_mlp(spark, input_dir), PULSAR_TRAINING.learning_rate
-    with _shards(_judged_examples(spark, input_dir), network.scaler.rows) as shards:
+    with _judged_shards(spark, input_dir) as shards:
         if not checkpoints.exists():
             training.train_full_batch(shards, network, min(stop_after, steps), rate, checkpoints)
         _, curve = training.train_full_batch(shards, network, steps, rate, checkpoints)
@@ -132,7 +133,8 @@ def _train(
     candidates, judged = split_labelled(usable, ID, IS_JUDGED, PULSAR_TEST_SHARE, settings.seed)
     scaler = fit_scaler(filter_equals(candidates, "split", "train"), "features", WIDTH)
     start = Network.random(PULSAR_MLP, scaler, settings.seed)
-    with _shards(candidates.where(IS_JUDGED), judged) as shards:
+    examples = candidates.where(IS_JUDGED)
+    with Shards.at_random(examples, "features", CANDIDATE_LABEL, WIDTH, ID, judged) as shards:
         network, history = training.train_mini_batch(shards, start, settings)
     save_model(model_table(spark, f"{folder}/model"), network)
     return candidates, write_output(history.coalesce(1), f"{folder}/history")
@@ -142,5 +144,6 @@ def _judged_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     return assemble_features(read_judged_candidates(spark, input_dir), CANDIDATE_FEATURES)
 
 
-def _shards(examples: DataFrame, rows: int) -> Shards:
-    return Shards(examples, ID, "features", CANDIDATE_LABEL, WIDTH, rows)
+def _judged_shards(spark: SparkSession, input_dir: str) -> Shards:
+    examples = spread(_judged_examples(spark, input_dir), ID)
+    return Shards(examples, "features", CANDIDATE_LABEL, WIDTH)

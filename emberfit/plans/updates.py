@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.operators.columns import null_non_finite
-from emberfit.operators.joins import dedup_first, dedup_last
-from emberfit.operators.skew import salted_join
+from emberfit.operators.joins import dedup_first, dedup_last, rows_matching
 from emberfit.plans.pair_features import (
     ATOM_KEY,
     MOLECULE,
     derive_features,
-    hot_molecules,
+    first_per_atom,
     pack_features,
     read_atoms,
 )
@@ -24,7 +23,7 @@ from emberfit.sources.deliveries import accepted_lines, parse_lines, read_delive
 from emberfit.sources.schemas import AXES, STRUCTURES, TARGET, TRAIN_PAIRS
 from emberfit.sources.tables import read_table
 from emberfit.sources.versioned import VersionedTable
-from emberfit.sources.workspace import checkpoint, materialize, output_folder
+from emberfit.sources.workspace import materialize, output_folder
 
 DELIVERY_ORDER = ["file_name", "line_no"]
 
@@ -41,7 +40,9 @@ def merge_structure_files(
         table.replace(read_atoms(spark, input_dir).withColumn("origin", F.lit("stored")))
     delivered = accepted_lines(parse_lines(read_deliveries(spark, input_dir), STRUCTURES))
     first = dedup_first(delivered.where(f"{MOLECULE} IS NOT NULL"), ATOM_KEY, DELIVERY_ORDER)
-    unknown = first.join(table.read(), ATOM_KEY, "left_anti")
+    first = materialize(first, "delivered-atoms")
+    # The stored atoms are cut down first, since an anti-join would shuffle them all.
+    unknown = first.join(atoms_of(table.read(), first), ATOM_KEY, "left_anti")
     table.append(unknown.selectExpr(*ATOM_KEY, "atom", *AXES, "file_name AS origin"))
     return table.read()
 
@@ -56,26 +57,29 @@ def refresh_pair_features(
     """
     folder = output_folder(spark, output_dir, "refreshed-features")
     table = VersionedTable(spark, f"{folder}/pair_features", keys=["id"])
-    atoms = read_atoms(spark, input_dir)
+    structures = read_table(spark, input_dir, STRUCTURES)
     if not table.exists():
         pairs = null_non_finite(read_table(spark, input_dir, TRAIN_PAIRS))
-        table.replace(derive_features(pairs, atoms))
+        table.replace(derive_features(pairs, first_per_atom(structures)))
     lines = accepted_lines(parse_lines(read_deliveries(spark, input_dir), TRAIN_PAIRS))
-    delivered = checkpoint(dedup_last(lines, ["id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER))
-    table.upsert(revised_features(table.read(), delivered, atoms))
+    delivered = dedup_last(lines, ["id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    revised = pairs_to_revise(table.read(), materialize(delivered, "delivered-pairs"))
+    table.upsert(derive_features(revised, first_per_atom(atoms_of(structures, revised))))
     return pack_features(table.read(), "id", "type", TARGET)
 
 
-def revised_features(stored: DataFrame, arrived: DataFrame, atoms: DataFrame) -> DataFrame:
-    """The feature rows that change when the ``arrived`` pairs are upserted by id into ``stored``.
+def pairs_to_revise(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The pairs whose features change when the ``arrived`` ones are upserted by id into ``stored``.
 
     These are the arrived pairs and all others of a molecule that one of them joins or leaves.
     """
     stored = stored.select(*arrived.columns)
     replaced = stored.join(arrived, "id", "left_semi")
-    touched = arrived.select(MOLECULE).union(replaced.select(MOLECULE)).distinct()
-    neighbours = salted_join(stored, touched, [MOLECULE], hot_molecules(stored), "left_semi")
-    pairs = materialize(
-        neighbours.join(arrived, "id", "left_anti").unionByName(arrived), "revised-pairs"
-    )
-    return derive_features(pairs, atoms)
+    touched = arrived.select(MOLECULE).union(replaced.select(MOLECULE))
+    neighbours = rows_matching(stored, touched, ["id"]).join(arrived, "id", "left_anti")
+    return materialize(neighbours.unionByName(arrived), "revised-pairs")
+
+
+def atoms_of(atoms: DataFrame, rows: DataFrame) -> DataFrame:
+    """The atoms of the molecules named in ``rows``."""
+    return rows_matching(atoms, rows.select(MOLECULE), row_id=atoms.columns)

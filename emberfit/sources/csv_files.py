@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted, text_literal
+from emberfit.operators.joins import join_summary
 from emberfit.sources import files
 from emberfit.sources.workspace import materialize
 
@@ -42,13 +43,12 @@ def number_rows(scan: DataFrame, column: str) -> DataFrame:
     return _numbered(scan, column, "ORDER BY _file, _start").drop("_file")
 
 
-def read_csv_lines(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the CSV files below ``folder`` as ``(file_name, line_no, line_text)``.
 
-    ``file_name`` is relative to the folder; a file directly inside it is ``./NAME``. ``paths``
-    restricts the read to some of the files.
+    ``file_name`` is relative to the folder; a file directly inside it is ``./NAME``.
     """
-    text = spark.read.text(paths or folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
     root = text_literal(files.absolute_path(spark, folder).rstrip("/") + "/")
     path = "url_decode(replace(regexp_replace(_file, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
     return (
@@ -83,6 +83,6 @@ def _numbered(scan: DataFrame, column: str, split_order: str) -> DataFrame:
         .agg(F.expr("count(*) AS rows"), F.expr("max(_id) AS last_id"))
         .selectExpr("_file", "_start", f"sum(rows) OVER ({split_order}) - last_id AS _shift")
     )
-    return rows.join(shifts, ["_file", "_start"]).selectExpr(
+    return join_summary(rows, shifts, ["_file", "_start"], row_id=["_id"]).selectExpr(
         "_file", f"_id + _shift AS {quoted(column)}", *map(quoted, scan.columns)
     )

@@ -87,7 +87,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The non-empty lines after each header, with the lower-case ``header``, ``fields`` and ``fault``.
+    """The non-empty lines after each header, with their ``fields`` and the lower-case ``header``.
 
     ``fault`` is null for a line that can be bound to its header.
     """

@@ -14,7 +14,7 @@ from emberfit.operators.metrics import accuracy
 from emberfit.operators.sampling import chance_split
 from emberfit.operators.scaling import scaler_statistics
 from emberfit.plans import networks
-from emberfit.plans.digit_training import classify_with_saved_model, image_shards
+from emberfit.plans.digit_training import classify_with_saved_model, random_image_shards
 from emberfit.plans.pulsars import candidate_scores
 from emberfit.sources import candidates, images
 from emberfit.sources.schemas import CANDIDATE_FEATURES, CANDIDATES, IMAGES
@@ -132,7 +132,7 @@ def stream_train_digits(
     def learn(batch: DataFrame, batch_no: int) -> None:
         if not model.has_version(batch_no + 1):
             state, _ = TrainingState.load(model, before=batch_no + 1)
-            with image_shards(batch) as shards:
+            with random_image_shards(batch, batch.count()) as shards:
                 learn_once(shards, state, settings).save(model, version=batch_no + 1)
 
     stream = _labelled_stream(spark, input_dir, files_per_batch).withColumn("split", split)

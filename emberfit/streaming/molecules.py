@@ -15,13 +15,14 @@ from emberfit.plans.pair_features import (
     FEATURE_SCHEMA,
     MOLECULE,
     count_atom_uses,
+    derive_features,
     end_statistics,
     hot_molecules,
     locate_pairs,
     pack_features,
     read_atoms,
 )
-from emberfit.plans.updates import revised_features
+from emberfit.plans.updates import atoms_of, pairs_to_revise
 from emberfit.sources import deliveries
 from emberfit.sources.schemas import CSV_LINES, STRUCTURES, TEST_PAIRS, TRAIN_PAIRS
 from emberfit.sources.tables import stream_table
@@ -36,7 +37,10 @@ def stream_pair_files(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Load training-pair CSV files, which must arrive whole, into ``pairs`` and ``rejected_lines``."""
+    """Load arriving training-pair CSV files into ``pairs`` and ``rejected_lines``.
+
+    Each is judged by its own header, so all its lines must arrive in the same batch.
+    """
     folder = output_folder(spark, output_dir, "streamed-pair-files")
     schema = f"file_name string, line_no bigint, {TRAIN_PAIRS.ddl}"
     accepted = VersionedTable(spark, f"{folder}/pairs", schema=schema)
@@ -87,12 +91,15 @@ def stream_attach_late_atoms(
 
     def attach(batch: DataFrame, batch_no: int) -> None:
         arrived = batch.where("row_no IS NOT NULL").select(*STRUCTURES.columns)
-        changed = atoms.upsert(_earlier_rows(arrived, atoms.read(before=batch_no)), batch_no)
+        changed = null_non_finite(dedup_first(arrived, ATOM_KEY, ["row_no"]))
+        if atoms.exists(before=batch_no):
+            changed = _earlier_rows(changed, atoms_of(atoms.read(before=batch_no), arrived))
+        changed = atoms.upsert(changed, batch_no)
         due = batch.where("id IS NOT NULL").select(*TEST_PAIRS.columns)
         if located.exists(before=batch_no):
             waiting = located.read(before=batch_no).select(*TEST_PAIRS.columns)
             due = checkpoint(due.union(_pairs_ending_at(waiting, changed)))
-        located.upsert(locate_pairs(due, atoms.read().drop("row_no")), batch_no)
+        located.upsert(locate_pairs(due, atoms_of(atoms.read().drop("row_no"), due)), batch_no)
 
     both = stream_table(spark, input_dir, TEST_PAIRS, files_per_batch).unionByName(
         stream_table(spark, input_dir, STRUCTURES, files_per_batch), allowMissingColumns=True
@@ -120,9 +127,9 @@ def stream_molecule_stats(
     statistics = VersionedTable(spark, f"{folder}/molecule_stats", [MOLECULE, "pair_end"], schema)
 
     def update(changed: DataFrame, batch_no: int) -> None:
-        touched = store_groups(uses, changed, batch_no).select(MOLECULE).distinct()
-        due = uses.read().join(touched, MOLECULE, "left_semi")
-        statistics.upsert(end_statistics(due, atoms), batch_no)
+        changed = store_groups(uses, changed, batch_no)
+        revised = end_statistics(atoms_of(uses.read(), changed), atoms_of(atoms, changed))
+        statistics.upsert(revised, batch_no)
 
     for_each_batch(counts, folder, update, "update")
     return statistics.read()
@@ -149,7 +156,9 @@ def stream_predict_couplings(
     table = VersionedTable(spark, f"{folder}/predictions", ["id"], schema)
 
     def predict(pairs: DataFrame, batch_no: int) -> None:
-        features = revised_features(table.read(before=batch_no), pairs, atoms)
+        if table.exists(before=batch_no):
+            pairs = pairs_to_revise(table.read(before=batch_no), pairs)
+        features = derive_features(pairs, atoms_of(atoms, pairs))
         table.upsert(scorer.predict(features, "type", "predictions"), batch_no)
 
     for_each_batch(stream_table(spark, input_dir, TEST_PAIRS, files_per_batch), folder, predict)
@@ -163,12 +172,11 @@ def _frozen_atoms(spark: SparkSession, input_dir: str, folder: str) -> DataFrame
 
 
 def _earlier_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The first arrived row of each atom that is unknown so far, or known only from a later row."""
-    first = null_non_finite(dedup_first(arrived, ATOM_KEY, ["row_no"]))
+    """The arrived rows of atoms that are unknown so far, or known only from a later row."""
     return (
-        first.join(known.selectExpr(*ATOM_KEY, "row_no AS known_row_no"), ATOM_KEY, "left")
+        arrived.join(known.selectExpr(*ATOM_KEY, "row_no AS known_row_no"), ATOM_KEY, "left")
         .where("known_row_no IS NULL OR row_no < known_row_no")
-        .select(*arrived.columns)
+        .drop("known_row_no")
     )
 
 

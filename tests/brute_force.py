@@ -8,10 +8,11 @@ from tests.helpers import read_input
 
 
 def stored_layers(folder: str, model_name: str) -> list[list[np.ndarray]]:
-    rows = [r for r in read_input(folder, "network_weights").to_pylist() if r["model_name"] == model_name]
+    rows = read_input(folder, "network_weights").to_pylist()
     return [
         [np.reshape(row["kernel"], row["shape"]), np.array(row["bias"])]
         for row in sorted(rows, key=lambda row: row["layer_no"])
+        if row["model_name"] == model_name
     ]
 
 
@@ -29,7 +30,8 @@ def judged_candidates(folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids in order, features and labels."""
     table = read_input(folder, "pulsar_candidates").to_pandas().sort_values("candidate_id")
     table = table[np.isfinite(table.iloc[:, 1:9]).all(axis=1) & table.target_class.isin([0, 1])]
-    return table.candidate_id.values, table.iloc[:, 1:9].values, table.target_class.values.astype(int)
+    labels = table.target_class.values.astype(int)
+    return table.candidate_id.values, table.iloc[:, 1:9].values, labels
 
 
 def standardize(values: np.ndarray, training: np.ndarray) -> np.ndarray:
@@ -114,7 +116,8 @@ def boosted_fit(values: np.ndarray, labels: np.ndarray, settings) -> np.ndarray:
             for threshold in np.unique(column[~np.isnan(column)]):
                 for left in (column <= threshold, ~(column > threshold)):
                     total = score(residuals[left]) + score(residuals[~left])
-                    if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows and total > best_score:
+                    smaller = min(left.sum(), (~left).sum())
+                    if smaller >= settings.min_leaf_rows and total > best_score:
                         best, best_score = left, total
         steps = np.full(len(x), shrunk(residuals) / (len(x) + settings.l2))
         for side in () if best is None else (best, ~best):

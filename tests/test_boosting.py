@@ -24,7 +24,8 @@ def planted_rows() -> pa.Table:
     a, b, c = random.integers(0, 12, (3, rows)).astype(float)
     kind = np.array(["hot"] * 1000 + ["it's"] * 470 + ["tiny"] * 20 + [None] * 10)
     b[random.random(rows) < 0.2] = np.nan
-    y = np.where(kind == "hot", a * np.nan_to_num(b, nan=20), (c - 5) ** 2) + random.normal(size=rows)
+    y = np.where(kind == "hot", a * np.nan_to_num(b, nan=20), (c - 5) ** 2)
+    y += random.normal(size=rows)
     y[:3] = np.nan, np.inf, -np.inf
     columns = {"id": np.arange(rows), "kind": kind, "a": a, "b": b, "c": c, "y": y}
     return pa.table(columns | {"absent": pa.nulls(rows, pa.float64())})
@@ -123,7 +124,9 @@ def test_trials_keep_to_their_own_limits(table):
         replace(SETTINGS, min_leaf_rows=800),
     ]
     nodes = train_gbt(table, FEATURES, "y", "id", trials).toPandas()
-    capped, sampled, unsplit = (nodes[(nodes.trial_no == no) & (nodes.tree_no > 0)] for no in range(3))
+    capped, sampled, unsplit = (
+        nodes[(nodes.trial_no == no) & (nodes.tree_no > 0)] for no in range(3)
+    )
     assert capped.groupby("tree_no").leaf_value.count().tolist() == [5] * 4
     for tree_no, tree in sampled.groupby("tree_no"):
         offered = {FEATURES[no] for no in trials[1].offered_features(tree_no - 1, len(FEATURES))}

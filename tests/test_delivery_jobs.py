@@ -52,15 +52,20 @@ def test_candidate_lines_are_the_same_from_a_table_or_from_files(spark, odd_dir,
     assert_same_rows(lines, query(odd_dir, loading_sql.CANDIDATE_LINES))
 
 
-def test_loading_stores_typed_tables_and_rejected_lines(spark, odd_dir, csv_dir, empty_dir, tmp_path):
+def test_loading_stores_typed_tables_and_rejected_lines(
+    spark, odd_dir, csv_dir, empty_dir, tmp_path
+):
     output = str(tmp_path)
     counts = loading.load_molecule_files(spark, csv_dir, output).toArrow()
     assert_same_rows(counts, query(odd_dir, loading_sql.LOAD_COUNTS))
-    accepted = f"SELECT * EXCLUDE (accepted) FROM ({loading_sql.judged_lines(SHIELDING)}) WHERE accepted"
+    judged = loading_sql.judged_lines(SHIELDING)
+    accepted = f"SELECT * EXCLUDE (accepted) FROM ({judged}) WHERE accepted"
     assert_same_rows(read_output(spark, f"{output}/shielding_tensors"), query(odd_dir, accepted))
 
     rejected = read_output(spark, f"{output}/rejected_lines").collect()
-    faults = {row.line_no: row.fault for row in rejected if row.file_name == "odd_1/coupling_train.csv"}
+    faults = {
+        row.line_no: row.fault for row in rejected if row.file_name == "odd_1/coupling_train.csv"
+    }
     assert len(rejected) == sum(counts["rejected_rows"].to_pylist())
     assert [faults[no] for no in (7, 8, 11)] == [
         "more fields than the header",

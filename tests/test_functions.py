@@ -110,7 +110,9 @@ def test_geometry_gives_null_for_a_zero_divisor_or_a_null_operand(spark):
 def test_weighted_statistics_equal_those_of_the_repeated_rows(spark):
     rows = [("a", 1e9 + 1, 2), ("a", 1e9 + 2, 3), ("a", nan, 4), ("a", 0.0, 0), ("b", 5.0, 1)]
     counted = spark.createDataFrame([*rows, ("c", None, 2)], "key string, x double, n int")
-    plain = (aggregates.group_count, aggregates.group_mean, aggregates.group_min, aggregates.group_max)
+    plain = (
+        aggregates.group_count, aggregates.group_mean, aggregates.group_min, aggregates.group_max
+    )
     repeated = (
         counted.selectExpr("key", "explode(array_repeat(x, n)) AS x")
         .groupBy("key")
@@ -119,7 +121,9 @@ def test_weighted_statistics_equal_those_of_the_repeated_rows(spark):
     weighted = (
         counted.withColumn("mean", aggregates.group_mean("x", "n", over=["key"]))
         .groupBy("key")
-        .agg(*(statistic("x", "n") for statistic in plain), aggregates.weighted_std("x", "n", "mean"))
+        .agg(
+            *(statistic("x", "n") for statistic in plain), aggregates.weighted_std("x", "n", "mean")
+        )
     )
     for result in (repeated, weighted):
         a, b, c = map(tuple, result.orderBy(F.col("key")).collect())

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from emberfit.functions import aggregates
 from emberfit.operators import joins, skew
-from tests.helpers import as_tuples, executed_plan
+from tests.helpers import as_tuples, assert_same_rows, executed_plan
 
 GROUPS = st.sampled_from(["a", "A", "b", None])
 INDEXES = st.integers(-1, 2)
@@ -28,7 +28,9 @@ def test_the_first_row_is_kept_whole_even_with_nulls(spark):
 
 
 def test_without_an_order_the_least_row_is_first(spark):
-    table = spark.createDataFrame([("a", 2, 1), ("a", 1, 9), ("a", 1, 3)], "key string, x int, y int")
+    table = spark.createDataFrame(
+        [("a", 2, 1), ("a", 1, 9), ("a", 1, 3)], "key string, x int, y int"
+    )
     assert as_tuples(joins.dedup_first(table, ["key"])) == [("a", 1, 3)]
     assert as_tuples(joins.dedup_first(table.select("key"), ["key"])) == [("a",)]
 
@@ -36,7 +38,9 @@ def test_without_an_order_the_least_row_is_first(spark):
 def test_lookup_neither_loses_nor_doubles_rows(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "c"), (4, None)], "id int, mine string")
     lookup = spark.createDataFrame(
-        [("a", 2, "second"), ("a", 1, "first"), (None, 3, "null")], "theirs string, no int, v string"
+        [
+            ("a", 2, "second"), ("a", 1, "first"), (None, 3, "null")
+        ], "theirs string, no int, v string"
     )
     assert as_tuples(joins.lookup_join(rows, lookup, {"mine": "theirs"}, order_by=["no"])) == [
         (1, "a", "first"),
@@ -93,7 +97,7 @@ def test_salting_balances_a_join_without_changing_it(skewed, configure):
     for how in ("left", "left_semi", "left_anti"):
         salted = skew.salted_join(skewed, partners, ["key"], hot, how)
         plain = skewed.join(partners, "key", how).select(*salted.columns)
-        assert salted.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
+        assert_same_rows(salted, plain)
 
     tasks = skew.salted_join(skewed, partners, ["key"], hot).selectExpr("spark_partition_id() task")
     sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
@@ -106,7 +110,9 @@ def test_salting_refuses_joins_that_it_would_change(skewed):
 
 
 @pytest.mark.parametrize("limit, join", [(1 << 20, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_group_statistics_are_broadcast_only_when_small(skewed, configure, monkeypatch, limit, join):
+def test_group_statistics_are_broadcast_only_when_small(
+    skewed, configure, monkeypatch, limit, join
+):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     statistics = {"n": aggregates.group_count("id"), "top": aggregates.group_max("id")}

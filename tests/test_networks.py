@@ -26,12 +26,14 @@ def examples(spark, labels=LABELS):
 
 
 def shards_of(table):
-    return Shards(table, "id", "x", "y", 3)
+    return Shards.at_random(table, "x", "y", 3, "id", len(INPUTS))
 
 
 def test_one_step_on_one_row(spark):
-    start = TrainingState.start(Network(Architecture.dense(1, 2), np.zeros(4), Scaler.dividing_by(1, 1)))
-    with Shards(spark.sql("SELECT 1 AS id, array(1D) AS x, 0 AS y"), "id", "x", "y", 1) as shards:
+    start = TrainingState.start(
+        Network(Architecture.dense(1, 2), np.zeros(4), Scaler.dividing_by(1, 1))
+    )
+    with Shards(spark.sql("SELECT array(1D) AS x, 0 AS y"), "x", "y", 1) as shards:
         state, measured = training.train_step(shards, start, 0.01)
     assert (measured.mean_loss, measured.accuracy) == pytest.approx((0.693147, 1))
     assert measured.gradient == pytest.approx([-0.5, 0.5, -0.5, 0.5])
@@ -39,7 +41,9 @@ def test_one_step_on_one_row(spark):
 
 
 @pytest.mark.parametrize("min_shards, tasks", [(1, 1), (8, 4)])
-def test_the_gradient_covers_all_training_rows_however_spread(spark, monkeypatch, min_shards, tasks):
+def test_the_gradient_covers_all_training_rows_however_spread(
+    spark, monkeypatch, min_shards, tasks
+):
     monkeypatch.setattr(training, "MIN_SHARDS", min_shards)
     monkeypatch.setattr(training, "BLOCK_BYTES", 4000)
     with shards_of(examples(spark)) as shards:
@@ -50,7 +54,9 @@ def test_the_gradient_covers_all_training_rows_however_spread(spark, monkeypatch
     np.testing.assert_allclose(measured.gradient, np.concatenate(expected, axis=None), atol=1e-14)
 
 
-def test_resuming_repeats_no_step_and_ignores_a_half_written_checkpoint(spark, tmp_path, monkeypatch):
+def test_resuming_repeats_no_step_and_ignores_a_half_written_checkpoint(
+    spark, tmp_path, monkeypatch
+):
     checkpoints, taken, step = model_table(spark, str(tmp_path)), [], training.train_step
 
     def counted_step(shards, state, rate):
@@ -90,7 +96,9 @@ def test_a_streamed_batch_uses_every_training_row_once(spark, monkeypatch):
     settings, start = MiniBatchSettings(1, 0.01, batch_size=900), TrainingState.start(NETWORK)
     with shards_of(examples(spark)) as shards:
         whole = training.learn_once(shards, start, settings)
-        in_parts = training.learn_once(shards, start, replace(settings, batch_size=70, syncs_per_epoch=2))
+        in_parts = training.learn_once(
+            shards, start, replace(settings, batch_size=70, syncs_per_epoch=2)
+        )
         gradient = training.measure(shards, NETWORK).gradient
     np.testing.assert_allclose(whole.moments[0], 0.1 * gradient, atol=1e-7)
     assert (whole.steps, in_parts.steps) == (1, 13)

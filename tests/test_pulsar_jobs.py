@@ -52,7 +52,9 @@ def test_the_adam_step_equals_plain_backpropagation(spark, odd_dir):
 def test_stopping_midway_gives_the_curve_of_an_unbroken_run(spark, odd_dir):
     _, features, labels = brute_force.judged_candidates(odd_dir)
     layers = brute_force.stored_layers(odd_dir, "pulsar_mlp")
-    expected = brute_force.adam_curve(layers, brute_force.standardize(features, features), labels, 30)
+    expected = brute_force.adam_curve(
+        layers, brute_force.standardize(features, features), labels, 30
+    )
     curve = pulsars.resume_network_training(spark, odd_dir).toPandas().sort_values("step_no")
     assert curve.step_no.tolist() == list(range(31))
     np.testing.assert_allclose(curve[["mean_loss", "accuracy"]], expected, atol=1e-9)

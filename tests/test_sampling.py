@@ -23,7 +23,8 @@ def test_the_test_side_is_the_share_rounded_up(spark, rows, share, held_out):
 def test_the_split_equals_a_full_sort_however_deep_the_search_goes(spark, monkeypatch):
     monkeypatch.setattr(sampling, "MAX_RANKED_ROWS", 1)
     table = spark.range(30_000)
-    lowest = table.selectExpr("id", f"{seeded_hash('split', 0, 'id')} AS h").orderBy("h").limit(9000)
+    hashed = table.selectExpr("id", f"{seeded_hash('split', 0, 'id')} AS hash")
+    lowest = hashed.orderBy("hash").limit(9000)
     split = sampling.train_test_split(table.repartition(5), "id", 0.3)
     assert ids(split.where("split = 'test'")) == ids(lowest)
 
@@ -45,7 +46,8 @@ def test_groups_stay_whole_and_count_once(spark):
 
 def test_unlabelled_rows_are_new(spark):
     table = spark.range(20).selectExpr("id", "if(id < 10, 1, if(id < 15, 9, NULL)) AS label")
-    split = sampling.split_labelled(table, "id", "label IN (0, 1)", 0.3)
+    split, labelled = sampling.split_labelled(table, "id", "label IN (0, 1)", 0.3)
+    assert labelled == 10
     assert as_tuples(split.groupBy("split").count()) == [("new", 10), ("test", 3), ("train", 7)]
 
 

@@ -17,7 +17,9 @@ def write(path: Path, *lines: str) -> str:
 def test_declared_types_bind_by_name_and_the_rest_is_inferred(spark, tmp_path):
     path = write(tmp_path / "t.csv", "B,a,other,note", '1,2,0.5,"say ""hi"", twice"', "NA,,1,x")
     table = csv_files.read_csv_typed(spark, path, {"a": "tinyint", "b": "float", "absent": "int"})
-    assert table.dtypes == [("b", "float"), ("a", "tinyint"), ("other", "double"), ("note", "string")]
+    assert table.dtypes == [
+        ("b", "float"), ("a", "tinyint"), ("other", "double"), ("note", "string")
+    ]
     assert as_tuples(table) == [(1.0, 2, 0.5, 'say "hi", twice'), (None, None, 1.0, "x")]
 
 

@@ -101,7 +101,9 @@ def test_a_crash_between_two_tables_loses_and_doubles_no_line(
     assert_same_rows(rejected.select("file_name", "line_no"), query(odd_dir, sql))
 
 
-def test_streamed_predictions_end_as_batch_scoring_would(spark, odd_dir, arriving, run_with_a_crash):
+def test_streamed_predictions_end_as_batch_scoring_would(
+    spark, odd_dir, arriving, run_with_a_crash
+):
     deliveries = arriving(odd_dir, "coupling_test")
     settings = replace(coupling_models.SETTINGS, rounds=7, max_depth=2, min_leaf_rows=100)
     result = run_with_a_crash(deliveries, molecules.stream_predict_couplings, settings=settings)
@@ -138,7 +140,8 @@ def test_the_candidate_scaler_stays_frozen_after_a_restart(odd_dir, arriving):
     _, first_features, _ = brute_force.judged_candidates(deliveries.input_dir)
     deliveries.run(classifiers.stream_score_candidates)
     deliveries.deliver(1, 2)
-    scores = deliveries.run(classifiers.stream_score_candidates).toPandas().set_index("candidate_id")
+    scores = deliveries.run(classifiers.stream_score_candidates).toPandas()
+    scores = scores.set_index("candidate_id")
 
     ids, features, _ = brute_force.judged_candidates(odd_dir)
     layers = brute_force.stored_layers(odd_dir, "pulsar_mlp")
