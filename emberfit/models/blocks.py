@@ -25,7 +25,7 @@ from emberfit.sources.workspace import checkpoint
 MAX_COLLECTED_BYTES = 32 << 20
 FAN_IN = 64
 
-VECTORS_PER_BATCH = 16
+VECTORS_PER_BATCH = 8
 
 _SUMS_SCHEMA = "key bigint, source int, dtype string, vector binary"
 
@@ -57,6 +57,21 @@ class RowBlocks:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
+    def update(self, change: Callable[[np.ndarray, Any], None], model: Any) -> None:
+        """Let ``change(block, model)`` alter every block in place, and store the result anew."""
+        record = self.record
+        shared = self._blocks.sparkSession.sparkContext.broadcast(model)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in map(np.copy, _unpacked(batches, record)):
+                change(block, shared.value)
+                yield pa.record_batch({"block": [block.tobytes()]})
+
+        updated = checkpoint(self._blocks.mapInArrow(run, self._blocks.schema))
+        shared.destroy()
+        self._blocks.unpersist()
+        self._blocks = updated.persist()
+
     def add_up(
         self, summand: Summand, model: Any, partial_bytes: int, finish: Finisher | None = None
     ) -> dict[int, np.ndarray]:
@@ -72,11 +87,8 @@ class RowBlocks:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reuse_freed_arrays()
-            blocks = (
-                np.frombuffer(cell.as_buffer(), record) for batch in batches for cell in batch[0]
-            )
             totals: dict[int, np.ndarray] = {}
-            for key, vector in summand(blocks, shared.value):
+            for key, vector in summand(_unpacked(batches, record), shared.value):
                 totals[key] = totals[key] + vector if key in totals else vector
             source = TaskContext.get().partitionId()
             for keys in batched(list(totals), VECTORS_PER_BATCH):
@@ -125,6 +137,10 @@ def _to_records(batch: pa.RecordBatch, record: np.dtype) -> np.ndarray:
     return records
 
 
+def _unpacked(batches: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    return (np.frombuffer(cell.as_buffer(), record) for batch in batches for cell in batch[0])
+
+
 def _regroup(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """The same records in blocks of ``size``, whatever the size of the incoming batches."""
     held, count = [], 0

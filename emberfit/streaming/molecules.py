@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberfit.models.boosting import BoostingSettings
 from emberfit.models.tree_tables import TreeScorer
+from emberfit.models.trees import BoostingSettings
 from emberfit.operators.columns import null_non_finite
 from emberfit.operators.joins import attach_endpoints, dedup_first
 from emberfit.operators.skew import NO_HOT_KEYS
