@@ -141,7 +141,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _arguments(JOBS[parsed.job], options)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
-    spark = SparkSession.builder.appName(f"emberfit {parsed.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"emberfit {parsed.job}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     run_job(spark, parsed.job, parsed.input_dir, parsed.output_dir, options).show(50)
 
 

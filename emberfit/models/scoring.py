@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import partial
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,12 @@ from pyspark.sql import functions as F
 from emberfit.functions.sql import quoted
 from emberfit.models import layers
 from emberfit.models.arrays import reuse_freed_arrays, to_matrix, to_vectors
+from emberfit.models.layers import Architecture
 from emberfit.models.network import Network
 
+# A task hands back its results in pieces of about this many numbers, however wide a row is.
+MAX_OUTPUT_VALUES = 1 << 20
+
 
 def score_network(df: DataFrame, network: Network, features: str) -> DataFrame:
     """Add ``logits``, one per class."""
@@ -39,20 +45,25 @@ def layer_outputs(
     return _with_output(df, network, features, output, width, compute)
 
 
+def feature_maps(df: DataFrame, network: Network, features: str) -> DataFrame:
+    """Add ``maps``: the first layer's filters, bias and ReLU applied at the image's full size."""
+    height, width, _ = network.architecture.input_shape
+    cells = height * width * network.architecture.layers[0].shape[-1]
+    compute = partial(_first_maps, network.architecture)
+    return _with_output(df, network, features, "maps", cells, compute)
+
+
 def filter_responses(df: DataFrame, network: Network, features: str) -> DataFrame:
     """One row per image and filter of the first layer: ``filter_no``, ``map_mean``, ``map_max``.
 
-    Each map, after bias and ReLU, is summarized where it is computed. The maps themselves are many
-    times the size of the images.
+    The ``feature_maps`` are many times the size of the images, so they are summarized where they
+    are computed.
     """
     architecture = network.architecture
     filters = architecture.layers[0].shape[-1]
 
     def compute(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        kernel, bias = architecture.tensors(weights)[0]
-        maps = layers.convolve(rows.reshape(-1, *architecture.input_shape), kernel)
-        maps += bias
-        np.maximum(maps, 0, out=maps)
+        maps = _first_maps(architecture, weights, rows)
         return np.hstack([maps.mean(axis=(1, 2)), maps.max(axis=(1, 2))])
 
     means, peaks = f"slice(_maps, 1, {filters})", f"slice(_maps, {filters + 1}, {filters})"
@@ -64,6 +75,13 @@ def filter_responses(df: DataFrame, network: Network, features: str) -> DataFram
     )
 
 
+def _first_maps(architecture: Architecture, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    kernel, bias = architecture.tensors(weights)[0]
+    maps = layers.convolve(rows.reshape(-1, *architecture.input_shape), kernel)
+    maps += bias
+    return np.maximum(maps, 0, out=maps)
+
+
 def _with_output(
     df: DataFrame,
     network: Network,
@@ -77,9 +95,7 @@ def _with_output(
         (network.weights, network.scaler.mean, network.scaler.scale)
     )
 
-    @F.arrow_udf("array<double>")
-    def apply_network(vectors: pa.Array) -> pa.Array:
-        reuse_freed_arrays()
+    def outputs_of(vectors: pa.Array) -> pa.Array:
         weights, mean, scale = shared.value
         raw = to_matrix(vectors, width)
         results = np.empty((len(raw), output_width))
@@ -97,5 +113,13 @@ def _with_output(
         present[np.flatnonzero(present)] = finite
         return to_vectors(results[finite], present)
 
+    @F.arrow_udf("array<double>")
+    def apply_network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        reuse_freed_arrays()
+        step = chunk_rows * max(1, MAX_OUTPUT_VALUES // (chunk_rows * max(width, output_width)))
+        for vectors in batches:
+            for start in range(0, len(vectors), step):
+                yield outputs_of(vectors.slice(start, step))
+
     vector = F.expr(f"if(size({quoted(features)}) = {width}, {quoted(features)}, NULL)")
     return df.withColumn(output, apply_network(vector))

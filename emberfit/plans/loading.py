@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.operators.columns import union_all
+from emberfit.operators.columns import filter_equals, union_all
 from emberfit.operators.parallelism import run_together
 from emberfit.sources import deliveries
 from emberfit.sources.schemas import (
@@ -49,7 +49,8 @@ def load_molecule_files(
 
     def load(table: Table) -> tuple[DataFrame, DataFrame]:
         named = f"'{table.name}' AS table_name"
-        parsed = deliveries.bind_fields(staged.where(f"table_name = '{table.name}'"), table)
+        own = filter_equals(staged, "table_name", table.name)
+        parsed = checkpoint(deliveries.bind_fields(own, table))
         stored = write_output(deliveries.accepted_lines(parsed), f"{folder}/{table.name}")
         nulls = " + ".join(f"int({name} IS NULL)" for name in table.fields)
         return (

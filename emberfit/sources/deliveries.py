@@ -111,8 +111,8 @@ def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
 def bind_fields(split: DataFrame, table: Table) -> DataFrame:
     """Turn the result of ``split_lines`` into a table's typed columns, by header name.
 
-    ``fault`` is null for an accepted line and otherwise says why it is rejected; the typed columns
-    of such a line mean nothing. An integer column may not be missing.
+    ``fault`` is null for an accepted line and otherwise says why it is rejected. A rejected line
+    keeps its ``line_text``, and its typed columns mean nothing. An integer may not be missing.
     """
     texts, values, faults = [], {}, ["fault"]
     for name, kind in table.fields.items():
@@ -128,6 +128,7 @@ def bind_fields(split: DataFrame, table: Table) -> DataFrame:
         split.selectExpr(*CSV_LINES.columns, "fault", *texts)
         .selectExpr("*", evaluated_once(**values))
         .selectExpr(*CSV_LINES.columns, *table.fields, f"coalesce({', '.join(faults)}) AS fault")
+        .withColumn("line_text", F.expr("if(fault IS NULL, NULL, line_text)"))
     )
 
 

@@ -7,7 +7,7 @@ there. Nothing is overwritten or deleted, so a reader sees either all of a write
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 from emberfit.functions.sql import listed, quoted
 from emberfit.sources import files
 
+# The kinds of version. In name order, a full one follows the upsert of its number that it absorbed.
+ADDED = "added"
+CHANGED = "changed"
 FULL = "full"
-CHANGES = "changes"
 
 # A keyed table is written out whole after this many upserts, which bounds what a read must merge.
 MAX_PENDING_UPSERTS = 16
@@ -30,11 +32,10 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table stored as ``<path>/<number>-<full|changes>-<attempt>/*.parquet``.
+    """A table stored as ``<path>/<number>-<kind>-<attempt>/*.parquet``.
 
-    Its content is the newest full version together with the changes after it. With ``keys`` a
-    changed row replaces the older row of its key; without, changes are appended. A table has one
-    writer at a time.
+    Its content is the newest full version together with the rows added or changed after it. A
+    changed row replaces the older row with the same ``keys``. A table has one writer at a time.
 
     A write may be given its number, such as a stream's batch number. Repeating a write that
     already finished under that number then does nothing.
@@ -54,17 +55,19 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished versions that make up the table, optionally as it was before a number."""
-        current: list[Version] = []
+        newest_first = []
         for version in self._finished("*"):
             if before is None or version.number < before:
-                current = [version] if version.kind == FULL else [*current, version]
-        return current
+                newest_first.append(version)
+                if version.kind == FULL:
+                    break
+        return newest_first[::-1]
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self.versions(before))
+        return any(before is None or version.number < before for version in self._finished("*"))
 
     def has_version(self, number: int) -> bool:
-        return bool(self._finished(f"{number:012d}"))
+        return any(self._finished(f"{number:012d}"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows. A table that was never written is empty if its schema is known."""
@@ -73,8 +76,10 @@ class VersionedTable:
             if self._schema is None:
                 raise FileNotFoundError(f"no finished version in {self.path}")
             return self.spark.createDataFrame([], self._schema).limit(0)
-        if not self.keys or len(versions) == 1:
+        if all(version.kind != CHANGED for version in versions[1:]):
             return self._scan(versions)
+        if not self.keys:
+            raise ValueError(f"{self.path} has upserted rows, so reading it needs its keys")
         # The oldest version is the large one. It is only filtered, never ranked.
         oldest, changes = self._scan(versions[:1]), self._scan(versions[1:])
         unchanged = oldest.join(changes, self.keys, "left_anti")
@@ -89,35 +94,33 @@ class VersionedTable:
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return their stored copy."""
-        return self._write(df, CHANGES, number)
+        return self._write(df, ADDED, number)
 
     def upsert(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per non-null key, and return their stored copy."""
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        stored = self._write(df, CHANGES, number)
+        stored = self._write(df, CHANGED, number)
         versions = self.versions()
         if len(versions) > MAX_PENDING_UPSERTS:
             self.replace(self.read(), versions[-1].number)
         return stored
 
-    def _finished(self, number_pattern: str, kind_pattern: str = "*") -> list[Version]:
-        """Folders with a marker, by number. A full version sorts after the changes it absorbed."""
-        found = []
+    def _finished(self, number_pattern: str, kind_pattern: str = "*") -> Iterator[Version]:
+        """The folders that have their marker, newest first."""
         pattern = f"{self.path}/{number_pattern}-{kind_pattern}-*/_SUCCESS"
-        for marker in files.matching(self.spark, pattern):
+        for marker in files.matching_backwards(self.spark, pattern):
             folder = marker.rpartition("/")[0]
             number, kind, _ = folder.rpartition("/")[2].split("-")
-            found.append(Version(int(number), kind, folder))
-        return sorted(found, key=lambda version: (version.number, version.kind == FULL))
+            yield Version(int(number), kind, folder)
 
     def _write(
         self, df: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         self._schema = df.schema
         if number is None:
-            number = max((version.number + 1 for version in self.versions()), default=0)
-        elif finished := self._finished(f"{number:012d}", kind):
+            number = next((version.number + 1 for version in self._finished("*")), 0)
+        elif finished := list(self._finished(f"{number:012d}", kind)):
             return self._scan(finished)
         folder = f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -93,5 +93,5 @@ def test_an_update_writes_only_changes_and_can_be_repeated(
     for _ in range(2):
         assert_same_rows(job(spark, odd_dir, str(tmp_path)), expected)
     stored, changes, _ = VersionedTable(spark, str(tmp_path / table_name)).versions()
-    assert (stored.kind, changes.kind) == ("full", "changes")
+    assert stored.kind == "full" != changes.kind
     assert 0 < spark.read.parquet(changes.path).count() < len(expected)

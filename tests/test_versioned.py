@@ -49,7 +49,9 @@ def test_the_newest_upsert_wins_before_and_after_compaction(spark, rows, tmp_pat
         table.upsert(rows(*changes.items()), number)
         expected |= changes
         assert as_tuples(read_output(spark, str(tmp_path), ["key"])) == sorted(expected.items())
-    assert [version[:2] for version in table.versions()] == [(3, "full"), (4, "changes")]
+    assert [version[:2] for version in table.versions()] == [(3, "full"), (4, "changed")]
+    with pytest.raises(ValueError, match="needs its keys"):
+        read_output(spark, str(tmp_path))
     assert as_tuples(table.read(before=2)) == [(0, "v0"), (1, "v1"), (9, "v1")]
 
 
