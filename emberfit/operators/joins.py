@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import evaluated_once, listed, quoted
-from emberfit.operators.columns import suffix_columns
+from emberfit.operators.columns import distinct_values, suffix_columns
 from emberfit.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from emberfit.sources.workspace import checkpoint
 
 ENDS = (0, 1)
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_LISTED_VALUES = 500
 
 
 def dedup_first(
@@ -170,12 +171,18 @@ def join_summary(
     return salted_join(rows, summary, keys, find_hot_keys(rows, keys, row_id), how)
 
 
-def rows_matching(rows: DataFrame, wanted: DataFrame, row_id: Sequence[str]) -> DataFrame:
-    """The rows that agree with a row of ``wanted`` in all of its columns.
+def rows_matching(
+    rows: DataFrame, wanted: DataFrame, name: str, row_id: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows whose text column ``name`` has a value that occurs in ``wanted``.
 
-    While few keys are wanted, as in an update, this scans ``rows`` but does not shuffle them.
+    An update usually wants only a few. These become a filter that lets Parquet skip row groups.
     """
-    return join_summary(rows, wanted.distinct(), wanted.columns, row_id, "left_semi")
+    names = distinct_values(wanted, name)
+    few = [text_literal(value) for (value,) in names.take(MAX_LISTED_VALUES + 1)]
+    if len(few) <= MAX_LISTED_VALUES:
+        return rows.where(f"{quoted(name)} IN ({', '.join(few) or 'NULL'})")
+    return join_summary(rows, names, [name], row_id, "left_semi")
 
 
 def with_group_stats(

@@ -193,6 +193,13 @@ def derive_features(pairs: DataFrame, atoms: DataFrame, within: Sequence[str] =
     type or target afterwards: filtering before would change the features.
     """
     molecules = describe_molecules(count_atom_uses(pairs, within), atoms, within)
+    return attach_features(pairs, molecules, within)
+
+
+def attach_features(
+    pairs: DataFrame, molecules: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``FEATURES`` to pairs, given ``describe_molecules`` of the same pairs."""
     spread_pairs = spread(pairs, "id", SMALL_PAIR_BYTES_PER_CORE)
     joined = join_summary(spread_pairs, molecules, [*within, MOLECULE], row_id=["id"])
     relative = _displacements()

@@ -76,10 +76,10 @@ def pairs_to_revise(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     stored = stored.select(*arrived.columns)
     replaced = stored.join(arrived, "id", "left_semi")
     touched = arrived.select(MOLECULE).union(replaced.select(MOLECULE))
-    neighbours = rows_matching(stored, touched, ["id"]).join(arrived, "id", "left_anti")
+    neighbours = rows_matching(stored, touched, MOLECULE, ["id"]).join(arrived, "id", "left_anti")
     return materialize(neighbours.unionByName(arrived), "revised-pairs")
 
 
 def atoms_of(atoms: DataFrame, rows: DataFrame) -> DataFrame:
     """The atoms of the molecules named in ``rows``."""
-    return rows_matching(atoms, rows.select(MOLECULE), row_id=atoms.columns)
+    return rows_matching(atoms, rows, MOLECULE)

@@ -112,7 +112,7 @@ def test_trees_do_not_depend_on_tasks_blocks_or_cohorts(table, monkeypatch):
     together = train_by_group(table, "kind", FEATURES, "y", "id", trials).toArrow()
     monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 250)
     monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)
-    monkeypatch.setattr(boosting, "MAX_MODELS_PER_PASS", 1)
+    monkeypatch.setattr(boosting, "MAX_COHORT_MODELS", 1)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
     apart = train_by_group(table.repartition(3), "kind", FEATURES, "y", "id", trials)
     assert_same_rows(apart, together, tolerance=1e-5)
