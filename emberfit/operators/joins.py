@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import evaluated_once, listed, quoted
-from emberfit.operators.columns import distinct_values, suffix_columns
+from emberfit.functions.sql import evaluated_once, listed, quoted, text_literal
+from emberfit.operators.columns import distinct_values, suffix_columns, union_all
 from emberfit.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from emberfit.sources.workspace import checkpoint
 
@@ -18,6 +18,9 @@ ENDS = (0, 1)
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_LISTED_VALUES = 500
 
+PACKED_POINTS = "_points"
+MAX_PACKED_POINTS = 256
+
 
 def dedup_first(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), copies: str | None = None
@@ -95,10 +98,9 @@ def enrich(
 ) -> DataFrame:
     """Widen pairs with side tables that have one row per group, or per group and index.
 
-    The pairs are by far the largest table, so the side tables are joined to each other first. If
-    the pairs' indexes are at most smallints, a group has at most 65,536 points that matter. They
-    are then packed into the group's row, and one join of the pairs does everything. Wider indexes
-    bound nothing, and take a join per end.
+    The pairs are by far the largest table, so the side tables are joined to each other first. Where
+    groups are small enough, their points are also packed into the group's row, and one join of the
+    pairs does everything. Otherwise each end takes a join of its own.
     """
     hot = hot or find_hot_keys(pairs, [group])
 
@@ -111,9 +113,8 @@ def enrich(
         return with_groups(per_group)
     points = _side_by_side(per_point, [group, index])
     payload = [name for name in points.columns if name not in (group, index)]
-    if all(dict(pairs.dtypes)[f"{index}_{end}"] in ("tinyint", "smallint") for end in ENDS):
-        reachable = points.where(f"{quoted(index)} BETWEEN -32768 AND 32767")
-        packed = reachable.groupBy(quoted(group)).agg(pack_points(index, payload))
+    if can_pack(per_point, index):
+        packed = points.groupBy(quoted(group)).agg(pack_points(index, payload))
         return unpack_ends(with_groups([*per_group, packed]), index, payload)
     widened = with_groups(per_group)
     for end in ENDS:
@@ -123,24 +124,37 @@ def enrich(
     return widened
 
 
+def can_pack(per_point: Sequence[DataFrame], index: str) -> bool:
+    """Whether all points' indexes are in the range that ``pack_points`` takes.
+
+    Where they are, Parquet's statistics answer this without reading any rows.
+    """
+    outside = (points.where(f"NOT {_is_packed(index)}").select() for points in per_point)
+    return union_all(outside).isEmpty()
+
+
 def pack_points(index: str, payload: Sequence[str]) -> Column:
-    """Aggregate a group's points, one per smallint index, into a map for ``unpack_ends``."""
-    entry = f"struct(smallint({quoted(index)}), struct({listed(payload)}))"
-    return F.expr(f"map_from_entries(collect_list({entry})) AS _points")
+    """Aggregate a group's points into a map for ``unpack_ends``, of at most 256 entries."""
+    entry = f"struct(bigint({quoted(index)}), struct({listed(payload)}))"
+    entries = f"collect_list(if({_is_packed(index)}, {entry}, NULL))"
+    return F.expr(f"map_from_entries({entries}) AS {PACKED_POINTS}")
 
 
 def unpack_ends(pairs: DataFrame, index: str, payload: Sequence[str]) -> DataFrame:
     """Replace the joined map of ``pack_points`` by the payload of both ends of each pair."""
-    own = [name for name in pairs.columns if name != "_points"]
+    own = [name for name in pairs.columns if name != PACKED_POINTS]
     added = {f"{name}_{end}": f"_end_{end}.{quoted(name)}" for end in ENDS for name in payload}
     _require_new(added, own)
-    indexes = {end: quoted(f"{index}_{end}") for end in ENDS}
-    ends = {f"_end_{end}": f"try_element_at(_points, smallint({indexes[end]}))" for end in ENDS}
+    ends = {f"_end_{end}": f"{PACKED_POINTS}[{quoted(f'{index}_{end}')}]" for end in ENDS}
     return pairs.selectExpr("*", evaluated_once(**ends)).selectExpr(
         *map(quoted, own), *(f"{value} AS {quoted(name)}" for name, value in added.items())
     )
 
 
+def _is_packed(index: str) -> str:
+    return f"({quoted(index)} >= 0 AND {quoted(index)} < {MAX_PACKED_POINTS})"
+
+
 def _side_by_side(tables: Sequence[DataFrame], keys: list[str]) -> DataFrame:
     return reduce(lambda first, second: first.join(second, keys, "full"), tables)
 

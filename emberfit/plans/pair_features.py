@@ -10,6 +10,7 @@ salted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from emberfit.operators.columns import null_non_finite, stack
 from emberfit.operators.joins import (
     ENDS,
     attach_endpoints,
+    can_pack,
     dedup_first,
     join_summary,
     pack_points,
@@ -119,9 +121,9 @@ def hot_molecules(pairs: DataFrame) -> HotKeys:
     return find_hot_keys(pairs, [MOLECULE], row_id=["id"])
 
 
-def locate_pairs(pairs: DataFrame, atoms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def locate_pairs(pairs: DataFrame, atoms: DataFrame) -> DataFrame:
     """Add the columns of ``atoms`` for both ends, and the displacement along each axis."""
-    located = attach_endpoints(pairs, atoms, MOLECULE, "atom_index", hot or hot_molecules(pairs))
+    located = attach_endpoints(pairs, atoms, MOLECULE, "atom_index", hot_molecules(pairs))
     return located.withColumns(_displacements())
 
 
@@ -139,8 +141,7 @@ def count_atom_uses(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def describe_molecules(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per molecule: ``pair_rows``, both ends' statistics and its used atoms' positions.
 
-    The window and the packed positions are bounded. They hold one row per atom index in ``uses``,
-    and a pair's index is a smallint.
+    The window is bounded: it holds one row per atom index, and a pair's index is a smallint.
     """
     keys = [*within, MOLECULE]
     statistics = {}
@@ -186,22 +187,25 @@ def end_statistics(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()
     return molecules.selectExpr(*within, MOLECULE, f"inline(array({ends}))")
 
 
-def derive_features(pairs: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add the 59 ``FEATURES`` to ``pairs``, one column each.
+def derive_features(
+    pairs: DataFrame, atoms: DataFrame, within: Sequence[str] = (), onto: DataFrame | None = None
+) -> DataFrame:
+    """Add the 59 ``FEATURES``, one column each, to ``pairs`` or ``onto`` a widened copy of them.
 
     Molecule statistics cover all given pairs that agree in the ``within`` columns. So filter by
     type or target afterwards: filtering before would change the features.
     """
+    atoms = atoms.select(*ATOM_KEY, *AXES)
     molecules = describe_molecules(count_atom_uses(pairs, within), atoms, within)
-    return attach_features(pairs, molecules, within)
-
-
-def attach_features(
-    pairs: DataFrame, molecules: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the ``FEATURES`` to pairs, given ``describe_molecules`` of the same pairs."""
-    spread_pairs = spread(pairs, "id", SMALL_PAIR_BYTES_PER_CORE)
-    joined = join_summary(spread_pairs, molecules, [*within, MOLECULE], row_id=["id"])
+    rows = spread(pairs if onto is None else onto, "id", SMALL_PAIR_BYTES_PER_CORE)
+    with_molecules = partial(
+        join_summary, summary=molecules, keys=[*within, MOLECULE], row_id=["id"]
+    )
+    if can_pack([atoms], "atom_index"):
+        located = unpack_ends(with_molecules(rows), "atom_index", AXES)
+    else:
+        hot = hot_molecules(pairs)
+        located = with_molecules(attach_endpoints(rows, atoms, MOLECULE, "atom_index", hot))
     relative = _displacements()
     for end, axis in product(ENDS, AXES):
         own, centroid = f"{axis}_{end}", f"c_{axis}_{end}"
@@ -211,11 +215,8 @@ def attach_features(
             f"var_{own}": geometry.group_variance(f"std_{own}"),
             f"vec_center_{end}_{axis}": geometry.centered_vector(own, centroid, f"distance_{end}"),
         }
-    return (
-        unpack_ends(joined, "atom_index", AXES)
-        .withColumns(relative)
-        .selectExpr(*pairs.columns, *_wide({name: name for name in FEATURES}))
-    )
+    features = _wide({name: name for name in FEATURES})
+    return located.withColumns(relative).selectExpr(*rows.columns, *features)
 
 
 def pack_features(features: DataFrame, *leading: str, trailing: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,6 @@ from emberfit.models.tree_tables import TreeScorer
 from emberfit.models.trees import BoostingSettings
 from emberfit.operators.columns import null_non_finite
 from emberfit.operators.joins import attach_endpoints, dedup_first
-from emberfit.operators.skew import NO_HOT_KEYS
 from emberfit.plans.coupling_models import SETTINGS, export_coupling_models
 from emberfit.plans.pair_features import (
     ATOM_KEY,
@@ -30,6 +29,10 @@ from emberfit.sources.versioned import VersionedTable
 from emberfit.sources.workspace import checkpoint, output_folder
 from emberfit.streaming.runner import for_each_batch, store_groups, upsert_groups
 
+LOCATED_PAIR_SCHEMA = f"""{TEST_PAIRS.ddl},
+    atom_0 string, x_0 float, y_0 float, z_0 float, atom_1 string, x_1 float, y_1 float, z_1 float,
+    x_diff double, y_diff double, z_diff double"""
+
 
 def stream_pair_files(
     spark: SparkSession,
@@ -85,9 +88,7 @@ def stream_attach_late_atoms(
     """
     folder = output_folder(spark, output_dir, "streamed-located-pairs")
     atoms = VersionedTable(spark, f"{folder}/atoms", ATOM_KEY, STRUCTURES.ddl)
-    no_pairs = spark.createDataFrame([], TEST_PAIRS.ddl)
-    schema = locate_pairs(no_pairs, atoms.read().drop("row_no"), NO_HOT_KEYS).schema
-    located = VersionedTable(spark, f"{folder}/located_pairs", ["id"], schema)
+    located = VersionedTable(spark, f"{folder}/located_pairs", ["id"], LOCATED_PAIR_SCHEMA)
 
     def attach(batch: DataFrame, batch_no: int) -> None:
         arrived = batch.where("row_no IS NOT NULL").select(*STRUCTURES.columns)

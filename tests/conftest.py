@@ -4,7 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from emberfit.models import blocks
 from tests import odd_inputs
 from tests.helpers import local_session, read_input, write_input
 
@@ -28,6 +30,23 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def fail_first_attempts(monkeypatch):
+    """From the call on, a task of every training pass does all its work, dies, and is retried."""
+
+    def arm() -> None:
+        unpacked = blocks._unpacked
+
+        def unpack_then_die(batches, record):
+            yield from unpacked(batches, record)
+            if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made-up loss of a task")
+
+        monkeypatch.setattr(blocks, "_unpacked", unpack_then_die)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

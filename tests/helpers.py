@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session() -> SparkSession:
-    """A session that starts quickly and stays small, for tables of a few thousand rows."""
+    """A small session, for tables of a few thousand rows, that retries a failed task once."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -58,16 +58,19 @@ def test_lookup_refuses_columns_that_differ_only_in_case(spark):
         joins.lookup_join(rows, lookup, ["key"])
 
 
-@pytest.mark.parametrize("index_type", ["smallint", "int"])
+@pytest.mark.parametrize("stray_point", [{}, {("a", -1): 7}], ids=["packed", "joined per end"])
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
 @given(
     pairs=st.lists(st.tuples(GROUPS, INDEXES, INDEXES), min_size=8, max_size=30),
-    points=st.dictionaries(st.tuples(GROUPS, INDEXES), st.none() | st.integers(0, 9), min_size=4),
+    points=st.dictionaries(
+        st.tuples(GROUPS, st.integers(0, 2)), st.none() | st.integers(0, 9), min_size=4
+    ),
     groups=st.dictionaries(GROUPS, st.integers(0, 9)),
 )
-def test_enrich_agrees_with_dictionary_lookups(spark, index_type, pairs, points, groups):
+def test_enrich_agrees_with_dictionary_lookups(spark, stray_point, pairs, points, groups):
+    points = points | stray_point
     enriched = joins.enrich(
-        spark.createDataFrame(pairs, f"g string, i_0 {index_type}, i_1 {index_type}"),
+        spark.createDataFrame(pairs, "g string, i_0 smallint, i_1 smallint"),
         [spark.createDataFrame(list(groups.items()), "g string, energy int")],
         [spark.createDataFrame([(*key, x) for key, x in points.items()], "g string, i int, x int")],
         "g",
@@ -83,6 +86,12 @@ def test_enrich_agrees_with_dictionary_lookups(spark, index_type, pairs, points,
     assert as_tuples(enriched) == sorted(expected, key=repr)
 
 
+def test_only_small_groups_are_packed(spark):
+    assert joins.can_pack([spark.range(256)], "id")
+    assert not joins.can_pack([spark.range(256), spark.range(257)], "id")
+    assert not joins.can_pack([spark.range(-1, 1)], "id")
+
+
 def test_an_even_table_has_no_hot_keys(spark):
     assert not skew.find_hot_keys(spark.range(50_000).selectExpr("id % 100 AS key"), ["key"]).salts
 

@@ -91,6 +91,15 @@ def test_mini_batches_learn_repeatably_and_never_from_test_rows(spark, monkeypat
     assert rows[-1].test_accuracy == brute_force.loss_and_accuracy(logits, LABELS[IS_TEST])[1] > 0.9
 
 
+def test_retried_tasks_change_no_weight(spark, fail_first_attempts):
+    settings = MiniBatchSettings(epochs=2, learning_rate=0.01)
+    with shards_of(examples(spark)) as shards:
+        undisturbed, _ = training.train_mini_batch(shards, NETWORK, settings)
+        fail_first_attempts()
+        disturbed, _ = training.train_mini_batch(shards, NETWORK, settings)
+    assert disturbed.weights.tolist() == undisturbed.weights.tolist()
+
+
 def test_a_streamed_batch_uses_every_training_row_once(spark, monkeypatch):
     monkeypatch.setattr(training, "MIN_SHARDS", 1)
     settings, start = MiniBatchSettings(1, 0.01, batch_size=900), TrainingState.start(NETWORK)
