@@ -19,6 +19,7 @@ from emberfit.sources.images import DIGITS, HEIGHT, PIXEL_COUNT, WIDTH, read_lab
 from emberfit.sources.schemas import CANDIDATE_FEATURES, CANDIDATE_LABEL, NETWORK_WEIGHTS
 from emberfit.sources.tables import read_table
 
+# Each classifier's layers, its epochs and Adam rate, and the share of rows held out to test it.
 PULSAR_MLP = Architecture.dense(len(CANDIDATE_FEATURES), 100, 50, 2)
 PULSAR_TRAINING = MiniBatchSettings(epochs=30, learning_rate=0.01)
 PULSAR_TEST_SHARE = 0.3

@@ -134,7 +134,9 @@ def _train(
     scaler = fit_scaler(filter_equals(candidates, "split", "train"), "features", WIDTH)
     start = Network.random(PULSAR_MLP, scaler, settings.seed)
     examples = candidates.where(IS_JUDGED)
-    with Shards.at_random(examples, "features", CANDIDATE_LABEL, WIDTH, ID, judged) as shards:
+    with Shards.at_random(
+        examples, "features", CANDIDATE_LABEL, WIDTH, ID, judged, settings.shards
+    ) as shards:
         network, history = training.train_mini_batch(shards, start, settings)
     save_model(model_table(spark, f"{folder}/model"), network)
     return candidates, write_output(history.coalesce(1), f"{folder}/history")

@@ -132,7 +132,7 @@ def stream_train_digits(
     def learn(batch: DataFrame, batch_no: int) -> None:
         if not model.has_version(batch_no + 1):
             state, _ = TrainingState.load(model, before=batch_no + 1)
-            with random_image_shards(batch, batch.count()) as shards:
+            with random_image_shards(batch, batch.count(), settings) as shards:
                 learn_once(shards, state, settings).save(model, version=batch_no + 1)
 
     stream = _labelled_stream(spark, input_dir, files_per_batch).withColumn("split", split)

@@ -25,8 +25,8 @@ def examples(spark, labels=LABELS):
     return spark.createDataFrame(pa.table(columns | {"split": np.where(IS_TEST, "test", "train")}))
 
 
-def shards_of(table):
-    return Shards.at_random(table, "x", "y", 3, "id", len(INPUTS))
+def shards_of(table, shards=4):
+    return Shards.at_random(table, "x", "y", 3, "id", len(INPUTS), shards)
 
 
 def test_one_step_on_one_row(spark):
@@ -40,13 +40,10 @@ def test_one_step_on_one_row(spark):
     assert state.network.weights == pytest.approx([0.01, -0.01, 0.01, -0.01], abs=1e-7)
 
 
-@pytest.mark.parametrize("min_shards, tasks", [(1, 1), (8, 4)])
-def test_the_gradient_covers_all_training_rows_however_spread(
-    spark, monkeypatch, min_shards, tasks
-):
-    monkeypatch.setattr(training, "MIN_SHARDS", min_shards)
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_the_gradient_covers_all_training_rows_however_spread(spark, monkeypatch, tasks):
     monkeypatch.setattr(training, "BLOCK_BYTES", 4000)
-    with shards_of(examples(spark)) as shards:
+    with shards_of(examples(spark), tasks) as shards:
         assert shards.tasks == tasks
         measured = training.measure(shards, NETWORK)
     tensors = NETWORK.architecture.tensors(NETWORK.weights)
@@ -54,6 +51,12 @@ def test_the_gradient_covers_all_training_rows_however_spread(
     np.testing.assert_allclose(measured.gradient, np.concatenate(expected, axis=None), atol=1e-14)
 
 
+def test_shards_stay_within_their_size_limit_however_few_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_SHARD_BYTES", 32 * 100)
+    with shards_of(examples(spark), shards=None) as shards:
+        assert (shards.record.itemsize, shards.tasks) == (32, 12)
+
+
 def test_resuming_repeats_no_step_and_ignores_a_half_written_checkpoint(
     spark, tmp_path, monkeypatch
 ):
@@ -100,10 +103,9 @@ def test_retried_tasks_change_no_weight(spark, fail_first_attempts):
     assert disturbed.weights.tolist() == undisturbed.weights.tolist()
 
 
-def test_a_streamed_batch_uses_every_training_row_once(spark, monkeypatch):
-    monkeypatch.setattr(training, "MIN_SHARDS", 1)
+def test_a_streamed_batch_uses_every_training_row_once(spark):
     settings, start = MiniBatchSettings(1, 0.01, batch_size=900), TrainingState.start(NETWORK)
-    with shards_of(examples(spark)) as shards:
+    with shards_of(examples(spark), shards=1) as shards:
         whole = training.learn_once(shards, start, settings)
         in_parts = training.learn_once(
             shards, start, replace(settings, batch_size=70, syncs_per_epoch=2)
