@@ -7,14 +7,14 @@ a few vectors, and add the vectors up. ``RowBlocks`` is the table they run it on
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched, groupby
-from typing import Any, NamedTuple
+from typing import Any, Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberfit.models.arrays import reuse_freed_arrays, to_matrix
@@ -95,11 +95,11 @@ class RowBlocks:
                 yield _to_batch([_Partial(key, source, totals.pop(key)) for key in keys])
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for total in _totals(batches):
-                yield _to_batch([total])
+            yield _to_batch(list(_added(_partials(batches))))
 
         def merge_and_finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_batch(_finished(_totals(batches), finish, shared.value))
+            reuse_freed_arrays()
+            yield _to_batch(_finished(_added(_partials(batches)), finish, shared.value))
 
         try:
             sums = self._blocks.mapInArrow(run, _SUMS_SCHEMA)
@@ -109,10 +109,12 @@ class RowBlocks:
             else:
                 sources = self.tasks
                 while sources > FAN_IN:
-                    sums = _gathered(sums).mapInArrow(merge, _SUMS_SCHEMA)
+                    sums = _gathered(sums).applyInArrow(merge, _SUMS_SCHEMA)
                     sources = math.ceil(sources / FAN_IN)
-                sums = _gathered(sums).mapInArrow(merge_and_finish, _SUMS_SCHEMA)
+                sums = _gathered(sums).applyInArrow(merge_and_finish, _SUMS_SCHEMA)
                 totals = _partials(sums.toArrow().to_batches())
+                # Otherwise the shuffle files of every pass pile up until the JVM collects garbage.
+                sums._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
             return {total.key: total.vector for total in totals}
         finally:
             shared.destroy()
@@ -155,10 +157,11 @@ def _regroup(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _gathered(sums: DataFrame) -> DataFrame:
-    """Bring together each key's partial sums from ``FAN_IN`` neighbouring sources."""
-    neighbours = F.expr(f"source DIV {FAN_IN}")
-    return sums.repartition("key", neighbours).sortWithinPartitions("key", "source")
+def _gathered(sums: DataFrame) -> GroupedData:
+    """Group each key's partial sums from ``FAN_IN`` neighbouring sources, in source order."""
+    group = ["key", "neighbourhood"]
+    sums = sums.selectExpr("*", f"source DIV {FAN_IN} AS neighbourhood")
+    return sums.repartition(*group).sortWithinPartitions(*group, "source").groupBy(*group)
 
 
 def _to_batch(partials: Sequence[_Partial]) -> pa.RecordBatch:
@@ -174,7 +177,7 @@ def _to_batch(partials: Sequence[_Partial]) -> pa.RecordBatch:
 
 def _partials(batches: Iterable[pa.RecordBatch]) -> Iterator[_Partial]:
     for batch in batches:
-        for key, source, dtype, vector in zip(*batch.columns):
+        for key, source, dtype, vector in zip(*batch.columns[:4]):
             values = np.frombuffer(vector.as_buffer(), dtype.as_py())
             yield _Partial(key.as_py(), source.as_py(), values)
 
@@ -188,10 +191,6 @@ def _added(partials: Iterable[_Partial]) -> Iterator[_Partial]:
         yield _Partial(key, source, total)
 
 
-def _totals(batches: Iterable[pa.RecordBatch]) -> Iterator[_Partial]:
-    return _added(_partials(batches))
-
-
 def _finished(totals: Iterable[_Partial], finish: Finisher | None, model: Any) -> list[_Partial]:
     if finish is None:
         return list(totals)
