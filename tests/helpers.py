@@ -20,8 +20,8 @@ def local_session() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", "-Xmn400m")
-        .config("spark.buffer.pageSize", "1m")
+        .config("spark.driver.extraJavaOptions", "-Xmn400m -XX:MaxHeapFreeRatio=100")
+        .config("spark.buffer.pageSize", "512k")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
