@@ -33,6 +33,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, from the last in name order to the first."""
     system, location = _locate(spark, pattern)
