@@ -21,10 +21,10 @@ class AdditiveSettings:
     cycles: int = 40
     interactions: int = 6
     interaction_cycles: int = 15
-    learning_rate: float = 0.06
+    learning_rate: float = 0.05
     depth: int = 2
-    min_leaf_rows: int = 5
-    leaf_penalty: float = 5.0
+    min_leaf_rows: int = 2
+    leaf_penalty: float = 0.1
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,7 @@ FEATURES = (
     "bytes_per_word",
     "words_per_line",
     "distinct_word_share",
+    "doubled_word_share",
     "distinct_triple_share",
     "distinct_line_share",
 )
@@ -51,11 +52,20 @@ def text_features(texts: pa.Array) -> np.ndarray:
             _ratio(content.sizes, words.sizes),
             _ratio(words.sizes, lines.sizes),
             _ratio(distinct_per_row(words).sizes, words.sizes),
+            _ratio(_doubled(words).sizes, words.sizes),
             _ratio(shingle_sets(words, 3).sizes, words.sizes - 2),
             _ratio(distinct_per_row(lines).sizes, lines.sizes),
         ]
     )
 
 
+def _doubled(words: Ragged) -> Ragged:
+    """The words that repeat the one before them."""
+    repeats = np.zeros(len(words.values) + 1, bool)
+    repeats[1:-1] = words.values[1:] == words.values[:-1]
+    repeats[words.offsets] = False
+    return words.where(repeats[:-1])
+
+
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
