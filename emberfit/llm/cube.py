@@ -21,11 +21,11 @@ def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generato
     """Decide all but ``LANDING_UNITS`` units, keeping both totals and every expectation.
 
     Three units and two totals leave one direction to move in, the null space of their constraints.
-    Every triple goes along it, one way or the other, until a unit reaches 0 or 1. Large units go
-    first, so that the landing is left with those that matter least.
+    Every triple goes along it, one way or the other, until a unit reaches 0 or 1. Small units go
+    first: a very large one cannot be decided against small ones, so the landing needs its peers.
     """
     probabilities = probabilities.copy()
-    flying = np.argsort(-sizes, kind="stable")
+    flying = np.argsort(sizes, kind="stable")
     while len(flying := flying[undecided(probabilities[flying])]) > LANDING_UNITS:
         count = min(len(flying) // 3, len(flying) - LANDING_UNITS)
         triples = flying[: 3 * count].reshape(count, 3)
@@ -40,16 +40,17 @@ def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generato
 
 
 def land(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide the last units: come nearest the total size, with the count off by less than one.
+    """Decide the last units: come nearest the total size, and if possible the count too.
 
+    Every whole unit by which a choice misses the count weighs as much as the smallest unit's size.
     Of equally good choices one is drawn, in proportion to its probability.
     """
     left = undecided(probabilities)
     choices = (np.arange(1 << len(left))[:, None] >> np.arange(len(left))) & 1
     errors = choices - probabilities[left]
-    keeps_count = abs(errors.sum(axis=1)) < 1 - TOLERANCE
-    size_errors = np.where(keeps_count, abs(errors @ sizes[left]), np.inf)
-    odds = (1 - abs(errors)).prod(axis=1) * (size_errors <= size_errors.min() + 1e-6)
+    units_off = np.floor(abs(errors.sum(axis=1)) + 1e-6)
+    costs = abs(errors @ sizes[left]) + units_off * max(min(sizes[left], default=0), 1)
+    odds = (1 - abs(errors)).prod(axis=1) * (costs <= costs.min() + 1e-6)
     probabilities = probabilities.copy()
     probabilities[left] = choices[random.choice(len(choices), p=odds / odds.sum())]
     return probabilities
