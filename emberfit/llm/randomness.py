@@ -110,7 +110,8 @@ def lowest_trusted_grade(counts: np.ndarray, false_discovery_rate: float) -> int
     is false. Short tokens give the tests little power, and get a stricter cut for it.
     """
     reaching = np.cumsum(counts[::-1])[::-1][1:]
-    random_tokens = (reaching[-1] + 1) / (1 - CUTS[-1])
+    # A standard deviation is added, so that chance among few tokens does not hide secrets.
+    random_tokens = (reaching[-1] + 1 + math.sqrt(reaching[-1])) / (1 - CUTS[-1])
     false = reaching - random_tokens * (1 - np.array(CUTS))
     return int(np.argmax(false <= false_discovery_rate * reaching)) + 1
 

@@ -8,7 +8,7 @@ at the chosen rate. The second pass reports. No text is shuffled.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_digest
 
 from emberfit.functions.sql import quoted
 from emberfit.llm.batches import map_slices, python_values, slices, with_computed
@@ -106,20 +107,23 @@ def redact_secrets(
 
 
 def calibrate(df: DataFrame, text: str, false_discovery_rate: float) -> Cuts:
-    """The lowest grade to report for each encoding and length class, from all tokens of ``df``."""
+    """The lowest grade to report for each encoding and length class, from all tokens of ``df``.
 
-    def count_verdicts(batches):
-        tally = Counter()
+    A token counts once however often it occurs, or a much-copied secret would look like a crowd of
+    false ones.
+    """
+
+    def list_verdicts(batches):
         for batch in slices(batches):
-            tally.update(verdict for *_, verdict in _judged_tokens(batch.column(0)))
-        if tally:
-            rows = [verdict._asdict() | {"tokens": count} for verdict, count in tally.items()]
-            yield pa.RecordBatch.from_pylist(rows)
+            tokens = {token for *_, token in _matches(batch.column(0), LONG_TOKEN)}
+            judged = ((xxh3_64_digest(token.encode()), judge(token)) for token in tokens)
+            if rows := [{"digest": key} | verdict._asdict() for key, verdict in judged if verdict]:
+                yield pa.RecordBatch.from_pylist(rows)
 
-    schema = "encoding string, length_class bigint, grade bigint, tokens bigint"
-    tallies = df.select(quoted(text)).toDF("text").mapInArrow(count_verdicts, schema)
+    schema = "digest binary, encoding string, length_class bigint, grade bigint"
+    verdicts = df.select(quoted(text)).toDF("text").mapInArrow(list_verdicts, schema).distinct()
     counts = defaultdict(lambda: np.zeros(len(CUTS) + 1))
-    for *stratum, grade, tokens in tallies.groupBy(*Verdict._fields).sum("tokens").collect():
+    for *stratum, grade, tokens in verdicts.groupBy(*Verdict._fields).count().collect():
         counts[tuple(stratum)][grade] = tokens
     return {key: lowest_trusted_grade(counts[key], false_discovery_rate) for key in counts}
 
