@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,14 +15,26 @@ from emberfit.functions.sql import quoted
 
 # Kernels need some tens of bytes of scratch memory per byte of input.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 
+def map_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` on small batches, unless the session has chosen their size itself.
+
+    Spark's default of 64 MB is held several times over, by the JVM and by every Python worker. The
+    setting is read when a job runs, so it stays in the session.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    return df.mapInArrow(function, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES``. A row is never cut."""
     for batch in batches:
-        step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
+        step = math.ceil(len(batch) / max(round(batch.nbytes / SLICE_BYTES), 1)) or 1
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
 
@@ -52,7 +65,7 @@ def with_computed(
             computed = kernel(batch.column(place))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *computed], names)
 
-    return source.mapInArrow(compute, schema).toDF(*kept, *added.names)
+    return map_batches(source, compute, schema).toDF(*kept, *added.names)
 
 
 def map_slices(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
@@ -64,7 +77,7 @@ def map_slices(df: DataFrame, change: Callable[[pa.RecordBatch], pa.RecordBatch]
         for batch in slices(batches):
             yield change(batch.rename_columns(names)).rename_columns(numbers)
 
-    return source.mapInArrow(apply, source.schema).toDF(*names)
+    return map_batches(source, apply, source.schema).toDF(*names)
 
 
 def _numbered(df: DataFrame) -> DataFrame:

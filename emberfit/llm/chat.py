@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import slices, whole_groups
+from emberfit.llm.batches import map_batches, slices, whole_groups
 from emberfit.llm.chat_template import assemble, parse_turns, unescape
 from emberfit.llm.corpus import lookup
 from emberfit.sources.workspace import materialize
@@ -74,7 +74,7 @@ def format_chats(
             columns = [*batch.select(keys).take(groups[:-1]).columns, *assembled]
             yield pa.record_batch(columns, [*keys, "formatted", "loss_spans"])
 
-    return placed.mapInArrow(format_pieces, FORMATTED_SCHEMA)
+    return map_batches(placed, format_pieces, FORMATTED_SCHEMA)
 
 
 def summarize_chats(formatted: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def summarize_chats(formatted: DataFrame) -> DataFrame:
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return ordered.mapInArrow(summarize, SUMMARY_SCHEMA)
+    return map_batches(ordered, summarize, SUMMARY_SCHEMA)
 
 
 def _valid_text(column: str) -> Column:

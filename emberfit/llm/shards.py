@@ -23,7 +23,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.llm.batches import slices
+from emberfit.llm.batches import map_batches, slices
 from emberfit.sources.files import full_uri
 from emberfit.sources.versioned import read_output, write_output
 
@@ -101,7 +101,7 @@ def write_shards(
             yield pa.RecordBatch.from_pylist([entry])
 
     ordered = records.repartitionById(shards, "shard").sortWithinPartitions("id", "record")
-    return write_output(ordered.mapInArrow(write, MANIFEST_SCHEMA), _manifest_path(folder))
+    return write_output(map_batches(ordered, write, MANIFEST_SCHEMA), _manifest_path(folder))
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from zstandard import ZstdCompressor
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import SLICE_BYTES, lists, offsets_of, slices, with_computed
+from emberfit.llm.batches import SLICE_BYTES, lists, map_batches, offsets_of, slices, with_computed
 from emberfit.llm.seekable import SeekableFormat, TokenFile, checksum
 from emberfit.llm.shards import (
     Layout,
@@ -77,7 +77,7 @@ def write_token_files(
             yield pa.record_batch(frames)
 
     schema = "shard int, id bigint, units bigint, checksum bigint, record binary"
-    frames = spread(rows, "id").mapInArrow(compress, schema)
+    frames = map_batches(spread(rows, "id"), compress, schema)
     return write_shards(frames, len(bounds) + 1, folder, partial(SeekableFormat, width), layout)
 
 

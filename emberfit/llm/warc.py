@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberfit.llm.batches import SLICE_BYTES, slices
+from emberfit.llm.batches import SLICE_BYTES, map_batches, slices
 from emberfit.llm.corpus import keyed
 from emberfit.llm.shards import (
     FileFormat,
@@ -80,7 +80,7 @@ def write_warc(
             yield pa.record_batch(columns, ["shard", "id", "units", "record"])
 
     marked = join_summary(spread(rows, "id"), revisits, ["id"], ["id"])
-    records = marked.mapInArrow(compress, "shard int, id bigint, units bigint, record binary")
+    records = map_batches(marked, compress, "shard int, id bigint, units bigint, record binary")
     return write_shards(records, len(bounds) + 1, folder, WarcFormat, layout)
 
 
