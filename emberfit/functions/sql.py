@@ -21,7 +21,11 @@ def listed(names: Iterable[str]) -> str:
 
 
 def text_literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A name or label as SQL. Values from the data go through ``lit`` or a join instead.
+
+    The dollar sign is escaped because Spark replaces ``${...}`` even inside quotes.
+    """
+    return "'" + value.translate(str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})) + "'"
 
 
 def double_literal(value: float | None) -> str:

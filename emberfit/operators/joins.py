@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from emberfit.functions.sql import evaluated_once, listed, quoted, text_literal
+from emberfit.functions.sql import evaluated_once, listed, quoted
 from emberfit.operators.columns import distinct_values, suffix_columns, union_all
 from emberfit.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
 from emberfit.sources.workspace import checkpoint
@@ -16,7 +17,6 @@ from emberfit.sources.workspace import checkpoint
 ENDS = (0, 1)
 
 MAX_BROADCAST_BYTES = 32 << 20
-MAX_LISTED_VALUES = 500
 
 PACKED_POINTS = "_points"
 MAX_PACKED_POINTS = 256
@@ -178,25 +178,26 @@ def join_summary(
     goes through a salted join.
     """
     summary = checkpoint(summary)
-    # A row's JSON text is a simple measure of its size that covers any schema.
-    (size,) = summary.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    if size <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(summary):
         return salted_join(rows, F.broadcast(summary), keys, NO_HOT_KEYS, how)
     return salted_join(rows, summary, keys, find_hot_keys(rows, keys, row_id), how)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The rows are counted first. Texts and arrays are measured only if that leaves it open."""
+    size = table.count() * 8 * len(table.columns)
+    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    if varying and 0 < size <= MAX_BROADCAST_BYTES:
+        as_text = f"to_json(struct({listed(varying)}))"
+        size += table.selectExpr(f"sum(octet_length({as_text}))").first()[0]
+    return size <= MAX_BROADCAST_BYTES
+
+
 def rows_matching(
     rows: DataFrame, wanted: DataFrame, name: str, row_id: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows whose text column ``name`` has a value that occurs in ``wanted``.
-
-    An update usually wants only a few. These become a filter that lets Parquet skip row groups.
-    """
-    names = distinct_values(wanted, name)
-    few = [text_literal(value) for (value,) in names.take(MAX_LISTED_VALUES + 1)]
-    if len(few) <= MAX_LISTED_VALUES:
-        return rows.where(f"{quoted(name)} IN ({', '.join(few) or 'NULL'})")
-    return join_summary(rows, names, [name], row_id, "left_semi")
+    """The rows whose column ``name`` has a value that occurs in ``wanted``."""
+    return join_summary(rows, distinct_values(wanted, name), [name], row_id, "left_semi")
 
 
 def with_group_stats(

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import double_literal, quoted, seeded_hash, text_literal
+from emberfit.functions.sql import double_literal, quoted, seeded_hash
 from emberfit.operators.columns import distinct_values
 from emberfit.sources.workspace import checkpoint
 
@@ -61,8 +61,9 @@ def hold_out(keys: DataFrame, key: str, share: float, seed: int = 0) -> HoldOut:
             break
     lowest = candidates.orderBy("draw", "tie_break").limit(wanted)
     (last,) = lowest.selectExpr("max(struct(draw, tie_break))").first()
-    at_cut_off = f"{draw} = {last.draw}L AND {tie_break} <= {text_literal(last.tie_break)}"
-    return HoldOut(F.expr(f"if({draw} < {last.draw}L OR {at_cut_off}, 'test', 'train')"), total)
+    at_cut_off = (F.expr(draw) == last.draw) & (F.expr(tie_break) <= last.tie_break)
+    is_test = (F.expr(draw) < last.draw) | at_cut_off
+    return HoldOut(F.when(is_test, "test").otherwise("train"), total)
 
 
 def train_test_split(df: DataFrame, row_id: str, test_share: float, seed: int = 0) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import is_finite, text_literal
+from emberfit.functions.sql import is_finite
 from emberfit.operators.columns import assemble_features, filter_equals
 from emberfit.operators.sampling import hold_out_groups
 from emberfit.operators.scaling import apply_scaler, fit_scaler, scale_by_group
@@ -117,6 +117,7 @@ def read_training_set(
         raise FileNotFoundError(f"no training set in {path}")
     records = table.read()
     if coupling_type is not None:
-        wanted = text_literal(coupling_type)
-        records = records.where(f"type_hash = xxhash64({wanted}) AND type = {wanted}")
+        wanted = F.lit(coupling_type)
+        in_folder = F.col("type_hash") == F.xxhash64(wanted)
+        records = records.where(in_folder & (F.col("type") == wanted))
     return records.drop("type_hash")

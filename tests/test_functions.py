@@ -12,7 +12,7 @@ def evaluate(spark, schema, rows, *columns):
 
 
 def test_literals_and_names_survive_any_characters(spark):
-    text, name = "it's a \\ `quote`", "a`b.c"
+    text, name = "it's a \\ `quote`,\n${x} or \\${env:HOME}", "a`b.c"
     row = spark.sql(
         f"SELECT {sql.text_literal(text)} AS {sql.quoted(name)},"
         f" 1 - {sql.double_literal(-1e-300)}, {sql.double_literal(0.1)}, {sql.double_literal(nan)}"

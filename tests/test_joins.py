@@ -113,16 +113,18 @@ def test_salting_balances_a_join_without_changing_it(skewed, configure):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
-@pytest.mark.parametrize("listed", [10, 1])
-def test_matching_rows_are_filtered_if_few_are_wanted_and_joined_otherwise(
-    spark, skewed, monkeypatch, listed
+@pytest.mark.parametrize("limit, join", [(1 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_matching_rows_are_the_same_whether_the_wanted_ones_are_broadcast_or_not(
+    spark, skewed, configure, monkeypatch, limit, join
 ):
-    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed)
-    wanted = spark.createDataFrame([("7",), ("7",), ("it's",), (None,)], "key string")
-    matching = joins.rows_matching(skewed, wanted, "key")
-    assert ("Join" in executed_plan(matching)) == (listed == 1)
-    assert sorted(row.id for row in matching.collect()) == list(range(7, 90_000, 3000))
-    assert joins.rows_matching(skewed, wanted.where("key IS NULL"), "key").isEmpty()
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    rows = skewed.union(spark.createDataFrame([(-1, "m${x}")], "id bigint, key string"))
+    wanted = spark.createDataFrame([("7",), ("7",), ("it's",), ("m${x}",), (None,)], "key string")
+    matching = joins.rows_matching(rows, wanted, "key")
+    assert join in executed_plan(matching)
+    assert sorted(row.id for row in matching.collect()) == [-1, *range(7, 90_000, 3000)]
+    assert joins.rows_matching(rows, wanted.where("key IS NULL"), "key").isEmpty()
 
 
 def test_salting_refuses_joins_that_it_would_change(skewed):

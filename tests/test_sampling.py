@@ -44,6 +44,11 @@ def test_groups_stay_whole_and_count_once(spark):
     assert sorted(row.split for row in sides.collect()) == ["test"] * 3 + ["train"] * 7
 
 
+def test_the_key_at_the_cut_off_may_be_any_text(spark):
+    table = spark.createDataFrame([(f" ${{x}} {no}",) for no in range(8)], "name string")
+    assert sampling.train_test_split(table, "name", 0.25).where("split = 'test'").count() == 2
+
+
 def test_unlabelled_rows_are_new(spark):
     table = spark.range(20).selectExpr("id", "if(id < 10, 1, if(id < 15, 9, NULL)) AS label")
     split, labelled = sampling.split_labelled(table, "id", "label IN (0, 1)", 0.3)
