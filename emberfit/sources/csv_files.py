@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberfit.functions.sql import quoted, text_literal
+from emberfit.functions.sql import quoted
 from emberfit.operators.joins import join_summary
 from emberfit.sources import files
+from emberfit.sources.schemas import FLOAT_TYPES
 from emberfit.sources.workspace import materialize
 
 CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "NA", "nanValue": "NaN"}
@@ -27,15 +28,33 @@ def read_csv_typed(
 
     Spark binds a schema by position, so the schema is built in the order of the header. Declared
     columns that the files lack are left out. Undeclared ones are inferred, which costs a second
-    scan, or else read as text. A value that breaks its type fails the job.
+    scan, or else read as text. A float may be spelt ``inf``, ``-inf``, ``infinity`` or ``nan``, in
+    any case. A value that breaks its type fails the job.
     """
     declared = {name.lower(): (name, kind) for name, kind in types.items()}
     found = spark.read.csv(path, **CSV_OPTIONS).dtypes
     if infer_others and any(name.lower() not in declared for name, _ in found):
         found = read_csv_inferred(spark, path).dtypes
     columns = [declared.get(name.lower(), (name, kind)) for name, kind in found]
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns)
-    return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
+    # Spark's reader takes one spelling for each special value, whereas a cast takes them all.
+    floats = {name: _as_float(name, kind) for name, kind in columns if kind in FLOAT_TYPES}
+    schema = ", ".join(
+        f"{quoted(name)} {'string' if name in floats else kind}" for name, kind in columns
+    )
+    rows = spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **CSV_OPTIONS)
+    return rows.withColumns(floats)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write CSV files that the scans above read back unchanged, with quotes and outer spaces."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(path, header=True, escape=CSV_OPTIONS["escape"], **spaces)
+
+
+def _as_float(name: str, kind: str) -> Column:
+    text = F.col(quoted(name))
+    failure = F.raise_error(F.concat(F.lit(f"no {kind} in column {name}: "), text))
+    return F.when(text != "", F.coalesce(text.try_cast(kind), failure))
 
 
 def number_rows(scan: DataFrame, column: str) -> DataFrame:
@@ -49,11 +68,11 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``file_name`` is relative to the folder; a file directly inside it is ``./NAME``.
     """
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    root = text_literal(files.absolute_path(spark, folder).rstrip("/") + "/")
+    root = files.absolute_path(spark, folder).rstrip("/") + "/"
     path = "url_decode(replace(regexp_replace(_file, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
     return (
         _numbered(text, "line_no", "PARTITION BY _file ORDER BY _start")
-        .withColumn("_name", F.expr(f"substring({path}, length({root}) + 1)"))
+        .withColumn("_name", F.expr(f"substring({path}, {len(root) + 1})"))
         .selectExpr(
             "if(contains(_name, '/'), _name, './' || _name) AS file_name",
             "line_no",

@@ -32,13 +32,15 @@ class Table:
 
     ``fields`` are the columns that its CSV files carry. ``position`` names the column that holds a
     row's place in its file: stored tables have it, and it is made up when a CSV file is read.
-    ``csv_alias`` is another name under which the CSV file is commonly published.
+    ``csv_alias`` is another name under which the CSV file is commonly published. Files must have
+    all fields but the ``optional`` ones.
     """
 
     name: str
     fields: Mapping[str, str]
     position: str | None = None
     csv_alias: str | None = None
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> dict[str, str]:
@@ -70,7 +72,9 @@ TRAIN_PAIRS = Table(
     "coupling_train", {"id": "bigint"} | _pair("smallint") | _floats(TARGET), csv_alias="train"
 )
 TEST_PAIRS = Table("coupling_test", {"id": "bigint"} | _pair("smallint"), csv_alias="test")
-STRUCTURES = Table("structures", _atom("int") | {"atom": "string"} | _floats(*AXES), "row_no")
+STRUCTURES = Table(
+    "structures", _atom("int") | {"atom": "string"} | _floats(*AXES), "row_no", optional=("atom",)
+)
 DIPOLES = Table("dipole_moments", {"molecule_name": "string"} | _floats(*AXES))
 ENERGIES = Table("potential_energy", {"molecule_name": "string"} | _floats("potential_energy"))
 CHARGES = Table("mulliken_charges", _atom("smallint") | _floats("mulliken_charge"), "row_no")
@@ -101,8 +105,14 @@ CANDIDATES = Table(
     "pulsar_candidates",
     dict.fromkeys(CANDIDATE_FEATURES, "double") | {CANDIDATE_LABEL: "bigint"},
     "candidate_id",
+    optional=(CANDIDATE_LABEL,),
+)
+IMAGES = Table(
+    "digit_images",
+    {"pixels": "array<smallint>", "label": "bigint"},
+    "image_id",
+    optional=("label",),
 )
-IMAGES = Table("digit_images", {"pixels": "array<smallint>", "label": "bigint"}, "image_id")
 NETWORK_WEIGHTS = Table(
     "network_weights",
     {
@@ -114,4 +124,19 @@ NETWORK_WEIGHTS = Table(
         "bias": "array<float>",
     },
 )
+COUPLING_TREES = Table(
+    "coupling_trees",
+    {
+        "type": "string",
+        "tree_no": "int",
+        "node_no": "int",
+        "is_leaf": "boolean",
+        "feature_no": "int",
+        "threshold": "double",
+        "missing_left": "boolean",
+        "left_no": "int",
+        "right_no": "int",
+        "leaf_value": "double",
+    },
+)
 CSV_LINES = Table("csv_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"})

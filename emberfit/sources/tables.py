@@ -33,11 +33,14 @@ def csv_path(spark: SparkSession, folder: str, table: Table) -> str:
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The table with its declared types, from ``NAME.parquet`` or else ``NAME.csv``.
 
-    Either may be one file or a folder of parts. A column that the files lack is null.
+    Either may be one file or a folder of parts. An optional column that the files lack is null, and
+    any other raises.
     """
     if has_parquet(spark, folder, table):
+        _require_columns(table, spark.read.parquet(parquet_path(folder, table)).columns)
         return spark.read.schema(table.ddl).parquet(parquet_path(folder, table))
     rows = read_csv_typed(spark, csv_path(spark, folder, table), table.columns, infer_others=False)
+    _require_columns(table, rows.columns)
     if table.position and table.position not in rows.columns:
         rows = number_rows(rows, table.position)
     present = set(rows.columns)
@@ -49,6 +52,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     )
 
 
+def _require_columns(table: Table, found: Iterable[str]) -> None:
+    if absent := set(table.fields) - set(table.optional) - set(map(str.lower, found)):
+        raise ValueError(f"{table.name} lacks the columns {sorted(absent)}")
+
+
 def read_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> dict[str, DataFrame]:
     """Several tables by name."""
     return {table.name: read_table(spark, folder, table) for table in tables}

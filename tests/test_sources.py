@@ -5,7 +5,7 @@ import pytest
 
 from emberfit.sources import candidates, csv_files, images, schemas, workspace
 from emberfit.sources.tables import read_table
-from tests.helpers import as_tuples
+from tests.helpers import as_tuples, assert_same_rows, read_input, write_input
 
 
 def write(path: Path, *lines: str) -> str:
@@ -29,6 +29,33 @@ def test_a_value_outside_its_declared_type_fails_the_scan(spark, tmp_path):
         csv_files.read_csv_typed(spark, path, {"a": "tinyint"}).collect()
 
 
+def test_floats_may_be_infinite_or_nan_in_any_spelling_but_not_text(spark, tmp_path):
+    path = write(tmp_path / "t.csv", "a", "inf", "-inf", "nan", "Infinity", "-INF", "NaN", "1e-2")
+    values = [row.a for row in csv_files.read_csv_typed(spark, path, {"a": "double"}).collect()]
+    assert str(values) == "[inf, -inf, nan, inf, -inf, nan, 0.01]"
+    path = write(tmp_path / "u.csv", "a", "one")
+    with pytest.raises(Exception, match="no float in column a: one"):
+        csv_files.read_csv_typed(spark, path, {"a": "float"}).collect()
+
+
+def test_a_whole_table_comes_back_from_csv_with_its_awkward_names(spark, tiny_dir, tmp_path):
+    stored = read_table(spark, tiny_dir, schemas.SHIELDING)
+    names = [' a,"b" ', "back\\slash", "é ${x}"]
+    rows = [(-no, name, 0, *[float("inf")] * 9) for no, name in enumerate(names, 1)]
+    table = stored.union(spark.createDataFrame(rows, stored.schema))
+    csv_files.write_csv(table, f"{tmp_path}/shielding_tensors.csv")
+    assert_same_rows(read_table(spark, str(tmp_path), schemas.SHIELDING), table)
+
+
+def test_a_missing_required_column_is_named(spark, tiny_dir, tmp_path):
+    write(tmp_path / "potential_energy.csv", "molecule,potential_energy", "m,1")
+    with pytest.raises(ValueError, match="potential_energy lacks .*molecule_name"):
+        read_table(spark, str(tmp_path), schemas.ENERGIES)
+    write_input(tmp_path, "coupling_train", read_input(tiny_dir, "coupling_test"))
+    with pytest.raises(ValueError, match=schemas.TARGET):
+        read_table(spark, str(tmp_path), schemas.TRAIN_PAIRS)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     folder = tmp_path / "in box+1"
@@ -47,8 +74,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
 def test_a_csv_table_gets_row_numbers_in_file_order(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 1000)
     for part, indexes in enumerate((range(300), range(300, 700))):
-        lines = (f"{index},m,0.5" for index in indexes)
-        write(tmp_path / "structures.csv" / f"{part}.csv", "atom_index,molecule_name,X", *lines)
+        lines = (f"{index},m,0.5,," for index in indexes)
+        write(tmp_path / "structures.csv" / f"{part}.csv", "atom_index,molecule_name,X,Y,Z", *lines)
     table = read_table(spark, str(tmp_path), schemas.STRUCTURES)
     assert dict(table.dtypes) == schemas.STRUCTURES.columns
     assert sorted(map(tuple, table.collect())) == [
