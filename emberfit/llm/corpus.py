@@ -18,6 +18,7 @@ DOCUMENTS = Table(
         "source": "string",
         "n_chars": "bigint",
     },
+    optional=("lang", "source", "n_chars"),
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
