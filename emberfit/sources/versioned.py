@@ -7,13 +7,15 @@ there. Nothing is overwritten or deleted, so a reader sees either all of a write
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberfit.functions.sql import listed, quoted
+from emberfit.functions.sql import listed, quoted, seeded_hash
 from emberfit.sources import files
 
 # The kinds of version. In name order, a full one follows the upsert of its number that it absorbed.
@@ -21,14 +23,35 @@ ADDED = "added"
 CHANGED = "changed"
 FULL = "full"
 
-# A keyed table is written out whole after this many upserts, which bounds what a read must merge.
+# A keyed table, or a bucket of one, is written out whole after this many upserts, which bounds
+# what a read must merge.
 MAX_PENDING_UPSERTS = 16
 
 
+class Buckets(NamedTuple):
+    """Rows are stored in ``count`` folders by a hash of ``column``, which a key never changes.
+
+    The count is fixed for the life of a table.
+    """
+
+    column: str
+    count: int
+
+    def number(self) -> str:
+        return f"int(pmod({seeded_hash('bucket', 0, self.column)}, {self.count}))"
+
+    @property
+    def folder_prefix(self) -> str:
+        return f"bucket_of_{self.count}"
+
+
 class Version(NamedTuple):
+    """What one write holds of the table, or of one ``bucket`` of it."""
+
     number: int
     kind: str
     path: str
+    bucket: int | None = None
 
 
 class VersionedTable:
@@ -37,8 +60,11 @@ class VersionedTable:
     Its content is the newest full version together with the rows added or changed after it. A
     changed row replaces the older row with the same ``keys``. A table has one writer at a time.
 
-    A write may be given its number, such as a stream's batch number. Repeating a write that
-    already finished under that number then does nothing.
+    With ``buckets``, all of this holds bucket by bucket. A small update then reads, and from time
+    to time rewrites, only the buckets that it touches.
+
+    A write may be given its number, such as a stream's batch number. Numbers never go down, and
+    repeating a write that already finished under its number does nothing.
     """
 
     def __init__(
@@ -47,92 +73,136 @@ class VersionedTable:
         path: str,
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
+        buckets: Buckets | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self._schema = schema
+        self._buckets = buckets
+        self._writes: dict[tuple[int, str], list[Version]] = {}
+        self._by_bucket: dict[int | None, list[Version]] = defaultdict(list)
 
-    def versions(self, before: int | None = None) -> list[Version]:
+    def versions(
+        self, before: int | None = None, buckets: Iterable[int | None] | None = None
+    ) -> list[Version]:
         """The finished versions that make up the table, optionally as it was before a number."""
-        newest_first = []
-        for version in self._finished("*"):
-            if before is None or version.number < before:
-                newest_first.append(version)
-                if version.kind == FULL:
-                    break
-        return newest_first[::-1]
+        self._catch_up()
+        found = []
+        for bucket in self._by_bucket if buckets is None else buckets:
+            for version in reversed(self._by_bucket.get(bucket, ())):
+                if before is None or version.number < before:
+                    found.append(version)
+                    if version.kind == FULL:
+                        break
+        return sorted(found)
 
     def exists(self, before: int | None = None) -> bool:
-        return any(before is None or version.number < before for version in self._finished("*"))
+        self._catch_up()
+        return any(before is None or number < before for number, _ in self._writes)
 
     def has_version(self, number: int) -> bool:
-        return any(self._finished(f"{number:012d}"))
+        self._catch_up()
+        return any((number, kind) in self._writes for kind in (ADDED, CHANGED, FULL))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows. A table that was never written is empty if its schema is known."""
-        versions = self.versions(before)
-        if not versions:
-            if self._schema is None:
-                raise FileNotFoundError(f"no finished version in {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        if all(version.kind != CHANGED for version in versions[1:]):
-            return self._scan(versions)
-        if not self.keys:
-            raise ValueError(f"{self.path} has upserted rows, so reading it needs its keys")
-        # The oldest version is the large one. It is only filtered, never ranked.
-        oldest, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        unchanged = oldest.join(changes, self.keys, "left_anti")
-        newest = changes if len(versions) == 2 else self._newest_per_key(changes)
-        return newest.unionByName(unchanged)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those in the buckets of the rows ``near``.
+
+        A table that was never written is empty if its schema is known.
+        """
+        if near is None or self._buckets is None:
+            return self._merge(self.versions(before))
+        touched = near.selectExpr(self._buckets.number()).distinct().collect()
+        return self._merge(self.versions(before, [bucket for (bucket,) in touched]))
 
     def replace(
         self, df: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``df`` the whole table and return the stored copy."""
-        return self._write(df, FULL, number, partition_by)
+        if self._buckets:
+            raise ValueError("a table with buckets is only ever appended to or upserted")
+        return self._scan(self._write(df, FULL, number, partition_by))
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return their stored copy."""
-        return self._write(df, ADDED, number)
+        return self._scan(self._write(df, ADDED, number))
 
     def upsert(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per non-null key, and return their stored copy."""
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        stored = self._write(df, CHANGED, number)
-        versions = self.versions()
-        if len(versions) > MAX_PENDING_UPSERTS:
-            self.replace(self.read(), versions[-1].number)
-        return stored
-
-    def _finished(self, number_pattern: str, kind_pattern: str = "*") -> Iterator[Version]:
-        """The folders that have their marker, newest first."""
-        pattern = f"{self.path}/{number_pattern}-{kind_pattern}-*/_SUCCESS"
-        for marker in files.matching_backwards(self.spark, pattern):
-            folder = marker.rpartition("/")[0]
+        written = self._write(df, CHANGED, number)
+        touched = self.versions(buckets=[version.bucket for version in written])
+        lengths = Counter(version.bucket for version in touched)
+        if due := [version for version in touched if lengths[version.bucket] > MAX_PENDING_UPSERTS]:
+            self._write(self._merge(due), FULL, written[0].number)
+        return self._scan(written)
+
+    def _catch_up(self) -> None:
+        """Learn of the writes since the newest known one. Older folders are not looked into."""
+        unseen = []
+        for folder in files.matching_backwards(self.spark, f"{self.path}/[0-9]*-*-*"):
             number, kind, _ = folder.rpartition("/")[2].split("-")
-            yield Version(int(number), kind, folder)
+            if (int(number), kind) in self._writes:
+                break
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                unseen.append(Version(int(number), kind, folder))
+        for write in reversed(unseen):
+            self._writes[write.number, write.kind] = self._by_folder(write)
+            for version in self._writes[write.number, write.kind]:
+                self._by_bucket[version.bucket].append(version)
+
+    def _by_folder(self, write: Version) -> list[Version]:
+        parts = []
+        for folder in files.matching_backwards(self.spark, f"{write.path}/bucket_of_*=*"):
+            prefix, bucket = folder.rpartition("/")[2].split("=")
+            if self._buckets and prefix != self._buckets.folder_prefix:
+                raise ValueError(f"{self.path} was begun with another number of buckets")
+            parts.append(write._replace(path=folder, bucket=int(bucket)))
+        return parts or [write]
 
     def _write(
         self, df: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    ) -> list[Version]:
         self._schema = df.schema
+        self._catch_up()
         if number is None:
-            number = next((version.number + 1 for version in self._finished("*")), 0)
-        elif finished := list(self._finished(f"{number:012d}", kind)):
-            return self._scan(finished)
-        folder = f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
-        return self._scan([Version(number, kind, folder)])
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+            number = max((number + 1 for number, _ in self._writes), default=0)
+        if (number, kind) not in self._writes:
+            if self._buckets:
+                partition_by = [self._buckets.folder_prefix]
+                # Rebalancing gathers each bucket into few files, but splits up a large one.
+                df = df.withColumn(*partition_by, F.expr(self._buckets.number()))
+                df = df.hint("rebalance", *partition_by)
+            folder = f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+            writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.partitionBy(*partition_by).parquet(folder)
+            self._catch_up()
+        return self._writes[number, kind]
+
+    def _merge(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions:
+            if self._schema is None:
+                raise FileNotFoundError(f"no finished version in {self.path}")
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        first = {version.bucket: version for version in reversed(versions)}
+        later = [version for version in versions if version != first[version.bucket]]
+        if all(version.kind != CHANGED for version in later):
+            return self._scan(versions)
+        if not self.keys:
+            raise ValueError(f"{self.path} has upserted rows, so reading it needs its keys")
+        # The oldest versions are the large ones. They are only filtered, never ranked.
+        oldest, changes = self._scan(first.values()), self._scan(later)
+        unchanged = oldest.join(changes, self.keys, "left_anti")
+        is_one_write = later[0].number == later[-1].number
+        return (changes if is_one_write else self._newest_per_key(changes)).unionByName(unchanged)
+
+    def _scan(self, versions: Iterable[Version]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*(version.path for version in versions))
 
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
-        number = r"bigint(regexp_extract(_metadata.file_path, r'/(\d+)-[^/]+/[^/]+$'))"
+        number = r"bigint(regexp_extract(_metadata.file_path, r'.*/(\d{12})-[^/]+/'))"
         rank = f"row_number() OVER (PARTITION BY {listed(self.keys)} ORDER BY {number} DESC)"
         ranked = changes.selectExpr(*map(quoted, changes.columns), f"{rank} AS _rank")
         return ranked.where("_rank = 1").drop("_rank")

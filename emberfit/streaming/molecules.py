@@ -1,13 +1,20 @@
-"""Molecular tables that follow arriving files, atoms and pairs."""
+"""Molecular tables that follow arriving files, atoms and pairs.
+
+Stored atoms and pairs lie in ``buckets`` by molecule, and a batch reads and rewrites only the
+buckets of the molecules that it holds. Choose the number at the first run, so that a bucket stays
+within a few hundred megabytes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberfit.models.tree_tables import TreeScorer
 from emberfit.models.trees import BoostingSettings
 from emberfit.operators.columns import null_non_finite
-from emberfit.operators.joins import attach_endpoints, dedup_first
+from emberfit.operators.joins import attach_endpoints, dedup_first, rows_matching
 from emberfit.plans.coupling_models import SETTINGS, export_coupling_models
 from emberfit.plans.pair_features import (
     ATOM_KEY,
@@ -21,13 +28,15 @@ from emberfit.plans.pair_features import (
     pack_features,
     read_atoms,
 )
-from emberfit.plans.updates import atoms_of, pairs_to_revise
+from emberfit.plans.updates import pairs_to_revise
 from emberfit.sources import deliveries
 from emberfit.sources.schemas import CSV_LINES, STRUCTURES, TEST_PAIRS, TRAIN_PAIRS
 from emberfit.sources.tables import stream_table
-from emberfit.sources.versioned import VersionedTable
+from emberfit.sources.versioned import Buckets, VersionedTable
 from emberfit.sources.workspace import checkpoint, output_folder
-from emberfit.streaming.runner import for_each_batch, store_groups, upsert_groups
+from emberfit.streaming.runner import for_each_batch, state_on_disk, store_groups, upsert_groups
+
+BUCKETS = 8
 
 LOCATED_PAIR_SCHEMA = f"""{TEST_PAIRS.ddl},
     atom_0 string, x_0 float, y_0 float, z_0 float, atom_1 string, x_1 float, y_1 float, z_1 float,
@@ -67,12 +76,14 @@ def stream_first_atoms(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep ``atoms`` at each atom's row with the lowest ``row_no``, whenever that row arrives."""
     folder = output_folder(spark, output_dir, "streamed-atoms")
     rows = stream_table(spark, input_dir, STRUCTURES, files_per_batch)
     first = null_non_finite(dedup_first(rows, ATOM_KEY, ["row_no"]))
-    return upsert_groups(first, folder, "atoms", ATOM_KEY)
+    with state_on_disk(spark):
+        return upsert_groups(first, folder, "atoms", ATOM_KEY, Buckets(MOLECULE, buckets))
 
 
 def stream_attach_late_atoms(
@@ -80,6 +91,7 @@ def stream_attach_late_atoms(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep ``located_pairs`` joined to the first rows of their atoms, whichever arrives first.
 
@@ -87,20 +99,21 @@ def stream_attach_late_atoms(
     stored, and a batch locates its own pairs and again those whose atoms it brought or corrected.
     """
     folder = output_folder(spark, output_dir, "streamed-located-pairs")
-    atoms = VersionedTable(spark, f"{folder}/atoms", ATOM_KEY, STRUCTURES.ddl)
-    located = VersionedTable(spark, f"{folder}/located_pairs", ["id"], LOCATED_PAIR_SCHEMA)
+    stored = _by_molecule(spark, folder, buckets)
+    atoms = stored("atoms", ATOM_KEY, STRUCTURES.ddl)
+    located = stored("located_pairs", ["id"], LOCATED_PAIR_SCHEMA)
 
     def attach(batch: DataFrame, batch_no: int) -> None:
         arrived = batch.where("row_no IS NOT NULL").select(*STRUCTURES.columns)
         changed = null_non_finite(dedup_first(arrived, ATOM_KEY, ["row_no"]))
         if atoms.exists(before=batch_no):
-            changed = _earlier_rows(changed, atoms_of(atoms.read(before=batch_no), arrived))
+            changed = _earlier_rows(changed, _of_molecules(atoms, arrived, before=batch_no))
         changed = atoms.upsert(changed, batch_no)
         due = batch.where("id IS NOT NULL").select(*TEST_PAIRS.columns)
         if located.exists(before=batch_no):
-            waiting = located.read(before=batch_no).select(*TEST_PAIRS.columns)
+            waiting = _of_molecules(located, changed, before=batch_no).select(*TEST_PAIRS.columns)
             due = checkpoint(due.union(_pairs_ending_at(waiting, changed)))
-        located.upsert(locate_pairs(due, atoms_of(atoms.read().drop("row_no"), due)), batch_no)
+        located.upsert(locate_pairs(due, _of_molecules(atoms, due).drop("row_no")), batch_no)
 
     both = stream_table(spark, input_dir, TEST_PAIRS, files_per_batch).unionByName(
         stream_table(spark, input_dir, STRUCTURES, files_per_batch), allowMissingColumns=True
@@ -114,6 +127,7 @@ def stream_molecule_stats(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each molecule's centroid, bounding box and spread in ``molecule_stats`` as pairs arrive.
 
@@ -121,18 +135,20 @@ def stream_molecule_stats(
     statistics do not depend on how the pairs were batched.
     """
     folder = output_folder(spark, output_dir, "streamed-molecule-stats")
-    atoms = _frozen_atoms(spark, input_dir, folder)
+    stored = _by_molecule(spark, folder, buckets)
+    atoms = _frozen_atoms(spark, input_dir, stored)
     counts = count_atom_uses(stream_table(spark, input_dir, TRAIN_PAIRS, files_per_batch))
-    uses = VersionedTable(spark, f"{folder}/atom_uses", ATOM_KEY, counts.schema)
-    schema = end_statistics(uses.read(), atoms).schema
-    statistics = VersionedTable(spark, f"{folder}/molecule_stats", [MOLECULE, "pair_end"], schema)
+    uses = stored("atom_uses", ATOM_KEY, counts.schema)
+    schema = end_statistics(uses.read(before=0), atoms.read(before=0)).schema
+    statistics = stored("molecule_stats", [MOLECULE, "pair_end"], schema)
 
     def update(changed: DataFrame, batch_no: int) -> None:
         changed = store_groups(uses, changed, batch_no)
-        revised = end_statistics(atoms_of(uses.read(), changed), atoms_of(atoms, changed))
-        statistics.upsert(revised, batch_no)
+        counted = _of_molecules(uses, changed) if uses.exists(before=batch_no) else changed
+        statistics.upsert(end_statistics(counted, _of_molecules(atoms, changed)), batch_no)
 
-    for_each_batch(counts, folder, update, "update")
+    with state_on_disk(spark):
+        for_each_batch(counts, folder, update, "update")
     return statistics.read()
 
 
@@ -142,6 +158,7 @@ def stream_predict_couplings(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     settings: BoostingSettings = SETTINGS,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep features and a prediction for every arriving test pair in ``predictions``.
 
@@ -152,24 +169,42 @@ def stream_predict_couplings(
     models = VersionedTable(spark, f"{folder}/models")
     if not models.exists():
         export_coupling_models(spark, input_dir, folder, settings)
-    scorer, atoms = TreeScorer(models.read()), _frozen_atoms(spark, input_dir, folder)
-    schema = f"{TEST_PAIRS.ddl}, {FEATURE_SCHEMA}, predictions double"
-    table = VersionedTable(spark, f"{folder}/predictions", ["id"], schema)
+    stored = _by_molecule(spark, folder, buckets)
+    scorer, atoms = TreeScorer(models.read()), _frozen_atoms(spark, input_dir, stored)
+    table = stored("predictions", ["id"], f"{TEST_PAIRS.ddl}, {FEATURE_SCHEMA}, predictions double")
 
     def predict(pairs: DataFrame, batch_no: int) -> None:
         if table.exists(before=batch_no):
-            pairs = pairs_to_revise(table.read(before=batch_no), pairs)
-        features = derive_features(pairs, atoms_of(atoms, pairs))
+            pairs = pairs_to_revise(table.read(before=batch_no, near=pairs), pairs)
+        features = derive_features(pairs, _of_molecules(atoms, pairs))
         table.upsert(scorer.predict(features, "type", "predictions"), batch_no)
 
     for_each_batch(stream_table(spark, input_dir, TEST_PAIRS, files_per_batch), folder, predict)
     return pack_features(table.read(), "id", "type", trailing=["predictions"])
 
 
-def _frozen_atoms(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
+def _by_molecule(spark: SparkSession, folder: str, buckets: int) -> Callable[..., VersionedTable]:
+    """Opens a table of the folder by its name, keys and schema."""
+
+    def stored(name: str, keys: Sequence[str], schema) -> VersionedTable:
+        return VersionedTable(spark, f"{folder}/{name}", keys, schema, Buckets(MOLECULE, buckets))
+
+    return stored
+
+
+def _of_molecules(table: VersionedTable, rows: DataFrame, before: int | None = None) -> DataFrame:
+    """The stored rows of the molecules named in ``rows``."""
+    return rows_matching(table.read(before, near=rows), rows, MOLECULE, table.keys)
+
+
+def _frozen_atoms(
+    spark: SparkSession, input_dir: str, stored: Callable[..., VersionedTable]
+) -> VersionedTable:
     """The static atoms, reduced to their first rows once rather than in every batch."""
-    table = VersionedTable(spark, f"{folder}/atoms")
-    return table.read() if table.exists() else table.replace(read_atoms(spark, input_dir))
+    atoms = read_atoms(spark, input_dir)
+    table = stored("atoms", ATOM_KEY, atoms.schema)
+    table.append(atoms, number=0)
+    return table
 
 
 def _earlier_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:

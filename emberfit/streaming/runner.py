@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberfit.sources.versioned import VersionedTable
+from emberfit.sources.versioned import Buckets, VersionedTable
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def for_each_batch(
@@ -25,13 +29,20 @@ def append_rows(stream: DataFrame, folder: str, name: str, *partition_by: str) -
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
-def upsert_groups(aggregate: DataFrame, folder: str, name: str, keys: Sequence[str]) -> DataFrame:
+def upsert_groups(
+    aggregate: DataFrame,
+    folder: str,
+    name: str,
+    keys: Sequence[str],
+    buckets: Buckets | None = None,
+) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, and read it.
 
     Spark's state store holds the running aggregate, and each batch writes only the groups it
     touched. There is no watermark, so no row is ever too late.
     """
-    table = VersionedTable(aggregate.sparkSession, f"{folder}/{name}", keys, aggregate.schema)
+    path = f"{folder}/{name}"
+    table = VersionedTable(aggregate.sparkSession, path, keys, aggregate.schema, buckets)
     for_each_batch(aggregate, folder, lambda *batch: store_groups(table, *batch), "update")
     return table.read()
 
@@ -44,6 +55,22 @@ def store_groups(table: VersionedTable, changed: DataFrame, batch_no: int) -> Da
     return table.upsert(changed, batch_no)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a store itself.
+
+    Spark's default store holds all state on the heap, which suits only a fixed number of groups.
+    """
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
+
 def _catch_up(writer: DataStreamWriter, folder: str) -> None:
     writer = writer.option("checkpointLocation", f"{folder}/stream_checkpoint")
     query = writer.trigger(availableNow=True).start()

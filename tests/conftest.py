@@ -58,6 +58,12 @@ def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_dir() -> str:
+    """Enough rows for the bounds that hold from several thousand images on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tiny_dir, tmp_path_factory) -> str:
     """The tiny inputs together with hand-written awkward rows."""

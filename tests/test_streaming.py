@@ -3,17 +3,20 @@
 import os
 from dataclasses import replace
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from emberfit.models.network import model_table
 from emberfit.models.training import TrainingState
 from emberfit.plans import coupling_models, image_preparation_sql, loading_sql, pair_features_sql
+from emberfit.sources import versioned
 from emberfit.sources.versioned import VersionedTable, read_output
-from emberfit.streaming import classifiers, classifiers_sql, molecules, molecules_sql
+from emberfit.streaming import classifiers, classifiers_sql, molecules, molecules_sql, runner
 from tests import brute_force
 from tests.helpers import assert_same_rows, query, read_input, write_input
 
@@ -90,6 +93,53 @@ def test_a_crash_changes_nothing_in_an_upserted_table(odd_dir, arriving, run_wit
     assert_same_rows(run_with_a_crash(arriving(odd_dir, *streamed), job), query(odd_dir, sql))
 
 
+@pytest.mark.parametrize(
+    "job", [molecules.stream_molecule_stats, molecules.stream_attach_late_atoms]
+)
+def test_small_batches_read_and_rewrite_only_their_own_bucket(
+    spark, tiny_dir, tmp_path, monkeypatch, configure, job
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
+    streamed, sql = UPSERTING_STREAMS[job]
+    deliveries = Deliveries(spark, tmp_path, tiny_dir, *streamed)
+    late = pc.field("molecule_name").isin(["mol_00000000"])
+    for name in streamed:
+        bulk = read_input(tiny_dir, name).filter(~late)
+        write_input(tmp_path / f"input/{name}.parquet", "bulk", bulk)
+    deliveries.run(job)
+
+    scanned, scan = [], VersionedTable._scan
+
+    def noting_scan(table, versions):
+        scanned.extend(versions)
+        return scan(table, versions)
+
+    def noting_batches(*arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "_scan", noting_scan)
+            runner.for_each_batch(*arguments)
+
+    monkeypatch.setattr(molecules, "for_each_batch", noting_batches)
+    for name, part_no in product(streamed, range(3)):
+        part = read_input(tiny_dir, name).filter(late)[part_no::3]
+        write_input(tmp_path / f"input/{name}.parquet", f"late-{part_no}", part)
+    assert_same_rows(deliveries.run(job), query(tiny_dir, sql))
+
+    (bucket,) = {version.bucket for version in scanned} - {None}
+    written = list((tmp_path / "output").glob("*/00000000000[1-9]-*/bucket_*"))
+    assert {folder.name for folder in written} == {f"bucket_of_{molecules.BUCKETS}={bucket}"}
+    assert any("-full-" in folder.parent.name for folder in written)
+
+
+def test_state_per_atom_is_kept_off_the_heap(spark, tiny_dir, tmp_path):
+    molecules.stream_first_atoms(spark, tiny_dir, str(tmp_path))
+    assert runner.ROCKS_DB in (tmp_path / "stream_checkpoint/offsets/0").read_text()
+    assert spark.conf.get(runner.STATE_STORE_SETTING, None) is None
+    with pytest.raises(ValueError, match="another number of buckets"):
+        molecules.stream_first_atoms(spark, tiny_dir, str(tmp_path), buckets=3)
+
+
 def test_a_crash_between_two_tables_loses_and_doubles_no_line(
     spark, odd_dir, arriving, run_with_a_crash
 ):
@@ -161,9 +211,8 @@ def test_a_crash_neither_skips_nor_relearns_an_image(spark, odd_dir, arriving, r
     assert np.array_equal(interrupted.network.weights, unbroken.network.weights)
 
 
-def test_one_pass_over_the_stream_learns_the_digits(spark, small_dir):
-    folder = str(Path(small_dir).with_name("sf0.1"))
-    result = classifiers.stream_train_digits(spark, folder).toPandas()
+def test_one_pass_over_the_stream_learns_the_digits(spark, medium_dir):
+    result = classifiers.stream_train_digits(spark, medium_dir).toPandas()
     test = result[result.split == "test"]
     assert 0.17 <= len(test) / len(result) <= 0.23
     assert (test.predicted_class == test.label).mean() >= 0.7
