@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +26,7 @@ from emberfit.llm.randomness import CUTS, Verdict, judge, lowest_trusted_grade
 
 
 class Rule(NamedTuple):
-    """The secret is a ``group`` of a match, if it has at least ``shortest`` characters.
+    """A match counts if its secret value, a ``group``, has at least ``shortest`` characters.
 
     Texts without a match of the ``hint``, which Arrow finds much faster, are not searched.
     """
@@ -35,6 +37,15 @@ class Rule(NamedTuple):
     hint: str
 
 
+class Span(NamedTuple):
+    """A finding, in code points. In an assignment, the name comes before ``value_start``."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
+
 SECRET_NAMES = "password|passwd|secret|token|api_?key"
 
 # A value assigned to a telling name, a cloud access key id, and a long lower-case hex number.
@@ -50,10 +61,9 @@ RULES = {
 }
 LONG_TOKEN = Rule("[A-Za-z0-9+/_-]{20,}", group=0, shortest=20, hint="[A-Za-z0-9+/_-]{20}")
 
-SPANS_FIELD = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
-SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+SPANS_FIELD = "secrets array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
+SPANS_TYPE = pa.list_(pa.struct({"kind": "string"} | dict.fromkeys(Span._fields[1:], "int64")))
 
-Span = tuple[str, int, int]
 Cuts = Mapping[tuple[str, int], int]
 
 
@@ -65,9 +75,9 @@ def find_secrets(
 ) -> DataFrame:
     """The ``keep`` columns, by default all, with the ``secrets`` of each text.
 
-    A span has a kind, and a start and an exclusive end in code points. The kinds are those of
-    ``RULES``, and ``random_ENCODING`` for a token that passes the battery and that no rule's span
-    covers. Spans are ordered by start, then by kind in that order.
+    Each is a ``Span`` over a whole match, with an exclusive end. The kinds are those of ``RULES``,
+    and ``random_ENCODING`` for a token that passes the battery and that no rule's span covers.
+    Spans are ordered by start, then by kind in that order.
 
     A null or empty text has no spans, and a text of any length is searched whole. Every row gives
     one row, repeated or not. The new column replaces one of the same name.
@@ -88,9 +98,9 @@ def redact_secrets(
     placeholder: str = "[REDACTED]",
     length: str | None = None,
 ) -> DataFrame:
-    """The same rows and columns, with a placeholder for each span of ``find_secrets``.
+    """The same rows and columns, with a placeholder for each value that ``find_secrets`` finds.
 
-    Overlapping spans share one. A column named as ``length`` gets the changed text's number of
+    Overlapping values share one. A column named as ``length`` gets the changed text's number of
     characters. A row without secrets, one with a null text too, stays as it is.
     """
     cuts = calibrate(df, text, false_discovery_rate)
@@ -115,7 +125,7 @@ def calibrate(df: DataFrame, text: str, false_discovery_rate: float) -> Cuts:
 
     def list_verdicts(batches):
         for batch in slices(batches):
-            tokens = {token for *_, token in _matches(batch.column(0), LONG_TOKEN)}
+            tokens = {match[0] for _, match in _matches(batch.column(0), LONG_TOKEN)}
             judged = ((xxh3_64_digest(token.encode()), judge(token)) for token in tokens)
             if rows := [{"digest": key} | verdict._asdict() for key, verdict in judged if verdict]:
                 yield pa.RecordBatch.from_pylist(rows)
@@ -132,39 +142,32 @@ def _spans(texts: pa.Array, cuts: Cuts) -> dict[int, list[Span]]:
     """The spans of the rows that have any."""
     found = defaultdict(list)
     for kind, rule in RULES.items():
-        for row, start, end, _ in _matches(texts, rule):
-            found[row].append((kind, start, end))
-    for row, start, end, verdict in _judged_tokens(texts):
-        if verdict.grade >= cuts.get((verdict.encoding, verdict.length_class), len(CUTS)):
-            found[row].append((f"random_{verdict.encoding}", start, end))
+        for row, match in _matches(texts, rule):
+            found[row].append(Span(kind, *match.span(), match.start(rule.group)))
+    judge_once = cache(judge)
+    for row, match in _matches(texts, LONG_TOKEN):
+        verdict = judge_once(match[0])
+        if verdict and verdict.grade >= cuts.get(verdict[:2], len(CUTS)):
+            found[row].append(Span(f"random_{verdict.encoding}", *match.span(), match.start()))
     return {row: list(_in_order(spans)) for row, spans in found.items()}
 
 
 def _in_order(spans: list[Span]) -> Iterator[Span]:
     """The spans by start, without the random tokens that lie inside another span."""
     covered = 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
-        if kind in RULES or end > covered:
-            yield kind, start, end
-        covered = max(covered, end)
-
-
-def _judged_tokens(texts: pa.Array) -> Iterator[tuple[int, int, int, Verdict]]:
-    verdicts = {}
-    for row, start, end, token in _matches(texts, LONG_TOKEN):
-        if token not in verdicts:
-            verdicts[token] = judge(token)
-        if verdicts[token]:
-            yield row, start, end, verdicts[token]
+    for span in sorted(spans, key=attrgetter("start")):
+        if span.kind in RULES or span.end > covered:
+            yield span
+        covered = max(covered, span.end)
 
 
-def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, int, int, str]]:
+def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, re.Match]]:
     hinted = pc.match_substring_regex(texts.cast(pa.large_binary()), rule.hint)
     rows = pc.indices_nonzero(hinted).to_pylist()
     for row, text in zip(rows, _decoded(texts, rows)):
         for match in re.finditer(rule.pattern, text):
             if len(match[rule.group]) >= rule.shortest:
-                yield row, *match.span(rule.group), match[rule.group]
+                yield row, match
 
 
 def _decoded(texts: pa.Array, rows: list[int]) -> list[str]:
@@ -174,10 +177,10 @@ def _decoded(texts: pa.Array, rows: list[int]) -> list[str]:
 
 def _replace(text: str, spans: list[Span], placeholder: str) -> str:
     parts, done = [], 0
-    for _, start, end in spans:
-        if start >= done:
-            parts += [text[done:start], placeholder]
-        done = max(done, end)
+    for span in sorted(spans, key=attrgetter("value_start")):
+        if span.value_start >= done:
+            parts += [text[done : span.value_start], placeholder]
+        done = max(done, span.end)
     return "".join([*parts, text[done:]])
 
 
