@@ -124,7 +124,7 @@ def _blocked(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
     sizes = members.groupBy("bucket").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS reach"))
     crowded = materialize(sizes.where("reach > 1"), "crowded-buckets")
     sized = lookup(members, crowded, "bucket", "left", hot=True).fillna({"reach": 1})
-    return sized.withColumn("block", F.pmod(F.hash("id"), "reach"))
+    return sized.selectExpr("*", "0 AS start", "pmod(hash(id), reach) AS block")
 
 
 def _compare(members: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:

@@ -19,6 +19,8 @@ from emberfit.llm.words import Ragged
 # Unrelated minima agree in their kept byte with this probability.
 CHANCE_AGREEMENT = 1 / 256
 
+PAIRS_AT_ONCE = 16_384
+
 
 @dataclass(frozen=True)
 class MinHashSettings:
@@ -101,15 +103,25 @@ class MinHashSettings:
                 break
         return alive
 
-    def first_shared_band(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        agree = (left == right)[:, : self.bands * self.band_width]
-        return agree.reshape(-1, self.bands, self.band_width).all(axis=2).argmax(axis=1)
+    def first_shared_band(
+        self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """For each pair of rows, the first band in which they agree, or -1."""
+        bands = signatures[:, : self.bands * self.band_width].view(f"S{self.band_width}")
+        first = np.empty(len(left), np.int64)
+        for start in range(0, len(left), PAIRS_AT_ONCE):
+            some = slice(start, start + PAIRS_AT_ONCE)
+            shared = bands[left[some]] == bands[right[some]]
+            first[some] = np.where(shared.any(axis=1), shared.argmax(axis=1), -1)
+        return first
 
     def reaches_threshold(self, part, whole):
         """Whether ``part / whole`` is at least the threshold, in integer arithmetic."""
         return part * self._ratio.denominator >= whole * self._ratio.numerator
 
-    def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """The exact Jaccard test on two sorted, non-empty sets."""
-        shared = np.count_nonzero(right.take(np.searchsorted(right, left), mode="clip") == left)
-        return self.reaches_threshold(shared, len(left) + len(right) - shared)
+    def are_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+        """The exact Jaccard test of one sorted set against several. None may be empty."""
+        sizes, joined = np.array(list(map(len, others))), np.concatenate(others)
+        is_shared = own.take(np.searchsorted(own, joined), mode="clip") == joined
+        shared = np.add.reduceat(is_shared, sizes.cumsum() - sizes, dtype=np.int64)
+        return self.reaches_threshold(shared, len(own) + sizes - shared)

@@ -14,18 +14,17 @@ from __future__ import annotations
 import itertools
 import math
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import text_bytes, with_computed
+from emberfit.llm.batches import with_computed
 from emberfit.llm.components import connected_components, with_component
 from emberfit.llm.corpus import keyed, lookup, one_row_per_id
 from emberfit.llm.minhash import MinHashSettings
-from emberfit.llm.pairing import PAIRS_SCHEMA, deal_into_tiles, filter_pairs, tiles
+from emberfit.llm.verification import ALL_BANDS, confirmed_links
 from emberfit.llm.words import hash_words, shingle_sets
 from emberfit.operators.parallelism import spread
 from emberfit.sources.workspace import materialize
@@ -33,6 +32,10 @@ from emberfit.sources.workspace import materialize
 BLOCK_ROWS = 512
 PIVOTS_PER_DOCUMENT = 2
 
+# A bucket is crowded if a sample of one set in PROBE_EVERY has CROWDED_PROBES members in it.
+PROBE_EVERY = 64
+CROWDED_PROBES = 4
+
 # Up to so many open pairs per bucket member, tiles cost less than another round of pivots.
 PAIRS_PER_MEMBER = 8
 
@@ -111,21 +114,20 @@ def _sketch(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _label_sets(sets: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The components of the distinct sets."""
 
-    def merged(labels: DataFrame, survivors: DataFrame) -> DataFrame:
-        links = _verify(materialize(survivors, "survivors"), texts, settings)
-        return connected_components(labels.union(materialize(links, "links")))
+    def merged(labels: DataFrame, blocked: DataFrame) -> DataFrame:
+        return connected_components(labels.union(confirmed_links(blocked, sets, texts, settings)))
 
     labels = sets.selectExpr("id", "id AS component").limit(0)
-    members = _bands(sets, settings).withColumn("component", F.col("id"))
+    members = _in_shared_buckets(sets, settings).withColumn("component", F.col("id"))
     pairs_before = math.inf
     for attempt in itertools.count():
-        members = _in_open_buckets(members, all_apart=attempt == 0)
+        members = _in_open_buckets(members)
         count, pairs = members.selectExpr("count(*)", "sum(double(others))").first()
         if count == 0:
             return labels
         if pairs <= PAIRS_PER_MEMBER * count or pairs > pairs_before / 2:
-            return merged(labels, _survivors_in_tiles(members, sets, settings))
-        labels = merged(labels, _survivors_with_pivots(members, sets, settings, attempt))
+            return merged(labels, _all_open_pairs(members))
+        labels = merged(labels, _with_pivots(members, attempt))
         members = with_component(members.select("bucket", "band", "id"), labels)
         pairs_before = pairs
 
@@ -139,101 +141,73 @@ def _bands(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     return sets.selectExpr("id", f"posexplode(array({keys})) AS (band, bucket)")
 
 
-def _in_open_buckets(members: DataFrame, all_apart: bool) -> DataFrame:
+def _in_shared_buckets(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The bands that a set has in common with another, found in a single shuffle of all bands.
+
+    A sample shows which buckets are crowded. Their members need no counting, and are not gathered.
+    """
+    probes = _bands(sets.where(F.pmod(F.xxhash64("id"), F.lit(PROBE_EVERY)) == 0), settings)
+    crowded = probes.groupBy("bucket").count().where(F.col("count") >= CROWDED_PROBES)
+    marked = lookup(_bands(sets, settings), materialize(crowded, "crowded"), "bucket", "left", True)
+    marked = marked.selectExpr("bucket", "band", "id", "if(count IS NULL, NULL, id) AS apart")
+    counted = marked.withColumn("members", F.count("*").over(Window.partitionBy("bucket", "apart")))
+    shared = counted.where("members > 1 OR apart IS NOT NULL").select("bucket", "band", "id")
+    return materialize(shared, "shared-bands")
+
+
+def _in_open_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several components.
 
-    Each gets its bucket's largest component as ``main``, and the numbers of ``mains`` and
-    ``others`` in the bucket. While members are ``all_apart``, components need no counting.
+    Each gets its bucket's largest component as ``main``, and the number of ``others`` beside that.
     """
-    if all_apart:
-        sizes = members.withColumn("count", F.lit(1))
-    else:
-        sizes = members.groupBy("bucket", "component").count()
+    sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("main"),
-        F.max("count").alias("mains"),
+        F.max(F.struct("count", "component"))["component"].alias("main"),
         (F.sum("count") - F.max("count")).alias("others"),
     )
     buckets = materialize(buckets.where("others > 0"), "open-buckets")
     return materialize(lookup(members, buckets, "bucket", hot=True), "bucket-members")
 
 
-def _survivors_with_pivots(
-    members: DataFrame, sets: DataFrame, settings: MinHashSettings, attempt: int
-) -> DataFrame:
-    """Pair each member with the pivots that lead most of its buckets, and test the signatures."""
-    lot = F.xxhash64(F.lit(attempt), "id")
-    pivots = members.groupBy("bucket").agg(
-        F.min_by("id", lot).alias("partner"), F.min_by("component", lot).alias("led_by")
-    )
+def _with_pivots(members: DataFrame, attempt: int) -> DataFrame:
+    """Blocks in which each member meets the randomly drawn pivots that lead most of its buckets."""
+    drawn = F.min_by(F.struct("id", "component"), F.xxhash64(F.lit(attempt), "id"))
+    pivots = members.groupBy("bucket").agg(drawn.alias("pivot"))
     led = lookup(members, materialize(pivots, "pivots"), "bucket", hot=True)
-    votes = led.where("component != led_by").groupBy("id", "partner").count()
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "partner"))
+    votes = led.where("component != pivot.component").groupBy("id", "component", "pivot").count()
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "pivot.id"))
     pairs = votes.withColumn("rank", rank).where(F.col("rank") <= PIVOTS_PER_DOCUMENT)
+    ends = "stack(2, id, component, true, pivot.id, pivot.component, false)"
+    return _across(pairs.selectExpr("pivot.id AS bucket", f"{ends} AS (id, component, is_many)"))
 
-    def survive(own, partners):
-        places = np.arange(len(partners))
-        alive = settings.survivors(np.stack([*partners, own]), places, np.full(len(places), -1))
-        return np.bincount(alive, minlength=len(partners))
 
-    return filter_pairs(
-        materialize(pairs.select("id", "partner"), "pivot-pairs"),
-        sets.selectExpr("id", "signature AS payload"),
-        _signature_rows,
-        survive,
-    )
+def _all_open_pairs(members: DataFrame) -> DataFrame:
+    """Blocks in which all pairs meet that share a bucket and are not yet connected.
 
+    The others of a bucket meet each other there. A main component meets the others of all its
+    buckets at once, so a large group of near copies travels once and not once per band.
+    """
+    others = members.where("component != main AND others > 1").selectExpr(
+        "bucket", "band", "id", "component", f"int(ceil(others / {BLOCK_ROWS})) AS reach"
+    )
+    among_others = others.selectExpr("*", "0 AS start", "pmod(hash(id), reach) AS block")
+    by_main = members.selectExpr("main AS bucket", "id", "component", "component = main AS is_many")
+    return among_others.unionByName(_across(by_main))
 
-def _survivors_in_tiles(
-    members: DataFrame, sets: DataFrame, settings: MinHashSettings
-) -> DataFrame:
-    """Test every pair of a bucket that is not yet connected, in the first band that it shares.
 
-    The blocks of a bucket's main component meet only the blocks of its other members.
-    """
-    other_blocks, main_blocks = (f"int(ceil({n} / {BLOCK_ROWS}))" for n in ("others", "mains"))
-    blocked = members.selectExpr(
+def _across(sides: DataFrame) -> DataFrame:
+    """Blocks in which the few of each ``bucket`` meet its many, but neither side meets itself."""
+    sides = materialize(sides.distinct(), "sides")
+    blocks = sides.groupBy("bucket").agg(
+        F.expr(f"int(ceil(count_if(NOT is_many) / {BLOCK_ROWS})) AS few"),
+        F.expr(f"int(ceil(count_if(is_many) / {BLOCK_ROWS})) AS many"),
+    )
+    return lookup(sides, materialize(blocks, "blocks"), "bucket", hot=True).selectExpr(
         "bucket",
-        "band",
+        f"{ALL_BANDS} AS band",
         "id",
         "component",
-        f"""if(component = main, {other_blocks} + pmod(hash(id), {main_blocks}),
-               pmod(hash(id), {other_blocks})) AS block""",
-        f"{other_blocks} + if(component = main, 0, {main_blocks}) AS reach",
+        "if(is_many, few, few + many) AS reach",
+        "if(is_many, 0, few) AS start",
+        "if(is_many, few + pmod(hash(id), many), pmod(hash(id), few)) AS block",
     )
-
-    def test(batches):
-        for batch, sides in tiles(batches):
-            signatures = _signature_rows(batch["signature"])
-            ids, components, sizes, bands = (
-                np.asarray(batch[name]) for name in ("id", "component", "size", "band")
-            )
-            found = [np.empty((2, 0), np.int64)]
-            for low, high in sides:
-                open_pairs = components[low, None] != components[high]
-                open_pairs &= settings.reaches_threshold(
-                    np.minimum(sizes[low, None], sizes[high]),
-                    np.maximum(sizes[low, None], sizes[high]),
-                )
-                pairs = np.array(np.nonzero(np.triu(open_pairs) if low == high else open_pairs))
-                pairs += [[low.start], [high.start]]
-                pairs = pairs[:, settings.survivors(signatures, *pairs)]
-                is_first = settings.first_shared_band(*signatures[pairs]) == bands[pairs[0]]
-                found.append(pairs[:, is_first])
-            yield pa.record_batch(list(ids[np.hstack(found)][::-1]), ["id", "partner"])
-
-    return deal_into_tiles(blocked.join(sets, "id")).mapInArrow(test, PAIRS_SCHEMA)
-
-
-def _verify(survivors: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    def full_sets(payloads):
-        return shingle_sets(hash_words(payloads), settings.shingle_words).rows()
-
-    def are_similar(own, partners):
-        return np.array([settings.are_similar(own, partner) for partner in partners])
-
-    return filter_pairs(survivors, texts, full_sets, are_similar)
-
-
-def _signature_rows(signatures: pa.Array) -> np.ndarray:
-    return text_bytes(signatures)[0].reshape(len(signatures), -1)

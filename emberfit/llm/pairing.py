@@ -1,13 +1,12 @@
-"""Bringing rows together for comparison, with bounded work and memory in every task.
+"""Comparing the members of buckets in tiles, with bounded work and memory in every task.
 
-Tiles compare the members of buckets without listing their pairs. The grid compares listed pairs
-without copying a row's payload for each of its pairs.
+A bucket's members are hashed into blocks of a bounded size, and a tile is a pair of blocks. So a
+large bucket spreads over many tasks, and its pairs are never listed as rows.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,25 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.llm.batches import slices, whole_groups
-from emberfit.llm.corpus import lookup
-from emberfit.sources.workspace import materialize
+from emberfit.llm.batches import whole_groups
 
-PAIRS_SCHEMA = "id bigint, partner bigint"
 TILE = ("bucket", "low", "high")
 
-# The payload of the partners that one cell of the grid holds in memory.
-HELD_BYTES = 32 << 20
-
 
 def deal_into_tiles(members: DataFrame) -> DataFrame:
     """Send each member of a ``bucket`` to every tile that its ``block`` takes part in.
 
-    A tile is a pair of blocks. A member's block meets those numbered below its ``reach``.
+    A member's block meets those numbered from ``start`` to below ``reach``.
     """
-    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+    met = members.withColumn("other", F.explode(F.sequence("start", F.col("reach") - 1)))
     blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiled = met.withColumns(blocks).drop("other", "reach")
+    tiled = met.withColumns(blocks).drop("other", "start", "reach")
     return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "block", "id")
 
 
@@ -54,52 +47,3 @@ def tiles(
             elif start < (middle := start + np.searchsorted(block[start:end], high[start])) < end:
                 sides.append((slice(start, middle), slice(middle, end)))
         yield batch, sides
-
-
-def filter_pairs(
-    pairs: DataFrame,
-    payloads: DataFrame,
-    prepare: Callable[[pa.Array], Sequence],
-    passes: Callable[[object, list], np.ndarray],
-) -> DataFrame:
-    """Those of the stored ``(id, partner)`` pairs whose ``(id, payload)`` rows pass a test.
-
-    ``prepare`` turns a slice of payloads into one value each, and ``passes`` tests the value of an
-    id against those of its partners. Pairs are dealt over a grid by both of their ends. A cell
-    holds its partners in memory and lets its ids stream past, so the pairs of one much-used
-    partner spread over all tasks, and a payload travels once per cell rather than once per pair.
-    """
-    wanted = pairs.select(F.explode(F.array("id", "partner")).alias("id")).distinct()
-    payloads = lookup(payloads, materialize(wanted, "paired-ids"), "id", "left_semi")
-    payloads = materialize(payloads.withColumn("bytes", F.octet_length("payload")), "payloads")
-    total_bytes = payloads.agg(F.sum("bytes")).first()[0] or 1
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid_rows = math.ceil(total_bytes / HELD_BYTES)
-    cell = f"pmod(xxhash64(partner), {grid_rows}) * {partitions} + pmod(xxhash64(id), {partitions})"
-    requests = (
-        pairs.selectExpr(
-            f"{cell} AS cell",
-            "stack(2, false, partner, bigint(NULL), true, id, partner) AS (streams, id, partner)",
-        )
-        .groupBy("cell", "streams", "id")
-        .agg(F.collect_list("partner").alias("partners"))
-    )
-
-    def compare(batches):
-        held, current = {}, None
-        for batch in slices(batches):
-            passed = []
-            rows = batch.select(["cell", "streams", "id", "partners"]).to_pydict().values()
-            for cell, streams, own, partners, value in zip(*rows, prepare(batch["payload"])):
-                if cell != current:
-                    held, current = {}, cell
-                if streams:
-                    verdicts = passes(value, [held[partner] for partner in partners])
-                    passed += [(own, partners[place]) for place in np.flatnonzero(verdicts)]
-                else:
-                    held[own] = value
-            ends = np.array(passed, np.int64).reshape(-1, 2).T
-            yield pa.record_batch(list(ends), ["id", "partner"])
-
-    dealt = requests.join(payloads, "id").repartition("cell")
-    return dealt.sortWithinPartitions("cell", "streams").mapInArrow(compare, PAIRS_SCHEMA)
