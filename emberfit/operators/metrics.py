@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +60,36 @@ def mean_absolute_error(
     return df.groupBy(*map(quoted, by)).agg(
         F.expr(f"count({error}) AS row_count"), F.expr(f"avg({error}) AS mae")
     )
+
+
+def staged_absolute_errors(
+    df: DataFrame, label: str, stages: str, rounds: int, by: Sequence[str]
+) -> DataFrame:
+    """``(*by, round_no, row_count, mae)`` from arrays of predictions after 0, 1, 2, ... rounds.
+
+    The rows of a group share a model. If it ends early, its last prediction stands, and if there is
+    none, the error is null. Errors are added up batch by batch, so no row is copied per round.
+    """
+    keys = list(by)
+    rows = df.select(*map(quoted, [*keys, label, stages]))
+
+    def add_up(batches):
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            for members in places.group_by(keys).aggregate([("_place", "list")])["_place_list"]:
+                own = batch.take(members.values)
+                predicted = own[stages].flatten().to_numpy().reshape(len(own), -1)
+                misses = abs(predicted - own[label].to_numpy()[:, None])
+                sums = misses.sum(axis=0).tolist() or [None]
+                per_round = [sums[min(no, len(sums) - 1)] for no in range(1, rounds + 1)]
+                errors = pa.array([per_round], pa.list_(pa.float64()))
+                columns = [*own.select(keys)[:1].columns, [len(own)], errors]
+                yield pa.record_batch(columns, [*keys, "_rows", "_errors"])
+
+    schema = f"{rows.drop(label, stages).schema.toDDL()}, _rows bigint, _errors array<double>"
+    return (
+        rows.mapInArrow(add_up, schema)
+        .selectExpr("*", "posexplode(_errors) AS (_place, _error)")
+        .groupBy(*map(quoted, keys), F.expr("_place + 1 AS round_no"))
+        .agg(F.expr("sum(_rows) AS row_count"), F.expr("sum(_error) / sum(_rows) AS mae"))
+    )

@@ -11,6 +11,9 @@ COMPOSED, DECOMPOSED = "café", "café"
 
 FIRST_ID = 1 << 40
 
+# Spark would replace these if they were pasted into SQL text. The type has enough pairs to split.
+VARIABLE_MOLECULE, VARIABLE_TYPE = "mol${x}", "t${x}"
+
 # Rows without their leading id or row number, which counts up from FIRST_ID.
 NUMBERED_ROWS = {
     "structures": [
@@ -27,6 +30,8 @@ NUMBERED_ROWS = {
         ("far", 32767, "H", 1000.0002, 0.1, 0.1),
         (COMPOSED, 0, "H", 1.0, 2.0, 3.0),
         ("", 0, "", 4.0, 5.0, 6.0),
+        (VARIABLE_MOLECULE, 0, "H", 1.0, 2.0, 3.0),
+        (VARIABLE_MOLECULE, 1, "C", 2.0, 4.0, 7.0),
     ],
     "coupling_train": [
         ("triangle", 0, 1, "2JHH", 1.0),
@@ -44,6 +49,7 @@ NUMBERED_ROWS = {
         ("", 0, 0, "1JHC", 10.0),
         (None, 0, 1, "1JHC", 11.0),
         (None, 0, 1, None, None),
+        *[(VARIABLE_MOLECULE, end, 1 - end, VARIABLE_TYPE, 12.0 + end) for end in (0, 1)] * 110,
     ],
     "coupling_test": [
         ("triangle", 2, 0, "1JHC"),
@@ -53,6 +59,7 @@ NUMBERED_ROWS = {
         (DECOMPOSED, 0, 0, ""),
         (None, 0, 1, "2JHH"),
         ("unknown", 0, 1, None),
+        *[(VARIABLE_MOLECULE, end, 1 - end, VARIABLE_TYPE) for end in (0, 1)] * 3,
     ],
     "mulliken_charges": [("triangle", 0, None), ("triangle", 0, 0.5), ("origin", 5, inf)],
     "shielding_tensors": [("origin", 5, *[1.0] * 8, 70000.0), ("gaps", 0, nan, *[2.0] * 8)],
@@ -115,6 +122,7 @@ CSV_FILES = {
         '-15,"' + 'long ""text"", ' * 5000 + '",0,1,1JHC,NaN',
         f"{FIRST_ID},origin,0,0,1JHC,1.0",
         f"{FIRST_ID + 7},,0,0,,",
+        f"-16,{VARIABLE_MOLECULE},1,1,{VARIABLE_TYPE},1.0",
     ],
     "odd_2/coupling_train.csv": [
         '"TYPE",note,Atom_Index_1,atom_index_0,ID,molecule_name',
@@ -135,6 +143,7 @@ CSV_FILES = {
         "origin,5,,,,",
         "origin,5,C,1,1,1",
         ",0,H,1,1,1",
+        f"{VARIABLE_MOLECULE},0,F,5,5,5",
     ],
     "odd_2/structures.csv": ["Z,atom_index,molecule_name", "2,5,origin", "3,6,origin"],
     "odd_1/dipole_moments.csv": ["molecule_name,X,Y,Z", ",,,", "m,one,2,3"],

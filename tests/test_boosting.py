@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberfit.models import blocks, boosting, boosting_passes, tree_tables
+from emberfit.models import binning, blocks, boosting, boosting_passes, tree_tables
 from emberfit.models.boosting import train_by_group, train_gbt
 from emberfit.models.tree_tables import TreeScorer, predict_by_group
 from emberfit.models.trees import BoostingSettings
@@ -23,7 +23,7 @@ def planted_rows() -> pa.Table:
     """
     random, rows = np.random.default_rng(0), 1500
     a, b, c = random.integers(0, 12, (3, rows)).astype(float)
-    kind = np.array(["hot"] * 1000 + ["it's"] * 470 + ["tiny"] * 20 + [None] * 10)
+    kind = np.array(["hot"] * 1000 + ["it's ${x}"] * 470 + ["tiny"] * 20 + [None] * 10)
     b[random.random(rows) < 0.2] = np.nan
     y = np.where(kind == "hot", a * np.nan_to_num(b, nan=20), (c - 5) ** 2)
     y += random.normal(size=rows)
@@ -64,7 +64,7 @@ def test_without_pipelining_it_is_textbook_boosting(table):
     np.testing.assert_allclose(predicted[rows.id], expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("kind", ["hot", "it's"])
+@pytest.mark.parametrize("kind", ["hot", "it's ${x}"])
 def test_pipelined_trees_take_exact_boosting_steps(models, predictions, kind):
     rows = training_rows(kind)
     mean, *trees = brute_force.trees_of(models.toArrow().to_pylist(), kind)
@@ -86,7 +86,7 @@ def test_pipelined_trees_take_exact_boosting_steps(models, predictions, kind):
     np.testing.assert_allclose(predictions[rows.id], fitted, atol=1e-9)
 
 
-@pytest.mark.parametrize("kind", ["hot", "it's"])
+@pytest.mark.parametrize("kind", ["hot", "it's ${x}"])
 def test_pipelining_fits_nearly_as_well_as_textbook_boosting(predictions, kind):
     rows = training_rows(kind)
     textbook = brute_force.boosted_fit(rows[FEATURES].values, rows.y.values, SETTINGS)
@@ -156,10 +156,70 @@ def test_each_tree_is_offered_its_own_random_half_of_the_features():
     assert 30 < np.bincount(offers.ravel()).min() <= np.bincount(offers.ravel()).max() < 70
 
 
-def test_a_large_node_table_is_scored_in_parts(table, models, predictions, monkeypatch):
-    monkeypatch.setattr(tree_tables, "MAX_BROADCAST_NODES", models.count() // 3)
-    in_parts = predict_by_group(table, models, "kind").toPandas().set_index("id").prediction
+def test_a_large_node_table_is_scored_in_bounded_parts(table, models, predictions, monkeypatch):
+    stages = TreeScorer(models).predict(table, "kind", "s", staged=True).select("id", "s").toArrow()
+    limit, sizes, load = models.count() // 3, [], tree_tables._load
+    monkeypatch.setattr(tree_tables, "MAX_BROADCAST_NODES", limit)
+    monkeypatch.setattr(tree_tables, "_load", lambda part: sizes.append(part.count()) or load(part))
+    scorer = TreeScorer(models)
+    assert sizes == []
+    in_parts = scorer.predict(table, "kind", "prediction").toPandas().set_index("id").prediction
     assert in_parts.sort_index().equals(predictions.sort_index())
+    assert sum(sizes) == models.count() and 0 < min(sizes) <= max(sizes) < limit + 15
+    assert_same_rows(scorer.predict(table, "kind", "s", staged=True).select("id", "s"), stages)
+
+
+@pytest.mark.parametrize(
+    "nodes",
+    [
+        [(0, 1, 2), (1, None, None)],
+        [(1, None, None)],
+        [(0, 1, 1), (1, None, None)],
+        [(0, 1, 0), (1, None, None)],
+        [(0, None, None), (0, None, None)],
+        [(0, None, None), (1, 1, 2), (2, None, None)],
+    ],
+    ids=["lost child", "no root", "shared child", "back to root", "repeat", "loop apart"],
+)
+def test_incomplete_trees_are_refused(spark, nodes):
+    rows = [
+        ("k", 0, 1, no, None, None, left and "a", 0.5, True, left, right, None, 1.0)
+        for no, left, right in nodes
+    ]
+    with pytest.raises(ValueError, match="tree 1 of the model 'k'"):
+        TreeScorer(spark.createDataFrame(rows, tree_tables.NODE_TABLE_SCHEMA).coalesce(1))
+
+
+def test_every_rare_value_that_just_fills_a_leaf_is_split_on(spark):
+    marks = [f"mark_{no}" for no in range(6)]
+    rows = spark.range(60_000).selectExpr(
+        "id", *(f"int(id % 2000 = {no}) AS {mark}" for no, mark in enumerate(marks))
+    )
+    rows = rows.selectExpr("*", f"{' + '.join(marks)} AS y")
+    nodes = train_gbt(rows, marks, "y", "id", [replace(SETTINGS, rounds=1, max_depth=6)]).toPandas()
+    assert sorted(nodes.feature.dropna()) == marks
+
+
+def test_bin_edges_are_even_fine_enough_and_the_same_under_any_partitioning(spark, configure):
+    random = np.random.default_rng(0)
+    spread = random.normal(size=8000)
+    rare = np.where(np.arange(8000) < 100, -random.random(8000), 0.0)
+    values = np.column_stack([spread, 1000.1 + spread * 1e-9, rare, np.full(8000, np.inf)])
+    rows = pa.table({"group_no": np.zeros(8000, np.int32), "features": list(values)})
+    (edges,) = binning.fit_edges(spark.createDataFrame(rows), 1, 4, 32)
+    sizes = [np.bincount(np.searchsorted(*pair)) for pair in zip(edges[:3], values.T)]
+    assert all(len(own) == 31 and own.max() < 2 * 8000 / 31 for own in sizes[:2])
+    assert sizes[2][-1] == 7900
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    again = binning.fit_edges(spark.createDataFrame(rows).repartition(5), 1, 4, 32)
+    assert np.array_equal(again[0], edges)
+
+
+def test_a_pass_without_progress_raises(spark):
+    rows = spark.sql("SELECT 1D AS residual, 0S AS model_no, array(1Y) AS bins").limit(0)
+    with blocks.RowBlocks(rows, boosting_passes.row_record(1), 10) as empty:
+        with pytest.raises(RuntimeError, match="found no rows"):
+            list(boosting_passes.boost(empty, [boosting_passes.Model(0, 0, 100, SETTINGS)]))
 
 
 def test_impossible_settings_are_refused():
