@@ -133,7 +133,7 @@ def stream_train_digits(
         if not model.has_version(batch_no + 1):
             state, _ = TrainingState.load(model, before=batch_no + 1)
             with random_image_shards(batch, batch.count(), settings) as shards:
-                learn_once(shards, state, settings).save(model, version=batch_no + 1)
+                learn_once(shards, state, settings).save(model, batch_no + 1, **shards.description)
 
     stream = _labelled_stream(spark, input_dir, files_per_batch).withColumn("split", split)
     for_each_batch(filter_equals(stream, "split", "train"), folder, learn)

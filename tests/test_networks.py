@@ -51,10 +51,30 @@ def test_the_gradient_covers_all_training_rows_however_spread(spark, monkeypatch
     np.testing.assert_allclose(measured.gradient, np.concatenate(expected, axis=None), atol=1e-14)
 
 
-def test_shards_stay_within_their_size_limit_however_few_the_cores(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_SHARD_BYTES", 32 * 100)
-    with shards_of(examples(spark), shards=None) as shards:
-        assert (shards.record.itemsize, shards.tasks) == (32, 12)
+def test_shards_grow_with_the_rows_and_stay_within_their_size_limit():
+    sizes = [0, 399, 7_000, 400_000, *(7**power for power in range(7, 14))]
+    counts = list(map(training.shard_count, sizes))
+    assert counts[:4] == [1, 2, 8, 64] and counts == sorted(counts)
+    assert all(rows <= count * training.MAX_SHARD_ROWS for rows, count in zip(sizes, counts))
+
+
+def test_weights_depend_neither_on_the_cores_nor_on_the_block_size(spark, monkeypatch):
+    def trained(cores: int, block_bytes: int) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        monkeypatch.setattr(training, "BLOCK_BYTES", block_bytes)
+        with shards_of(examples(spark), shards=None) as shards:
+            network, _ = training.train_mini_batch(shards, NETWORK, MiniBatchSettings(2, 0.01))
+        return network.weights.tolist()
+
+    gradient_of = training._batch_gradient
+
+    def gradient_of_a_full_batch(architecture, scaler, weights, rows):
+        if len(rows) != 50:
+            raise ValueError(f"a batch of {len(rows)}")
+        return gradient_of(architecture, scaler, weights, rows)
+
+    monkeypatch.setattr(training, "_batch_gradient", gradient_of_a_full_batch)
+    assert trained(cores=1, block_bytes=1 << 20) == trained(cores=64, block_bytes=32 * 53)
 
 
 def test_resuming_repeats_no_step_and_ignores_a_half_written_checkpoint(
