@@ -14,6 +14,7 @@ from emberfit.operators.columns import assemble_features, filter_equals
 from emberfit.operators.parallelism import spread
 from emberfit.operators.sampling import sample_epoch, split_labelled, train_test_split
 from emberfit.operators.scaling import apply_scaler, fit_scaler
+from emberfit.plans.loading import read_candidate_files
 from emberfit.plans.networks import (
     PULSAR_MLP,
     PULSAR_TEST_SHARE,
@@ -70,19 +71,40 @@ def pulsar_predictions(
     """Train the classifier, then classify every usable candidate with the saved model."""
     folder = output_folder(spark, output_dir, "pulsar-classifier")
     candidates, _ = _train(spark, input_dir, folder, settings)
-    network, _ = load_model(model_table(spark, f"{folder}/model"))
-    return (
-        score_network(candidates, network, "features")
-        .withColumn("pulsar_probability", softmax_share("logits", 1))
-        .withColumn("predicted_class", F.expr("int(pulsar_probability > 0.5)"))
-        .drop("features", "logits")
-    )
+    return _classify(candidates, f"{folder}/model")
 
 
-def score_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Both logits and the class that the stored network gives every usable candidate."""
-    candidates = read_usable_candidates(spark, input_dir)
-    return candidate_scores(candidates, stored_pulsar_mlp(spark, input_dir))
+def classify_delivered_candidates(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Classify the sound lines of delivered candidate files, and store them as ``predictions``.
+
+    The network and its scaler are restored from ``model_path``; nothing is trained or fitted then,
+    and ``input_dir`` needs to hold only the deliveries. Without a path, ``train_pulsar_classifier``
+    runs first.
+    """
+    folder = output_folder(spark, output_dir, "delivered-candidates")
+    if model_path is None:
+        train_pulsar_classifier(spark, input_dir, folder)
+    classified = _classify(read_candidate_files(spark, input_dir), model_path or f"{folder}/model")
+    return write_output(classified, f"{folder}/predictions")
+
+
+def score_candidates(
+    spark: SparkSession, input_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Both logits and the class of every usable candidate.
+
+    The network is the one saved at ``model_path``, or else the stored one in ``network_weights``.
+    """
+    if model_path:
+        network, _ = load_model(model_table(spark, model_path))
+    else:
+        network = stored_pulsar_mlp(spark, input_dir)
+    return candidate_scores(read_usable_candidates(spark, input_dir), network)
 
 
 def pulsar_adam_step(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -138,10 +160,20 @@ def _train(
         examples, "features", CANDIDATE_LABEL, WIDTH, ID, judged, settings.shards
     ) as shards:
         network, history = training.train_mini_batch(shards, start, settings)
-    save_model(model_table(spark, f"{folder}/model"), network)
+    save_model(model_table(spark, f"{folder}/model"), network, shards.description)
     return candidates, write_output(history.coalesce(1), f"{folder}/history")
 
 
+def _classify(candidates: DataFrame, model_path: str) -> DataFrame:
+    network, _ = load_model(model_table(candidates.sparkSession, model_path))
+    return (
+        score_network(candidates, network, "features")
+        .withColumn("pulsar_probability", softmax_share("logits", 1))
+        .withColumn("predicted_class", F.expr("int(pulsar_probability > 0.5)"))
+        .drop("features", "logits")
+    )
+
+
 def _judged_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     return assemble_features(read_judged_candidates(spark, input_dir), CANDIDATE_FEATURES)
 

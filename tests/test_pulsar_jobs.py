@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from emberfit.models.network import load_model, model_table
-from emberfit.plans import pulsars, pulsars_sql
+from emberfit.plans import loading_sql, pulsars, pulsars_sql
 from emberfit.sources.schemas import CANDIDATE_FEATURES
 from emberfit.sources.versioned import read_output
 from tests import brute_force
-from tests.helpers import assert_same_rows, query
+from tests.helpers import assert_same_rows, query, read_input
 
 
 def test_scores_equal_their_sql(spark, odd_dir):
@@ -78,3 +78,27 @@ def test_the_trained_classifier_is_accurate_and_saved_with_its_scaler(spark, sma
     network, _ = load_model(model_table(spark, f"{tmp_path}/model"))
     training = features[result.split[ids] == "train"]
     np.testing.assert_allclose(network.scaler.mean, training.mean(axis=0))
+
+    scored = pulsars.score_candidates(spark, small_dir, f"{tmp_path}/model").toPandas()
+    scored = scored.set_index("candidate_id").loc[result.index]
+    probability = 0.5 + 0.5 * np.tanh((scored.logit_1 - scored.logit_0) / 2)
+    np.testing.assert_allclose(probability, result.pulsar_probability, atol=1e-12)
+
+
+def test_delivered_files_are_classified_by_the_saved_model_alone(spark, small_dir, tmp_path):
+    result = pulsars.classify_delivered_candidates(spark, small_dir, f"{tmp_path}/first")
+    lines = query(small_dir, loading_sql.CANDIDATE_LINES).drop_columns("features")
+    assert_same_rows(result.select(*lines.column_names), lines)
+    judged = result.dropna().toPandas()
+    assert (judged.predicted_class == judged.label).mean() >= 0.93
+    _, extras = load_model(model_table(spark, f"{tmp_path}/first/model"))
+    assert extras["shards"].tolist() == [4]
+
+    delivered = read_input(small_dir, "csv_lines").sort_by("line_no").to_pandas()
+    for name, own in delivered.groupby("file_name"):
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_text("\n".join(own.line_text) + "\n")
+    again = pulsars.classify_delivered_candidates(
+        spark, f"{tmp_path}/files", model_path=f"{tmp_path}/first/model"
+    )
+    assert_same_rows(again, result, tolerance=0)
