@@ -29,6 +29,15 @@ from emberfit.streaming import classifiers, molecules
 
 Job = Callable[..., DataFrame]
 
+# Training runs many short jobs. Spark should clear up after them as it goes, and Python workers
+# should reuse freed arrays rather than ask the system for fresh memory every time.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.cleaner.periodicGC.interval": "2min",
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
+}
+
 JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
@@ -73,6 +82,7 @@ JOBS: dict[str, Job] = {
         pulsars.train_pulsar_classifier,
         pulsars.pulsar_predictions,
         pulsars.score_candidates,
+        pulsars.classify_delivered_candidates,
         pulsars.pulsar_adam_step,
         pulsars.resume_network_training,
         image_preparation.load_labelled_images,
@@ -111,25 +121,25 @@ JOBS: dict[str, Job] = {
 
 
 def run_job(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, options: Mapping[str, str]
+    spark: SparkSession, job: Job, input_dir: str, output_dir: str, options: Mapping[str, str]
 ) -> DataFrame:
     """Run a job. One that stores nothing by itself has its result stored under its name."""
-    job = JOBS[name]
     arguments = _arguments(job, options)
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, input_dir, output_dir, **arguments)
-    return write_output(job(spark, input_dir, **arguments), f"{output_dir.rstrip('/')}/{name}")
+    result = job(spark, input_dir, **arguments)
+    return write_output(result, f"{output_dir.rstrip('/')}/{job.__name__}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    summaries = (f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    summaries = (f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="emberfit",
         description="Run one job on Spark.",
         epilog="jobs:\n\n" + "\n".join(summaries),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("input_dir", help="the folder with the input tables or CSV files")
     parser.add_argument("output_dir", help="the folder for the job's tables and models")
     parser.add_argument(
@@ -138,12 +148,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parsed = parser.parse_args(argv)
     options = dict(option.partition("=")[::2] for option in parsed.options)
     try:
-        _arguments(JOBS[parsed.job], options)
+        _arguments(jobs[parsed.job], options)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
     builder = SparkSession.builder.appName(f"emberfit {parsed.job}")
-    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
-    run_job(spark, parsed.job, parsed.input_dir, parsed.output_dir, options).show(50)
+    spark = builder.config(map=SESSION_SETTINGS).getOrCreate()
+    run_job(spark, jobs[parsed.job], parsed.input_dir, parsed.output_dir, options).show(50)
 
 
 def _arguments(job: Job, options: Mapping[str, str]) -> dict:

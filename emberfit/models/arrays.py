@@ -19,12 +19,3 @@ def to_vectors(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.List
     return pa.ListArray.from_arrays(
         pa.array(offsets, pa.int32()), matrix.ravel(), mask=pa.array(~present)
     )
-
-
-def reuse_freed_arrays() -> None:
-    """Have this process recycle arrays of a few megabytes rather than map each one afresh.
-
-    The C library raises its threshold for that to the largest block it has freed, up to 32 MB.
-    Without this, every feature map costs page faults, which are slow on virtual machines.
-    """
-    np.empty(31 << 20, np.uint8)
