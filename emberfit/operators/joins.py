@@ -151,6 +151,11 @@ def unpack_ends(pairs: DataFrame, index: str, payload: Sequence[str]) -> DataFra
     )
 
 
+def has_packed_ends(index: str) -> str:
+    """The condition that ``unpack_ends`` can answer for both ends of a pair."""
+    return f"({' AND '.join(_is_packed(f'{index}_{end}') for end in ENDS)}) IS TRUE"
+
+
 def _is_packed(index: str) -> str:
     return f"({quoted(index)} >= 0 AND {quoted(index)} < {MAX_PACKED_POINTS})"
 

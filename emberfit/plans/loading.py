@@ -50,7 +50,7 @@ def load_molecule_files(
     def load(table: Table) -> tuple[DataFrame, DataFrame]:
         named = f"'{table.name}' AS table_name"
         own = filter_equals(staged, "table_name", table.name)
-        parsed = checkpoint(deliveries.bind_fields(own, table))
+        parsed = deliveries.bind_fields(own, table)
         stored = write_output(deliveries.accepted_lines(parsed), f"{folder}/{table.name}")
         nulls = " + ".join(f"int({name} IS NULL)" for name in table.fields)
         return (

@@ -10,7 +10,6 @@ salted.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +20,11 @@ from emberfit.functions.sql import compiled_apart
 from emberfit.operators.columns import null_non_finite, stack
 from emberfit.operators.joins import (
     ENDS,
+    PACKED_POINTS,
     attach_endpoints,
     can_pack,
     dedup_first,
+    has_packed_ends,
     join_summary,
     pack_points,
     unpack_ends,
@@ -198,14 +199,16 @@ def derive_features(
     atoms = atoms.select(*ATOM_KEY, *AXES)
     molecules = describe_molecules(count_atom_uses(pairs, within), atoms, within)
     rows = spread(pairs if onto is None else onto, "id", SMALL_PAIR_BYTES_PER_CORE)
-    with_molecules = partial(
-        join_summary, summary=molecules, keys=[*within, MOLECULE], row_id=["id"]
-    )
-    if can_pack([atoms], "atom_index"):
-        located = unpack_ends(with_molecules(rows), "atom_index", AXES)
-    else:
-        hot = hot_molecules(pairs)
-        located = with_molecules(attach_endpoints(rows, atoms, MOLECULE, "atom_index", hot))
+    described = join_summary(rows, molecules, [*within, MOLECULE], row_id=["id"])
+    located = unpack_ends(described, "atom_index", AXES)
+    if not can_pack([atoms], "atom_index"):
+        # Only the pairs with an end beyond the packed range need a join per end.
+        is_near = F.expr(has_packed_ends("atom_index"))
+        hot = hot_molecules(pairs.where(~is_near))
+        far = described.where(~is_near).drop(PACKED_POINTS)
+        located = located.where(is_near).unionByName(
+            attach_endpoints(far, atoms, MOLECULE, "atom_index", hot)
+        )
     relative = _displacements()
     for end, axis in product(ENDS, AXES):
         own, centroid = f"{axis}_{end}", f"c_{axis}_{end}"
