@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from emberfit.llm.additive_model import AdditiveModel
 from emberfit.llm.batches import list_offsets, with_computed
 from emberfit.llm.bpe import encode_texts
-from emberfit.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from emberfit.llm.chat import format_chats
+from emberfit.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from emberfit.llm.embedding_duplicates import embedding_duplicate_groups
 from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.mixing import Mixture, plan_mix
@@ -35,17 +36,17 @@ IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 END_OF_DOCUMENT = 0
 
 
-def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by 80% of their two-word shingles."""
-    documents = read_table(spark, folder, DOCUMENTS)
+    documents = read_table(spark, input_dir, DOCUMENTS)
     return near_duplicate_groups(documents, settings=MinHashSettings(shingle_words=2))
 
 
 def encode_and_decode(
-    spark: SparkSession, folder: str, tokenizer_path: str | None = None
+    spark: SparkSession, input_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    documents = spread(read_table(spark, folder, DOCUMENTS), "doc_id")
+    documents = spread(read_table(spark, input_dir, DOCUMENTS), "doc_id")
     encoded = encode_texts(documents, "text", tokenizer_path, keep=["doc_id"], with_decoded=True)
     return encoded.selectExpr(
         "doc_id",
@@ -56,26 +57,29 @@ def encode_and_decode(
 
 
 def search_neighbours(
-    spark: SparkSession, folder: str, k: int = 5, query_every: int = 50
+    spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
     """The ``k`` nearest embeddings of those whose id is a multiple of ``query_every``."""
-    embeddings = read_table(spark, folder, EMBEDDINGS)
+    embeddings = read_table(spark, input_dir, EMBEDDINGS)
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
 
 
-def archive_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC files, and list the records that reading them back finds."""
-    archive = output_folder(spark, output, "warc")
-    write_warc(read_table(spark, folder, PAGES), archive)
+    archive = output_folder(spark, output_dir, "warc")
+    write_warc(read_table(spark, input_dir, PAGES), archive)
     return read_warc(spark, archive).drop("html")
 
 
 def store_token_ids(
-    spark: SparkSession, folder: str, output: str | None = None, tokenizer_path: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Write the documents' ids as seekable files, and list what reading them back finds."""
-    store = output_folder(spark, output, "tokens")
-    documents = read_table(spark, folder, DOCUMENTS)
+    store = output_folder(spark, output_dir, "tokens")
+    documents = read_table(spark, input_dir, DOCUMENTS)
     write_token_files(documents, store, END_OF_DOCUMENT, tokenizer_path=tokenizer_path)
 
     def digest(id_lists):
@@ -86,13 +90,13 @@ def store_token_ids(
     return with_computed(stored, "ids", lambda: digest, fields, ["doc_id", "start"])
 
 
-def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+def scan_for_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' own."""
 
     def listed(spans: str) -> str:
         return f"concat_ws(',', transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)))"
 
-    documents = spread(read_table(spark, folder, DOCUMENTS), "doc_id")
+    documents = spread(read_table(spark, input_dir, DOCUMENTS), "doc_id")
     return find_secrets(documents, keep=["doc_id"]).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
@@ -101,20 +105,20 @@ def scan_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def group_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+def group_similar_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each embedding's group of near duplicates, by a cosine of 0.95."""
-    return embedding_duplicate_groups(read_table(spark, folder, EMBEDDINGS))
+    return embedding_duplicate_groups(read_table(spark, input_dir, EMBEDDINGS))
 
 
-def plan_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def plan_source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    return plan_mix(read_table(spark, folder, DOCUMENTS), MIXTURE)
+    return plan_mix(read_table(spark, input_dir, DOCUMENTS), MIXTURE)
 
 
-def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+def classify_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out labels."""
-    documents = read_table(spark, folder, DOCUMENTS)
-    model = quality_model(documents, folder)
+    documents = read_table(spark, input_dir, DOCUMENTS)
+    model = quality_model(documents, input_dir)
     return score_quality(spread(documents, "doc_id"), model, keep=["doc_id"]).select(
         "doc_id",
         F.expr(IS_HELD_OUT).alias("held_out"),
@@ -123,7 +127,12 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_model(documents: DataFrame, folder: str) -> AdditiveModel:
+def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each conversation as a training text, with the spans that the loss is taken on."""
+    return format_chats(read_table(spark, input_dir, CONVERSATIONS))
+
+
+def quality_model(documents: DataFrame, input_dir: str) -> AdditiveModel:
     """Train on the folder's labels, but for a fifth that is held out to judge the model by."""
-    labels = read_table(documents.sparkSession, folder, LABELS)
+    labels = read_table(documents.sparkSession, input_dir, LABELS)
     return train_quality_model(documents, labels.where(f"NOT ({IS_HELD_OUT})"))
