@@ -40,7 +40,7 @@ def test_the_cnn_trains_from_the_command_line(spark, tiny_dir, tmp_path):
         ["no_such_job", "in", "out"],
         ["pair_features", "in", "out", "epochs=2"],
         ["train_digit_cnn", "in", "out", "epochs=many"],
-        ["score_test_pairs", "in", "out"],
+        ["score_test_pairs", "in", "out", "model=elsewhere"],
     ],
 )
 def test_mistakes_are_reported_before_spark_starts(arguments):
