@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from emberfit.llm.batches import byte_strings, lists, offsets_of, ranges, text_bytes
+from emberfit.llm.batches import SLICE_BYTES, byte_strings, lists, offsets_of, text_bytes
 
 BEGIN = "<s>"
 MARKS = {
@@ -71,11 +71,14 @@ def assemble(
     segments = np.column_stack(list(layout.values())).ravel()
 
     pool_bytes, pool_offsets = text_bytes(pool)
-    lengths = np.diff(pool_offsets)[segments]
-    offsets = offsets_of(lengths)
+    offsets = offsets_of(np.diff(pool_offsets)[segments])
     output = pa.allocate_buffer(offsets[-1])
-    sources = ranges(pool_offsets[segments], lengths)
-    np.take(pool_bytes, sources, out=np.frombuffer(output, np.uint8), mode="clip")
+    shifts = pool_offsets[segments] - offsets[:-1]
+    for start in range(0, offsets[-1], SLICE_BYTES):
+        window = np.frombuffer(output, np.uint8)[start : start + SLICE_BYTES]
+        inside = np.diff(offsets.clip(start, start + len(window)))
+        sources = np.repeat(shifts, inside) + np.arange(start, start + len(window))
+        np.take(pool_bytes, sources, out=window, mode="clip")
     formatted = byte_strings(output, offsets[groups * len(layout)]).cast(pa.string())
 
     characters = offsets_of(np.asarray(pc.utf8_length(pool))[segments])

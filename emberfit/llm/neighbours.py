@@ -8,7 +8,7 @@ answers. Then each query goes to the shards that hold its leaves, and is scored
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
 import numpy as np
@@ -27,6 +27,10 @@ RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
 # A centre is fitted to at least so many sampled rows, which bounds the tree by the sample.
 SAMPLED_ROWS_PER_LEAF = 8
+
+# Long vectors get a smaller sample, so that it stays within 64 MB.
+MAX_SAMPLED_VALUES = 8_000_000
+
 QUERIES_AT_ONCE = 128
 PAIRS_AT_ONCE = 8192
 
@@ -72,7 +76,8 @@ def nearest_neighbours(
     if commonest is None:
         return embeddings.sparkSession.createDataFrame([], RESULT_SCHEMA)
     fits = F.array_size("vector") == commonest["length"]
-    index = TreeIndex(rows.where(fits), commonest["count"], settings)
+    fit_rows = max(min(settings.fit_rows, MAX_SAMPLED_VALUES // commonest["length"]), 1)
+    index = TreeIndex(rows.where(fits), commonest["count"], replace(settings, fit_rows=fit_rows))
     asked = keyed_vectors(queries, vec_id, vector).where(fits)
     return index.search(asked, k, index.calibrate(asked, k))
 

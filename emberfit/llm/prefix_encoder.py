@@ -7,6 +7,8 @@ the tokens that end there, the one that is compatible with the last token of wha
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 
@@ -16,7 +18,8 @@ NONE = -1
 ROOT = 0
 
 # Pieces advance in lockstep. When fewer than so many are left, array calls cost more than loops.
-FEWEST_IN_LOCKSTEP = 48
+FEWEST_IN_LOCKSTEP = 64
+REMEMBERED_STEPS = 200_000
 
 
 class MergeTable:
@@ -114,10 +117,15 @@ class SuffixAutomaton:
             following[stuck] = self.advance(self._fallback[states[stuck]], data[stuck])
         return following
 
-    def advance_one(self, state: int, byte: int) -> int:
+    def advance_one(self, state: int, byte: int) -> tuple[int, list[int]]:
+        """The next state of a single piece, and the tokens that end there."""
         while state * 256 + byte not in self._edges:
             state = self._fallback[state]
-        return self._edges.get_loc(state * 256 + byte)
+        state = self._edges.get_loc(state * 256 + byte)
+        tokens = [int(self.longest[state])]
+        while (token := int(self.shorter[tokens[-1]])) != NONE:
+            tokens.append(token)
+        return state, tokens
 
 
 class PrefixEncoder:
@@ -151,7 +159,8 @@ class PrefixEncoder:
             going = places + 1 < ends
             places, ends, states = places[going] + 1, ends[going], states[going]
         for start, end, state in zip(places - done, ends, states):
-            self._finish_piece(data[start:end].tobytes(), last[start:end], done, state)
+            known = last[start : start + done].tolist()
+            last[start:end] = self._continued(known, state, data[start + done : end].tobytes())
         return last
 
     def follow_back_pointers(self, last: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -164,12 +173,15 @@ class PrefixEncoder:
             starts, places = starts[places >= starts], places[places >= starts]
         return last[is_used]
 
-    def _finish_piece(self, piece: bytes, last: np.ndarray, done: int, state: int) -> None:
-        for place in range(done, len(piece)):
-            state = self._automaton.advance_one(state, piece[place])
-            token = self._automaton.longest[state]
-            while (before := place - self._lengths[token]) >= 0:
-                if self._merges.is_compatible(last[before], token):
+    def _continued(self, last: list[int], state: int, rest: bytes) -> list[int]:
+        """Go on with one piece by itself. A long piece is repetitive, so steps are remembered."""
+        advance = lru_cache(REMEMBERED_STEPS)(self._automaton.advance_one)
+        is_compatible = lru_cache(REMEMBERED_STEPS)(self._merges.is_compatible)
+        for byte in rest:
+            state, tokens = advance(state, byte)
+            for token in tokens:
+                length = self._lengths.item(token)
+                if length > len(last) or is_compatible(last[-length], token):
                     break
-                token = self._automaton.shorter[token]
-            last[place] = token
+            last.append(token)
+        return last

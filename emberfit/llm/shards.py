@@ -70,9 +70,6 @@ class FileFormat:
 
     suffix = ""
 
-    def header(self) -> bytes:
-        return b""
-
     def note(self, row: dict) -> None:
         """Take notice of a row whose record has been written."""
 
@@ -156,7 +153,6 @@ def _write_file(uri: str, shard: int, part: int, rows: Iterable[dict], form: Fil
             stream.write(content)
             digest.update(content)
 
-        append(form.header())
         for row in rows:
             append(row["record"])
             form.note(row)
