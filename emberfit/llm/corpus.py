@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted
 from emberfit.operators.skew import NO_HOT_KEYS, find_hot_keys, salted_join
-from emberfit.sources.schemas import Table
-
-DOCUMENTS = Table(
-    "documents",
-    {
-        "doc_id": "bigint",
-        "text": "string",
-        "lang": "string",
-        "source": "string",
-        "n_chars": "bigint",
-    },
-    optional=("lang", "source", "n_chars"),
-)
-LABELS = Table("labels", {"doc_id": "bigint", "quality": "int"})
-EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
-PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
-CONVERSATIONS = Table(
-    "conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-)
 
 # Rows of a few numbers each. So many make a broadcast of some 20 MB.
 MAX_BROADCAST_ROWS = 250_000
 
 
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A Parquet table as it is stored. The operators pick and convert the columns they need."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def one_row_per_id(df: DataFrame, row_id: str, *order: str) -> DataFrame:
     """Leave out the rows without an id, and keep the first by ``order`` of those that share one.
 

@@ -15,7 +15,7 @@ from emberfit.llm.additive_model import AdditiveModel
 from emberfit.llm.batches import list_offsets, with_computed
 from emberfit.llm.bpe import encode_texts
 from emberfit.llm.chat import format_chats
-from emberfit.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from emberfit.llm.corpus import read_input
 from emberfit.llm.embedding_duplicates import embedding_duplicate_groups
 from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.mixing import Mixture, plan_mix
@@ -27,7 +27,6 @@ from emberfit.llm.token_files import read_token_files, write_token_files
 from emberfit.llm.warc import read_warc, write_warc
 from emberfit.llm.words import Ragged
 from emberfit.operators.parallelism import spread
-from emberfit.sources.tables import read_table
 from emberfit.sources.workspace import output_folder
 
 MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_repeats=2)
@@ -38,7 +37,7 @@ END_OF_DOCUMENT = 0
 
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by 80% of their two-word shingles."""
-    documents = read_table(spark, input_dir, DOCUMENTS)
+    documents = read_input(spark, input_dir, "documents")
     return near_duplicate_groups(documents, settings=MinHashSettings(shingle_words=2))
 
 
@@ -46,7 +45,7 @@ def encode_and_decode(
     spark: SparkSession, input_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    documents = spread(read_table(spark, input_dir, DOCUMENTS), "doc_id")
+    documents = spread(read_input(spark, input_dir, "documents"), "doc_id")
     encoded = encode_texts(documents, "text", tokenizer_path, keep=["doc_id"], with_decoded=True)
     return encoded.selectExpr(
         "doc_id",
@@ -60,14 +59,14 @@ def search_neighbours(
     spark: SparkSession, input_dir: str, k: int = 5, query_every: int = 50
 ) -> DataFrame:
     """The ``k`` nearest embeddings of those whose id is a multiple of ``query_every``."""
-    embeddings = read_table(spark, input_dir, EMBEDDINGS)
+    embeddings = read_input(spark, input_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % query_every == 0), k)
 
 
 def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC files, and list the records that reading them back finds."""
     archive = output_folder(spark, output_dir, "warc")
-    write_warc(read_table(spark, input_dir, PAGES), archive)
+    write_warc(read_input(spark, input_dir, "pages"), archive)
     return read_warc(spark, archive).drop("html")
 
 
@@ -79,7 +78,7 @@ def store_token_ids(
 ) -> DataFrame:
     """Write the documents' ids as seekable files, and list what reading them back finds."""
     store = output_folder(spark, output_dir, "tokens")
-    documents = read_table(spark, input_dir, DOCUMENTS)
+    documents = read_input(spark, input_dir, "documents")
     write_token_files(documents, store, END_OF_DOCUMENT, tokenizer_path=tokenizer_path)
 
     def digest(id_lists):
@@ -96,7 +95,7 @@ def scan_for_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"concat_ws(',', transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)))"
 
-    documents = spread(read_table(spark, input_dir, DOCUMENTS), "doc_id")
+    documents = spread(read_input(spark, input_dir, "documents"), "doc_id")
     return find_secrets(documents, keep=["doc_id"]).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
@@ -107,17 +106,17 @@ def scan_for_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def group_similar_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each embedding's group of near duplicates, by a cosine of 0.95."""
-    return embedding_duplicate_groups(read_table(spark, input_dir, EMBEDDINGS))
+    return embedding_duplicate_groups(read_input(spark, input_dir, "embeddings"))
 
 
 def plan_source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    return plan_mix(read_table(spark, input_dir, DOCUMENTS), MIXTURE)
+    return plan_mix(read_input(spark, input_dir, "documents"), MIXTURE)
 
 
 def classify_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out labels."""
-    documents = read_table(spark, input_dir, DOCUMENTS)
+    documents = read_input(spark, input_dir, "documents")
     model = quality_model(documents, input_dir)
     return score_quality(spread(documents, "doc_id"), model, keep=["doc_id"]).select(
         "doc_id",
@@ -129,10 +128,10 @@ def classify_quality(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each conversation as a training text, with the spans that the loss is taken on."""
-    return format_chats(read_table(spark, input_dir, CONVERSATIONS))
+    return format_chats(read_input(spark, input_dir, "conversations"))
 
 
 def quality_model(documents: DataFrame, input_dir: str) -> AdditiveModel:
     """Train on the folder's labels, but for a fifth that is held out to judge the model by."""
-    labels = read_table(documents.sparkSession, input_dir, LABELS)
+    labels = read_input(documents.sparkSession, input_dir, "labels")
     return train_quality_model(documents, labels.where(f"NOT ({IS_HELD_OUT})"))

@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from emberfit.llm.corpus import DOCUMENTS
+from emberfit.llm.jobs import MIXTURE
 from emberfit.sources.workspace import materialize
 from tests.helpers import read_input, write_input
 from tests.llm.helpers import (
@@ -12,16 +12,26 @@ from tests.llm.helpers import (
     with_clashing_columns,
 )
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 # A password made up for the test.
 SECRET = "k3J9xQ7mP2vL8nR4"
 
 
-def words_in(rows) -> int:
-    return sum(len(WORD.findall(row.text or "")) for row in rows)
+def assert_sources_are_on_target(before, after) -> None:
+    """Documents are not split, so a source can miss by up to half of its longest."""
+
+    def sizes(rows, source) -> list[int]:
+        return [len(WORD.findall(row.text or "")) for row in rows if row.source == source]
+
+    sources = list({row.source for row in before})
+    targets = MIXTURE.targets(sources, [sum(sizes(before, source)) for source in sources])
+    for source, target in zip(sources, targets):
+        assert abs(sum(sizes(after, source)) - target) <= max(sizes(before, source)) / 2
 
 
 def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tiny_dir):
-    stored = read_input(tiny_dir, "documents").select(list(DOCUMENTS.fields)).to_pylist()
+    stored = read_input(tiny_dir, "documents").to_pylist()
     labels = {row["doc_id"]: row["quality"] for row in read_input(tiny_dir, "labels").to_pylist()}
     good = [row["text"] for row in stored if labels.get(row["doc_id"]) and row["n_chars"] > 1500]
     rows = [tuple(row.values()) for row in stored] + [
@@ -34,7 +44,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tiny_dir):
         (1005, "\n".join(good), "en", "src2", 0),
         (None, good[3], "en", "src3", 0),
     ]
-    docs = with_clashing_columns(table(spark, rows, DOCUMENTS.ddl))
+    docs = with_clashing_columns(table(spark, rows, DOCUMENTS))
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -51,7 +61,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tiny_dir):
     (leaky,) = (row for row in redacted if row.doc_id == -1)
     assert leaky.text.endswith(" password = [REDACTED]") and leaky.n_chars == len(leaky.text)
     assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 2
-    assert abs(words_in(mixed) / words_in(redacted) - 1.5) < 0.05
+    assert_sources_are_on_target(redacted, mixed)
     library = library_tokenizer()
     expected = sorted((row.doc_id, library.encode(row.text or "").ids) for row in mixed)
     assert sorted((row.doc_id, row.ids) for row in encoded) == expected
