@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.llm.bpe import encode_texts
-from emberfit.llm.corpus import DOCUMENTS
+from emberfit.llm.corpus import read_input
 from emberfit.llm.jobs import MIN_QUALITY_SCORE, MIXTURE, quality_model
 from emberfit.llm.mixing import mix_sources
 from emberfit.llm.near_duplicates import drop_near_duplicates
 from emberfit.llm.quality import drop_low_quality
 from emberfit.llm.secret_scan import redact_secrets
 from emberfit.operators.parallelism import spread
-from emberfit.sources.tables import read_table
 from emberfit.sources.workspace import materialize
 
 
@@ -84,7 +83,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_input(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
