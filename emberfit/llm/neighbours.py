@@ -7,6 +7,7 @@ answers. Then each query goes to the shards that hold its leaves, and is scored
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from itertools import islice, pairwise
@@ -22,6 +23,8 @@ from emberfit.llm.vectors import as_matrix, keyed_vectors, paired_cosines, unit_
 from emberfit.llm.words import scramble
 from emberfit.sources.workspace import materialize
 
+LOG = logging.getLogger(__name__)
+
 HITS_SCHEMA = "query_id bigint, vec_id bigint, score double, leaf int"
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -121,13 +124,14 @@ class TreeIndex:
             visit_of_leaf = np.argsort(list(tree.best_bins_first(unit)))
             needed.append(visit_of_leaf[leaves[askers == query_id]] + 1)
         visits = 1
-        while visits < tree.leaves:
+        while True:
             recalls = np.array([(own <= visits).mean() for own in needed if len(own)])
             standard_error = recalls.std() / math.sqrt(len(recalls))
-            if recalls.mean() - 2 * standard_error >= self._settings.recall:
-                break
-            visits = math.ceil(visits * 1.1)
-        return min(visits, tree.leaves)
+            is_enough = recalls.mean() - 2 * standard_error >= self._settings.recall
+            if is_enough or visits == tree.leaves:
+                LOG.info("recall %.3f with %d of %d leaves", recalls.mean(), visits, tree.leaves)
+                return visits
+            visits = min(math.ceil(visits * 1.1), tree.leaves)
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The best ``k`` rows in each query's first leaves, or in more if these hold too few."""
