@@ -6,7 +6,7 @@
 3. Whatever pairs are then still in different components are compared in bounded tiles.
 
 Every candidate pair goes through the Bayesian test on its signatures, and every survivor through
-the exact test on its full sets. Only the survivors' texts are shuffled.
+the exact test on its full sets. Sets are never stored: the survivors' are made again from text.
 """
 
 from __future__ import annotations

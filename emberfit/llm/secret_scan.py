@@ -1,6 +1,6 @@
 """Finding and redacting secrets: known patterns, and tokens that cannot be told from random ones.
 
-A first pass grades every long token of the corpus and counts the grades by encoding and length.
+A first pass grades the corpus's distinct long tokens and counts the grades by encoding and length.
 From those counts, whose number is fixed, comes the cut that keeps each class's false discoveries
 at the chosen rate. The second pass reports. No text is shuffled.
 """

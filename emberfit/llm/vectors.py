@@ -19,7 +19,9 @@ def keyed_vectors(df: DataFrame, row_id: str, vector: str) -> DataFrame:
     chosen = df.select(
         F.col(quoted(row_id)).cast("bigint").alias("id"), F.col(quoted(vector)).alias("vector")
     )
-    checked = chosen.selectExpr("id", f"if({HAS_DIRECTION}, vector, NULL) AS vector")
+    # Negative zeros become plain ones, so that equal vectors also hash alike.
+    plain = "transform(vector, x -> if(x = 0, abs(x), x))"
+    checked = chosen.selectExpr("id", f"if({HAS_DIRECTION}, {plain}, NULL) AS vector")
     return one_row_per_id(checked, "id", "vector")
 
 

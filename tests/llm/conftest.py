@@ -1,6 +1,7 @@
 import pytest
 
 from emberfit.llm import corpus
+from emberfit.operators import joins, skew
 
 
 @pytest.fixture(autouse=True)
@@ -10,8 +11,10 @@ def few_partitions(configure):
 
 @pytest.fixture
 def as_on_a_cluster(configure, monkeypatch):
-    """Nothing is small enough to broadcast or to merge into one task, and batches are short."""
+    """Nothing is broadcast or merged into one task, hot keys are salted, and batches are short."""
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
