@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from emberfit.functions.sql import evaluated_once, listed, quoted
 from emberfit.operators.columns import distinct_values, suffix_columns, union_all
@@ -189,12 +189,18 @@ def join_summary(
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """The rows are counted first. Texts and arrays are measured only if that leaves it open."""
-    size = table.count() * 8 * len(table.columns)
-    varying = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
-    if varying and 0 < size <= MAX_BROADCAST_BYTES:
-        as_text = f"to_json(struct({listed(varying)}))"
-        size += table.selectExpr(f"sum(octet_length({as_text}))").first()[0]
+    """Rows and texts are counted first. Nested values are measured only if that leaves it open."""
+
+    def of_type(*kinds: type) -> list[str]:
+        return [quoted(field.name) for field in table.schema if isinstance(field.dataType, kinds)]
+
+    def total(*sizes: str) -> int:
+        return table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+    texts = (f"coalesce(octet_length({name}), 0L)" for name in of_type(StringType, BinaryType))
+    size = total(f"{8 * len(table.columns)}L", *texts)
+    if (nested := of_type(ArrayType, MapType, StructType)) and 0 < size <= MAX_BROADCAST_BYTES:
+        size += total(f"octet_length(to_json(struct({', '.join(nested)})))")
     return size <= MAX_BROADCAST_BYTES
 
 

@@ -27,6 +27,18 @@ def is_small_input(df: DataFrame, max_files: int, max_bytes: int) -> bool:
     return sum(system.getFileStatus(location).getLen() for system, location in located) < max_bytes
 
 
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns in the footer of a Parquet scan's first file, found without a job."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(paths):
+        return []
+    _, location = _locate(spark, unquote(paths[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    schema = footer.getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from its file system's root, without scheme or host."""
     system, location = _locate(spark, path)

@@ -37,8 +37,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     any other raises.
     """
     if has_parquet(spark, folder, table):
-        _require_columns(table, spark.read.parquet(parquet_path(folder, table)).columns)
-        return spark.read.schema(table.ddl).parquet(parquet_path(folder, table))
+        scan = spark.read.schema(table.ddl).parquet(parquet_path(folder, table))
+        if (stored := files.stored_columns(scan)) and _absent(table, stored):
+            # A column that the files lack may still be in the names of their folders.
+            _require_columns(table, spark.read.parquet(parquet_path(folder, table)).columns)
+        return scan
     rows = read_csv_typed(spark, csv_path(spark, folder, table), table.columns, infer_others=False)
     _require_columns(table, rows.columns)
     if table.position and table.position not in rows.columns:
@@ -52,8 +55,12 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     )
 
 
+def _absent(table: Table, found: Iterable[str]) -> set[str]:
+    return set(table.fields) - set(table.optional) - set(map(str.lower, found))
+
+
 def _require_columns(table: Table, found: Iterable[str]) -> None:
-    if absent := set(table.fields) - set(table.optional) - set(map(str.lower, found)):
+    if absent := _absent(table, found):
         raise ValueError(f"{table.name} lacks the columns {sorted(absent)}")
 
 
