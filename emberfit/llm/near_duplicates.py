@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, by MinHash with sequential Bayesian verification.
 
 1. Documents with equal shingle sets are folded into one, and the rest are banded into buckets.
-2. While buckets hold many pairs, each member is tried against a pivot or two. That joins a large
-   group of near copies with work in proportion to its size.
+2. Each member is tried against a pivot or two, and again while buckets still hold many pairs. That
+   joins a large group of near copies with work in proportion to its size.
 3. Whatever pairs are then still in different components are compared in bounded tiles.
 
 Every candidate pair goes through the Bayesian test on its signatures, and every survivor through
@@ -125,11 +125,11 @@ def _label_sets(sets: DataFrame, texts: DataFrame, settings: MinHashSettings) ->
         count, pairs = members.selectExpr("count(*)", "sum(double(others))").first()
         if count == 0:
             return labels
-        if pairs <= PAIRS_PER_MEMBER * count or pairs > pairs_before / 2:
+        if attempt > 0 and (pairs <= PAIRS_PER_MEMBER * count or pairs > pairs_before / 2):
             return merged(labels, _all_open_pairs(members))
         labels = merged(labels, _with_pivots(members, attempt))
-        members = with_component(members.select("bucket", "band", "id"), labels)
-        pairs_before = pairs
+        relabelled = with_component(members.select("bucket", "band", "id"), labels)
+        members, pairs_before = materialize(relabelled, "relabelled-members"), pairs
 
 
 def _bands(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
