@@ -1,8 +1,9 @@
 """Groups of near-duplicate embeddings, by Euclidean p-stable hashing (Datar et al., 2004).
 
 Unit vectors with a high cosine are close, so their quantised Gaussian projections tend to agree.
-Each table buckets the vectors by a few such projections, and the members of a bucket are compared
-exactly, in tiles. A pair counts in the first table that brings it together, and a tile reports
+Each table buckets the vectors by a few such projections. What travels to every table is only a
+short sketch of further projections; vectors are fetched for the exact check, tile by tile, where
+sketches are close. A pair counts in the first table that brings it together, and a tile reports
 only counts and a spanning forest, so even a huge group of copies yields few rows.
 """
 
@@ -16,41 +17,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberfit.llm.batches import list_offsets, lists, with_computed
+from emberfit.llm.batches import list_offsets, lists, map_batches, text_bytes, with_computed
 from emberfit.llm.components import connected_components, star_forest, with_component
 from emberfit.llm.corpus import lookup
-from emberfit.llm.pairing import deal_into_tiles, tiles
+from emberfit.llm.pairing import deal_into_tiles, in_tile_order, tiles
 from emberfit.llm.vectors import as_matrix, keyed_vectors, unit_rows
 from emberfit.operators.joins import join_summary
 from emberfit.sources.workspace import materialize
 
 BLOCK_ROWS = 1024
 
-# Comparing a vector with so many others costs about as much as sending it to one more table.
+# Comparing a sketch with so many others costs about as much as sending it to one more table.
 STRANGERS_PER_BUCKET = 1024
 
 # In units of the greatest distance of a link. About four gives the fewest tables.
 BUCKET_WIDTH = 4
 
+# A sketch has a byte per projection, in steps of which so many make one standard deviation.
+SKETCH_BYTES = 32
+SKETCH_STEPS = 24
+
 
 @dataclass(frozen=True)
 class StableHashes:
-    """``tables`` hash tables, each keyed by ``projections`` intervals of the given ``width``."""
+    """``tables`` hash tables, each keyed by ``projections`` intervals of the given ``width``.
+
+    The sketches of linked vectors are at most ``sketch_reach`` apart.
+    """
 
     tables: int
     projections: int
     width: float
     seed: int
+    sketch_reach: float = math.inf
 
     @classmethod
     def tuned(cls, rows: int, threshold: float, miss_probability: float, seed: int) -> StableHashes:
-        """Enough projections to keep strangers apart, and enough tables to find the links."""
+        """Enough projections to keep strangers apart, and enough tables to find the links.
+
+        A tenth of the miss probability goes to the sketches, whose squared distance is chi-squared
+        distributed and is bounded after Laurent and Massart (2000).
+        """
         reach = math.sqrt(2 - 2 * threshold)
         width = BUCKET_WIDTH * reach
         strangers = collision_probability(math.sqrt(2), width)
         projections = max(math.ceil(math.log(STRANGERS_PER_BUCKET / max(rows, 1), strangers)), 1)
         found = collision_probability(reach, width) ** projections
-        return cls(math.ceil(math.log(miss_probability, 1 - found)), projections, width, seed)
+        tables = math.ceil(math.log(0.9 * miss_probability, 1 - found))
+        surprise = -math.log(0.1 * miss_probability)
+        stretch = math.sqrt(SKETCH_BYTES + 2 * math.sqrt(SKETCH_BYTES * surprise) + 2 * surprise)
+        rounding = math.sqrt(SKETCH_BYTES)
+        return cls(tables, projections, width, seed, reach * stretch * SKETCH_STEPS + rounding)
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in every table. Keys differ between tables and dimensions."""
@@ -61,6 +78,11 @@ class StableHashes:
         mixed = np.floor(places).astype(np.int64) * random.integers(1 << 62, size=shape)
         return mixed.sum(axis=2) + random.integers(1 << 62, size=self.tables)
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        random = np.random.default_rng([self.seed, units.shape[1], SKETCH_BYTES])
+        projected = units @ random.standard_normal((units.shape[1], SKETCH_BYTES))
+        return np.rint(projected * SKETCH_STEPS).clip(-127, 127).astype(np.int8)
+
 
 def collision_probability(distance: float, width: float) -> float:
     """The chance that one Gaussian projection puts two points into the same interval."""
@@ -92,7 +114,8 @@ def embedding_duplicate_groups(
     distinct = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct.where("vector IS NOT NULL"), "distinct-vectors")
     hashes = StableHashes.tuned(distinct.count(), threshold, miss_probability, seed)
-    findings = materialize(_compare(_blocked(distinct, hashes), hashes, threshold), "findings")
+    close = _with_close_sketch(deal_into_tiles(_blocked(distinct, hashes)), hashes)
+    findings = materialize(_compare(close.join(distinct, "id"), hashes, threshold), "findings")
     labels = connected_components(findings.where("id != root").select("id", "root"))
     degrees = materialize(findings.groupBy("id").agg(F.sum("links").alias("links")), "degrees")
 
@@ -109,24 +132,49 @@ def embedding_duplicate_groups(
 
 
 def _blocked(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
-    """Every vector once per table, with its bucket and its block in that bucket."""
+    """Every vector's sketch once per table, with its bucket and its block in that bucket."""
 
-    def bucket_keys(vectors):
+    def project(vectors):
         lengths = np.diff(list_offsets(vectors))
         keys = np.empty((len(vectors), hashes.tables), np.int64)
+        sketches = np.empty((len(vectors), SKETCH_BYTES), np.int8)
         for length in np.unique(lengths):
             alike = lengths == length
-            keys[alike] = hashes.keys(unit_rows(as_matrix(vectors.filter(alike))))
-        return (lists(keys.ravel(), np.arange(len(keys) + 1) * hashes.tables),)
-
-    hashed = with_computed(distinct, "vector", lambda: bucket_keys, "keys array<bigint>")
-    members = hashed.selectExpr("id", "copies", "vector", "posexplode(keys) AS (table_no, bucket)")
+            units = unit_rows(as_matrix(vectors.filter(alike)))
+            keys[alike], sketches[alike] = hashes.keys(units), hashes.sketches(units)
+        key_lists = lists(keys.ravel(), np.arange(len(keys) + 1) * hashes.tables)
+        return key_lists, pa.array([sketch.tobytes() for sketch in sketches])
+
+    fields = "keys array<bigint>, sketch binary"
+    hashed = with_computed(distinct, "vector", lambda: project, fields, ["id"])
+    members = hashed.selectExpr("id", "sketch", "posexplode(keys) AS (table_no, bucket)")
     sizes = members.groupBy("bucket").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS reach"))
     crowded = materialize(sizes.where("reach > 1"), "crowded-buckets")
     sized = lookup(members, crowded, "bucket", "left", hot=True).fillna({"reach": 1})
     return sized.selectExpr("*", "0 AS start", "pmod(hash(id), reach) AS block")
 
 
+def _with_close_sketch(dealt: DataFrame, hashes: StableHashes) -> DataFrame:
+    """The members of each tile whose sketch is close to that of one whom they meet there."""
+
+    def shortlist(batches):
+        for batch, sides in tiles(batches):
+            packed = text_bytes(batch["sketch"])[0].view(np.int8)
+            sketches = packed.reshape(len(batch), -1).astype(np.float32)
+            # Two sketches are close if their product is at least the sum of their hurdles.
+            hurdles = np.square(sketches).sum(axis=1) / 2 - hashes.sketch_reach**2 / 4
+            is_listed = np.zeros(len(batch), bool)
+            for low, high in sides:
+                is_close = sketches[low] @ sketches[high].T - hurdles[high] >= hurdles[low, None]
+                if low == high:
+                    np.fill_diagonal(is_close, False)
+                is_listed[low] |= is_close.any(axis=1)
+                is_listed[high] |= is_close.any(axis=0)
+            yield batch.drop_columns("sketch").filter(is_listed)
+
+    return map_batches(dealt, shortlist, dealt.drop("sketch").schema)
+
+
 def _compare(members: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:
     """Per tile and linked vector: how many ``links`` it gained, and its ``root`` in the tile."""
 
@@ -145,7 +193,7 @@ def _compare(members: DataFrame, hashes: StableHashes, threshold: float) -> Data
                     columns = [ids[linked], gained[linked], ids[roots[linked]]]
                     yield pa.record_batch(columns, ["id", "links", "root"])
 
-    return deal_into_tiles(members).mapInArrow(compare, "id bigint, links bigint, root bigint")
+    return map_batches(in_tile_order(members), compare, "id bigint, links bigint, root bigint")
 
 
 def _new_links(

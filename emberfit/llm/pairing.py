@@ -26,7 +26,10 @@ def deal_into_tiles(members: DataFrame) -> DataFrame:
     """
     met = members.withColumn("other", F.explode(F.sequence("start", F.col("reach") - 1)))
     blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiled = met.withColumns(blocks).drop("other", "start", "reach")
+    return in_tile_order(met.withColumns(blocks).drop("other", "start", "reach"))
+
+
+def in_tile_order(tiled: DataFrame) -> DataFrame:
     return tiled.repartition(*TILE).sortWithinPartitions(*TILE, "block", "id")
 
 
