@@ -5,14 +5,10 @@ Jobs whose real output is large return digests of it, by which two runs can be c
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.llm.additive_model import AdditiveModel
-from emberfit.llm.batches import list_offsets, with_computed
 from emberfit.llm.bpe import encode_texts
 from emberfit.llm.chat import format_chats
 from emberfit.llm.corpus import read_input
@@ -25,7 +21,6 @@ from emberfit.llm.quality import score_quality, train_quality_model
 from emberfit.llm.secret_scan import RULES, find_secrets
 from emberfit.llm.token_files import read_token_files, write_token_files
 from emberfit.llm.warc import read_warc, write_warc
-from emberfit.llm.words import Ragged
 from emberfit.operators.parallelism import spread
 from emberfit.sources.workspace import output_folder
 
@@ -80,13 +75,9 @@ def store_token_ids(
     store = output_folder(spark, output_dir, "tokens")
     documents = read_input(spark, input_dir, "documents")
     write_token_files(documents, store, END_OF_DOCUMENT, tokenizer_path=tokenizer_path)
-
-    def digest(id_lists):
-        ids = Ragged(np.asarray(id_lists.flatten(), "<u4"), list_offsets(id_lists))
-        return ids.sizes, np.array([zlib.crc32(row) for row in ids.rows()], np.int64)
-
-    stored, fields = read_token_files(spark, store), "n_tokens bigint, ids_crc32 bigint"
-    return with_computed(stored, "ids", lambda: digest, fields, ["doc_id", "start"])
+    return read_token_files(spark, store, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def scan_for_secrets(spark: SparkSession, input_dir: str) -> DataFrame:

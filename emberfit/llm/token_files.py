@@ -13,7 +13,15 @@ from tokenizers import Tokenizer
 from zstandard import ZstdCompressor
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import SLICE_BYTES, lists, map_batches, offsets_of, slices, with_computed
+from emberfit.llm.batches import (
+    SLICE_BYTES,
+    byte_strings,
+    lists,
+    map_batches,
+    offsets_of,
+    slices,
+    with_computed,
+)
 from emberfit.llm.seekable import SeekableFormat, TokenFile, checksum
 from emberfit.llm.shards import (
     Layout,
@@ -82,12 +90,13 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
 ) -> DataFrame:
     """Per document: ``doc_id``, the ``start`` of its ids in the whole corpus, and the ``ids``.
 
     With a one-column table of ``wanted`` document ids, only the files that may hold them are opened
-    and only their frames are decompressed. A frame that fails its checksum raises.
+    and only their frames are decompressed. A frame that fails its checksum raises. With ``packed``,
+    the ids are not an array but the bytes of little-endian 32-bit integers, which is cheaper.
     """
     earlier_files = Window.orderBy("shard", "part").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("units").over(earlier_files), F.lit(0))
@@ -102,12 +111,17 @@ def read_token_files(
         for some in np.split(places, np.flatnonzero(np.diff(batch_numbers)) + 1):
             ids = [tokens.ids_at(place) for place in some.tolist()]
             if ids:
-                offsets = offsets_of(list(map(len, ids)))
-                joined = lists(np.concatenate(ids).astype(np.int32), offsets)
+                values, offsets = np.concatenate(ids).astype("<i4"), offsets_of(list(map(len, ids)))
+                joined = _packed(values, offsets) if packed else lists(values, offsets)
                 columns = [tokens.doc_ids[some], entry["start"] + tokens.starts[some], joined]
                 yield pa.record_batch(columns, ["doc_id", "start", "ids"])
 
-    return map_files(entries, folder, read, "doc_id bigint, start bigint, ids array<int>")
+    kind = "binary" if packed else "array<int>"
+    return map_files(entries, folder, read, f"doc_id bigint, start bigint, ids {kind}")
+
+
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return byte_strings(values, offsets * values.itemsize).cast(pa.binary())
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
