@@ -4,6 +4,8 @@ A source that is to give ``rate`` times its words gives every document the whole
 times. The cube method decides the fractional part, so that words and documents both come out on
 target. It flies in chunks of bounded size, however large a source is; what the chunks leave
 undecided flies again in fewer chunks, until one per source remains and lands.
+
+Sources stay a table throughout, so there may be as many as there are web hosts.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, cycle
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +23,25 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import with_computed
+from emberfit.llm.batches import offsets_of, with_computed
 from emberfit.llm.corpus import lookup, one_row_per_id
 from emberfit.llm.cube import LANDING_UNITS, fly, land
 from emberfit.llm.words import count_words
 from emberfit.sources.workspace import materialize
 
-# Weights are given source by source, so the sources' totals are worked out in one place.
-MAX_SOURCES = 100_000
 CHUNK_UNITS = 2048
 
-SOURCES_SCHEMA = (
-    "source_no bigint, name string, source_size bigint, target double, rate double, chunks bigint"
+# A join key of bounded width, which the null source has too.
+SOURCE_KEY = "coalesce(unhex(sha2(source, 256)), X'') AS source_key"
+RATE = "(target / greatest(source_size, 1))"
+
+# A monotonically increasing id is the partition's number times this, plus the row's place in it.
+IDS_PER_PARTITION = 1 << 33
+
+DECISIONS_SCHEMA = (
+    "id bigint, size bigint, source string, source_size bigint, target double, chunks bigint, "
+    "probability double"
 )
-DECISIONS_SCHEMA = "id bigint, size bigint, source_no bigint, chunks bigint, probability double"
 
 
 @dataclass(frozen=True)
@@ -56,20 +63,6 @@ class Mixture:
         if not weights or min(*weights, self.total_share, self.max_repeats) < 0:
             raise ValueError("a mixture needs weights, and none of its numbers may be negative")
 
-    def targets(self, sources: Sequence[str | None], sizes: Sequence[int]) -> np.ndarray:
-        by_name = self.weights
-        if not isinstance(by_name, Mapping):
-            by_name = dict(zip(sorted(sources, key=_null_last), cycle(self.weights)))
-        weights = np.array([by_name.get(source, 0) for source in sources], float)
-        limits = self.max_repeats * np.array(sizes, float)
-        is_full = np.zeros(len(sources), bool)
-        while True:
-            left = self.total_share * sum(sizes) - limits[is_full].sum()
-            targets = np.where(is_full, limits, left * weights / (weights[~is_full].sum() or 1))
-            if (targets <= limits).all():
-                return targets
-            is_full |= targets > limits
-
 
 def plan_mix(
     documents: DataFrame,
@@ -103,6 +96,14 @@ def mix_sources(
     return taken.selectExpr("inline(array_repeat(row, copies))")
 
 
+def with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the ``target`` in words to a table of each ``source`` and its ``source_size``."""
+    weighted = _with_weight(sources, mixture.weights)
+    limit = F.col("source_size") * mixture.max_repeats
+    target = F.least(F.col("weight") * _words_per_weight(weighted, mixture), limit)
+    return weighted.select(*sources.columns, target.alias("target"))
+
+
 def _as_units(documents: DataFrame, doc_id: str, text: str, source: str) -> DataFrame:
     return one_row_per_id(documents, doc_id, text, source).select(
         F.col(quoted(doc_id)).cast("bigint").alias("id"),
@@ -118,34 +119,65 @@ def _plan(units: DataFrame, mixture: Mixture) -> DataFrame:
 
     sized = with_computed(units, "text", lambda: measure, "size bigint", ["id", "source"])
     sized = materialize(sized, "word-counts")
-    sources, most_chunks = _source_table(sized, mixture)
-    flying = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    decided = _decide(flying.selectExpr("*", "rate % 1 AS probability"), most_chunks, mixture.seed)
-    copies = "int(floor(rate) + probability)"
-    return decided.join(sources, "source_no").selectExpr(
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / CHUNK_UNITS).alias("chunks")
+    )
+    sources = with_targets(totals, mixture).selectExpr("*", SOURCE_KEY).drop("source")
+    placed = lookup(sized.selectExpr("*", SOURCE_KEY), sources, "source_key", hot=True)
+    flying = placed.drop("source_key").selectExpr("*", f"{RATE} % 1 AS probability")
+    decided = _decide(flying, sources.agg(F.max("chunks")).first()[0] or 1, mixture.seed)
+    copies = f"int(floor({RATE}) + probability)"
+    return decided.selectExpr(
         "id AS doc_id",
         "size",
         "source_size",
         "target",
         f"size * {copies} AS taken",
-        "name AS source",
+        "source",
         f"{copies} AS copies",
     )
 
 
-def _source_table(sized: DataFrame, mixture: Mixture) -> tuple[DataFrame, int]:
-    """Each source's number, size, target, rate and chunks; and the most chunks that any has."""
-    totals = sized.groupBy("source").agg(F.sum("size"), F.count("*")).take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; mix by a coarser column")
-    totals.sort(key=lambda total: _null_last(total[0]))
-    targets = mixture.targets([total[0] for total in totals], [total[1] for total in totals])
-    rows = [
-        (number, name, size, target, target / (size or 1), math.ceil(units / CHUNK_UNITS))
-        for number, ((name, size, units), target) in enumerate(zip(totals, targets.tolist()))
-    ]
-    table = sized.sparkSession.createDataFrame(rows, SOURCES_SCHEMA).coalesce(1)
-    return F.broadcast(materialize(table, "sources")), max((row[-1] for row in rows), default=1)
+def _with_weight(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]
+) -> DataFrame:
+    """The sources, stored, with the ``weight`` that their name or their rank gives them."""
+    if not isinstance(weights, Mapping):
+        in_turn = F.lit(list(map(float, weights)))[F.col("rank") % len(weights)]
+        return _with_rank(sources).withColumn("weight", in_turn)
+    rows = [(name, float(weight)) for name, weight in weights.items()]
+    named = sources.sparkSession.createDataFrame(rows, "name string, weight double")
+    joined = sources.join(named, sources.source.eqNullSafe(named.name), "left")
+    return materialize(joined.fillna({"weight": 0}), "sources")
+
+
+def _with_rank(sources: DataFrame) -> DataFrame:
+    """The sources, stored, with their ``rank`` from 0. Only a count per partition is collected."""
+    ordered = sources.orderBy(F.asc_nulls_last("source"))
+    ordered = materialize(ordered.withColumn("place", F.monotonically_increasing_id()), "sources")
+    part = F.expr(f"place DIV {IDS_PER_PARTITION}")
+    counts = dict(ordered.groupBy(part).count().collect())
+    firsts = offsets_of([counts.get(number, 0) for number in range(max(counts, default=0))])
+    return ordered.withColumn("rank", F.lit(firsts)[part] + F.col("place") % IDS_PER_PARTITION)
+
+
+def _words_per_weight(sources: DataFrame, mixture: Mixture) -> float:
+    """What a unit of weight gets, once the sources above their limit have passed their excess on.
+
+    Each round halves that excess or the weight that is left to take it, so there are few. It
+    collects whole numbers per distinct weight, whose sums do not depend on the partitioning.
+    """
+    totals = F.count("*").alias("sources"), F.sum("source_size").alias("words")
+    level = 0.0
+    while True:
+        is_full = F.col("weight") * level > F.col("source_size") * mixture.max_repeats
+        kinds = sources.groupBy("weight", is_full.alias("is_full")).agg(*totals).collect()
+        left = mixture.total_share * sum(kind.words for kind in kinds)
+        left -= mixture.max_repeats * sum(kind.words for kind in kinds if kind.is_full)
+        weight = math.fsum(kind.weight * kind.sources for kind in kinds if not kind.is_full)
+        if not weight or left / weight <= level:
+            return level
+        level = left / weight
 
 
 def _decide(flying: DataFrame, most_chunks: int, seed: int) -> DataFrame:
@@ -163,15 +195,11 @@ def _decide(flying: DataFrame, most_chunks: int, seed: int) -> DataFrame:
     fan_in, decided = CHUNK_UNITS // LANDING_UNITS, []
     for level in count():
         chunk = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "id"), "chunks").alias("chunk")
-        chunks = flying.select("id", "size", "source_no", "chunks", "probability", chunk)
-        flown = chunks.groupBy("source_no", "chunk").applyInArrow(decide_chunk, DECISIONS_SCHEMA)
+        chunks = flying.select("*", chunk).groupBy("source", "chunk")
+        flown = chunks.applyInArrow(decide_chunk, DECISIONS_SCHEMA)
         if most_chunks <= fan_in**level:
             return reduce(DataFrame.union, decided, flown).drop("chunks")
         flown = materialize(flown, "flight")
         decided.append(flown.where("probability % 1 = 0"))
         left = flown.where("probability % 1 > 0")
         flying = left.withColumn("chunks", F.ceil(F.col("chunks") / fan_in))
-
-
-def _null_last(source: str | None) -> tuple[bool, str]:
-    return source is None, source or ""

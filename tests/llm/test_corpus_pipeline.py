@@ -8,6 +8,7 @@ from tests.llm.helpers import (
     WORD,
     all_pairs_groups,
     library_tokenizer,
+    plain_targets,
     table,
     with_clashing_columns,
 )
@@ -24,9 +25,8 @@ def assert_sources_are_on_target(before, after) -> None:
     def sizes(rows, source) -> list[int]:
         return [len(WORD.findall(row.text or "")) for row in rows if row.source == source]
 
-    sources = list({row.source for row in before})
-    targets = MIXTURE.targets(sources, [sum(sizes(before, source)) for source in sources])
-    for source, target in zip(sources, targets):
+    totals = {source: sum(sizes(before, source)) for source in {row.source for row in before}}
+    for source, target in plain_targets(totals, MIXTURE).items():
         assert abs(sum(sizes(after, source)) - target) <= max(sizes(before, source)) / 2
 
 
