@@ -3,12 +3,16 @@
 Every row is filed under a leaf of a k-means tree. A sample of the queries is answered by brute
 force, and the number of leaves that a query visits is widened until it finds enough of those
 answers. Then each query goes to the shards that hold its leaves, and is scored there exactly.
+
+A leaf with many rows is split into shards, and a shard that many queries visit is copied into
+lanes that share those queries, so no task gets more than a bounded number of either.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import islice, pairwise
 
@@ -18,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberfit.llm.batches import group_offsets, lists, offsets_of, ranges, slices, with_computed
+from emberfit.llm.corpus import lookup
 from emberfit.llm.kmeans_tree import KMeansTree
 from emberfit.llm.vectors import as_matrix, keyed_vectors, paired_cosines, unit_rows
 from emberfit.llm.words import scramble
@@ -34,6 +39,9 @@ SAMPLED_ROWS_PER_LEAF = 8
 # Long vectors get a smaller sample, so that it stays within 64 MB.
 MAX_SAMPLED_VALUES = 8_000_000
 
+# Lanes are planned by routing a share of the queries ahead, of which a full lane gets so many.
+SCOUTS_PER_LANE = 256
+
 QUERIES_AT_ONCE = 128
 PAIRS_AT_ONCE = 8192
 
@@ -43,7 +51,8 @@ class SearchSettings:
     """The tree is fitted on at most ``fit_rows`` rows, and calibrated on ``calibration_queries``.
 
     A leaf holds about ``leaf_rows`` rows, or more once the sample limits the number of leaves. A
-    task holds one shard of at most about twice ``shard_rows`` rows in memory.
+    task holds one shard of at most about twice ``shard_rows`` rows in memory, and at most about
+    ``lane_queries`` queries stream past it.
     """
 
     recall: float = 0.95
@@ -52,6 +61,7 @@ class SearchSettings:
     fit_rows: int = 100_000
     calibration_queries: int = 500
     shard_rows: int = 4096
+    lane_queries: int = 65_536
     seed: int = 0
 
 
@@ -101,9 +111,26 @@ class TreeIndex:
             return (tree.assign(unit_rows(as_matrix(vectors))),)
 
         self._rows = materialize(with_computed(rows, "vector", lambda: assign, "leaf int"), "index")
-        counts = self._rows.groupBy("leaf").count().toArrow()
-        self._leaf_sizes = np.zeros(tree.leaves, np.int64)
-        self._leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+        self._all_sizes = self._leaf_sizes(self._rows)
+        self._contenders = {}
+
+    def contenders(self, k: int) -> tuple[DataFrame, np.ndarray]:
+        """The rows that a search for the best ``k`` has to score, and their number in each leaf.
+
+        Ties go to the smaller id, so of equal vectors only the first ``k + 1`` can be an answer,
+        one of them being the query itself. Passing over the others in large leaves changes no
+        result, and keeps a group of copies from costing its square.
+        """
+        large = np.flatnonzero(self._all_sizes > self._settings.shard_rows).tolist()
+        if large and k not in self._contenders:
+            in_large_leaf = F.col("leaf").isin(large)
+            copy_no = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("id"))
+            numbered = self._rows.where(in_large_leaf).withColumn("copy_no", copy_no)
+            # Spark applies a limit on the row number in every task, ahead of the shuffle.
+            firsts = numbered.where(F.col("copy_no") <= k + 1).drop("copy_no")
+            rows = self._rows.where(~in_large_leaf).union(materialize(firsts, "first-copies"))
+            self._contenders[k] = rows, self._leaf_sizes(rows)
+        return self._contenders.get(k, (self._rows, self._all_sizes))
 
     def calibrate(self, queries: DataFrame, k: int) -> int:
         """The fewest leaf visits whose recall, less two standard errors, reaches the wanted one."""
@@ -115,7 +142,8 @@ class TreeIndex:
             for batch in slices(batches):
                 yield from _best_hits(probes, batch, k)
 
-        truth = _top(self._rows.mapInArrow(brute_force, HITS_SCHEMA), k).toArrow()
+        rows, _ = self.contenders(k)
+        truth = _top(rows.mapInArrow(brute_force, HITS_SCHEMA), k).toArrow()
         if not len(truth):
             return 1
         askers, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
@@ -135,7 +163,7 @@ class TreeIndex:
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The best ``k`` rows in each query's first leaves, or in more if these hold too few."""
-        tree, sizes = self.tree, self._leaf_sizes
+        tree, (rows, sizes) = self.tree, self.contenders(k)
         first_shards = offsets_of(sizes)[:-1] // self._settings.shard_rows
         shard_counts = np.maximum(sizes // self._settings.shard_rows, 1)
 
@@ -163,15 +191,32 @@ class TreeIndex:
                 for place, unit in enumerate(unit_rows(as_matrix(batch["vector"]))):
                     yield route(batch.slice(place, 1), unit)
 
-        filed = self._rows.mapInArrow(file_rows, f"{self._rows.schema.toDDL()}, shard bigint")
-        schema = f"{queries.schema.toDDL()}, leaves array<int>, shard bigint"
-        routed = queries.mapInArrow(route_queries, schema)
-        both = filed.unionByName(routed, allowMissingColumns=True)
-        dealt = both.withColumn("asks", F.col("leaf").isNull()).repartition("shard")
-        ordered = dealt.sortWithinPartitions("shard", "asks")
+        def routed(some: DataFrame) -> DataFrame:
+            schema = f"{some.schema.toDDL()}, leaves array<int>, shard bigint"
+            return some.mapInArrow(route_queries, schema)
+
+        filed = rows.mapInArrow(file_rows, f"{rows.schema.toDDL()}, shard bigint")
+        both = filed.unionByName(routed(queries), allowMissingColumns=True)
+        ordered = _in_lanes(both, self._busy_shards(queries, routed))
         hits = ordered.mapInArrow(lambda batches: _search_shards(batches, k), HITS_SCHEMA)
         return _top(hits, k).select("query_id", "rank", "vec_id", "score")
 
+    def _busy_shards(
+        self, queries: DataFrame, routed: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The shards that need several ``lanes``. The estimate shapes the work, not the result."""
+        lane_queries = self._settings.lane_queries
+        every = max(lane_queries // SCOUTS_PER_LANE, 1)
+        scouts = routed(queries.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0))
+        lanes = F.ceil(F.count("*") * every / lane_queries).alias("lanes")
+        return materialize(scouts.groupBy("shard").agg(lanes).where("lanes > 1"), "busy-shards")
+
+    def _leaf_sizes(self, rows: DataFrame) -> np.ndarray:
+        counts = rows.groupBy("leaf").count().toArrow()
+        sizes = np.zeros(self.tree.leaves, np.int64)
+        sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+        return sizes
+
     def _sample(self, rows: DataFrame, count: int) -> pa.RecordBatch:
         drawn = rows.orderBy(F.xxhash64(F.lit(self._settings.seed), "id"), "id").select("id")
         ids = F.broadcast(materialize(drawn.limit(count), "sampled-ids"))
@@ -179,14 +224,22 @@ class TreeIndex:
         return pa.record_batch([column.combine_chunks() for column in sample], sample.schema)
 
 
+def _in_lanes(both: DataFrame, busy: DataFrame) -> DataFrame:
+    """Send a shard's rows to all its lanes, and each of its queries to one, behind the rows."""
+    marked = lookup(both, busy, "shard", "left", hot=True).fillna({"lanes": 1})
+    lanes = "if(leaf IS NULL, array(pmod(hash(id), lanes)), sequence(0, lanes - 1))"
+    dealt = marked.selectExpr(*both.columns, "leaf IS NULL AS asks", f"explode({lanes}) AS lane")
+    return dealt.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "asks")
+
+
 def _search_shards(batches, k: int):
-    """Hold each shard's rows, which come first, and let its queries stream past them."""
-    held, shard = [], None
+    """Hold each lane's rows, which come first, and let its queries stream past them."""
+    held, current = [], None
     for batch in slices(batches):
-        for start, end in pairwise(group_offsets(batch, ["shard", "asks"])):
+        for start, end in pairwise(group_offsets(batch, ["shard", "lane", "asks"])):
             run = batch.slice(start, end - start)
-            if run["shard"][0].as_py() != shard:
-                held, shard = [], run["shard"][0].as_py()
+            if (lane := (run["shard"][0].as_py(), run["lane"][0].as_py())) != current:
+                held, current = [], lane
             if not run["asks"][0].as_py():
                 held.append(run)
             elif held:

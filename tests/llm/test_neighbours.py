@@ -59,6 +59,29 @@ def test_a_third_of_equal_rows_is_split_and_ties_go_to_smaller_ids(spark, as_on_
     assert [row.score for row in found] == pytest.approx([row[3] for row in exact], abs=1e-15)
 
 
+def test_only_the_first_of_many_copies_are_scored_and_later_ones_still_find_them(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 12))
+    vectors[::3] = vectors[0]
+    rows = keyed_vectors(embeddings(spark, vectors.tolist()), "vec_id", "embedding")
+    index = TreeIndex(rows, 600, SearchSettings(shard_rows=100))
+    scored, sizes = index.contenders(4)
+    expected = [key for key in range(600) if key % 3 or key <= 12]
+    assert sorted(row.id for row in scored.collect()) == expected and sizes.sum() == len(expected)
+    found = index.search(rows, 4, index.tree.leaves).collect()
+    exact = brute_force(vectors, range(600), 4)
+    assert sorted(row[:3] for row in found) == [row[:3] for row in exact]
+
+
+def test_a_large_leaf_and_its_many_queries_are_both_split(spark, as_on_a_cluster):
+    vectors = np.random.default_rng(4).normal(size=(300, 12))
+    vectors[::3] = vectors[0] * 2.0 ** np.arange(100)[:, None]
+    rows = embeddings(spark, vectors.tolist())
+    settings = SearchSettings(recall=1.0, shard_rows=30, lane_queries=25)
+    found = nearest_neighbours(rows, rows.where("vec_id < 120"), 4, settings=settings).collect()
+    exact = brute_force(vectors, range(120), 4)
+    assert sorted(row[:3] for row in found) == [row[:3] for row in exact]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [0.0, 1e-200]), (3, [-2.0, 0.0])]
