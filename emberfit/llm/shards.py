@@ -11,6 +11,7 @@ Executors reach the folder through ``pyarrow.fs``: a shared mount, HDFS, S3 or G
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -89,7 +90,7 @@ def write_shards(
     ``units`` is whatever the format counts, such as tokens. A file is closed by the record that
     fills it, so none is empty and no record is split.
     """
-    uri = full_uri(records.sparkSession, folder)
+    uri = arrow_uri(full_uri(records.sparkSession, folder))
 
     def write(batches):
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
@@ -114,7 +115,7 @@ def map_files(
 ) -> DataFrame:
     """Share out manifest ``entries`` over tasks, and ``read`` each entry's open file."""
     spark = entries.sparkSession
-    uri = full_uri(spark, folder)
+    uri = arrow_uri(full_uri(spark, folder))
 
     def read_files(batches):
         system, path = FileSystem.from_uri(uri)
@@ -128,6 +129,11 @@ def map_files(
     return entries.repartition(tasks, "file").mapInArrow(read_files, schema)
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop address as Arrow spells it. Hadoop's schemes for S3 are ``s3a`` and ``s3n``."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 def _manifest_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/manifest"
 
