@@ -60,6 +60,7 @@ RULES = {
     "hex": Rule("[0-9a-f]{16,}", group=0, shortest=16, hint="[0-9a-f]{16}"),
 }
 LONG_TOKEN = Rule("[A-Za-z0-9+/_-]{20,}", group=0, shortest=20, hint="[A-Za-z0-9+/_-]{20}")
+UNBROKEN_PART = re.compile("[A-Za-z0-9]{20,}")
 
 SPANS_FIELD = "secrets array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
 SPANS_TYPE = pa.list_(pa.struct({"kind": "string"} | dict.fromkeys(Span._fields[1:], "int64")))
@@ -77,7 +78,8 @@ def find_secrets(
 
     Each is a ``Span`` over a whole match, with an exclusive end. The kinds are those of ``RULES``,
     and ``random_ENCODING`` for a token that passes the battery and that no rule's span covers.
-    Spans are ordered by start, then by kind in that order.
+    The long parts of a token are tested by themselves too, which finds a key behind a prefix or in
+    a path. Spans are ordered by start, then by kind in that order.
 
     A null or empty text has no spans, and a text of any length is searched whole. Every row gives
     one row, repeated or not. The new column replaces one of the same name.
@@ -125,7 +127,7 @@ def calibrate(df: DataFrame, text: str, false_discovery_rate: float) -> Cuts:
 
     def list_verdicts(batches):
         for batch in slices(batches):
-            tokens = {match[0] for _, match in _matches(batch.column(0), LONG_TOKEN)}
+            tokens = {match[0] for _, match in _candidates(batch.column(0))}
             judged = ((xxh3_64_digest(token.encode()), judge(token)) for token in tokens)
             if rows := [{"digest": key} | verdict._asdict() for key, verdict in judged if verdict]:
                 yield pa.RecordBatch.from_pylist(rows)
@@ -145,7 +147,7 @@ def _spans(texts: pa.Array, cuts: Cuts) -> dict[int, list[Span]]:
         for row, match in _matches(texts, rule):
             found[row].append(Span(kind, *match.span(), match.start(rule.group)))
     judge_once = cache(judge)
-    for row, match in _matches(texts, LONG_TOKEN):
+    for row, match in _candidates(texts):
         verdict = judge_once(match[0])
         if verdict and verdict.grade >= cuts.get(verdict[:2], len(CUTS)):
             found[row].append(Span(f"random_{verdict.encoding}", *match.span(), match.start()))
@@ -161,6 +163,14 @@ def _in_order(spans: list[Span]) -> Iterator[Span]:
         covered = max(covered, span.end)
 
 
+def _candidates(texts: pa.Array) -> Iterator[tuple[int, re.Match]]:
+    """Each long token, followed by its long parts between separators."""
+    for row, token in _matches(texts, LONG_TOKEN):
+        yield row, token
+        if not token[0].isalnum():
+            yield from ((row, part) for part in UNBROKEN_PART.finditer(token.string, *token.span()))
+
+
 def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, re.Match]]:
     hinted = pc.match_substring_regex(texts.cast(pa.large_binary()), rule.hint)
     rows = pc.indices_nonzero(hinted).to_pylist()
