@@ -5,11 +5,15 @@ Each table buckets the vectors by a few such projections. What travels to every
 short sketch of further projections; vectors are fetched for the exact check, tile by tile, where
 sketches are close. A pair counts in the first table that brings it together, and a tile reports
 only counts and a spanning forest, so even a huge group of copies yields few rows.
+
+Vectors within half the linking angle of one pivot are all linked with each other, by the triangle
+inequality. Such a clique in a very full bucket is counted without comparing its pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +25,18 @@ from emberfit.llm.batches import list_offsets, lists, map_batches, text_bytes, w
 from emberfit.llm.components import connected_components, star_forest, with_component
 from emberfit.llm.corpus import lookup
 from emberfit.llm.pairing import deal_into_tiles, in_tile_order, tiles
-from emberfit.llm.vectors import as_matrix, keyed_vectors, unit_rows
+from emberfit.llm.vectors import as_matrix, keyed_vectors, paired_cosines, unit_rows
 from emberfit.operators.joins import join_summary
 from emberfit.sources.workspace import materialize
 
 BLOCK_ROWS = 1024
 
+# Up to so many blocks in a bucket, its tiles cost less than looking for a clique.
+TILED_BLOCKS = 4
+
+# Far more than the rounding error of a cosine, so that a clique holds no pair below the threshold.
+COSINE_MARGIN = 1e-9
+
 # Comparing a sketch with so many others costs about as much as sending it to one more table.
 STRANGERS_PER_BUCKET = 1024
 
@@ -114,8 +124,7 @@ def embedding_duplicate_groups(
     distinct = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct.where("vector IS NOT NULL"), "distinct-vectors")
     hashes = StableHashes.tuned(distinct.count(), threshold, miss_probability, seed)
-    close = _with_close_sketch(deal_into_tiles(_blocked(distinct, hashes)), hashes)
-    findings = materialize(_compare(close.join(distinct, "id"), hashes, threshold), "findings")
+    findings = materialize(_find_links(distinct, hashes, threshold), "findings")
     labels = connected_components(findings.where("id != root").select("id", "root"))
     degrees = materialize(findings.groupBy("id").agg(F.sum("links").alias("links")), "degrees")
 
@@ -131,27 +140,102 @@ def embedding_duplicate_groups(
     )
 
 
-def _blocked(distinct: DataFrame, hashes: StableHashes) -> DataFrame:
-    """Every vector's sketch once per table, with its bucket and its block in that bucket."""
-
-    def project(vectors):
-        lengths = np.diff(list_offsets(vectors))
-        keys = np.empty((len(vectors), hashes.tables), np.int64)
-        sketches = np.empty((len(vectors), SKETCH_BYTES), np.int8)
-        for length in np.unique(lengths):
-            alike = lengths == length
-            units = unit_rows(as_matrix(vectors.filter(alike)))
+def _find_links(distinct: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:
+    """Rows that give an ``id`` some of its ``links``, and a ``root`` that it is connected with."""
+    vectors = distinct.selectExpr("*", "bigint(NULL) AS clique", "0L AS links")
+    crowded = _crowded_buckets(_in_tables(vectors, hashes))
+    overfull = crowded.where(F.col("other_blocks") > TILED_BLOCKS).select("bucket", "pivot")
+    if not overfull.isEmpty():
+        led = lookup(_in_tables(vectors, hashes), overfull, "bucket", hot=True)
+        cliques = _cliques(led, distinct, threshold)
+        vectors = materialize(lookup(distinct, cliques, "id", "left"), "vectors-with-cliques")
+        crowded = _crowded_buckets(_in_tables(vectors, hashes))
+    dealt = deal_into_tiles(_blocked(_in_tables(vectors, hashes), crowded))
+    compared = vectors.selectExpr("id", "vector", "copies", "coalesce(clique, id) AS clique")
+    found = _compare(_with_close_sketch(dealt, hashes).join(compared, "id"), hashes, threshold)
+    return found.union(vectors.where("links > 0").select("id", "links", "clique"))
+
+
+def _by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """For each length that occurs, which vectors have it."""
+    lengths = np.diff(list_offsets(vectors))
+    return (lengths == length for length in np.unique(lengths))
+
+
+def _in_tables(vectors: DataFrame, hashes: StableHashes) -> DataFrame:
+    """Every vector's clique and sketch once per table, with its bucket there."""
+
+    def project(some):
+        keys = np.empty((len(some), hashes.tables), np.int64)
+        sketches = np.empty((len(some), SKETCH_BYTES), np.int8)
+        for alike in _by_length(some):
+            units = unit_rows(as_matrix(some.filter(alike)))
             keys[alike], sketches[alike] = hashes.keys(units), hashes.sketches(units)
         key_lists = lists(keys.ravel(), np.arange(len(keys) + 1) * hashes.tables)
         return key_lists, pa.array([sketch.tobytes() for sketch in sketches])
 
     fields = "keys array<bigint>, sketch binary"
-    hashed = with_computed(distinct, "vector", lambda: project, fields, ["id"])
-    members = hashed.selectExpr("id", "sketch", "posexplode(keys) AS (table_no, bucket)")
-    sizes = members.groupBy("bucket").agg(F.expr(f"int(ceil(count(*) / {BLOCK_ROWS})) AS reach"))
-    crowded = materialize(sizes.where("reach > 1"), "crowded-buckets")
-    sized = lookup(members, crowded, "bucket", "left", hot=True).fillna({"reach": 1})
-    return sized.selectExpr("*", "0 AS start", "pmod(hash(id), reach) AS block")
+    hashed = with_computed(vectors, "vector", lambda: project, fields, ["id", "clique"])
+    return hashed.selectExpr("id", "clique", "sketch", "posexplode(keys) AS (table_no, bucket)")
+
+
+def _crowded_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that exceed a block, stored, each with a randomly drawn ``pivot``.
+
+    Its largest clique, if any, is its ``main`` one and has blocks apart from the other members.
+    """
+    parts = members.groupBy("bucket", "clique").agg(
+        F.expr("count(*) AS members"),
+        F.expr("count(clique) AS linked"),
+        F.expr("min_by(id, xxhash64(id)) AS id"),
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("sum(members) AS size"),
+        F.expr("min_by(id, xxhash64(id)) AS pivot"),
+        F.expr("max_by(clique, linked) AS main"),
+        F.expr(f"int(ceil(max(linked) / {BLOCK_ROWS})) AS main_blocks"),
+        F.expr(f"int(ceil((sum(members) - max(linked)) / {BLOCK_ROWS})) AS other_blocks"),
+    )
+    return materialize(buckets.where(F.col("size") > BLOCK_ROWS), "crowded-buckets")
+
+
+def _cliques(led: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """Try each member against the pivot that leads most of its buckets.
+
+    Those near the same pivot get their smallest id as ``clique``, and their ``links`` inside it.
+    """
+    least_cosine = math.sqrt((1 + threshold) / 2) + COSINE_MARGIN
+
+    def measure(pairs):
+        cosines, sides = np.empty(len(pairs)), pairs.flatten()
+        for alike in _by_length(sides[0]):
+            cosines[alike] = paired_cosines(*(as_matrix(side.filter(alike)) for side in sides))
+        return (cosines,)
+
+    chosen = materialize(led.groupBy("id").agg(F.mode("pivot", True).alias("pivot")), "pivots")
+    centres = distinct.selectExpr("id AS pivot", "vector AS centre")
+    centres = centres.join(chosen.select("pivot").distinct(), "pivot")
+    paired = join_summary(lookup(distinct, chosen, "id"), centres, ["pivot"], ["id"], "inner")
+    paired = paired.where("array_size(vector) = array_size(centre)")
+    paired = paired.selectExpr("id", "copies", "pivot", "struct(vector, centre) AS pair")
+    near = with_computed(paired, "pair", lambda: measure, "cosine double", paired.columns[:-1])
+    near = materialize(near.where(F.col("cosine") >= least_cosine), "near-pivots")
+    totals = near.groupBy("pivot").agg(F.min("id").alias("clique"), F.sum("copies").alias("size"))
+    members = lookup(near, materialize(totals, "clique-sizes"), "pivot", hot=True)
+    return materialize(members.selectExpr("id", "clique", "size - copies AS links"), "cliques")
+
+
+def _blocked(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Blocks in which all pairs of a bucket meet, except those inside its main clique."""
+    sized = lookup(members, crowded, "bucket", "left", hot=True)
+    sized = sized.fillna({"main_blocks": 0, "other_blocks": 1})
+    main_block = "other_blocks + pmod(hash(id), main_blocks)"
+    return sized.where("other_blocks > 0").selectExpr(
+        *members.drop("clique").columns,
+        "0 AS start",
+        "other_blocks + if(clique = main, 0, main_blocks) AS reach",
+        f"if(clique = main, {main_block}, pmod(hash(id), other_blocks)) AS block",
+    )
 
 
 def _with_close_sketch(dealt: DataFrame, hashes: StableHashes) -> DataFrame:
@@ -176,15 +260,17 @@ def _with_close_sketch(dealt: DataFrame, hashes: StableHashes) -> DataFrame:
 
 
 def _compare(members: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:
-    """Per tile and linked vector: how many ``links`` it gained, and its ``root`` in the tile."""
+    """Per tile and linked vector: the ``links`` it gained outside its clique, and its ``root``."""
 
     def compare(batches):
         for batch, sides in tiles(batches):
-            ids, copies, tables = (np.asarray(batch[name]) for name in ("id", "copies", "table_no"))
+            numbers = batch.select(["id", "copies", "clique", "table_no"])
+            ids, copies, cliques, tables = map(np.asarray, numbers.columns)
             for low, high in sides:
                 units = unit_rows(as_matrix(batch["vector"][low.start : high.stop]))
                 split = high.start - low.start
                 ends = _new_links(units, split, hashes, tables[low.start], threshold) + low.start
+                ends = ends[:, cliques[ends[0]] != cliques[ends[1]]]
                 if ends.size:
                     gained = np.bincount(ends.ravel(), copies[ends[::-1].ravel()]).astype(np.int64)
                     roots, linked = np.arange(len(gained)), np.flatnonzero(gained)

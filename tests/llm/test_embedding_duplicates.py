@@ -24,6 +24,12 @@ def clustered_vectors() -> np.ndarray:
     return random.permutation(vectors).astype(np.float32)
 
 
+def all_pairs_groups(vectors: np.ndarray) -> dict[int, tuple]:
+    is_linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    smallest = components(range(len(vectors)), np.argwhere(is_linked).tolist())
+    return {key: (is_linked[key].sum(), root, key == root) for key, root in smallest.items()}
+
+
 def test_the_collision_formula_matches_the_hashes():
     keys = StableHashes(20_000, 1, 1.2, seed=0).keys(np.array([[1, 0, 0], [0.8, 0.6, 0]]))
     expected = collision_probability(math.hypot(0.2, 0.6), 1.2)
@@ -39,10 +45,27 @@ def test_links_are_counted_once_across_tables_and_tiles(spark, as_on_a_cluster,
     monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 40)
     monkeypatch.setattr(embedding_duplicates, "STRANGERS_PER_BUCKET", 10)
     vectors = clustered_vectors()
-    is_linked = (cosines(vectors) >= 0.95) & ~np.eye(len(vectors), dtype=bool)
-    smallest = components(range(len(vectors)), np.argwhere(is_linked).tolist())
-    expected = {key: (is_linked[key].sum(), root, key == root) for key, root in smallest.items()}
-    assert by_id(embedding_duplicate_groups(embeddings(spark, vectors.tolist()))) == expected
+    groups = embedding_duplicate_groups(embeddings(spark, vectors.tolist()))
+    assert by_id(groups) == all_pairs_groups(vectors)
+
+
+def test_a_huge_group_of_near_copies_is_counted_without_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 20)
+    deal_into_tiles, tiles_per_member = embedding_duplicates.deal_into_tiles, []
+
+    def measured(members):
+        tiles_per_member.append(members.selectExpr("avg(reach - start)").first()[0])
+        return deal_into_tiles(members)
+
+    monkeypatch.setattr(embedding_duplicates, "deal_into_tiles", measured)
+    random = np.random.default_rng(1)
+    # The group fills forty blocks, and a fringe around it thins out across the threshold.
+    spreads = np.append(np.full(800, 0.02), np.linspace(0.1, 0.5, 20))
+    vectors = np.ones(24) + spreads[:, None] * random.normal(size=(len(spreads), 24))
+    vectors = np.vstack([vectors, vectors[::100], random.normal(size=(20, 24))])
+    groups = embedding_duplicate_groups(embeddings(spark, vectors.tolist()))
+    assert by_id(groups) == all_pairs_groups(vectors)
+    assert tiles_per_member[0] < 4
 
 
 def test_unusable_vectors_link_with_nothing(spark):
