@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from emberfit.functions.sql import quoted
 from emberfit.llm.batches import map_batches, slices, whole_groups
 from emberfit.llm.chat_template import assemble, parse_turns, unescape
-from emberfit.llm.corpus import lookup
+from emberfit.llm.corpus import lookup, with_rank
 from emberfit.sources.workspace import materialize
 
 FORMATTED_SCHEMA = (
@@ -28,6 +28,9 @@ SUMMARY_SCHEMA = (
     "formatted_chars bigint"
 )
 
+# Spark collects a sample of range keys, so they hold only this much of a text. The sort uses all.
+RANGE_KEY_CHARS = 256
+
 
 def format_chats(
     turns: DataFrame,
@@ -41,8 +44,8 @@ def format_chats(
     """Per conversation: its ``formatted`` text, and the ``loss_spans`` of the assistant's texts.
 
     Spans count code points, with exclusive ends. A conversation is one row unless it is too large
-    for one: with more than ``section_turns`` turns it is dealt over tasks by ranges of turn
-    numbers, and beyond ``piece_bytes`` it is cut between turns. Its rows, by ``section`` and
+    for one: it is dealt over tasks in sections of ``section_turns`` turns, however they are
+    numbered, and beyond ``piece_bytes`` it is cut between turns. Its rows, by ``section`` and
     ``piece``, then add up to the same text.
 
     Turns go by number, null last, and ties by role and text. Repeated rows are repeated turns. A
@@ -101,16 +104,24 @@ def _valid_text(column: str) -> Column:
 
 
 def _with_section(rows: DataFrame, section_turns: int) -> DataFrame:
-    """Section 0, or in a long conversation, the range of turn numbers that a turn is in."""
-    long = rows.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / section_turns).alias("sections"),
-        F.min("turn").cast("double").alias("first"),
-        F.max("turn").cast("double").alias("last"),
+    """Section 0, or in a long conversation, the turn's place divided by ``section_turns``.
+
+    Only the long conversations are sorted for this, in ranges that may cut through any of them.
+    """
+    long = rows.groupBy("conv_id").count().where(F.col("count") > section_turns)
+    long = materialize(long.select("conv_id"), "long-conversations")
+    whole = rows.selectExpr("*", "0L AS section")
+    if long.isEmpty():
+        return whole
+    leading = ["conv_id", F.asc_nulls_last("turn"), "role"]
+    cut = lookup(rows, long, "conv_id", "left_semi", hot=True)
+    ranged = cut.repartitionByRange(*leading, F.substring("text", 1, RANGE_KEY_CHARS))
+    ranked = with_rank(ranged.sortWithinPartitions(*leading, "text"), "long-turns")
+    firsts = materialize(ranked.groupBy("conv_id").agg(F.min("rank").alias("first")), "first-turns")
+    sectioned = lookup(ranked, firsts, "conv_id", hot=True).selectExpr(
+        *rows.columns, f"(rank - first) DIV {int(section_turns)} AS section"
     )
-    long = materialize(long.where("sections > 1"), "long-conversations")
-    section = "floor((coalesce(turn, last) - first) / (last - first + 1) * sections)"
-    marked = lookup(rows, long, "conv_id", "left", hot=True)
-    return marked.selectExpr(*rows.columns, f"coalesce({section}, 0) AS section")
+    return lookup(whole, long, "conv_id", "left_anti", hot=True).union(sectioned)
 
 
 def _summary(conv_id: int, pieces) -> tuple:

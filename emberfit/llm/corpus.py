@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted
+from emberfit.llm.batches import offsets_of
 from emberfit.operators.skew import NO_HOT_KEYS, find_hot_keys, salted_join
+from emberfit.sources.workspace import materialize
 
 # Rows of a few numbers each. So many make a broadcast of some 20 MB.
 MAX_BROADCAST_ROWS = 250_000
 
+# A monotonically increasing id is the partition's number times this, plus the row's place in it.
+IDS_PER_PARTITION = 1 << 33
+
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table as it is stored. The operators pick and convert the columns they need."""
@@ -40,6 +45,15 @@ def keyed(df: DataFrame, row_id: str, **texts: str) -> DataFrame:
     return one_row_per_id(chosen, "id", *texts)
 
 
+def with_rank(ordered: DataFrame, purpose: str) -> DataFrame:
+    """Sorted rows, stored, with their ``rank`` from 0. Only a count per partition is collected."""
+    placed = materialize(ordered.withColumn("rank", F.monotonically_increasing_id()), purpose)
+    part = F.expr(f"rank DIV {IDS_PER_PARTITION}")
+    counts = dict(placed.groupBy(part).count().collect())
+    firsts = offsets_of([counts.get(number, 0) for number in range(max(counts, default=0))])
+    return placed.withColumn("rank", F.lit(firsts)[part] + F.col("rank") % IDS_PER_PARTITION)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: bool = False
 ) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import offsets_of, with_computed
-from emberfit.llm.corpus import lookup, one_row_per_id
+from emberfit.llm.batches import with_computed
+from emberfit.llm.corpus import lookup, one_row_per_id, with_rank
 from emberfit.llm.cube import LANDING_UNITS, fly, land
 from emberfit.llm.words import count_words
 from emberfit.sources.workspace import materialize
@@ -35,9 +35,6 @@ CHUNK_UNITS = 2048
 SOURCE_KEY = "coalesce(unhex(sha2(source, 256)), X'') AS source_key"
 RATE = "(target / greatest(source_size, 1))"
 
-# A monotonically increasing id is the partition's number times this, plus the row's place in it.
-IDS_PER_PARTITION = 1 << 33
-
 DECISIONS_SCHEMA = (
     "id bigint, size bigint, source string, source_size bigint, target double, chunks bigint, "
     "probability double"
@@ -144,23 +141,14 @@ def _with_weight(
     """The sources, stored, with the ``weight`` that their name or their rank gives them."""
     if not isinstance(weights, Mapping):
         in_turn = F.lit(list(map(float, weights)))[F.col("rank") % len(weights)]
-        return _with_rank(sources).withColumn("weight", in_turn)
+        ranked = with_rank(sources.orderBy(F.asc_nulls_last("source")), "sources")
+        return ranked.withColumn("weight", in_turn)
     rows = [(name, float(weight)) for name, weight in weights.items()]
     named = sources.sparkSession.createDataFrame(rows, "name string, weight double")
     joined = sources.join(named, sources.source.eqNullSafe(named.name), "left")
     return materialize(joined.fillna({"weight": 0}), "sources")
 
 
-def _with_rank(sources: DataFrame) -> DataFrame:
-    """The sources, stored, with their ``rank`` from 0. Only a count per partition is collected."""
-    ordered = sources.orderBy(F.asc_nulls_last("source"))
-    ordered = materialize(ordered.withColumn("place", F.monotonically_increasing_id()), "sources")
-    part = F.expr(f"place DIV {IDS_PER_PARTITION}")
-    counts = dict(ordered.groupBy(part).count().collect())
-    firsts = offsets_of([counts.get(number, 0) for number in range(max(counts, default=0))])
-    return ordered.withColumn("rank", F.lit(firsts)[part] + F.col("place") % IDS_PER_PARTITION)
-
-
 def _words_per_weight(sources: DataFrame, mixture: Mixture) -> float:
     """What a unit of weight gets, once the sources above their limit have passed their excess on.
 
