@@ -20,6 +20,7 @@ from emberfit.llm.corpus import lookup
 from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.pairing import TILE, deal_into_tiles, tiles
 from emberfit.llm.words import hash_words, shingle_sets
+from emberfit.operators.skew import find_hot_keys, salted_join
 from emberfit.sources.workspace import materialize
 
 ALL_BANDS = -1
@@ -41,7 +42,10 @@ def confirmed_links(
     """
     survivors = materialize(_prune(blocked.join(sets, "id"), settings), "survivors")
     wanted = materialize(survivors.select("id").distinct(), "surviving-ids")
-    fetched = survivors.join(lookup(texts, wanted, "id", "left_semi"), "id")
+    wanted_texts = lookup(texts, wanted, "id", "left_semi")
+    # The pivot of a huge group is held in every one of that group's cells.
+    pivots = find_hot_keys(survivors, ["id"], row_id=["cell"])
+    fetched = salted_join(survivors, wanted_texts, ["id"], pivots, "inner")
     return materialize(_verify(fetched, settings), "links")
 
 
