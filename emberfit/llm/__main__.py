@@ -16,6 +16,10 @@ JOBS = {
         jobs.format_conversations,
         jobs.search_neighbours,
         jobs.group_similar_embeddings,
+        jobs.report_periodic_runs,
+        jobs.plan_packing,
+        jobs.pack_sequences,
+        jobs.assign_clusters,
     )
 }
 

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from emberfit.llm.additive_model import AdditiveModel
 from emberfit.llm.bpe import encode_texts
 from emberfit.llm.chat import format_chats
+from emberfit.llm.clustering import ClusterSettings, cluster_embeddings
 from emberfit.llm.corpus import read_input
 from emberfit.llm.embedding_duplicates import embedding_duplicate_groups
 from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.mixing import Mixture, plan_mix
 from emberfit.llm.near_duplicates import near_duplicate_groups
 from emberfit.llm.neighbours import nearest_neighbours
+from emberfit.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from emberfit.llm.periodic_runs import summarize_runs
 from emberfit.llm.quality import score_quality, train_quality_model
+from emberfit.llm.run_search import RunSettings
 from emberfit.llm.secret_scan import RULES, find_secrets
 from emberfit.llm.token_files import read_token_files, write_token_files
 from emberfit.llm.warc import read_warc, write_warc
@@ -28,6 +32,8 @@ MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_repeats=2)
 MIN_QUALITY_SCORE = 0.3
 IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 END_OF_DOCUMENT = 0
+END_OF_PACKED_DOCUMENT = 2
+SEQUENCE_TOKENS = 1024
 
 
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,7 +128,56 @@ def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
     return format_chats(read_input(spark, input_dir, "conversations"))
 
 
+def report_periodic_runs(
+    spark: SparkSession, input_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Each document's number of periodic runs and its strongest one, to find texts that loop."""
+    documents = spread(read_input(spark, input_dir, "documents"), "doc_id")
+    return summarize_runs(documents, settings=settings)
+
+
+def plan_packing(
+    spark: SparkSession,
+    input_dir: str,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """Each piece of a document with its place in a training sequence, and a checksum of its ids."""
+    pieces = _pieces(spark, input_dir, capacity, tokenizer_path)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def pack_sequences(
+    spark: SparkSession,
+    input_dir: str,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_path: str | None = None,
+) -> DataFrame:
+    """The documents as training sequences, each with its ids and the pieces that they come from."""
+    pieces = _pieces(spark, input_dir, capacity, tokenizer_path)
+    return assemble_sequences(pack_pieces(pieces, capacity), capacity)
+
+
+def assign_clusters(
+    spark: SparkSession, input_dir: str, settings: ClusterSettings = ClusterSettings()
+) -> DataFrame:
+    """Each embedding's k-means cluster, with the inertias and a digest of its centroid."""
+    embeddings = read_input(spark, input_dir, "embeddings")
+    members, clusters = cluster_embeddings(embeddings, settings=settings)
+    digest = "sha2(concat_ws(',', CAST(centroid AS array<string>)), 256) AS centroid_sha256"
+    described = clusters.selectExpr("cluster", "cluster_inertia", "inertia", digest)
+    joined = members.join(F.broadcast(described), "cluster")
+    return joined.select(*members.columns, *described.columns[1:])
+
+
 def quality_model(documents: DataFrame, input_dir: str) -> AdditiveModel:
     """Train on the folder's labels, but for a fifth that is held out to judge the model by."""
     labels = read_input(documents.sparkSession, input_dir, "labels")
     return train_quality_model(documents, labels.where(f"NOT ({IS_HELD_OUT})"))
+
+
+def _pieces(
+    spark: SparkSession, input_dir: str, capacity: int, tokenizer_path: str | None
+) -> DataFrame:
+    documents = spread(read_input(spark, input_dir, "documents"), "doc_id")
+    return cut_documents(documents, capacity, END_OF_PACKED_DOCUMENT, tokenizer_path=tokenizer_path)

@@ -39,3 +39,43 @@ SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, compo
     id = component_id AS kept
 FROM components
 """
+
+
+def _nearest_centroids(round_no: int) -> str:
+    return f"""
+members_{round_no} AS MATERIALIZED (
+    SELECT vec_id, point, cluster,
+        list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(point, centroid)])
+            AS distance
+    FROM points, centroids_{round_no}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved_centroids(round_no: int) -> str:
+    return f"""{_nearest_centroids(round_no)}, centroids_{round_no + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(means, centroid) AS centroid
+    FROM centroids_{round_no} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY place) AS means FROM (
+            SELECT cluster, place, floor(sum(point[place]) / count(*))::BIGINT AS mean
+            FROM members_{round_no}, range(1, 65) AS places(place) GROUP BY cluster, place
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+INTEGER_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster,
+        point AS centroid
+    FROM points QUALIFY cluster < 16
+), {", ".join(map(_moved_centroids, range(3)))}, {_nearest_centroids(3)}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members_3 JOIN centroids_3 USING (cluster)
+"""

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 from zstandard import ZstdCompressor
 
 from emberfit.functions.sql import quoted
@@ -31,13 +29,10 @@ from emberfit.llm.shards import (
     shard_of,
     write_shards,
 )
-from emberfit.llm.vocabulary import Vocabulary, WordCache, read_tokenizer
+from emberfit.llm.vocabulary import Vocabulary, library_encoder, read_tokenizer
 from emberfit.operators.parallelism import spread
 from emberfit.sources.workspace import materialize
 
-# The library has a cost per text, so words are handed to it strung together.
-WORDS_PER_CALL = 256
-
 
 def write_token_files(
     documents: DataFrame,
@@ -67,10 +62,7 @@ def write_token_files(
     bounds = shard_bounds(sizes, layout)
 
     def compress(batches):
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        words = WordCache(vocabulary, partial(_encode_words, tokenizer))
+        words = library_encoder(definition, vocabulary)
         compressor = ZstdCompressor(level=1)
         for batch in slices(batches):
             encoded, end = words.encode(batch["text"]), end_id.to_bytes(width, "little")
@@ -124,21 +116,6 @@ def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return byte_strings(values, offsets * values.itemsize).cast(pa.binary())
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
-    """Words are strung together only where white space follows something else, a token boundary."""
-    texts, can_extend = [], False
-    for word in words:
-        if can_extend and word[0] in " \n" and len(texts[-1]) < WORDS_PER_CALL:
-            texts[-1].append(word)
-        else:
-            texts.append([word])
-        can_extend = word[-1] != " " and word[-1].isprintable()
-    encodings = (
-        tokenizer.encode_batch_fast(["".join(text)], add_special_tokens=False)[0] for text in texts
-    )
-    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-
-
 def _wanted_by_file(entries: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted ids in each file's range. The ranges, one per file, travel with the tasks."""
     ranges = entries.orderBy("shard", "part").select("file", "first_id", "last_id").toArrow()

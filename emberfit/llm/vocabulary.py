@@ -6,10 +6,13 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from emberfit.llm.batches import byte_strings, offsets_of, python_values, text_bytes
 from emberfit.llm.words import Ragged, is_white_space
@@ -20,6 +23,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 48
 
+# The library has a cost per text, so words are handed to it strung together.
+WORDS_PER_CALL = 256
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The text of a tokenizer file, by default the one in the folder ``TOKENIZER_DIR``."""
@@ -131,3 +137,26 @@ class WordCache:
         word_offsets = text_bytes(pa.array(texts))[1]
         id_offsets = np.searchsorted(offsets_of(self._token_lengths[ids]), word_offsets)
         return python_values(byte_strings(ids, id_offsets * 4))
+
+
+def library_encoder(definition: str, vocabulary: Vocabulary) -> WordCache:
+    """Encodes whole texts with the ``tokenizers`` library, adding no special tokens."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return WordCache(vocabulary, partial(_encode_words, tokenizer))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
+    """Words are strung together only where white space follows something else, a token boundary."""
+    texts, can_extend = [], False
+    for word in words:
+        if can_extend and word[0] in " \n" and len(texts[-1]) < WORDS_PER_CALL:
+            texts[-1].append(word)
+        else:
+            texts.append([word])
+        can_extend = word[-1] != " " and word[-1].isprintable()
+    encodings = (
+        tokenizer.encode_batch_fast(["".join(text)], add_special_tokens=False)[0] for text in texts
+    )
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)

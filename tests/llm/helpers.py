@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -108,3 +109,25 @@ def die_once() -> None:
     """Fail the first attempt of a stage's first task: a made-up loss of an executor."""
     if TaskContext.get().partitionId() == TaskContext.get().attemptNumber() == 0:
         raise RuntimeError("made-up loss of a task")
+
+
+def plain_runs(words, min_words: int = 24, min_repeats: int = 3) -> list[tuple[int, int, int]]:
+    """Every run's start, length and smallest period, by trying each period in turn."""
+    words, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        repeats = np.concatenate([[False], words[period:] == words[:-period], [False]])
+        for start, end in np.flatnonzero(np.diff(repeats)).reshape(-1, 2).tolist():
+            if end + period - start >= max(min_words, min_repeats * period):
+                periods.setdefault((start, end + period - start), period)
+    return sorted(((*span, period) for span, period in periods.items()), key=lambda run: run[::2])
+
+
+def plain_run_summary(words: list[str]) -> tuple:
+    """The number of runs, the strongest one, and the digests of all runs and of the kept words."""
+    runs = plain_runs(words)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    listed = "".join("{},{},{}\n".format(*run) for run in runs)
+    kept = " ".join(word for at, word in enumerate(words) if at not in dropped)
+    digests = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, kept))
+    return len(runs), *((*best, 1000 * best[1] // best[2]) if best else [None] * 4), *digests
