@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from emberfit.models.arrays import to_matrix
+from emberfit.models.packed_sums import unpack
 from emberfit.sources.workspace import checkpoint
 
 # Partial sums up to this size in all are collected as they are. Larger ones are added up by the
@@ -31,6 +32,7 @@ _SUMS_SCHEMA = "key bigint, source int, dtype string, vector binary"
 
 Summand = Callable[[Iterator[np.ndarray], Any], Iterable[tuple[int, np.ndarray]]]
 Finisher = Callable[[int, np.ndarray, Any], np.ndarray]
+Packer = Callable[[int, np.ndarray], np.ndarray]
 
 
 class RowBlocks:
@@ -73,13 +75,19 @@ class RowBlocks:
         self._blocks = updated.persist()
 
     def add_up(
-        self, summand: Summand, model: Any, partial_bytes: int, finish: Finisher | None = None
+        self,
+        summand: Summand,
+        model: Any,
+        partial_bytes: int,
+        finish: Finisher | None = None,
+        pack: Packer = lambda key, vector: vector,
     ) -> dict[int, np.ndarray]:
         """Run ``summand(blocks, model)`` in every task and add its vectors by key.
 
         ``model`` is broadcast and must consist of plain containers and arrays. ``partial_bytes``
-        bounds the size of all tasks' vectors together. ``finish`` may shrink each total before it
-        is collected. Sums are taken in task order, so a rerun gives the same bits.
+        bounds the size of all tasks' vectors together. ``pack`` may put a task's sum into a form of
+        ``packed_sums`` for the way, and ``finish`` may shrink each total before it is collected.
+        Sums are taken in task order, so a rerun gives the same bits.
         """
         record = self.record
         shared = self._blocks.sparkSession.sparkContext.broadcast(model)
@@ -90,7 +98,7 @@ class RowBlocks:
                 totals[key] = totals[key] + vector if key in totals else vector
             source = TaskContext.get().partitionId()
             for keys in batched(list(totals), VECTORS_PER_BATCH):
-                yield _to_batch([_Partial(key, source, totals.pop(key)) for key in keys])
+                yield _to_batch([_Partial(key, source, pack(key, totals.pop(key))) for key in keys])
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _to_batch(list(_added(_partials(batches))))
@@ -180,9 +188,9 @@ def _partials(batches: Iterable[pa.RecordBatch]) -> Iterator[_Partial]:
 def _added(partials: Iterable[_Partial]) -> Iterator[_Partial]:
     """Add, in double precision, runs of sorted partial sums with one key and nearby sources."""
     for (key, source), run in groupby(partials, lambda p: (p.key, p.source // FAN_IN)):
-        total = next(run).vector.astype(np.float64)
+        total = unpack(next(run).vector).astype(np.float64)
         for partial in run:
-            total += partial.vector
+            total += unpack(partial.vector)
         yield _Partial(key, source, total)
 
 
