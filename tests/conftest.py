@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from emberfit.models import blocks
+from emberfit.models import blocks, tree_tables
 from tests import odd_inputs
 from tests.helpers import local_session, read_input, write_input
 
@@ -47,6 +47,18 @@ def fail_first_attempts(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def in_small_parts(monkeypatch):
+    """From the call on, no tree is broadcast, and models and rows are cut into many pieces."""
+
+    def arm(part_nodes: int = 60, lane_values: int = 1200) -> None:
+        monkeypatch.setattr(tree_tables, "MAX_BROADCAST_NODES", 0)
+        monkeypatch.setattr(tree_tables, "PART_NODES", part_nodes)
+        monkeypatch.setattr(tree_tables, "LANE_VALUES", lane_values)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

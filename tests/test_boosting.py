@@ -1,16 +1,28 @@
+import re
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from emberfit.models import binning, blocks, boosting, boosting_passes, tree_tables
+from emberfit.models import (
+    binning,
+    blocks,
+    boosting,
+    boosting_passes,
+    forests,
+    packed_sums,
+    tree_tables,
+)
 from emberfit.models.boosting import train_by_group, train_gbt
 from emberfit.models.tree_tables import TreeScorer, predict_by_group
 from emberfit.models.trees import BoostingSettings
+from emberfit.sources.workspace import shared_folder
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, executed_plan
 
 FEATURES = ["a", "b", "c", "absent"]
 SETTINGS = BoostingSettings(rounds=16, max_depth=3, min_leaf_rows=30, feature_share=1.0)
@@ -156,17 +168,60 @@ def test_each_tree_is_offered_its_own_random_half_of_the_features():
     assert 30 < np.bincount(offers.ravel()).min() <= np.bincount(offers.ravel()).max() < 70
 
 
-def test_a_large_node_table_is_scored_in_bounded_parts(table, models, predictions, monkeypatch):
-    stages = TreeScorer(models).predict(table, "kind", "s", staged=True).select("id", "s").toArrow()
-    limit, sizes, load = models.count() // 3, [], tree_tables._load
-    monkeypatch.setattr(tree_tables, "MAX_BROADCAST_NODES", limit)
-    monkeypatch.setattr(tree_tables, "_load", lambda part: sizes.append(part.count()) or load(part))
+def test_a_large_node_table_is_scored_in_bounded_parts(table, models, predictions, in_small_parts):
+    stages = TreeScorer(models).predict(table, "kind", "s", staged=True).toArrow()
+    in_small_parts()
     scorer = TreeScorer(models)
-    assert sizes == []
+    sizes = [len(row.part) // forests.WALKED_NODE.itemsize for row in scorer._parts.collect()]
+    assert sum(sizes) == models.count()
+    assert 0 < min(sizes) <= max(sizes) < tree_tables.PART_NODES + 15
     in_parts = scorer.predict(table, "kind", "prediction").toPandas().set_index("id").prediction
     assert in_parts.sort_index().equals(predictions.sort_index())
-    assert sum(sizes) == models.count() and 0 < min(sizes) <= max(sizes) < limit + 15
-    assert_same_rows(scorer.predict(table, "kind", "s", staged=True).select("id", "s"), stages)
+    assert_same_rows(scorer.predict(table, "kind", "s", staged=True), stages, tolerance=0)
+    assert scorer.predict(table.limit(0), "kind", "prediction").collect() == []
+
+
+def test_many_parts_move_the_features_once_and_meet_only_their_own_rows(
+    spark, table, models, in_small_parts
+):
+    in_small_parts()
+    copies = spark.range(900, numPartitions=30).selectExpr("'hot' kind", "1D a", "1D b", "1D c")
+    rows = table.select(*copies.columns).union(copies)
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    stored_before = set(folder.rglob("*.parquet"))
+
+    def describe(model, routing) -> np.ndarray:
+        return np.tile([sum(map(len, model)), routing.shape[2]], (routing.shape[2], 1)) * 1.0
+
+    lanes = TreeScorer(models).with_walk(rows, "kind", "met", describe, is_array=True)
+    met = lanes.dropna(subset="met").selectExpr("kind", "met[0] nodes", "met[1] rows").toPandas()
+    assert set(zip(met.kind, met.nodes)) == set(models.groupBy("model_key").count().collect())
+    assert len(met) == 2390 and met.rows.max() < 2 * tree_tables.LANE_VALUES / len(rows.columns)
+    assert len(re.findall(r"Exchange hashpartitioning\(model_key", executed_plan(lanes))) == 1
+    stored = set(folder.rglob("*.parquet")) - stored_before
+    columns = {name for path in stored for name in pq.read_schema(path).names}
+    assert columns == {"model_key", "part_no", "part", "model", "lanes"}
+
+
+def test_partial_histograms_travel_at_under_half_their_size_with_exact_counts():
+    random = np.random.default_rng(0)
+    for rows_per_bin in (0.5, 10, 250):
+        counts = random.poisson(rows_per_bin, (3000, 32))
+        sums = random.normal(0, np.sqrt(counts)) * np.logspace(-9, 9, 3000)[:, None]
+        cells = np.float32([counts, sums])
+        packed = packed_sums.pack_histograms(cells)
+        restored = packed_sums.unpack(packed).reshape(cells.shape)
+        assert packed.nbytes < cells.nbytes / 2 and np.array_equal(restored[0], counts)
+        assert (abs(restored[1] - cells[1]).T <= abs(sums).max(axis=1) * 2.0**-21).all()
+
+
+@pytest.mark.parametrize("filled", [0, 0.02, 1])
+def test_sparse_sums_come_back_exactly(filled):
+    random = np.random.default_rng(0)
+    sums = np.float32(random.normal(size=10_001) * (random.random(10_001) < filled))
+    packed = packed_sums.pack_sparse(sums)
+    assert np.array_equal(packed_sums.unpack(packed), sums)
+    assert packed.nbytes < (filled + 0.02) * sums.nbytes
 
 
 @pytest.mark.parametrize(
