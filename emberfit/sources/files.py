@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+BYTES_PER_CALL = 1 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -18,6 +22,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, which must not exist yet. A mounted folder saves the way through the JVM."""
+    system, location = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        mounted = Path(absolute_path(spark, path))
+        mounted.parent.mkdir(parents=True, exist_ok=True)
+        with mounted.open("xb") as file:
+            file.write(content)
+        return
+    with closing(system.create(location, False)) as stream:
+        for start in range(0, len(content), BYTES_PER_CALL):
+            stream.write(content[start : start + BYTES_PER_CALL])
+
+
 def is_small_input(df: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether ``df`` reads files, but fewer and smaller ones than given."""
     paths = df._jdf.inputFiles()

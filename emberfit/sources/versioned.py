@@ -1,57 +1,55 @@
 """Parquet outputs that a stopped or repeated run cannot damage.
 
-Every write goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` marker
-there. Nothing is overwritten or deleted, so a reader sees either all of a write or none of it.
+Every write goes to a new numbered folder and counts once its ``_SUCCESS`` marker is there. Nothing
+is overwritten or deleted, so a reader sees either all of a write or none of it.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
-from emberfit.functions.sql import listed, quoted, seeded_hash
+from emberfit.functions.sql import listed, quoted
+from emberfit.operators.joins import rows_matching
 from emberfit.sources import files
+from emberfit.sources.buckets import HASH_COLUMN, Buckets
 
-# The kinds of version. In name order, a full one follows the upsert of its number that it absorbed.
+# The kinds of version. In name order, a merged one follows the write of its number that it took in.
 ADDED = "added"
 CHANGED = "changed"
 FULL = "full"
+MERGED = "merged"
 
-# A keyed table, or a bucket of one, is written out whole after this many upserts, which bounds
-# what a read must merge.
-MAX_PENDING_UPSERTS = 16
+# A version is merged with those after it once they weigh so many times its own bytes. A row is thus
+# rewritten only when what it lies in grows severalfold, and a read meets few versions of each size.
+GROWTH_BEFORE_MERGE = 2.5
 
-
-class Buckets(NamedTuple):
-    """Rows are stored in ``count`` folders by a hash of ``column``, which a key never changes.
-
-    The count is fixed for the life of a table.
-    """
-
-    column: str
-    count: int
-
-    def number(self) -> str:
-        return f"int(pmod({seeded_hash('bucket', 0, self.column)}, {self.count}))"
-
-    @property
-    def folder_prefix(self) -> str:
-        return f"bucket_of_{self.count}"
+# A fresh write has a file per task. From this share of a bucket on, it is put into buckets at once.
+UNSORTED_SHARE = 1 / 16
 
 
 class Version(NamedTuple):
-    """What one write holds of the table, or of one ``bucket`` of it."""
+    """A finished write. It stands in for the writes from number ``since`` to its own."""
 
     number: int
     kind: str
     path: str
-    bucket: int | None = None
+    since: float = math.inf
+    buckets: int = 1
+
+    @classmethod
+    def at(cls, folder: str) -> Version:
+        number, label, _ = folder.rpartition("/")[2].split("-")
+        kind, *details = label.split("_")
+        return cls(int(number), kind, folder, *([0] if kind == FULL else map(int, details)))
 
 
 class VersionedTable:
@@ -60,8 +58,8 @@ class VersionedTable:
     Its content is the newest full version together with the rows added or changed after it. A
     changed row replaces the older row with the same ``keys``. A table has one writer at a time.
 
-    With ``buckets``, all of this holds bucket by bucket. A small update then reads, and from time
-    to time rewrites, only the buckets that it touches.
+    The versions of a table with keys are merged by their size as it grows. With ``buckets``, each
+    merged version has as many as its size calls for, and ``matching`` reads little of it.
 
     A write may be given its number, such as a stream's batch number. Numbers never go down, and
     repeating a write that already finished under its number does nothing.
@@ -78,128 +76,149 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._buckets = buckets
-        self._writes: dict[tuple[int, str], list[Version]] = {}
-        self._by_bucket: dict[int | None, list[Version]] = defaultdict(list)
+        self._writes: dict[tuple[int, str], Version] = {}
+        self._bytes_in = cache(partial(files.total_bytes, spark))
 
-    def versions(
-        self, before: int | None = None, buckets: Iterable[int | None] | None = None
-    ) -> list[Version]:
+    def versions(self, before: int | None = None) -> list[Version]:
         """The finished versions that make up the table, optionally as it was before a number."""
         self._catch_up()
-        found = []
-        for bucket in self._by_bucket if buckets is None else buckets:
-            for version in reversed(self._by_bucket.get(bucket, ())):
-                if before is None or version.number < before:
-                    found.append(version)
-                    if version.kind == FULL:
-                        break
-        return sorted(found)
+        found, limit = [], math.inf if before is None else before
+        for version in reversed(self._writes.values()):
+            if version.number < limit:
+                found.append(version)
+                limit = min(limit, version.since)
+        return found[::-1]
 
     def exists(self, before: int | None = None) -> bool:
-        self._catch_up()
-        return any(before is None or number < before for number, _ in self._writes)
+        return bool(self.versions(before))
 
     def has_version(self, number: int) -> bool:
         self._catch_up()
         return any((number, kind) in self._writes for kind in (ADDED, CHANGED, FULL))
 
-    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those in the buckets of the rows ``near``.
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's rows. A table that was never written is empty if its schema is known."""
+        return self._merge(self.versions(before), self._scan)
 
-        A table that was never written is empty if its schema is known.
-        """
-        if near is None or self._buckets is None:
-            return self._merge(self.versions(before))
-        touched = near.selectExpr(self._buckets.number()).distinct().collect()
-        return self._merge(self.versions(before, [bucket for (bucket,) in touched]))
+    def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The table's rows that agree with any of ``rows`` in the column of its buckets."""
+        versions, condition = self.versions(before), self._buckets.condition_for(rows)
+        folders = self._buckets.folders_of(rows, {version.buckets for version in versions} - {1})
+        found = self._merge(versions, partial(self._scan, folders=folders, condition=condition))
+        if condition is None:
+            return rows_matching(found, rows, self._buckets.column, self.keys)
+        return found
 
     def replace(
         self, df: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``df`` the whole table and return the stored copy."""
-        if self._buckets:
-            raise ValueError("a table with buckets is only ever appended to or upserted")
-        return self._scan(self._write(df, FULL, number, partition_by))
+        self._schema = df.schema
+        return self._scan([self._write(_saving(df.write.partitionBy(*partition_by)), FULL, number)])
+
+    def replace_with_local(self, rows: pa.Table, number: int | None = None) -> None:
+        """Like ``replace``, but without a job, for a model or other rows that are at hand."""
+
+        def save(folder: str) -> None:
+            content = pa.BufferOutputStream()
+            pq.write_table(rows, content, use_dictionary=False, write_statistics=False)
+            files.write_bytes(self.spark, f"{folder}/rows.parquet", content.getvalue().to_pybytes())
+            files.write_bytes(self.spark, f"{folder}/_SUCCESS", b"")
+
+        self._write(save, FULL, number)
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return their stored copy."""
-        return self._scan(self._write(df, ADDED, number))
+        return self._extend(df, ADDED, number)
 
     def upsert(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Insert or replace rows, at most one per non-null key, and return their stored copy."""
         if not self.keys:
             raise ValueError("an upsert needs a table with keys")
-        written = self._write(df, CHANGED, number)
-        touched = self.versions(buckets=[version.bucket for version in written])
-        lengths = Counter(version.bucket for version in touched)
-        if due := [version for version in touched if lengths[version.bucket] > MAX_PENDING_UPSERTS]:
-            self._write(self._merge(due), FULL, written[0].number)
-        return self._scan(written)
+        return self._extend(df, CHANGED, number)
 
-    def _catch_up(self) -> None:
-        """Learn of the writes since the newest known one. Older folders are not looked into."""
-        unseen = []
-        for folder in files.matching_backwards(self.spark, f"{self.path}/[0-9]*-*-*"):
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if (int(number), kind) in self._writes:
-                break
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                unseen.append(Version(int(number), kind, folder))
-        for write in reversed(unseen):
-            self._writes[write.number, write.kind] = self._by_folder(write)
-            for version in self._writes[write.number, write.kind]:
-                self._by_bucket[version.bucket].append(version)
-
-    def _by_folder(self, write: Version) -> list[Version]:
-        parts = []
-        for folder in files.matching_backwards(self.spark, f"{write.path}/bucket_of_*=*"):
-            prefix, bucket = folder.rpartition("/")[2].split("=")
-            if self._buckets and prefix != self._buckets.folder_prefix:
-                raise ValueError(f"{self.path} was begun with another number of buckets")
-            parts.append(write._replace(path=folder, bucket=int(bucket)))
-        return parts or [write]
+    def _extend(self, df: DataFrame, kind: str, number: int | None) -> DataFrame:
+        self._schema = df.schema
+        written = self._write(self._laid_out(df, 1), kind, number)
+        if self.keys and (versions := self.versions())[-1] == written:
+            sizes = [self._bytes_in(version.path) for version in versions]
+            if due := versions[first_to_merge(sizes) :]:
+                self._compact(due)
+            elif self._buckets and sizes[-1] > UNSORTED_SHARE * self._buckets.max_bytes:
+                self._compact([written])
+        return self._scan([written])
+
+    def _compact(self, due: Sequence[Version]) -> None:
+        size = sum(self._bytes_in(version.path) for version in due)
+        count = self._buckets.count_for(size) if self._buckets else 1
+        merged = self._merge(due, self._scan)
+        if count == 1:
+            merged = merged.repartition(1) if self._buckets else merged.hint("rebalance")
+        details = f"_{min(due[0].number, due[0].since)}_{count}"
+        self._write(self._laid_out(merged, count), MERGED, due[-1].number, details)
+
+    def _laid_out(self, df: DataFrame, buckets: int) -> Callable[[str], None]:
+        return _saving(self._buckets.writer(df, buckets) if self._buckets else df.write)
 
     def _write(
-        self, df: DataFrame, kind: str, number: int | None, partition_by: Sequence[str] = ()
-    ) -> list[Version]:
-        self._schema = df.schema
+        self, save: Callable[[str], None], kind: str, number: int | None, details: str = ""
+    ) -> Version:
         self._catch_up()
         if number is None:
             number = max((number + 1 for number, _ in self._writes), default=0)
         if (number, kind) not in self._writes:
-            if self._buckets:
-                partition_by = [self._buckets.folder_prefix]
-                # Rebalancing gathers each bucket into few files, but splits up a large one.
-                df = df.withColumn(*partition_by, F.expr(self._buckets.number()))
-                df = df.hint("rebalance", *partition_by)
-            folder = f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-            writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.partitionBy(*partition_by).parquet(folder)
+            save(f"{self.path}/{number:012d}-{kind}{details}-{uuid.uuid4().hex[:12]}")
             self._catch_up()
         return self._writes[number, kind]
 
-    def _merge(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            if self._schema is None:
-                raise FileNotFoundError(f"no finished version in {self.path}")
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        first = {version.bucket: version for version in reversed(versions)}
-        later = [version for version in versions if version != first[version.bucket]]
-        if all(version.kind != CHANGED for version in later):
-            return self._scan(versions)
+    def _catch_up(self) -> None:
+        """Learn of the writes since the newest known one. Older folders are not looked into."""
+        unseen = []
+        for folder in files.matching_backwards(self.spark, f"{self.path}/[0-9]*-*-*"):
+            if (version := Version.at(folder))[:2] in self._writes:
+                break
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                unseen.append(version)
+        self._writes |= {version[:2]: version for version in reversed(unseen)}
+
+    def _merge(self, versions: Sequence[Version], scan: Callable[..., DataFrame]) -> DataFrame:
+        oldest, later = versions[:1], versions[1:]
+        if all(version.kind == ADDED for version in later):
+            return scan(versions)
         if not self.keys:
             raise ValueError(f"{self.path} has upserted rows, so reading it needs its keys")
-        # The oldest versions are the large ones. They are only filtered, never ranked.
-        oldest, changes = self._scan(first.values()), self._scan(later)
-        unchanged = oldest.join(changes, self.keys, "left_anti")
-        is_one_write = later[0].number == later[-1].number
-        return (changes if is_one_write else self._newest_per_key(changes)).unionByName(unchanged)
+        # The oldest version is the large one. It is only filtered, never ranked.
+        changes = scan(later)
+        unchanged = scan(oldest).join(changes, self.keys, "left_anti")
+        has_repeats = len(later) > 1 and changes.inputFiles()
+        return (self._newest_per_key(changes) if has_repeats else changes).unionByName(unchanged)
 
-    def _scan(self, versions: Iterable[Version]) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*(version.path for version in versions))
+    def _scan(
+        self,
+        versions: Sequence[Version],
+        folders: dict[int, list[str]] | None = None,
+        condition: Column | None = None,
+    ) -> DataFrame:
+        """The rows of the versions. Of those in buckets, optionally only the named ``folders``."""
+        paths = []
+        for version in versions:
+            if folders and version.buckets > 1:
+                named = (f"{version.path}/{folder}" for folder in folders[version.buckets])
+                paths += filter(partial(files.exists, self.spark), named)
+            else:
+                paths.append(version.path)
+        if not paths and self._schema is None:
+            raise FileNotFoundError(f"no finished version in {self.path}")
+        if not paths:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        reader = self.spark.read.option("recursiveFileLookup", any(v.buckets > 1 for v in versions))
+        if self._schema is not None:
+            hashes = [StructField(HASH_COLUMN, LongType())] if self._buckets else []
+            reader = reader.schema(StructType([*self._schema, *hashes]))
+        rows = reader.parquet(*paths)
+        return (rows if condition is None else rows.where(condition)).drop(HASH_COLUMN)
 
     def _newest_per_key(self, changes: DataFrame) -> DataFrame:
         number = r"bigint(regexp_extract(_metadata.file_path, r'.*/(\d{12})-[^/]+/'))"
@@ -208,6 +227,13 @@ class VersionedTable:
         return ranked.where("_rank = 1").drop("_rank")
 
 
+def first_to_merge(sizes: Sequence[int]) -> int:
+    """The place of the oldest version that the later ones have outgrown, or else of none."""
+    later = (sum(sizes[place + 1 :]) for place in range(len(sizes)))
+    is_outgrown = [total >= GROWTH_BEFORE_MERGE * size for size, total in zip(sizes, later)]
+    return [*is_outgrown, True].index(True)
+
+
 def write_output(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``df`` as the new content of the output at ``path`` and return the stored copy."""
     return VersionedTable(df.sparkSession, path).replace(df, partition_by=partition_by)
@@ -216,3 +242,7 @@ def write_output(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def read_output(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     """The current content of the output at ``path``. An upserted one needs its ``keys``."""
     return VersionedTable(spark, path, keys).read()
+
+
+def _saving(writer: DataFrameWriter) -> Callable[[str], None]:
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet

@@ -1,8 +1,8 @@
 """Molecular tables that follow arriving files, atoms and pairs.
 
-Stored atoms and pairs lie in ``buckets`` by molecule, and a batch reads and rewrites only the
-buckets of the molecules that it holds. Choose the number at the first run, so that a bucket stays
-within a few hundred megabytes.
+Stored atoms and pairs lie molecule by molecule, in as many buckets of at most ``bucket_bytes`` as
+they need. A batch reads only the pages that hold its molecules, so its cost follows its own size
+and not that of the tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberfit.models.tree_tables import TreeScorer
 from emberfit.models.trees import BoostingSettings
 from emberfit.operators.columns import null_non_finite
-from emberfit.operators.joins import attach_endpoints, dedup_first, rows_matching
+from emberfit.operators.joins import attach_endpoints, dedup_first
 from emberfit.plans.coupling_models import SETTINGS, export_coupling_models
 from emberfit.plans.pair_features import (
     ATOM_KEY,
@@ -30,14 +30,13 @@ from emberfit.plans.pair_features import (
 )
 from emberfit.plans.updates import pairs_to_revise
 from emberfit.sources import deliveries
+from emberfit.sources.buckets import BUCKET_BYTES, Buckets
 from emberfit.sources.schemas import CSV_LINES, STRUCTURES, TEST_PAIRS, TRAIN_PAIRS
 from emberfit.sources.tables import stream_table
-from emberfit.sources.versioned import Buckets, VersionedTable
+from emberfit.sources.versioned import VersionedTable
 from emberfit.sources.workspace import checkpoint, output_folder
 from emberfit.streaming.runner import for_each_batch, state_on_disk, store_groups, upsert_groups
 
-BUCKETS = 8
-
 LOCATED_PAIR_SCHEMA = f"""{TEST_PAIRS.ddl},
     atom_0 string, x_0 float, y_0 float, z_0 float, atom_1 string, x_1 float, y_1 float, z_1 float,
     x_diff double, y_diff double, z_diff double"""
@@ -76,14 +75,14 @@ def stream_first_atoms(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = BUCKETS,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Keep ``atoms`` at each atom's row with the lowest ``row_no``, whenever that row arrives."""
     folder = output_folder(spark, output_dir, "streamed-atoms")
     rows = stream_table(spark, input_dir, STRUCTURES, files_per_batch)
     first = null_non_finite(dedup_first(rows, ATOM_KEY, ["row_no"]))
     with state_on_disk(spark):
-        return upsert_groups(first, folder, "atoms", ATOM_KEY, Buckets(MOLECULE, buckets))
+        return upsert_groups(first, folder, "atoms", ATOM_KEY, Buckets(MOLECULE, bucket_bytes))
 
 
 def stream_attach_late_atoms(
@@ -91,7 +90,7 @@ def stream_attach_late_atoms(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = BUCKETS,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Keep ``located_pairs`` joined to the first rows of their atoms, whichever arrives first.
 
@@ -99,7 +98,7 @@ def stream_attach_late_atoms(
     stored, and a batch locates its own pairs and again those whose atoms it brought or corrected.
     """
     folder = output_folder(spark, output_dir, "streamed-located-pairs")
-    stored = _by_molecule(spark, folder, buckets)
+    stored = _by_molecule(spark, folder, bucket_bytes)
     atoms = stored("atoms", ATOM_KEY, STRUCTURES.ddl)
     located = stored("located_pairs", ["id"], LOCATED_PAIR_SCHEMA)
 
@@ -107,13 +106,13 @@ def stream_attach_late_atoms(
         arrived = batch.where("row_no IS NOT NULL").select(*STRUCTURES.columns)
         changed = null_non_finite(dedup_first(arrived, ATOM_KEY, ["row_no"]))
         if atoms.exists(before=batch_no):
-            changed = _earlier_rows(changed, _of_molecules(atoms, arrived, before=batch_no))
+            changed = _earlier_rows(changed, atoms.matching(arrived, before=batch_no))
         changed = atoms.upsert(changed, batch_no)
         due = batch.where("id IS NOT NULL").select(*TEST_PAIRS.columns)
         if located.exists(before=batch_no):
-            waiting = _of_molecules(located, changed, before=batch_no).select(*TEST_PAIRS.columns)
+            waiting = located.matching(changed, before=batch_no).select(*TEST_PAIRS.columns)
             due = checkpoint(due.union(_pairs_ending_at(waiting, changed)))
-        located.upsert(locate_pairs(due, _of_molecules(atoms, due).drop("row_no")), batch_no)
+        located.upsert(locate_pairs(due, atoms.matching(due).drop("row_no")), batch_no)
 
     both = stream_table(spark, input_dir, TEST_PAIRS, files_per_batch).unionByName(
         stream_table(spark, input_dir, STRUCTURES, files_per_batch), allowMissingColumns=True
@@ -127,7 +126,7 @@ def stream_molecule_stats(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = BUCKETS,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Keep each molecule's centroid, bounding box and spread in ``molecule_stats`` as pairs arrive.
 
@@ -135,7 +134,7 @@ def stream_molecule_stats(
     statistics do not depend on how the pairs were batched.
     """
     folder = output_folder(spark, output_dir, "streamed-molecule-stats")
-    stored = _by_molecule(spark, folder, buckets)
+    stored = _by_molecule(spark, folder, bucket_bytes)
     atoms = _frozen_atoms(spark, input_dir, stored)
     counts = count_atom_uses(stream_table(spark, input_dir, TRAIN_PAIRS, files_per_batch))
     uses = stored("atom_uses", ATOM_KEY, counts.schema)
@@ -144,8 +143,8 @@ def stream_molecule_stats(
 
     def update(changed: DataFrame, batch_no: int) -> None:
         changed = store_groups(uses, changed, batch_no)
-        counted = _of_molecules(uses, changed) if uses.exists(before=batch_no) else changed
-        statistics.upsert(end_statistics(counted, _of_molecules(atoms, changed)), batch_no)
+        counted = uses.matching(changed) if uses.exists(before=batch_no) else changed
+        statistics.upsert(end_statistics(counted, atoms.matching(changed)), batch_no)
 
     with state_on_disk(spark):
         for_each_batch(counts, folder, update, "update")
@@ -158,7 +157,7 @@ def stream_predict_couplings(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     settings: BoostingSettings = SETTINGS,
-    buckets: int = BUCKETS,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Keep features and a prediction for every arriving test pair in ``predictions``.
 
@@ -169,34 +168,29 @@ def stream_predict_couplings(
     models = VersionedTable(spark, f"{folder}/models")
     if not models.exists():
         export_coupling_models(spark, input_dir, folder, settings)
-    stored = _by_molecule(spark, folder, buckets)
+    stored = _by_molecule(spark, folder, bucket_bytes)
     scorer, atoms = TreeScorer(models.read()), _frozen_atoms(spark, input_dir, stored)
     table = stored("predictions", ["id"], f"{TEST_PAIRS.ddl}, {FEATURE_SCHEMA}, predictions double")
 
     def predict(pairs: DataFrame, batch_no: int) -> None:
         if table.exists(before=batch_no):
-            pairs = pairs_to_revise(table.read(before=batch_no, near=pairs), pairs)
-        features = derive_features(pairs, _of_molecules(atoms, pairs))
+            pairs = pairs_to_revise(table.matching(pairs, before=batch_no), pairs)
+        features = derive_features(pairs, atoms.matching(pairs))
         table.upsert(scorer.predict(features, "type", "predictions"), batch_no)
 
     for_each_batch(stream_table(spark, input_dir, TEST_PAIRS, files_per_batch), folder, predict)
     return pack_features(table.read(), "id", "type", trailing=["predictions"])
 
 
-def _by_molecule(spark: SparkSession, folder: str, buckets: int) -> Callable[..., VersionedTable]:
+def _by_molecule(spark: SparkSession, folder: str, max_bytes: int) -> Callable[..., VersionedTable]:
     """Opens a table of the folder by its name, keys and schema."""
 
     def stored(name: str, keys: Sequence[str], schema) -> VersionedTable:
-        return VersionedTable(spark, f"{folder}/{name}", keys, schema, Buckets(MOLECULE, buckets))
+        return VersionedTable(spark, f"{folder}/{name}", keys, schema, Buckets(MOLECULE, max_bytes))
 
     return stored
 
 
-def _of_molecules(table: VersionedTable, rows: DataFrame, before: int | None = None) -> DataFrame:
-    """The stored rows of the molecules named in ``rows``."""
-    return rows_matching(table.read(before, near=rows), rows, MOLECULE, table.keys)
-
-
 def _frozen_atoms(
     spark: SparkSession, input_dir: str, stored: Callable[..., VersionedTable]
 ) -> VersionedTable:

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberfit.sources.versioned import Buckets, VersionedTable
+from emberfit.sources.buckets import Buckets
+from emberfit.sources.versioned import VersionedTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -70,6 +70,13 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned(df: DataFrame, metric: str) -> int:
+    """A metric of the file scan of a query that has nothing but that, filters and projections."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(metric).value()
+
+
 def _in_order(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     exact = [

@@ -3,7 +3,6 @@
 import os
 from dataclasses import replace
 from functools import partial
-from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -14,11 +13,11 @@ import pytest
 from emberfit.models.network import model_table
 from emberfit.models.training import TrainingState
 from emberfit.plans import coupling_models, image_preparation_sql, loading_sql, pair_features_sql
-from emberfit.sources import versioned
+from emberfit.sources import buckets
 from emberfit.sources.versioned import VersionedTable, read_output
 from emberfit.streaming import classifiers, classifiers_sql, molecules, molecules_sql, runner
 from tests import brute_force
-from tests.helpers import assert_same_rows, query, read_input, write_input
+from tests.helpers import assert_same_rows, query, read_input, scanned, write_input
 
 
 class Deliveries:
@@ -59,8 +58,8 @@ def run_with_a_crash(monkeypatch):
     def run(deliveries: Deliveries, job, **options):
         write = VersionedTable._write
 
-        def write_then_crash(table, df, kind, number, *rest):
-            stored = write(table, df, kind, number, *rest)
+        def write_then_crash(table, save, kind, number, *rest):
+            stored = write(table, save, kind, number, *rest)
             if number == 1:
                 raise RuntimeError("made-up crash")
             return stored
@@ -93,51 +92,52 @@ def test_a_crash_changes_nothing_in_an_upserted_table(odd_dir, arriving, run_wit
     assert_same_rows(run_with_a_crash(arriving(odd_dir, *streamed), job), query(odd_dir, sql))
 
 
-@pytest.mark.parametrize(
-    "job", [molecules.stream_molecule_stats, molecules.stream_attach_late_atoms]
-)
-def test_small_batches_read_and_rewrite_only_their_own_bucket(
-    spark, tiny_dir, tmp_path, monkeypatch, configure, job
+@pytest.mark.parametrize("job", list(UPSERTING_STREAMS)[:3])
+def test_a_crash_changes_nothing_while_buckets_multiply(
+    odd_dir, arriving, run_with_a_crash, configure, job
 ):
     configure("spark.sql.shuffle.partitions", 2)
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
     streamed, sql = UPSERTING_STREAMS[job]
-    deliveries = Deliveries(spark, tmp_path, tiny_dir, *streamed)
-    late = pc.field("molecule_name").isin(["mol_00000000"])
-    for name in streamed:
-        bulk = read_input(tiny_dir, name).filter(~late)
-        write_input(tmp_path / f"input/{name}.parquet", "bulk", bulk)
-    deliveries.run(job)
+    deliveries = arriving(odd_dir, *streamed)
+    assert_same_rows(run_with_a_crash(deliveries, job, bucket_bytes=6000), query(odd_dir, sql))
+    assert list(Path(deliveries.output_dir).glob("*/*2-merged_*/bucket_no=1"))
 
-    scanned, scan = [], VersionedTable._scan
 
-    def noting_scan(table, versions):
-        scanned.extend(versions)
-        return scan(table, versions)
+def test_a_batch_of_a_hundred_molecules_reads_their_pages_and_writes_their_rows(
+    spark, medium_dir, tmp_path, monkeypatch, configure
+):
+    configure("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setitem(buckets.PAGE_OPTIONS, "parquet.page.row.count.limit", 100)
+    job = partial(molecules.stream_molecule_stats, bucket_bytes=500_000)
+    deliveries = Deliveries(spark, tmp_path, medium_dir, "coupling_train")
+    pairs = read_input(medium_dir, "coupling_train")
+    names = pc.unique(pairs["molecule_name"])[:100]
+    late = pc.field("molecule_name").isin(names) & (pc.field("atom_index_1") < 2)
+    write_input(tmp_path / "input/coupling_train.parquet", "bulk", pairs.filter(~late))
+    deliveries.run(job)
 
-    def noting_batches(*arguments):
-        with monkeypatch.context() as patch:
-            patch.setattr(VersionedTable, "_scan", noting_scan)
-            runner.for_each_batch(*arguments)
+    atoms_read, matching = [], VersionedTable.matching
 
-    monkeypatch.setattr(molecules, "for_each_batch", noting_batches)
-    for name, part_no in product(streamed, range(3)):
-        part = read_input(tiny_dir, name).filter(late)[part_no::3]
-        write_input(tmp_path / f"input/{name}.parquet", f"late-{part_no}", part)
-    assert_same_rows(deliveries.run(job), query(tiny_dir, sql))
+    def measured(table, rows):
+        if table.path.endswith("/atoms"):
+            atoms_read.append(scanned(matching(table, rows), "numOutputRows"))
+        return matching(table, rows)
 
-    (bucket,) = {version.bucket for version in scanned} - {None}
-    written = list((tmp_path / "output").glob("*/00000000000[1-9]-*/bucket_*"))
-    assert {folder.name for folder in written} == {f"bucket_of_{molecules.BUCKETS}={bucket}"}
-    assert any("-full-" in folder.parent.name for folder in written)
+    monkeypatch.setattr(VersionedTable, "matching", measured)
+    write_input(tmp_path / "input/coupling_train.parquet", "late", pairs.filter(late))
+    assert_same_rows(deliveries.run(job), query(medium_dir, molecules_sql.TRAINING_END_STATISTICS))
+    assert 0 < sum(atoms_read) < len(read_input(medium_dir, "structures")) / 5
+    first, second = (
+        sum(path.stat().st_size for path in tmp_path.glob(f"output/*/{no:012d}-*/**/*.parquet"))
+        for no in (0, 1)
+    )
+    assert 0 < second < first / 20
 
 
 def test_state_per_atom_is_kept_off_the_heap(spark, tiny_dir, tmp_path):
     molecules.stream_first_atoms(spark, tiny_dir, str(tmp_path))
     assert runner.ROCKS_DB in (tmp_path / "stream_checkpoint/offsets/0").read_text()
     assert spark.conf.get(runner.STATE_STORE_SETTING, None) is None
-    with pytest.raises(ValueError, match="another number of buckets"):
-        molecules.stream_first_atoms(spark, tiny_dir, str(tmp_path), buckets=3)
 
 
 def test_a_crash_between_two_tables_loses_and_doubles_no_line(

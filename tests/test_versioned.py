@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import pytest
 
-from emberfit.sources import versioned
-from emberfit.sources.versioned import Buckets, VersionedTable, read_output, write_output
-from tests.helpers import as_tuples
+from emberfit.sources import buckets, versioned
+from emberfit.sources.buckets import Buckets
+from emberfit.sources.versioned import VersionedTable, read_output, write_output
+from tests.helpers import as_tuples, assert_same_rows, scanned
 
 
 @pytest.fixture
@@ -13,6 +16,21 @@ def rows(spark):
     return build
 
 
+def atoms(spark, first: int, last: int, seed: int = 0):
+    """Twenty rows with incompressible values for each of a range of molecules."""
+    return spark.range(20 * first, 20 * last, numPartitions=2).selectExpr(
+        "'mol ' || (id DIV 20) AS name", "int(id % 20) AS place", f"xxhash64({seed}, id) AS value"
+    )
+
+
+def atom_table(spark, folder, max_bytes: int = buckets.BUCKET_BYTES) -> VersionedTable:
+    return VersionedTable(spark, str(folder), ["name", "place"], None, Buckets("name", max_bytes))
+
+
+def bytes_in(folder: Path) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+
 def test_a_rerun_replaces_the_content_and_deletes_nothing(spark, rows, tmp_path):
     first = write_output(rows((1, "old")), str(tmp_path))
     write_output(rows((2, "new")), str(tmp_path))
@@ -41,33 +59,95 @@ def test_a_numbered_write_happens_once(spark, rows, tmp_path):
     assert as_tuples(table.read(before=1)) == [(1, "a")]
 
 
-def test_the_newest_upsert_wins_before_and_after_compaction(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 3)
+def test_the_newest_upsert_wins_before_and_after_compaction(spark, rows, tmp_path):
     table, expected = VersionedTable(spark, str(tmp_path), ["key"]), {}
     for number in range(5):
         changes = {9: f"v{number}", number: f"v{number}"}
-        table.upsert(rows(*changes.items()), number)
+        table.upsert(rows(*changes.items()).coalesce(1), number)
         expected |= changes
         assert as_tuples(read_output(spark, str(tmp_path), ["key"])) == sorted(expected.items())
-    assert [version[:2] for version in table.versions()] == [(3, "full"), (4, "changed")]
+    assert [version[:2] for version in table.versions()] == [(3, "merged"), (4, "changed")]
     with pytest.raises(ValueError, match="needs its keys"):
         read_output(spark, str(tmp_path))
     assert as_tuples(table.read(before=2)) == [(0, "v0"), (1, "v1"), (9, "v1")]
 
 
-def test_buckets_are_compacted_one_by_one_and_read_as_one_table(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 3)
-    table = VersionedTable(spark, str(tmp_path), ["key"], buckets=Buckets("key", 4))
-    expected = dict.fromkeys(range(40), "first")
-    table.upsert(rows(*expected.items()))
-    table.upsert(rows((0, "none")).limit(0))
-    for number in range(5):
-        expected[7] = f"v{number}"
-        table.upsert(rows((7, expected[7])))
-    assert sorted(read_output(spark, str(tmp_path), ["key"]).collect()) == list(expected.items())
-    assert [version.kind for version in table.versions()].count("full") == 1
-    near = dict(table.read(near=rows((7, ""))).collect())
-    assert near[7] == "v4" and len(near) < 20
+def test_small_upserts_are_merged_with_each_other_and_leave_a_large_table_alone(spark, tmp_path):
+    table = atom_table(spark, tmp_path, 200_000)
+    table.upsert(atoms(spark, 0, 3000))
+    base, bytes_before = table.versions()[0], bytes_in(tmp_path)
+    for number in range(1, 11):
+        table.upsert(atoms(spark, 0, 100 if number % 5 else 0, seed=number))
+    assert table.versions()[0] == base and len(table.versions()) <= 5
+    assert bytes_in(tmp_path) - bytes_before < bytes_before / 2
+    expected = atoms(spark, 0, 100, seed=9).union(atoms(spark, 100, 3000))
+    assert_same_rows(read_output(spark, str(tmp_path), table.keys), expected)
+    assert_same_rows(table.matching(atoms(spark, 5, 7), before=9), atoms(spark, 5, 7, seed=8))
+
+
+def test_bytes_written_grow_nearly_in_line_with_the_number_of_batches():
+    live, written = [], [0]
+    for _ in range(3200):
+        live.append(1)
+        due = live[versioned.first_to_merge(live) :]
+        live[len(live) - len(due) :] = [sum(due)] if due else []
+        written.append(written[-1] + 1 + sum(due))
+        assert len(live) <= 18
+    assert written[200] < 5 * 200 and written[3200] < 7 * 3200
+
+
+def test_buckets_multiply_as_the_table_grows_and_stay_within_their_size(spark, tmp_path):
+    counts = []
+    for number in range(6):
+        table = atom_table(spark, tmp_path, 60_000)
+        table.upsert(atoms(spark, 50 << number, 100 << number), number)
+        counts.append(table.versions()[0].buckets)
+    assert counts == sorted(counts) and counts[-1] >= 10 * counts[0]
+    assert max(map(bytes_in, tmp_path.glob("*/bucket_no=*"))) <= 60_000
+    assert_same_rows(table.read(), atoms(spark, 50, 3200))
+
+
+def test_a_hundred_molecules_cost_about_the_same_in_a_table_ten_times_larger(spark, tmp_path):
+    rows_read = []
+    for molecules in (10_000, 100_000):
+        table = atom_table(spark, tmp_path / str(molecules))
+        table.append(atoms(spark, 0, molecules))
+        found = table.matching(atoms(spark, 500, 600))
+        assert_same_rows(found, atoms(spark, 500, 600))
+        rows_read.append(scanned(found, "numOutputRows"))
+    assert rows_read[1] < 1.3 * rows_read[0] and rows_read[1] < 110_000
+    assert table.versions()[0].buckets > 1
+    assert scanned(table.matching(atoms(spark, 7, 8)), "numFiles") == 1
+
+
+@pytest.mark.parametrize("listed", [400, 0], ids=["filtered", "joined"])
+def test_awkward_values_match_exactly_and_null_does_not(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(buckets, "MAX_LISTED_VALUES", listed)
+    names = ["it's ${x}", "", "é" * 300, "mol 1 ", None]
+    schema = "name string, place int, value bigint"
+    odd = spark.createDataFrame([(name, 0, 1) for name in names], schema).coalesce(1)
+    table = atom_table(spark, tmp_path, 20_000)
+    table.upsert(atoms(spark, 0, 200).union(odd.selectExpr("name", "place", "0L")))
+    table.upsert(odd.dropna())
+    table.upsert(odd.limit(0))
+    assert_same_rows(table.matching(odd), odd.dropna())
+    assert table.matching(odd.limit(0)).collect() == []
+
+
+def test_a_merge_that_was_cut_short_is_made_up_for_when_the_batch_is_repeated(
+    spark, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(VersionedTable, "_compact", lambda *_: 1 / 0)
+        atom_table(spark, tmp_path, 20_000).upsert(atoms(spark, 0, 100), 0)
+    # A made-up remnant of the merge.
+    (tmp_path / "000000000000-merged_0_3-torn/bucket_no=0").mkdir(parents=True)
+    for _ in range(2):
+        table = atom_table(spark, tmp_path, 20_000)
+        assert_same_rows(table.upsert(atoms(spark, 0, 1, seed=1), 0), atoms(spark, 0, 100))
+    assert [version.kind for version in table.versions()] == ["merged"]
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 2
+    assert_same_rows(table.read(), atoms(spark, 0, 100))
 
 
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
