@@ -17,8 +17,22 @@ CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "NA", "nanValue": "Na
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Scan CSV files with a header, inferring each column's type from all of its values."""
-    return spark.read.csv(path, inferSchema=True, enforceSchema=False, **CSV_OPTIONS)
+    """Scan CSV files with a header, inferring each column's type from all of its values.
+
+    Numbers among which some are spelt ``nan``, ``inf``, ``-inf`` or ``infinity``, in any case, are
+    doubles. Spark takes such a column for text, so its text columns are scanned once more, unless
+    the first row already shows them to be text. A column without any value stays text.
+    """
+    rows = spark.read.csv(path, inferSchema=True, enforceSchema=False, **CSV_OPTIONS)
+
+    def all_numbers(some: DataFrame, names: list[str]) -> dict[str, bool | None]:
+        texts = (F.col(quoted(name)) for name in names)
+        tests = [F.every(F.when(text != "", text.try_cast("double").isNotNull())) for text in texts]
+        return dict(zip(names, some.select(*tests).first())) if names else {}
+
+    first = all_numbers(rows.limit(1), [name for name, kind in rows.dtypes if kind == "string"])
+    whole = all_numbers(rows, [name for name, verdict in first.items() if verdict is not False])
+    return rows.withColumns({name: _as_float(name, "double") for name in whole if whole[name]})
 
 
 def read_csv_typed(

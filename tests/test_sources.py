@@ -38,6 +38,26 @@ def test_floats_may_be_infinite_or_nan_in_any_spelling_but_not_text(spark, tmp_p
         csv_files.read_csv_typed(spark, path, {"a": "float"}).collect()
 
 
+def test_numbers_among_nan_and_infinities_are_inferred_as_doubles(spark, tmp_path):
+    lines = ["a,b.c,only,late,text,word,empty,whole", "1.5,2,nan,,1,x,,1", "nan,inf,NA,1,inf,1,,2"]
+    path = write(tmp_path / "t.csv", *lines, "NaN,-inf,-INF,infinity,info,nan,,3")
+    table = csv_files.read_csv_inferred(spark, path)
+    assert [kind for _, kind in table.dtypes] == ["double"] * 4 + ["string"] * 3 + ["int"]
+    assert [str(row[:5]) for row in table.collect()] == [
+        "(1.5, 2.0, nan, None, '1')",
+        "(nan, inf, None, 1.0, 'inf')",
+        "(nan, -inf, -inf, inf, 'info')",
+    ]
+    typed = csv_files.read_csv_typed(spark, path, {"whole": "int"})
+    assert typed.dtypes == table.dtypes and str(typed.collect()) == str(table.collect())
+
+
+def test_inference_copes_with_no_rows_and_with_no_text(spark, tmp_path):
+    assert csv_files.read_csv_inferred(spark, write(tmp_path / "t.csv", "a,b")).collect() == []
+    numbers = csv_files.read_csv_inferred(spark, write(tmp_path / "u.csv", "a,b", "1,0.5"))
+    assert numbers.dtypes == [("a", "int"), ("b", "double")]
+
+
 def test_a_whole_table_comes_back_from_csv_with_its_awkward_names(spark, tiny_dir, tmp_path):
     stored = read_table(spark, tiny_dir, schemas.SHIELDING)
     names = [' a,"b" ', "back\\slash", "é ${x}"]
