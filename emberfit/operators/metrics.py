@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.scores import argmax_class, cross_entropy, in_top_k, label_rank
-from emberfit.functions.sql import quoted
+from emberfit.functions.sql import double_literal, is_finite, quoted
+from emberfit.operators.running import with_running_totals
+from emberfit.sources.workspace import materialize
 
 
 def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +54,39 @@ def confusion_matrix(scored: DataFrame, classes: int) -> DataFrame:
     return cells.union(seen).groupBy("label", "predicted_class").agg(F.expr("sum(rows) row_count"))
 
 
+def threshold_curve(df: DataFrame, score: str, label: str) -> DataFrame:
+    """For every distinct score as ``threshold``, what flagging the rows that reach it would find.
+
+    The counts are ``flagged``, ``true_positives`` and ``false_positives``, and the shares
+    ``precision``, ``recall`` and ``false_positive_rate``. ``roc_auc``, the same on every row, is
+    the chance that a positive outscores a negative, a tie counting half. A share of nothing is
+    null. Only rows with a finite score and the label 1 or 0 count.
+    """
+    # Adding zero makes a negative zero the plain one.
+    rows = df.selectExpr(f"double({quoted(score)}) + 0 AS threshold", f"{quoted(label)} AS label")
+    tied = (
+        rows.where(f"{is_finite('threshold')} AND label IN (0, 1)")
+        .groupBy("threshold")
+        .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
+    )
+    totals = {"true_positives": "positives", "false_positives": "negatives"}
+    curve = materialize(with_running_totals(tied, [F.desc("threshold")], totals), "thresholds")
+    # Pairs of billions of rows outgrow 64 bits.
+    won_twice = "sum(CAST(negatives AS decimal(19, 0)) * (2 * true_positives - positives))"
+    sums = curve.selectExpr("sum(positives)", "sum(negatives)", won_twice).first()
+    positives, negatives, won = (int(total or 0) for total in sums)
+    area = won / (2 * positives * negatives) if positives and negatives else None
+    return curve.selectExpr(
+        "threshold",
+        "true_positives + false_positives AS flagged",
+        *totals,
+        "true_positives / flagged AS precision",
+        f"try_divide(true_positives, {positives}) AS recall",
+        f"try_divide(false_positives, {negatives}) AS false_positive_rate",
+        f"{double_literal(area)} AS roc_auc",
+    )
+
+
 def mean_absolute_error(
     df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()
 ) -> DataFrame:
