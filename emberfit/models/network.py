@@ -85,14 +85,12 @@ def save_model(
     }
     for layer_no, (kernel, bias) in enumerate(architecture.tensors(network.weights), 1):
         tensors |= {f"layers/{layer_no}/kernel": kernel, f"layers/{layer_no}/bias": bias}
-    rows = pa.table(
-        {
-            "name": list(tensors),
-            "shape": [list(tensor.shape) for tensor in tensors.values()],
-            "numbers": [tensor.astype(np.float64).ravel() for tensor in tensors.values()],
-        }
-    )
-    table.replace(table.spark.createDataFrame(rows, TENSOR_SCHEMA).coalesce(1), version)
+    rows = {
+        "name": list(tensors),
+        "shape": pa.array([tensor.shape for tensor in tensors.values()], pa.list_(pa.int32())),
+        "numbers": [tensor.astype(np.float64).ravel() for tensor in tensors.values()],
+    }
+    table.replace_with_local(pa.table(rows), version)
 
 
 def load_model(

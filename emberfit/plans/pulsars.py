@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberfit.functions.scores import argmax_class, softmax_share
+from emberfit.functions.sql import evaluated_once
 from emberfit.models import training
 from emberfit.models.network import Network, load_model, model_table, save_model, weight_rows
 from emberfit.models.scoring import score_network
-from emberfit.models.training import MiniBatchSettings, Shards, TrainingState
+from emberfit.models.sharding import Shards
+from emberfit.models.training import MiniBatchSettings, TrainingState
 from emberfit.operators.columns import assemble_features, filter_equals
+from emberfit.operators.metrics import threshold_curve
 from emberfit.operators.parallelism import spread
 from emberfit.operators.sampling import sample_epoch, split_labelled, train_test_split
 from emberfit.operators.scaling import apply_scaler, fit_scaler
@@ -56,6 +59,7 @@ def train_pulsar_classifier(
     """The whole tabular job: split, standardize, train, and report accuracy after every epoch.
 
     ``input_dir`` may also be one CSV file. Stores ``model``, with its scaler, and ``history``.
+    Run again with the same ``output_dir``, a stopped job goes on from its ``checkpoints``.
     """
     folder = output_folder(spark, output_dir, "pulsar-classifier")
     _, history = _train(spark, input_dir, folder, settings)
@@ -100,13 +104,29 @@ def score_candidates(
 
     The network is the one saved at ``model_path``, or else the stored one in ``network_weights``.
     """
-    if model_path:
-        network, _ = load_model(model_table(spark, model_path))
-    else:
-        network = stored_pulsar_mlp(spark, input_dir)
+    network = _restored(spark, input_dir, model_path)
     return candidate_scores(read_usable_candidates(spark, input_dir), network)
 
 
+def pulsar_threshold_curve(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Store as ``curve`` the pulsars found and the false alarms raised at every possible cut-off.
+
+    Judged candidates are ranked by how far the pulsar logit exceeds the other, under the network of
+    ``score_candidates``. ``operators.metrics.threshold_curve`` explains the columns.
+    """
+    network = _restored(spark, input_dir, model_path)
+    scored = score_network(_judged_examples(spark, input_dir), network, "features")
+    ranked = scored.selectExpr(CANDIDATE_LABEL, evaluated_once(score="logits[1] - logits[0]"))
+    names = {share: f"pulsar_{share}" for share in ("precision", "recall")}
+    curve = threshold_curve(ranked, "score", CANDIDATE_LABEL).withColumnsRenamed(names)
+    return write_output(curve, f"{output_folder(spark, output_dir, 'pulsar-thresholds')}/curve")
+
+
 def pulsar_adam_step(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every weight's gradient over all judged candidates, and its value after a first Adam step."""
     network, rate = stored_pulsar_mlp(spark, input_dir), PULSAR_TRAINING.learning_rate
@@ -155,15 +175,21 @@ def _train(
     candidates, judged = split_labelled(usable, ID, IS_JUDGED, PULSAR_TEST_SHARE, settings.seed)
     scaler = fit_scaler(filter_equals(candidates, "split", "train"), "features", WIDTH)
     start = Network.random(PULSAR_MLP, scaler, settings.seed)
-    examples = candidates.where(IS_JUDGED)
+    examples, checkpoints = candidates.where(IS_JUDGED), f"{folder}/checkpoints"
     with Shards.at_random(
         examples, "features", CANDIDATE_LABEL, WIDTH, ID, judged, settings.shards
     ) as shards:
-        network, history = training.train_mini_batch(shards, start, settings)
+        network, history = training.train_mini_batch(shards, start, settings, checkpoints)
     save_model(model_table(spark, f"{folder}/model"), network, shards.description)
     return candidates, write_output(history.coalesce(1), f"{folder}/history")
 
 
+def _restored(spark: SparkSession, input_dir: str, model_path: str | None) -> Network:
+    if model_path:
+        return load_model(model_table(spark, model_path))[0]
+    return stored_pulsar_mlp(spark, input_dir)
+
+
 def _classify(candidates: DataFrame, model_path: str) -> DataFrame:
     network, _ = load_model(model_table(candidates.sparkSession, model_path))
     return (

@@ -29,3 +29,19 @@ CANDIDATE_SCORES = f"""
     SELECT id AS candidate_id, signal[1] AS logit_0, signal[2] AS logit_1,
            (logit_1 > logit_0)::INT AS predicted_class
     FROM {dense_logits("pulsar_mlp", _STANDARDIZED)}"""
+
+THRESHOLD_CURVE = f"""
+    WITH judged AS MATERIALIZED (
+        SELECT logit_1 - logit_0 AS score, target_class = 1 AS is_pulsar
+        FROM ({CANDIDATE_SCORES}) JOIN pulsar_candidates USING (candidate_id)
+        WHERE target_class IN (0, 1) AND isfinite(score)
+    )
+    SELECT DISTINCT score AS threshold, count(*) OVER down AS flagged,
+           (sum(is_pulsar::INT) OVER down)::BIGINT AS true_positives,
+           flagged - true_positives AS false_positives,
+           true_positives / flagged AS pulsar_precision,
+           true_positives / nullif(sum(is_pulsar::INT) OVER (), 0) AS pulsar_recall,
+           false_positives / nullif(sum(1 - is_pulsar::INT) OVER (), 0) AS false_positive_rate,
+           (SELECT avg((1 + sign(pulsar.score - noise.score)) / 2) FROM judged pulsar, judged noise
+            WHERE pulsar.is_pulsar AND NOT noise.is_pulsar) AS roc_auc
+    FROM judged WINDOW down AS (ORDER BY score DESC)"""

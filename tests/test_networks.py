@@ -1,15 +1,16 @@
 from dataclasses import replace
-from math import inf
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberfit.models import training
+from emberfit.models import sharding, training
 from emberfit.models.layers import Architecture
 from emberfit.models.network import Network, load_model, model_table, restore_weights, save_model
 from emberfit.models.scoring import score_network
-from emberfit.models.training import MiniBatchSettings, Shards, TrainingState
+from emberfit.models.sharding import ShardPlan, Shards
+from emberfit.models.training import MiniBatchSettings, TrainingState
 from emberfit.operators.scaling import Scaler
 from emberfit.plans.networks import DIGIT_CNN, DIGIT_MLP, PIXEL_RESCALER
 from tests import brute_force
@@ -40,9 +41,9 @@ def test_one_step_on_one_row(spark):
     assert state.network.weights == pytest.approx([0.01, -0.01, 0.01, -0.01], abs=1e-7)
 
 
-@pytest.mark.parametrize("tasks", [1, 4])
+@pytest.mark.parametrize("tasks", [1, 4, 7])
 def test_the_gradient_covers_all_training_rows_however_spread(spark, monkeypatch, tasks):
-    monkeypatch.setattr(training, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(sharding, "BLOCK_BYTES", 4000)
     with shards_of(examples(spark), tasks) as shards:
         assert shards.tasks == tasks
         measured = training.measure(shards, NETWORK)
@@ -52,16 +53,86 @@ def test_the_gradient_covers_all_training_rows_however_spread(spark, monkeypatch
 
 
 def test_shards_grow_with_the_rows_and_stay_within_their_size_limit():
-    sizes = [0, 399, 7_000, 400_000, *(7**power for power in range(7, 14))]
-    counts = list(map(training.shard_count, sizes))
-    assert counts[:4] == [1, 2, 8, 64] and counts == sorted(counts)
-    assert all(rows <= count * training.MAX_SHARD_ROWS for rows, count in zip(sizes, counts))
+    sizes = [0, 399, 7_000, 500_000, *(7**power for power in range(7, 14))]
+    plans = list(map(ShardPlan.of, sizes))
+    assert [ceil(plan.shards) for plan in plans[:4]] == [1, 2, 8, 64] and plans == sorted(plans)
+    assert all(rows <= plan.shards * sharding.MAX_SHARD_ROWS for rows, plan in zip(sizes, plans))
+
+
+def test_no_further_row_or_shard_takes_steps_away_from_an_epoch():
+    def steps(rows: int, shards: int | None = None) -> float:
+        plan = ShardPlan.of(rows, shards)
+        return rows / plan.shards / 50 * plan.turns
+
+    sizes = [*range(500, 30_000), *np.geomspace(30_000, 1e11, 20_000).astype(int)]
+    by_size = np.array(list(map(steps, sizes)))
+    # The others have shared the first rows of a new shard, and now hand them over.
+    assert (np.maximum.accumulate(by_size) - by_size).max() <= sharding.MIN_SHARD_ROWS / 2 / 50
+    assert min(steps(8000, shards) for shards in range(1, 200)) >= steps(8000) > 19
+
+
+def test_shards_beyond_those_that_pay_off_take_turns_and_learn_as_far(spark):
+    def trained(shards: int | None) -> tuple[int, list]:
+        with shards_of(examples(spark), shards) as own:
+            settings = MiniBatchSettings(2, 0.03, batch_size=10)
+            return len(own.turns), training.train_mini_batch(own, NETWORK, settings)[1].tail(1)[0]
+
+    (one, few), (several, many) = trained(None), trained(12)
+    assert (one, several) == (1, 3) and few[:3] == many[:3] == (1, 900, 300)
+    assert many.test_accuracy > 0.9 and many.test_accuracy > few.test_accuracy - 0.03
+
+
+def test_one_more_row_changes_hardly_any_batch():
+    rows = np.random.default_rng(0).integers(-(2**63), 2**63, 601).view([("draw", np.int64)])
+    schedule, following = (training._random_batches(MiniBatchSettings(2, 1), no) for no in (0, 1))
+    assert [len(set(batch)) for batch in schedule(rows)] == [50] * 12
+    assert min(len(np.intersect1d(*pair)) for pair in zip(schedule(rows), schedule(rows[:-1]))) > 45
+    assert max(len(np.intersect1d(*pair)) for pair in zip(schedule(rows), following(rows))) < 15
+
+
+def test_a_stopped_run_ends_with_the_weights_of_an_unbroken_one(spark, tmp_path, monkeypatch):
+    settings, epochs_run, run_epoch = MiniBatchSettings(5, 0.01), [], training._epoch
+
+    def stopping_once(shards, state, settings, schedule, finished):
+        epochs_run.append(schedule is not None)
+        if len(epochs_run) == 4:
+            raise RuntimeError("made-up stop")
+        return run_epoch(shards, state, settings, schedule, finished)
+
+    with shards_of(examples(spark)) as shards:
+        unbroken, history = training.train_mini_batch(shards, NETWORK, settings)
+        monkeypatch.setattr(training, "_epoch", stopping_once)
+        with pytest.raises(RuntimeError, match="made-up stop"):
+            training.train_mini_batch(shards, NETWORK, settings, str(tmp_path))
+        (run,) = tmp_path.iterdir()
+        # A made-up remnant of a write that was cut short.
+        (run / "000000000004-full-torn").mkdir()
+        (run / "000000000004-full-torn" / "rows.parquet").write_bytes(b"PAR1")
+        for _ in range(2):
+            resumed, curve = training.train_mini_batch(shards, NETWORK, settings, str(tmp_path))
+            assert resumed.weights.tolist() == unbroken.weights.tolist()
+            assert curve.collect() == history.collect()
+    assert epochs_run[4:] == [True, True, False, False]
+
+
+def test_checkpoints_serve_more_epochs_but_not_other_rows_or_settings(spark, tmp_path):
+    def trained(labels, settings, folder=str(tmp_path)) -> list[float]:
+        with shards_of(examples(spark, labels), 2) as shards:
+            return training.train_mini_batch(shards, NETWORK, settings, folder)[0].weights.tolist()
+
+    trained(LABELS, MiniBatchSettings(1, 0.01))
+    longer = MiniBatchSettings(2, 0.01)
+    assert trained(LABELS, longer) == trained(LABELS, longer, None)
+    assert len(list(tmp_path.iterdir())) == 1
+    trained(LABELS ^ (np.arange(len(LABELS)) == 5), MiniBatchSettings(1, 0.01))
+    trained(LABELS, MiniBatchSettings(1, 0.02))
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_weights_depend_neither_on_the_cores_nor_on_the_block_size(spark, monkeypatch):
     def trained(cores: int, block_bytes: int) -> list[float]:
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        monkeypatch.setattr(training, "BLOCK_BYTES", block_bytes)
+        monkeypatch.setattr(sharding, "BLOCK_BYTES", block_bytes)
         with shards_of(examples(spark), shards=None) as shards:
             network, _ = training.train_mini_batch(shards, NETWORK, MiniBatchSettings(2, 0.01))
         return network.weights.tolist()
@@ -100,7 +171,7 @@ def test_resuming_repeats_no_step_and_ignores_a_half_written_checkpoint(
 
 
 def test_mini_batches_learn_repeatably_and_never_from_test_rows(spark, monkeypatch):
-    monkeypatch.setattr(training, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(sharding, "BLOCK_BYTES", 4000)
     settings = MiniBatchSettings(epochs=3, learning_rate=0.03, batch_size=10, syncs_per_epoch=2)
     with shards_of(examples(spark)) as shards:
         network, history = training.train_mini_batch(shards, NETWORK, settings)
@@ -135,11 +206,14 @@ def test_a_streamed_batch_uses_every_training_row_once(spark):
     assert (whole.steps, in_parts.steps) == (1, 13)
 
 
-def test_a_saved_network_comes_back_exactly(spark, tmp_path):
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_a_saved_network_comes_back_exactly(spark, tmp_path, through_hadoop):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.saved.link./at", tmp_path.as_uri())
+    path = "viewfs://saved/at/model" if through_hadoop else f"{tmp_path}/a model"
     random = np.random.default_rng(0)
     network = Network.random(DIGIT_CNN, Scaler(random.normal(size=784), random.random(784)))
-    save_model(model_table(spark, str(tmp_path)), network, {"note": np.eye(2)})
-    restored, extras = load_model(model_table(spark, str(tmp_path)))
+    save_model(model_table(spark, path), network, {"note": np.eye(2)})
+    restored, extras = load_model(model_table(spark, path))
     assert restored.architecture == DIGIT_CNN
     assert np.array_equal(restored.weights, network.weights)
     assert np.array_equal(restored.scaler.mean, network.scaler.mean)

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow.csv
 import pytest
 
 from emberfit.models.network import load_model, model_table
@@ -8,7 +9,7 @@ from emberfit.plans import loading_sql, pulsars, pulsars_sql
 from emberfit.sources.schemas import CANDIDATE_FEATURES
 from emberfit.sources.versioned import read_output
 from tests import brute_force
-from tests.helpers import assert_same_rows, query, read_input
+from tests.helpers import assert_same_rows, query, read_input, write_input
 
 
 def test_scores_equal_their_sql(spark, odd_dir):
@@ -16,6 +17,17 @@ def test_scores_equal_their_sql(spark, odd_dir):
     assert_same_rows(scores, query(odd_dir, pulsars_sql.CANDIDATE_SCORES))
 
 
+def test_the_threshold_curve_equals_its_sql_from_a_table_and_from_csv(spark, odd_dir, tmp_path):
+    expected = query(odd_dir, pulsars_sql.THRESHOLD_CURVE)
+    assert_same_rows(pulsars.pulsar_threshold_curve(spark, odd_dir), expected)
+    path = tmp_path / "pulsar_candidates.csv"
+    pyarrow.csv.write_csv(read_input(odd_dir, "pulsar_candidates"), path)
+    assert ",nan," in path.read_text() and "inf," in path.read_text()
+    write_input(tmp_path, "network_weights", read_input(odd_dir, "network_weights"))
+    pulsars.pulsar_threshold_curve(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same_rows(read_output(spark, f"{tmp_path}/output/curve"), expected)
+
+
 def test_both_sides_are_standardized_by_the_training_side(spark, odd_dir):
     ids, features, labels = brute_force.judged_candidates(odd_dir)
     result = pulsars.prepare_candidates(spark, odd_dir).toPandas().sort_values("candidate_id")
