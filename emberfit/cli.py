@@ -70,6 +70,7 @@ JOBS: dict[str, Job] = {
         coupling_models.predict_couplings,
         coupling_models.export_coupling_models,
         coupling_models.score_test_pairs,
+        coupling_models.explain_coupling_predictions,
         coupling_models.coupling_feature_importance,
         coupling_models.resume_type_training,
         coupling_models.coupling_holdout_predictions,
@@ -82,6 +83,7 @@ JOBS: dict[str, Job] = {
         pulsars.train_pulsar_classifier,
         pulsars.pulsar_predictions,
         pulsars.score_candidates,
+        pulsars.pulsar_threshold_curve,
         pulsars.classify_delivered_candidates,
         pulsars.pulsar_adam_step,
         pulsars.resume_network_training,
