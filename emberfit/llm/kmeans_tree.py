@@ -6,6 +6,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -37,7 +38,8 @@ class KMeansTree:
             node = len(centres)
             centres.append(_cluster(rows, min(branching, math.ceil(len(rows) / leaf_rows)), random))
             children.append([])
-            nearest = (rows @ centres[node].T).argmax(axis=1)
+            used, nearest = np.unique_inverse((rows @ centres[node].T).argmax(axis=1))
+            centres[node] = centres[node][used]
             for place in range(len(centres[node])):
                 members = rows[nearest == place]
                 if 1.5 * leaf_rows < len(members) < len(rows):
@@ -50,10 +52,15 @@ class KMeansTree:
         split(np.unique(units, axis=0))
         return cls(centres, children, leaves)
 
+    @cached_property
+    def leaf_centres(self) -> np.ndarray:
+        children = np.hstack(self.children)
+        return np.vstack(self.centres)[children < 0][np.argsort(~children[children < 0])]
+
     def assign(self, units: np.ndarray, node: int = 0) -> np.ndarray:
         """The leaf of each row, always descending to the nearest centre."""
         nearest = (units @ self.centres[node].T).argmax(axis=1)
-        leaves = np.empty(len(units), np.int32)
+        leaves = np.empty(len(units), np.int64)
         for place in np.unique(nearest):
             child, chosen = self.children[node][place], nearest == place
             leaves[chosen] = ~child if child < 0 else self.assign(units[chosen], child)

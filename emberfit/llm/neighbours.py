@@ -4,67 +4,44 @@ Every row is filed under a leaf of a k-means tree. A sample of the queries is an
 force, and the number of leaves that a query visits is widened until it finds enough of those
 answers. Then each query goes to the shards that hold its leaves, and is scored there exactly.
 
-A leaf with many rows is split into shards, and a shard that many queries visit is copied into
-lanes that share those queries, so no task gets more than a bounded number of either.
+A shard is a run of neighbouring leaves. One with many rows is split, and one that many queries
+visit is copied into lanes that share those, so no task gets more than a bounded number of either.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from itertools import islice, pairwise
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberfit.llm.batches import group_offsets, lists, offsets_of, ranges, slices, with_computed
+from emberfit.llm.batches import group_offsets, lists, slices
 from emberfit.llm.corpus import lookup
-from emberfit.llm.kmeans_tree import KMeansTree
+from emberfit.llm.tiered_tree import SearchSettings, TieredTree
 from emberfit.llm.vectors import as_matrix, keyed_vectors, paired_cosines, unit_rows
-from emberfit.llm.words import scramble
+from emberfit.operators.columns import union_all
 from emberfit.sources.workspace import materialize
 
 LOG = logging.getLogger(__name__)
 
-HITS_SCHEMA = "query_id bigint, vec_id bigint, score double, leaf int"
-RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
-
-# A centre is fitted to at least so many sampled rows, which bounds the tree by the sample.
-SAMPLED_ROWS_PER_LEAF = 8
-
-# Long vectors get a smaller sample, so that it stays within 64 MB.
-MAX_SAMPLED_VALUES = 8_000_000
+HITS_SCHEMA = "query_id bigint, vec_id bigint, score double, leaf bigint"
 
 # Lanes are planned by routing a share of the queries ahead, of which a full lane gets so many.
 SCOUTS_PER_LANE = 256
 
+# Below the top of the tree, calibration tries so many visits, and then four times more each time.
+FIRST_VISITS = 64
+
 QUERIES_AT_ONCE = 128
 PAIRS_AT_ONCE = 8192
 
 
-@dataclass(frozen=True)
-class SearchSettings:
-    """The tree is fitted on at most ``fit_rows`` rows, and calibrated on ``calibration_queries``.
-
-    A leaf holds about ``leaf_rows`` rows, or more once the sample limits the number of leaves. A
-    task holds one shard of at most about twice ``shard_rows`` rows in memory, and at most about
-    ``lane_queries`` queries stream past it.
-    """
-
-    recall: float = 0.95
-    branching: int = 64
-    leaf_rows: int = 32
-    fit_rows: int = 100_000
-    calibration_queries: int = 500
-    shard_rows: int = 4096
-    lane_queries: int = 65_536
-    seed: int = 0
-
-
 def nearest_neighbours(
     embeddings: DataFrame,
     queries: DataFrame,
@@ -76,65 +53,66 @@ def nearest_neighbours(
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. A row is no candidate for the query with its own id. With at most ``k`` candidates, a query
-    gets them all.
+    id. A query's candidates are the rows with a vector of its length, but for that with its own id.
+    With at most ``k`` candidates, it gets them all. Each length has a tree of its own, except that
+    all lengths whose rows would fit into one leaf are searched together.
 
-    Vectors that are null or zero, hold a null or non-finite component, or differ from the most
-    common length take no part. Rows without an id are left out, and of the rows that share one, the
-    first by vector counts. Other columns are ignored, and an empty table gives an empty result.
+    Vectors that are null or zero, or hold a null or non-finite component, take no part. Rows
+    without an id are left out, and of the rows that share one, the first by vector counts. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    rows = keyed_vectors(embeddings, vec_id, vector)
-    lengths = rows.groupBy(F.array_size("vector").alias("length")).count().dropna()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return embeddings.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    fits = F.array_size("vector") == commonest["length"]
-    fit_rows = max(min(settings.fit_rows, MAX_SAMPLED_VALUES // commonest["length"]), 1)
-    index = TreeIndex(rows.where(fits), commonest["count"], replace(settings, fit_rows=fit_rows))
-    asked = keyed_vectors(queries, vec_id, vector).where(fits)
-    return index.search(asked, k, index.calibrate(asked, k))
+    rows, asked = (
+        keyed_vectors(df, vec_id, vector).dropna().withColumn("length", F.array_size("vector"))
+        for df in (embeddings, queries)
+    )
+    lengths = rows.groupBy("length").count().join(asked.select("length").distinct(), "length")
+    counts, hits = dict(lengths.collect()), []
+    rare = [length for length, count in counts.items() if count <= settings.leaf_rows]
+    for length in sorted(counts.keys() - rare):
+        own, own_queries = (df.where(f"length = {length}").drop("length") for df in (rows, asked))
+        fit_rows = max(min(settings.fit_rows, settings.fit_values // length), 1)
+        index = TreeIndex(own, counts[length], replace(settings, fit_rows=fit_rows))
+        hits.append(index.search(own_queries, k, index.calibrate(own_queries, k)))
+    if rare or not hits:
+        both = rows.selectExpr("*", "0L AS leaf").unionByName(asked, allowMissingColumns=True)
+        both = both.where(F.col("length").isin(rare)).withColumnRenamed("length", "shard")
+        loads = both.selectExpr("shard", "nvl2(leaf, 1, 0) AS rows", "nvl2(leaf, 0, 1) AS queries")
+        hits.append(_search_in_lanes(both, loads, k, settings))
+    return union_all(hits)
 
 
 class TreeIndex:
-    """Rows of ``id`` and ``vector``, stored with their leaf and their shard.
-
-    A shard is a run of small neighbouring leaves, or a hashed share of one large leaf.
-    """
+    """Rows of ``id`` and ``vector``, all of one length, filed in a ``TieredTree``."""
 
     def __init__(self, rows: DataFrame, count: int, settings: SearchSettings):
-        self._settings = settings
+        self._settings, self._contenders = settings, {}
         sample = unit_rows(as_matrix(self._sample(rows, settings.fit_rows)["vector"]))
-        leaf_rows = max(settings.leaf_rows * len(sample) / count, SAMPLED_ROWS_PER_LEAF)
-        tree = self.tree = KMeansTree.fit(sample, leaf_rows, settings.branching, settings.seed)
+        self.tree = TieredTree(rows, count, sample, settings)
 
-        def assign(vectors):
-            return (tree.assign(unit_rows(as_matrix(vectors))),)
-
-        self._rows = materialize(with_computed(rows, "vector", lambda: assign, "leaf int"), "index")
-        self._all_sizes = self._leaf_sizes(self._rows)
-        self._contenders = {}
-
-    def contenders(self, k: int) -> tuple[DataFrame, np.ndarray]:
-        """The rows that a search for the best ``k`` has to score, and their number in each leaf.
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that a search for the best ``k`` has to score.
 
         Ties go to the smaller id, so of equal vectors only the first ``k + 1`` can be an answer,
         one of them being the query itself. Passing over the others in large leaves changes no
         result, and keeps a group of copies from costing its square.
         """
-        large = np.flatnonzero(self._all_sizes > self._settings.shard_rows).tolist()
-        if large and k not in self._contenders:
-            in_large_leaf = F.col("leaf").isin(large)
-            copy_no = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("id"))
-            numbered = self._rows.where(in_large_leaf).withColumn("copy_no", copy_no)
-            # Spark applies a limit on the row number in every task, ahead of the shuffle.
-            firsts = numbered.where(F.col("copy_no") <= k + 1).drop("copy_no")
-            rows = self._rows.where(~in_large_leaf).union(materialize(firsts, "first-copies"))
-            self._contenders[k] = rows, self._leaf_sizes(rows)
-        return self._contenders.get(k, (self._rows, self._all_sizes))
+        if k not in self._contenders:
+            rows = self.tree.rows
+            large = rows.groupBy("leaf").count().where(F.col("count") > self._settings.shard_rows)
+            if not large.isEmpty():
+                marked = lookup(rows, materialize(large, "large-leaves"), "leaf", "left", hot=True)
+                copy_no = F.row_number().over(Window.partitionBy("leaf", "vector").orderBy("id"))
+                numbered = marked.where("count IS NOT NULL").withColumn("copy_no", copy_no)
+                # Spark applies a limit on the row number in every task, ahead of the shuffle.
+                firsts = numbered.where(F.col("copy_no") <= k + 1).select(*rows.columns)
+                others = marked.where("count IS NULL").select(*rows.columns)
+                rows = others.union(materialize(firsts, "first-copies"))
+            self._contenders[k] = rows
+        return self._contenders[k]
 
     def calibrate(self, queries: DataFrame, k: int) -> int:
         """The fewest leaf visits whose recall, less two standard errors, reaches the wanted one."""
-        probes, tree = self._sample(queries, self._settings.calibration_queries), self.tree
+        probes = self._sample(queries, self._settings.calibration_queries)
         if not len(probes):
             return 1
 
@@ -142,80 +120,53 @@ class TreeIndex:
             for batch in slices(batches):
                 yield from _best_hits(probes, batch, k)
 
-        rows, _ = self.contenders(k)
-        truth = _top(rows.mapInArrow(brute_force, HITS_SCHEMA), k).toArrow()
+        truth = _top(self.contenders(k).mapInArrow(brute_force, HITS_SCHEMA), k).toArrow()
         if not len(truth):
             return 1
-        askers, leaves = truth["query_id"].to_numpy(), truth["leaf"].to_numpy()
-        needed = []
-        for query_id, unit in zip(np.asarray(probes["id"]), unit_rows(as_matrix(probes["vector"]))):
-            visit_of_leaf = np.argsort(list(tree.best_bins_first(unit)))
-            needed.append(visit_of_leaf[leaves[askers == query_id]] + 1)
-        visits = 1
+        wanted = truth.group_by("query_id").aggregate([("leaf", "list")])
+        answered = pa.table(probes).take(pc.index_in(wanted["query_id"], probes["id"]))
+        answered = answered.append_column("wanted", wanted["leaf_list"])
+        exam = queries.sparkSession.createDataFrame(answered)
+        visits, reach = 1, FIRST_VISITS if self.tree.tiers else self.tree.top.leaves
         while True:
-            recalls = np.array([(own <= visits).mean() for own in needed if len(own)])
-            standard_error = recalls.std() / math.sqrt(len(recalls))
-            is_enough = recalls.mean() - 2 * standard_error >= self._settings.recall
-            if is_enough or visits == tree.leaves:
-                LOG.info("recall %.3f with %d of %d leaves", recalls.mean(), visits, tree.leaves)
-                return visits
-            visits = min(math.ceil(visits * 1.1), tree.leaves)
+            needed = self._turns_of_wanted(exam, reach)
+            is_complete = all(own.max() <= reach for own in needed)
+            while visits <= reach or is_complete:
+                recalls = np.array([(own <= visits).mean() for own in needed])
+                assured = recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls))
+                if assured >= min(self._settings.recall, 1):
+                    LOG.info("recall %.3f with %d leaves", recalls.mean(), min(visits, reach))
+                    return min(visits, reach)
+                visits = math.ceil(visits * 1.1)
+            reach *= 4
 
     def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
         """The best ``k`` rows in each query's first leaves, or in more if these hold too few."""
-        tree, (rows, sizes) = self.tree, self.contenders(k)
-        first_shards = offsets_of(sizes)[:-1] // self._settings.shard_rows
-        shard_counts = np.maximum(sizes // self._settings.shard_rows, 1)
+        shard_leaves = max(self._settings.shard_rows // self._settings.leaf_rows, 1)
 
-        def file_rows(batches):
+        def by_shard(batches):
             for batch in batches:
-                leaves = np.asarray(batch["leaf"])
-                lots = scramble(np.asarray(batch["id"]).astype(np.uint64)).astype(np.int64)
-                shards = first_shards[leaves] + lots % shard_counts[leaves]
-                yield batch.append_column("shard", shards)
-
-        def route(query: pa.RecordBatch, unit: np.ndarray) -> pa.RecordBatch:
-            order = tree.best_bins_first(unit)
-            visited = list(islice(order, visits))
-            while sizes[visited].sum() <= k and len(visited) < tree.leaves:
-                visited.append(next(order))
-            leaves = np.sort(visited).astype(np.int32)
-            shards = ranges(first_shards[leaves], shard_counts[leaves])
-            reached, starts = np.unique(shards, return_index=True)
-            wanted = lists(np.repeat(leaves, shard_counts[leaves]), np.append(starts, len(shards)))
-            copies = query.take(np.zeros(len(reached), np.int64))
-            return copies.append_column("leaves", wanted).append_column("shard", reached)
-
-        def route_queries(batches):
-            for batch in slices(batches):
-                for place, unit in enumerate(unit_rows(as_matrix(batch["vector"]))):
-                    yield route(batch.slice(place, 1), unit)
+                for start in range(0, len(batch), QUERIES_AT_ONCE):
+                    yield _by_shard(batch.slice(start, QUERIES_AT_ONCE), shard_leaves)
 
         def routed(some: DataFrame) -> DataFrame:
-            schema = f"{some.schema.toDDL()}, leaves array<int>, shard bigint"
-            return some.mapInArrow(route_queries, schema)
+            visiting = self.tree.with_visits(some, visits, k + 1)
+            visiting = visiting.selectExpr("id", "vector", "visits.leaf AS leaves")
+            return visiting.mapInArrow(by_shard, f"{visiting.schema.toDDL()}, shard bigint")
 
-        filed = rows.mapInArrow(file_rows, f"{rows.schema.toDDL()}, shard bigint")
-        both = filed.unionByName(routed(queries), allowMissingColumns=True)
-        ordered = _in_lanes(both, self._busy_shards(queries, routed))
-        hits = ordered.mapInArrow(lambda batches: _search_shards(batches, k), HITS_SCHEMA)
-        return _top(hits, k).select("query_id", "rank", "vec_id", "score")
-
-    def _busy_shards(
-        self, queries: DataFrame, routed: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """The shards that need several ``lanes``. The estimate shapes the work, not the result."""
-        lane_queries = self._settings.lane_queries
-        every = max(lane_queries // SCOUTS_PER_LANE, 1)
+        filed = self.contenders(k).selectExpr("*", f"leaf DIV {shard_leaves} AS shard")
+        every = max(self._settings.lane_queries // SCOUTS_PER_LANE, 1)
         scouts = routed(queries.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0))
-        lanes = F.ceil(F.count("*") * every / lane_queries).alias("lanes")
-        return materialize(scouts.groupBy("shard").agg(lanes).where("lanes > 1"), "busy-shards")
+        loads = filed.selectExpr("shard", "1 AS rows", "0 AS queries")
+        loads = loads.union(scouts.selectExpr("shard", "0", str(every)))
+        both = filed.unionByName(routed(queries), allowMissingColumns=True)
+        return _search_in_lanes(both, loads, k, self._settings)
 
-    def _leaf_sizes(self, rows: DataFrame) -> np.ndarray:
-        counts = rows.groupBy("leaf").count().toArrow()
-        sizes = np.zeros(self.tree.leaves, np.int64)
-        sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
-        return sizes
+    def _turns_of_wanted(self, exam: DataFrame, visits: int) -> list[np.ndarray]:
+        """Per query, the visits that reach each of its ``wanted`` leaves, or NaN if none does."""
+        turns = "transform(wanted, leaf -> get(filter(visits, visit -> visit.leaf = leaf), 0).turn)"
+        found = self.tree.with_visits(exam, visits, 0).selectExpr(turns).collect()
+        return [np.array(own, float) for (own,) in found]
 
     def _sample(self, rows: DataFrame, count: int) -> pa.RecordBatch:
         drawn = rows.orderBy(F.xxhash64(F.lit(self._settings.seed), "id"), "id").select("id")
@@ -224,12 +175,39 @@ class TreeIndex:
         return pa.record_batch([column.combine_chunks() for column in sample], sample.schema)
 
 
-def _in_lanes(both: DataFrame, busy: DataFrame) -> DataFrame:
-    """Send a shard's rows to all its lanes, and each of its queries to one, behind the rows."""
-    marked = lookup(both, busy, "shard", "left", hot=True).fillna({"lanes": 1})
-    lanes = "if(leaf IS NULL, array(pmod(hash(id), lanes)), sequence(0, lanes - 1))"
+def _by_shard(queries: pa.RecordBatch, shard_leaves: int) -> pa.RecordBatch:
+    """A copy of each query for every shard that it visits, with its ``leaves`` there."""
+    askers = np.asarray(pc.list_parent_indices(queries["leaves"]))
+    leaves = np.asarray(queries["leaves"].flatten())
+    leaves = leaves[np.lexsort((leaves, askers))]
+    shards = leaves // shard_leaves
+    starts = np.flatnonzero(np.diff(askers, prepend=-1) | np.diff(shards, prepend=-1))
+    copies = queries.drop_columns("leaves").take(askers[starts])
+    wanted = lists(leaves, np.append(starts, len(leaves)))
+    return copies.append_column("leaves", wanted).append_column("shard", shards[starts])
+
+
+def _search_in_lanes(
+    both: DataFrame, loads: DataFrame, k: int, settings: SearchSettings
+) -> DataFrame:
+    """Rank the rows of each shard for its queries, which are those without a ``leaf``.
+
+    The lanes of a busy shard form a grid: a row goes to one split of every copy, and a query to all
+    splits of one copy. The estimated ``loads`` thus shape the work, not the result.
+    """
+    grids = loads.groupBy("shard").agg(
+        F.expr(f"greatest(sum(rows) DIV {settings.shard_rows}, 1) AS splits"),
+        F.expr(f"greatest(ceil(sum(queries) / {settings.lane_queries}), 1) AS copies"),
+    )
+    busy = materialize(grids.where("splits * copies > 1"), "busy-shards")
+    marked = lookup(both, busy, "shard", "left", hot=True).fillna({"splits": 1, "copies": 1})
+    lanes = """if(leaf IS NULL,
+        sequence(pmod(hash(id), copies), splits * copies - 1, copies),
+        sequence(pmod(hash(id), splits) * copies, (pmod(hash(id), splits) + 1) * copies - 1))"""
     dealt = marked.selectExpr(*both.columns, "leaf IS NULL AS asks", f"explode({lanes}) AS lane")
-    return dealt.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "asks")
+    ordered = dealt.repartition("shard", "lane").sortWithinPartitions("shard", "lane", "asks")
+    hits = ordered.mapInArrow(lambda batches: _search_shards(batches, k), HITS_SCHEMA)
+    return _top(hits, k).select("query_id", "rank", "vec_id", "score")
 
 
 def _search_shards(batches, k: int):

@@ -5,7 +5,8 @@ import pytest
 
 from emberfit.llm import jobs
 from emberfit.llm.kmeans_tree import KMeansTree
-from emberfit.llm.neighbours import SearchSettings, TreeIndex, nearest_neighbours
+from emberfit.llm.neighbours import TreeIndex, nearest_neighbours
+from emberfit.llm.tiered_tree import OVERSIZE, SearchSettings
 from emberfit.llm.vectors import keyed_vectors, unit_rows
 from tests.helpers import as_tuples, read_input
 from tests.llm.helpers import cosines, embeddings, table, with_clashing_columns
@@ -41,12 +42,44 @@ def test_calibration_visits_few_leaves_of_clustered_rows_and_holds_for_other_que
     rows = keyed_vectors(embeddings(spark, vectors.tolist()), "vec_id", "embedding")
     index = TreeIndex(rows, 3000, SearchSettings(branching=8, fit_rows=1500, shard_rows=200))
     visits = index.calibrate(rows.where("id < 200"), 5)
-    assert 1 < visits < index.tree.leaves / 4
+    assert 1 < visits < index.tree.top.leaves / 4
     others, exact = rows.where("id >= 2700"), brute_force(vectors, range(2700, 3000), 5)
     assert recall(index.search(others, 5, visits).collect(), exact) >= 0.9
     assert recall(index.search(others, 5, 1).collect(), exact) < 0.9
 
 
+def test_leaves_stay_small_and_recall_holds_on_a_hundred_times_the_sample(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=(200, 12)).repeat(100, 0) + random.normal(0, 0.25, (20_000, 12))
+    vectors[:3000] = vectors[0] * 2.0 ** (np.arange(3000) % 300)[:, None]
+    rows = keyed_vectors(embeddings(spark, vectors.tolist()), "vec_id", "embedding")
+    settings = SearchSettings(fit_rows=200, calibration_queries=150, shard_rows=1000)
+    index = TreeIndex(rows, len(vectors), settings)
+    leaves = index.tree.rows.select("id", "leaf").toPandas().sort_values("id")
+    assert leaves.id.tolist() == list(range(len(vectors))) and index.tree.top.leaves < 40
+    sizes = leaves.leaf[3000:].value_counts()
+    assert 16 < sizes.mean() < 48 and sizes.max() < 1.3 * OVERSIZE * settings.leaf_rows
+
+    visits = index.calibrate(rows.where("id >= 3000 AND id % 100 > 0"), 5)
+    assert visits < len(sizes) / 20
+    units, asking = unit_rows(vectors), range(3000, 20_000, 100)
+    exact = [(key, 0, near) for key in asking for near in np.argsort(-units @ units[key])[1:6]]
+    found = index.search(rows.where("id >= 3000 AND id % 100 = 0"), 5, visits).collect()
+    assert len(found) == len(exact) and recall(found, exact) >= 0.9
+
+
+def test_every_length_is_searched_by_itself(spark):
+    lengths = np.random.default_rng(6).permutation(np.repeat([2, 3, 4, 5, 6], [7, 2, 1, 90, 50]))
+    vectors = [np.random.default_rng(key).normal(size=size) for key, size in enumerate(lengths)]
+    exact = []
+    for keys in (np.flatnonzero(lengths == length) for length in set(lengths)):
+        own = brute_force([vectors[key] for key in keys], range(len(keys)), min(3, len(keys) - 1))
+        exact += [(keys[query], rank, keys[other]) for query, rank, other, _ in own]
+    rows = embeddings(spark, vectors)
+    found = nearest_neighbours(rows, rows, 3, settings=SearchSettings(recall=1.0)).collect()
+    assert sorted(row[:3] for row in found) == sorted(exact)
+
+
 def test_a_third_of_equal_rows_is_split_and_ties_go_to_smaller_ids(spark, as_on_a_cluster):
     vectors = np.random.default_rng(2).normal(size=(600, 12))
     vectors[::3] = vectors[0]
@@ -64,10 +97,9 @@ def test_only_the_first_of_many_copies_are_scored_and_later_ones_still_find_them
     vectors[::3] = vectors[0]
     rows = keyed_vectors(embeddings(spark, vectors.tolist()), "vec_id", "embedding")
     index = TreeIndex(rows, 600, SearchSettings(shard_rows=100))
-    scored, sizes = index.contenders(4)
     expected = [key for key in range(600) if key % 3 or key <= 12]
-    assert sorted(row.id for row in scored.collect()) == expected and sizes.sum() == len(expected)
-    found = index.search(rows, 4, index.tree.leaves).collect()
+    assert sorted(row.id for row in index.contenders(4).collect()) == expected
+    found = index.search(rows, 4, index.tree.top.leaves).collect()
     exact = brute_force(vectors, range(600), 4)
     assert sorted(row[:3] for row in found) == [row[:3] for row in exact]
 
@@ -83,7 +115,7 @@ def test_a_large_leaf_and_its_many_queries_are_both_split(spark, as_on_a_cluster
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [0.0, 1e-200]), (3, [-2.0, 0.0])]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, 10)]
     vectors = with_clashing_columns(table(spark, rows, "vec_id bigint, embedding array<double>"))
