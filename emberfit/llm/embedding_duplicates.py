@@ -34,7 +34,7 @@ BLOCK_ROWS = 1024
 # Up to so many blocks in a bucket, its tiles cost less than looking for a clique.
 TILED_BLOCKS = 4
 
-# Far more than the rounding error of a cosine, so that a clique holds no pair below the threshold.
+# Far more than the rounding error of a cosine. Pairs this near the threshold are checked again.
 COSINE_MARGIN = 1e-9
 
 # Comparing a sketch with so many others costs about as much as sending it to one more table.
@@ -43,9 +43,15 @@ STRANGERS_PER_BUCKET = 1024
 # In units of the greatest distance of a link. About four gives the fewest tables.
 BUCKET_WIDTH = 4
 
-# A sketch has a byte per projection, in steps of which so many make one standard deviation.
-SKETCH_BYTES = 32
-SKETCH_STEPS = 24
+# A sketch has a byte per projection, in steps of which so many make one standard deviation. It is
+# the shortest with which at most the given share of a tile has to be fetched for nothing.
+SKETCH_LENGTHS = (32, 48, 64, 96, 128, 192, 256)
+SKETCH_STEPS = 32
+FETCHED_IN_VAIN = 0.05
+
+# The hashes are tuned on all pairs of so many vectors. They decide the cost, not the misses.
+TUNING_ROWS = 500
+MOST_PROJECTIONS = 40
 
 
 @dataclass(frozen=True)
@@ -59,25 +65,53 @@ class StableHashes:
     projections: int
     width: float
     seed: int
+    sketch_bytes: int = SKETCH_LENGTHS[0]
     sketch_reach: float = math.inf
 
     @classmethod
-    def tuned(cls, rows: int, threshold: float, miss_probability: float, seed: int) -> StableHashes:
-        """Enough projections to keep strangers apart, and enough tables to find the links.
-
-        A tenth of the miss probability goes to the sketches, whose squared distance is chi-squared
-        distributed and is bounded after Laurent and Massart (2000).
+    def tuned(
+        cls,
+        rows: int,
+        threshold: float,
+        miss_probability: float,
+        seed: int,
+        sample: np.ndarray = np.eye(2, 64),
+    ) -> StableHashes:
+        """Enough tables to find the links, and the projections that make those cheapest.
+
+        Unlinked pairs among the ``sample`` of unit vectors tell how many strangers share a bucket.
+        Vectors with a common direction thus get more projections and longer sketches. A tenth of
+        the miss probability goes to the sketches, whose squared distance is bounded as a
+        chi-squared one is, after Laurent and Massart (2000).
         """
         reach = math.sqrt(2 - 2 * threshold)
-        width = BUCKET_WIDTH * reach
-        strangers = collision_probability(math.sqrt(2), width)
-        projections = max(math.ceil(math.log(STRANGERS_PER_BUCKET / max(rows, 1), strangers)), 1)
-        found = collision_probability(reach, width) ** projections
-        tables = math.ceil(math.log(0.9 * miss_probability, 1 - found))
-        surprise = -math.log(0.1 * miss_probability)
-        stretch = math.sqrt(SKETCH_BYTES + 2 * math.sqrt(SKETCH_BYTES * surprise) + 2 * surprise)
-        rounding = math.sqrt(SKETCH_BYTES)
-        return cls(tables, projections, width, seed, reach * stretch * SKETCH_STEPS + rounding)
+        width, surprise = BUCKET_WIDTH * reach, -math.log(0.1 * miss_probability)
+        cosines = sample @ sample.T
+        is_stranger = np.triu(cosines < threshold)
+        distances, kinds = np.unique_inverse(np.sqrt(2 - 2 * cosines[is_stranger]).astype("f2"))
+        collisions = np.array([collision_probability(far, width) for far in distances.tolist()])
+        rows_per_pair = rows / max(math.comb(len(sample), 2), 1)
+
+        def tables(projections: int) -> int:
+            found = collision_probability(reach, width) ** projections
+            return math.ceil(math.log(0.9 * miss_probability) / math.log1p(-found))
+
+        def met(projections: int) -> np.ndarray:
+            return rows_per_pair * (collisions**projections)[kinds]
+
+        def cost(projections: int) -> float:
+            return tables(projections) * (STRANGERS_PER_BUCKET + met(projections).sum())
+
+        projections = min(range(1, MOST_PROJECTIONS + 1), key=cost)
+        for length in SKETCH_LENGTHS:
+            stretch = math.sqrt(length + 2 * math.sqrt(length * surprise) + 2 * surprise)
+            sketch_reach = reach * stretch * SKETCH_STEPS + math.sqrt(length)
+            hashes = cls(tables(projections), projections, width, seed, length, sketch_reach)
+            sketches = hashes.sketches(sample).astype(np.float32)
+            is_fetched = hashes.are_close(sketches, sketches)[is_stranger]
+            if met(projections) @ is_fetched <= FETCHED_IN_VAIN or length >= 2 * sample.shape[1]:
+                break
+        return hashes
 
     def keys(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in every table. Keys differ between tables and dimensions."""
@@ -89,10 +123,21 @@ class StableHashes:
         return mixed.sum(axis=2) + random.integers(1 << 62, size=self.tables)
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
-        random = np.random.default_rng([self.seed, units.shape[1], SKETCH_BYTES])
-        projected = units @ random.standard_normal((units.shape[1], SKETCH_BYTES))
+        """Orthogonal directions measure distances more evenly than independent ones would."""
+        dimensions = units.shape[1]
+        random = np.random.default_rng([self.seed, dimensions, self.sketch_bytes])
+        frames = math.ceil(self.sketch_bytes / dimensions)
+        shape = (frames, dimensions, min(dimensions, self.sketch_bytes))
+        directions = np.hstack(np.linalg.qr(random.standard_normal(shape)).Q)
+        projected = units @ directions[:, : self.sketch_bytes] * math.sqrt(dimensions)
         return np.rint(projected * SKETCH_STEPS).clip(-127, 127).astype(np.int8)
 
+    def are_close(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For all pairs of sketches: whether their product reaches the sum of their hurdles."""
+        slack = self.sketch_reach**2 / 4
+        own, other = (np.square(side).sum(axis=1) / 2 - slack for side in (left, right))
+        return left @ right.T - other >= own[:, None]
+
 
 def collision_probability(distance: float, width: float) -> float:
     """The chance that one Gaussian projection puts two points into the same interval."""
@@ -110,9 +155,10 @@ def embedding_duplicate_groups(
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
-    Vectors are linked if their cosine, in double precision, reaches the ``threshold``. A pair just
-    at it is missed with ``miss_probability``, and closer ones far less often. A component is named
-    after its smallest id, and that vector is the one kept.
+    Vectors are linked if their cosine reaches the ``threshold``, so a pair exactly at it is linked.
+    The cosine is ``a.b / sqrt(a.a * b.b)`` of the original vectors, in double precision. A pair
+    just at the threshold is missed with ``miss_probability``, and closer ones far less often. A
+    component is named after its smallest id, and that vector is the one kept.
 
     Vectors that are null or zero, or hold a null or non-finite component, link with nothing, and
     nor do vectors of different lengths. Rows without an id are left out, and of the rows that share
@@ -123,7 +169,8 @@ def embedding_duplicate_groups(
     rows = keyed_vectors(embeddings, vec_id, vector)
     distinct = rows.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(distinct.where("vector IS NOT NULL"), "distinct-vectors")
-    hashes = StableHashes.tuned(distinct.count(), threshold, miss_probability, seed)
+    sample = _sample(distinct)
+    hashes = StableHashes.tuned(distinct.count(), threshold, miss_probability, seed, sample)
     findings = materialize(_find_links(distinct, hashes, threshold), "findings")
     labels = connected_components(findings.where("id != root").select("id", "root"))
     degrees = materialize(findings.groupBy("id").agg(F.sum("links").alias("links")), "degrees")
@@ -142,15 +189,17 @@ def embedding_duplicate_groups(
 
 def _find_links(distinct: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:
     """Rows that give an ``id`` some of its ``links``, and a ``root`` that it is connected with."""
+    hashed = materialize(_hashed(distinct, hashes), "hashed-vectors")
     vectors = distinct.selectExpr("*", "bigint(NULL) AS clique", "0L AS links")
-    crowded = _crowded_buckets(_in_tables(vectors, hashes))
+    members = _in_tables(hashed.selectExpr("*", "bigint(NULL) AS clique"))
+    crowded = _crowded_buckets(members)
     overfull = crowded.where(F.col("other_blocks") > TILED_BLOCKS).select("bucket", "pivot")
     if not overfull.isEmpty():
-        led = lookup(_in_tables(vectors, hashes), overfull, "bucket", hot=True)
-        cliques = _cliques(led, distinct, threshold)
+        cliques = _cliques(lookup(members, overfull, "bucket", hot=True), distinct, threshold)
         vectors = materialize(lookup(distinct, cliques, "id", "left"), "vectors-with-cliques")
-        crowded = _crowded_buckets(_in_tables(vectors, hashes))
-    dealt = deal_into_tiles(_blocked(_in_tables(vectors, hashes), crowded))
+        members = _in_tables(lookup(hashed, cliques, "id", "left"))
+        crowded = _crowded_buckets(members)
+    dealt = deal_into_tiles(_blocked(members, crowded))
     compared = vectors.selectExpr("id", "vector", "copies", "coalesce(clique, id) AS clique")
     found = _compare(_with_close_sketch(dealt, hashes).join(compared, "id"), hashes, threshold)
     return found.union(vectors.where("links > 0").select("id", "links", "clique"))
@@ -162,12 +211,18 @@ def _by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
     return (lengths == length for length in np.unique(lengths))
 
 
-def _in_tables(vectors: DataFrame, hashes: StableHashes) -> DataFrame:
-    """Every vector's clique and sketch once per table, with its bucket there."""
+def _sample(distinct: DataFrame) -> np.ndarray:
+    """Some unit vectors, drawn by a hash of their id, of the length that most of those have."""
+    drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(TUNING_ROWS).select("vector")
+    if not len(vectors := drawn.toArrow()["vector"].combine_chunks()):
+        return np.eye(1)
+    return unit_rows(as_matrix(vectors.filter(max(_by_length(vectors), key=np.sum))))
 
+
+def _hashed(vectors: DataFrame, hashes: StableHashes) -> DataFrame:
     def project(some):
         keys = np.empty((len(some), hashes.tables), np.int64)
-        sketches = np.empty((len(some), SKETCH_BYTES), np.int8)
+        sketches = np.empty((len(some), hashes.sketch_bytes), np.int8)
         for alike in _by_length(some):
             units = unit_rows(as_matrix(some.filter(alike)))
             keys[alike], sketches[alike] = hashes.keys(units), hashes.sketches(units)
@@ -175,7 +230,11 @@ def _in_tables(vectors: DataFrame, hashes: StableHashes) -> DataFrame:
         return key_lists, pa.array([sketch.tobytes() for sketch in sketches])
 
     fields = "keys array<bigint>, sketch binary"
-    hashed = with_computed(vectors, "vector", lambda: project, fields, ["id", "clique"])
+    return with_computed(vectors, "vector", lambda: project, fields, ["id"])
+
+
+def _in_tables(hashed: DataFrame) -> DataFrame:
+    """Every vector's clique and sketch once per table, with its bucket there."""
     return hashed.selectExpr("id", "clique", "sketch", "posexplode(keys) AS (table_no, bucket)")
 
 
@@ -245,11 +304,9 @@ def _with_close_sketch(dealt: DataFrame, hashes: StableHashes) -> DataFrame:
         for batch, sides in tiles(batches):
             packed = text_bytes(batch["sketch"])[0].view(np.int8)
             sketches = packed.reshape(len(batch), -1).astype(np.float32)
-            # Two sketches are close if their product is at least the sum of their hurdles.
-            hurdles = np.square(sketches).sum(axis=1) / 2 - hashes.sketch_reach**2 / 4
             is_listed = np.zeros(len(batch), bool)
             for low, high in sides:
-                is_close = sketches[low] @ sketches[high].T - hurdles[high] >= hurdles[low, None]
+                is_close = hashes.are_close(sketches[low], sketches[high])
                 if low == high:
                     np.fill_diagonal(is_close, False)
                 is_listed[low] |= is_close.any(axis=1)
@@ -267,9 +324,9 @@ def _compare(members: DataFrame, hashes: StableHashes, threshold: float) -> Data
             numbers = batch.select(["id", "copies", "clique", "table_no"])
             ids, copies, cliques, tables = map(np.asarray, numbers.columns)
             for low, high in sides:
-                units = unit_rows(as_matrix(batch["vector"][low.start : high.stop]))
+                matrix = as_matrix(batch["vector"][low.start : high.stop])
                 split = high.start - low.start
-                ends = _new_links(units, split, hashes, tables[low.start], threshold) + low.start
+                ends = _new_links(matrix, split, hashes, tables[low.start], threshold) + low.start
                 ends = ends[:, cliques[ends[0]] != cliques[ends[1]]]
                 if ends.size:
                     gained = np.bincount(ends.ravel(), copies[ends[::-1].ravel()]).astype(np.int64)
@@ -283,12 +340,17 @@ def _compare(members: DataFrame, hashes: StableHashes, threshold: float) -> Data
 
 
 def _new_links(
-    units: np.ndarray, split: int, hashes: StableHashes, table: int, threshold: float
+    matrix: np.ndarray, split: int, hashes: StableHashes, table: int, threshold: float
 ) -> np.ndarray:
     """The linked pairs of rows across ``split``, or all if it is 0, that no earlier table found."""
-    is_close = (units[:split] if split else units) @ units[split:].T >= threshold
-    ends = np.array(np.nonzero(is_close)) + [[0], [split]]
-    ends = ends[:, ends[0] < ends[1]]
+    units = unit_rows(matrix)
+    cosines = (units[:split] if split else units) @ units[split:].T
+    near = np.nonzero(cosines >= threshold - COSINE_MARGIN)
+    ends, is_linked = np.array(near) + [[0], [split]], cosines[near] >= threshold + COSINE_MARGIN
+    doubtful = np.flatnonzero(~is_linked)
+    for some in np.split(doubtful, range(BLOCK_ROWS, len(doubtful), BLOCK_ROWS)):
+        is_linked[some] = paired_cosines(*matrix[ends[:, some]]) >= threshold
+    ends = ends[:, is_linked & (ends[0] < ends[1])]
     if ends.size:
         for keys in hashes.keys(units).T[:table]:
             ends = ends[:, keys[ends[0]] != keys[ends[1]]]

@@ -47,4 +47,5 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def paired_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row. Unlike in a matrix product, equal pairs of rows get the same last digits."""
     left, right = rescaled(left), rescaled(right)
-    return (left * right).sum(axis=1) / (norms(left) * norms(right))
+    squares = (left * left).sum(axis=1) * (right * right).sum(axis=1)
+    return (left * right).sum(axis=1) / np.sqrt(squares)

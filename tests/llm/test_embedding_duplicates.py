@@ -11,6 +11,7 @@ from emberfit.llm.embedding_duplicates import (
     embedding_duplicate_groups,
 )
 from emberfit.llm.jobs_sql import COSINE_COMPONENTS
+from emberfit.llm.vectors import unit_rows
 from tests.helpers import assert_same_rows, query, write_input
 from tests.llm.helpers import by_id, components, cosines, embeddings, table, with_clashing_columns
 
@@ -41,6 +42,43 @@ def test_more_rows_get_finer_buckets_in_more_tables():
     assert few.projections < many.projections and few.tables < many.tables
 
 
+def leaning_vectors(rows: int, cosine: float) -> np.ndarray:
+    """Unrelated unit vectors that share a direction, so that their mean cosine is as given."""
+    noise = unit_rows(np.random.default_rng(2).normal(size=(rows, 64)))
+    return unit_rows(math.sqrt(cosine) / 8 + math.sqrt(1 - cosine) * noise)
+
+
+def test_vectors_with_a_common_direction_get_finer_buckets_and_longer_sketches():
+    centred, leaning = (
+        StableHashes.tuned(10**6, 0.95, 1e-4, 0, leaning_vectors(500, mean)) for mean in (0, 0.7)
+    )
+    assert leaning.projections > centred.projections and leaning.sketch_bytes > centred.sketch_bytes
+    others = leaning_vectors(1500, 0.7)[500:]
+    keys, sketches = leaning.keys(others), leaning.sketches(others).astype(np.float32)
+    assert 10**6 * (keys[:500] == keys[500:]).mean() < embedding_duplicates.BLOCK_ROWS
+    assert leaning.are_close(sketches[:500], sketches[500:]).mean() < 1e-4
+
+
+def test_planted_links_among_such_vectors_are_all_found(spark):
+    vectors = leaning_vectors(1200, 0.7)
+    sideways = unit_rows(vectors[:300] - vectors[300:600])
+    sideways = unit_rows(sideways - vectors[:300] * (sideways * vectors[:300]).sum(1)[:, None])
+    vectors = np.vstack([vectors, 0.951 * vectors[:300] + math.sqrt(1 - 0.951**2) * sideways])
+    groups = by_id(embedding_duplicate_groups(embeddings(spark, vectors.tolist())))
+    assert groups == all_pairs_groups(vectors) and sum(row[0] for row in groups.values()) == 600
+
+
+def test_a_cosine_of_exactly_the_threshold_is_a_link_and_one_just_below_is_not(spark):
+    # Both have the squared length 20, and their product is 19.
+    at, below = [[3, 2, 2, 1, 1, 1], [2, 3, 2, 1, 1, 1]], [[0] * 6, [-1e-12, 0, 0, 0, 0, 0]]
+    vectors = np.zeros((60, 2, 6 * 60))
+    for pair in range(60):
+        scales = [[pair + 1], [7 * pair + 3]]
+        vectors[pair, :, 6 * pair : 6 * pair + 6] = np.add(at, pair % 2 * np.array(below)) * scales
+    groups = by_id(embedding_duplicate_groups(embeddings(spark, np.vstack(vectors).tolist())))
+    assert [groups[key][0] for key in range(120)] == [1, 1, 0, 0] * 30
+
+
 def test_links_are_counted_once_across_tables_and_tiles(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 40)
     monkeypatch.setattr(embedding_duplicates, "STRANGERS_PER_BUCKET", 10)
