@@ -23,6 +23,7 @@ from emberfit.functions.sql import quoted
 from emberfit.llm.batches import with_computed
 from emberfit.llm.components import connected_components, with_component
 from emberfit.llm.corpus import keyed, lookup, one_row_per_id
+from emberfit.llm.membership import not_among
 from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.verification import ALL_BANDS, confirmed_links
 from emberfit.llm.words import hash_words, shingle_sets
@@ -72,7 +73,7 @@ def drop_near_duplicates(
     )
     groups = _groups(rows.select("id", "payload"), settings)
     dropped = materialize(groups.where("NOT kept").selectExpr("doc_id AS id"), "near-copies")
-    return lookup(rows, dropped, "id", "left_anti").select("row.*")
+    return not_among(rows, dropped).select("row.*")
 
 
 def _groups(texts: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -16,7 +16,7 @@ from xxhash import xxh3_128_digest
 
 from emberfit.llm.batches import map_batches, slices, text_bytes
 from emberfit.llm.components import LABELS_SCHEMA, star_forest
-from emberfit.llm.corpus import lookup
+from emberfit.llm.membership import maybe_among
 from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.pairing import TILE, deal_into_tiles, tiles
 from emberfit.llm.words import hash_words, shingle_sets
@@ -42,7 +42,7 @@ def confirmed_links(
     """
     survivors = materialize(_prune(blocked.join(sets, "id"), settings), "survivors")
     wanted = materialize(survivors.select("id").distinct(), "surviving-ids")
-    wanted_texts = lookup(texts, wanted, "id", "left_semi")
+    wanted_texts = maybe_among(texts, wanted)
     # The pivot of a huge group is held in every one of that group's cells.
     pivots = find_hot_keys(survivors, ["id"], row_id=["cell"])
     fetched = salted_join(survivors, wanted_texts, ["id"], pivots, "inner")
