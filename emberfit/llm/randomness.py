@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
@@ -25,9 +26,15 @@ ENCODINGS = {
 }
 ALPHABETS = {name: "".join(classes) for name, classes in ENCODINGS.items()}
 
+# A UUID's hex digits, in groups that leave out the dashes and the digits for version and variant.
+UUID = re.compile("(H{8})-(H{4})-H(H{3})-H(H{3})-(H{12})".replace("H", "[0-9a-fA-F]"))
+
 # The p-values at which a cut may be made. A token below the first is never reported.
 CUTS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3)
 
+# Of the names in program code that reach the first cut, up to this share also reaches the last.
+LUCKY_SHARE = 0.005
+
 
 class Verdict(NamedTuple):
     """``grade`` counts the cuts that a token's p-value reaches; lengths go by powers of two."""
@@ -49,9 +56,12 @@ def infer_encoding(token: str) -> str | None:
 
 
 def judge(token: str) -> Verdict | None:
-    if (encoding := infer_encoding(token)) is None:
+    if parts := UUID.fullmatch(token):
+        encoding, p_value = "uuid", battery_p_value("".join(parts.groups()).lower(), "hex_lower")
+    elif encoding := infer_encoding(token):
+        p_value = battery_p_value(token, encoding)
+    else:
         return None
-    p_value = battery_p_value(token, encoding)
     return Verdict(encoding, len(token).bit_length(), sum(p_value >= cut for cut in CUTS))
 
 
@@ -107,13 +117,19 @@ def lowest_trusted_grade(counts: np.ndarray, false_discovery_rate: float) -> int
 
     Random tokens have uniform p-values and others pile up near zero. So the tokens above the last
     cut tell how many are random (Storey, 2002), and whatever exceeds their share above a lower cut
-    is false. Short tokens give the tests little power, and get a stricter cut for it.
+    is false. Short tokens give the tests little power, and get a stricter cut for it. Where the
+    few that pass every cut may well be the luckiest of many doubtful ones, no grade is trusted.
     """
     reaching = np.cumsum(counts[::-1])[::-1][1:]
-    # A standard deviation is added, so that chance among few tokens does not hide secrets.
-    random_tokens = (reaching[-1] + 1 + math.sqrt(reaching[-1])) / (1 - CUTS[-1])
-    false = reaching - random_tokens * (1 - np.array(CUTS))
-    return int(np.argmax(false <= false_discovery_rate * reaching)) + 1
+    shares = (1 - np.array(CUTS)) / (1 - CUTS[-1])
+    passing = reaching[-1]
+    # A standard deviation is allowed for either way: chance among few tokens must neither hide the
+    # secrets of a clean class nor excuse the false ones of a doubtful class.
+    doubtful = reaching[0] - (passing + 1 + math.sqrt(passing)) * shares[0]
+    if doubtful <= false_discovery_rate * reaching[0]:
+        return 1
+    false = reaching - passing * shares + np.sqrt(passing * (shares - 1)) + LUCKY_SHARE * doubtful
+    return int(np.argmax([*(false <= false_discovery_rate * reaching), True])) + 1
 
 
 def _two_sided(deviation: float) -> float:

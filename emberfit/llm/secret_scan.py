@@ -82,7 +82,7 @@ def find_secrets(
     a path. Spans are ordered by start, then by kind in that order.
 
     A null or empty text has no spans, and a text of any length is searched whole. Every row gives
-    one row, repeated or not. The new column replaces one of the same name.
+    one row, repeated or not, and an empty table none. The new column replaces one of the same name.
     """
     cuts = calibrate(df, text, false_discovery_rate)
 
@@ -103,7 +103,8 @@ def redact_secrets(
     """The same rows and columns, with a placeholder for each value that ``find_secrets`` finds.
 
     Overlapping values share one. A column named as ``length`` gets the changed text's number of
-    characters. A row without secrets, one with a null text too, stays as it is.
+    characters. A row without secrets, one with a null text too, stays as it is, and so does an
+    empty table.
     """
     cuts = calibrate(df, text, false_discovery_rate)
 
