@@ -44,7 +44,7 @@ def encode_texts(
     truncated, padded or added, but a special token that a text spells out gets its own id.
 
     A null or empty text has no ids, and a text of any length is encoded whole. Every row gives one
-    row, repeated or not. The new columns replace any of the same name.
+    row, repeated or not, and an empty table none. The new columns replace any of the same name.
     """
     codec = _codec(read_tokenizer(tokenizer_path))
 
@@ -70,7 +70,7 @@ def decode_ids(
     """The ``keep`` columns, by default all, with the ``decoded`` text of each list of ids.
 
     Special tokens are spelt out. A null list gives an empty text, null and unknown ids give
-    nothing, and bytes that are no UTF-8 give U+FFFD.
+    nothing, and bytes that are no UTF-8 give U+FFFD. An empty table gives no rows.
     """
     codec = _codec(read_tokenizer(tokenizer_path))
 

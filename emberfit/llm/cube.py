@@ -43,7 +43,8 @@ def land(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generat
     """Decide the last units: come nearest the total size, and if possible the count too.
 
     Every whole unit by which a choice misses the count weighs as much as the smallest unit's size.
-    Of equally good choices one is drawn, in proportion to its probability.
+    Of equally good choices one is drawn, in proportion to its probability. These units thus give up
+    their own probabilities for the total: one too large for any good choice is never taken.
     """
     left = undecided(probabilities)
     choices = (np.arange(1 << len(left))[:, None] >> np.arange(len(left))) & 1

@@ -57,7 +57,7 @@ def score_quality(
     """The ``keep`` columns, by default all, with each text's ``score``: its chance of label 1.
 
     A null text scores as an empty one, and a text of any length is measured whole. Every row gives
-    one row, repeated or not. The new column replaces one of the same name.
+    one row, repeated or not, and an empty table none. The new column replaces one of the same name.
     """
 
     def score(texts):
@@ -69,7 +69,10 @@ def score_quality(
 def drop_low_quality(
     df: DataFrame, model: AdditiveModel, min_score: float, text: str = "text"
 ) -> DataFrame:
-    """The rows that score at least ``min_score``, with their columns as they are."""
+    """The rows that score at least ``min_score``, with their columns as they are.
+
+    Texts are scored as in ``score_quality``, and an empty table stays empty.
+    """
 
     def accepted(batch):
         return batch.filter(model.probabilities(text_features(batch[text])) >= min_score)

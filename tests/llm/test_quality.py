@@ -9,6 +9,7 @@ from emberfit.llm.additive_model import AdditiveSettings, fit_additive_model
 from emberfit.llm.quality import drop_low_quality, score_quality, train_quality_model
 from emberfit.llm.text_features import FEATURES, text_features
 from tests.helpers import read_input, write_input
+from tests.llm import plain_quality
 from tests.llm.helpers import by_id, documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id bigint, quality int"
@@ -27,6 +28,20 @@ def test_features_of_a_worked_example_and_of_no_text():
     assert not features[1:].any()
 
 
+def test_features_fit_and_scores_equal_plain_loops(spark, tiny_dir):
+    texts = [*read_input(tiny_dir, "documents")["text"].to_pylist()[:110], None, "", "é É\n\na a"]
+    features = list(map(plain_quality.features_of, texts))
+    np.testing.assert_allclose(text_features(pa.array(texts)), features, rtol=1e-12)
+
+    labels = [int((len(text) > 1500) != (key % 7 == 0)) for key, text in enumerate(texts[:70])]
+    settings = AdditiveSettings(8, cycles=3, interactions=2, interaction_cycles=2, min_leaf_rows=5)
+    corpus, stored_labels = documents(spark, texts), table(spark, enumerate(labels), LABELS)
+    model = train_quality_model(corpus, stored_labels, settings=settings)
+    score = plain_quality.fit(features[:70], labels, settings)
+    found = [row.score for row in score_quality(corpus, model).orderBy("doc_id").collect()]
+    np.testing.assert_allclose(found, list(map(score, features)), rtol=1e-9)
+
+
 def test_only_a_pairwise_table_can_learn_an_exclusive_or():
     features = np.random.default_rng(0).normal(size=(6000, 5))
     labels = ((features[:, 1] > 0) ^ (features[:, 3] > 0)).astype(float)
