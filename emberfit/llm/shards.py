@@ -90,7 +90,7 @@ def write_shards(
     ``units`` is whatever the format counts, such as tokens. A file is closed by the record that
     fills it, so none is empty and no record is split.
     """
-    uri = arrow_uri(full_uri(records.sparkSession, folder))
+    uri = _reachable_uri(records.sparkSession, folder)
 
     def write(batches):
         rows = (row for batch in slices(batches) for row in batch.to_pylist())
@@ -113,9 +113,9 @@ def map_files(
     read: Callable[[pa.NativeFile, dict], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Share out manifest ``entries`` over tasks, and ``read`` each entry's open file."""
+    """Give each shard of the manifest ``entries`` a task, and ``read`` each entry's open file."""
     spark = entries.sparkSession
-    uri = arrow_uri(full_uri(spark, folder))
+    uri = _reachable_uri(spark, folder)
 
     def read_files(batches):
         system, path = FileSystem.from_uri(uri)
@@ -125,8 +125,8 @@ def map_files(
                     raise ValueError(f"{entry['file']} does not have the size that was committed")
                 yield from read(file, entry)
 
-    tasks = min(max(read_manifest(spark, folder).count(), 1), MAX_SHARDS)
-    return entries.repartition(tasks, "file").mapInArrow(read_files, schema)
+    shards = read_manifest(spark, folder).selectExpr("coalesce(max(shard), 0) + 1").first()[0]
+    return entries.repartitionById(shards, F.expr("int(shard)")).mapInArrow(read_files, schema)
 
 
 def arrow_uri(uri: str) -> str:
@@ -134,6 +134,17 @@ def arrow_uri(uri: str) -> str:
     return re.sub("^s3[an]:", "s3:", uri)
 
 
+def _reachable_uri(spark: SparkSession, folder: str) -> str:
+    """The folder's address for the tasks. Trying it here saves failing after the shuffle."""
+    uri = arrow_uri(full_uri(spark, folder))
+    try:
+        FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException) as error:
+        advice = "name a shared mount, or a store for which pyarrow.fs is set up"
+        raise ValueError(f"Arrow cannot open {uri}: {advice}") from error
+    return uri
+
+
 def _manifest_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/manifest"
 

@@ -84,12 +84,15 @@ def write_warc(
     return write_shards(records, len(bounds) + 1, folder, WarcFormat, layout)
 
 
-def read_warc(spark: SparkSession, folder: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, with_html: bool = True) -> DataFrame:
     """The records that ``write_warc`` committed, with their digests checked.
 
-    A revisit has a null ``html`` and ``refers_to`` the page whose response holds it.
+    A revisit has a null ``html`` and ``refers_to`` the page whose response holds it. Without
+    ``with_html``, payloads are still read and checked, but do not leave the reading task.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS_SCHEMA))
+    stored = StructType.fromDDL(RECORDS_SCHEMA)
+    wanted = StructType([field for field in stored if with_html or field.name != "html"])
+    schema = to_arrow_schema(wanted)
 
     def read(file, entry):
         pages, size = [], 0
@@ -100,7 +103,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                 pages, size = [], 0
         yield pa.RecordBatch.from_pylist(pages, schema)
 
-    return map_files(read_manifest(spark, folder), folder, read, RECORDS_SCHEMA)
+    return map_files(read_manifest(spark, folder), folder, read, wanted.toDDL())
 
 
 def _revisits(digests: DataFrame) -> DataFrame:
