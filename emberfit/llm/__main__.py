@@ -14,6 +14,7 @@ JOBS = {
         jobs.store_token_ids,
         jobs.archive_pages,
         jobs.format_conversations,
+        jobs.digest_conversations,
         jobs.search_neighbours,
         jobs.group_similar_embeddings,
         jobs.report_periodic_runs,

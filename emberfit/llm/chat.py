@@ -21,7 +21,7 @@ from emberfit.sources.workspace import materialize
 
 FORMATTED_SCHEMA = (
     "conv_id bigint, section bigint, piece bigint, formatted string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>"
+    "loss_spans array<struct<start: bigint, end: bigint>>, is_whole boolean"
 )
 SUMMARY_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -46,7 +46,7 @@ def format_chats(
     Spans count code points, with exclusive ends. A conversation is one row unless it is too large
     for one: it is dealt over tasks in sections of ``section_turns`` turns, however they are
     numbered, and beyond ``piece_bytes`` it is cut between turns. Its rows, by ``section`` and
-    ``piece``, then add up to the same text.
+    ``piece``, then add up to the same text, and have ``is_whole`` false.
 
     Turns go by number, null last, and ties by role and text. Repeated rows are repeated turns. A
     null text or role is an empty one, and rows without a conversation id are left out. Other
@@ -59,12 +59,13 @@ def format_chats(
         _valid_text(text).alias("text"),
     ).where("conv_id IS NOT NULL")
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    before = Window.partitionBy("conv_id", "section").orderBy(*order)
-    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    in_section = Window.partitionBy("conv_id", "section").orderBy(*order)
+    before = in_section.rowsBetween(Window.unboundedPreceding, -1)
+    is_last = ~F.col("is_long") & F.lead("conv_id").over(in_section).isNull()
     bytes_before = F.sum(F.octet_length("role") + F.octet_length("text") + 16).over(before)
     placed = (
         _with_section(rows, section_turns)
-        .withColumn("bytes_before", F.coalesce(bytes_before, F.lit(0)))
+        .withColumns({"bytes_before": F.coalesce(bytes_before, F.lit(0)), "ends": is_last})
         .withColumn("piece", F.expr(f"bytes_before DIV {int(piece_bytes)}"))
         .sortWithinPartitions("conv_id", "section", *order)
     )
@@ -74,8 +75,9 @@ def format_chats(
         for batch, groups in whole_groups(batches, keys):
             begins = (np.asarray(batch["section"]) == 0) & (np.asarray(batch["bytes_before"]) == 0)
             assembled = assemble(batch["role"], batch["text"], begins, groups)
-            columns = [*batch.select(keys).take(groups[:-1]).columns, *assembled]
-            yield pa.record_batch(columns, [*keys, "formatted", "loss_spans"])
+            is_whole = begins[groups[:-1]] & np.asarray(batch["ends"])[groups[1:] - 1]
+            columns = [*batch.select(keys).take(groups[:-1]).columns, *assembled, is_whole]
+            yield pa.record_batch(columns, [*keys, "formatted", "loss_spans", "is_whole"])
 
     return map_batches(placed, format_pieces, FORMATTED_SCHEMA)
 
@@ -84,19 +86,38 @@ def summarize_chats(formatted: DataFrame) -> DataFrame:
     """Parse the output of ``format_chats`` back, into counts and digests per conversation.
 
     One digest covers role, newline, text and newline of every turn, and the other the unescaped
-    text under the loss mask. A digest is sequential, so a conversation's pieces pass through one
-    task, but only one of them is in memory at a time.
+    text under the loss mask. A whole conversation is digested where it lies. A digest is
+    sequential, so the pieces of any other are shuffled to one task, which holds one at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(SUMMARY_SCHEMA))
-
-    def summarize(batches):
-        pieces = (piece for batch in slices(batches) for piece in batch.to_pylist())
-        summaries = (_summary(*group) for group in groupby(pieces, itemgetter("conv_id")))
+    fields = StructType.fromDDL(SUMMARY_SCHEMA)
+    schema, row_type = to_arrow_schema(fields), pa.struct(to_arrow_schema(fields))
+
+    def summarize_whole(batches):
+        for batch in slices(batches):
+            rows = batch.to_pylist()
+            done = [_summary(row["conv_id"], [row]) if row["is_whole"] else None for row in rows]
+            pieces = pa.StructArray.from_arrays(batch.columns, batch.schema.names, mask=batch[-1])
+            yield pa.record_batch({"summary": pa.array(done, row_type), "piece": pieces})
+
+    def summarize_rest(batches):
+        rows = (row for batch in slices(batches) for row in batch.to_pylist())
+        groups = groupby(rows, itemgetter("conv_id", "summary"))
+        summaries = (
+            done or dict(zip(schema.names, _summary(conv_id, map(itemgetter("piece"), own))))
+            for (conv_id, done), own in groups
+        )
         for some in batched(summaries, 4096):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return map_batches(ordered, summarize, SUMMARY_SCHEMA)
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    pieces = formatted.select(*StructType.fromDDL(FORMATTED_SCHEMA).names)
+    either = StructType().add("summary", fields).add("piece", pieces.schema)
+    ordered = (
+        map_batches(pieces, summarize_whole, either)
+        .withColumn("conv_id", F.coalesce("summary.conv_id", "piece.conv_id"))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "piece.section", "piece.piece")
+    )
+    return map_batches(ordered, summarize_rest, SUMMARY_SCHEMA)
 
 
 def _valid_text(column: str) -> Column:
@@ -110,7 +131,7 @@ def _with_section(rows: DataFrame, section_turns: int) -> DataFrame:
     """
     long = rows.groupBy("conv_id").count().where(F.col("count") > section_turns)
     long = materialize(long.select("conv_id"), "long-conversations")
-    whole = rows.selectExpr("*", "0L AS section")
+    whole = rows.selectExpr("*", "0L AS section", "false AS is_long")
     if long.isEmpty():
         return whole
     leading = ["conv_id", F.asc_nulls_last("turn"), "role"]
@@ -119,7 +140,7 @@ def _with_section(rows: DataFrame, section_turns: int) -> DataFrame:
     ranked = with_rank(ranged.sortWithinPartitions(*leading, "text"), "long-turns")
     firsts = materialize(ranked.groupBy("conv_id").agg(F.min("rank").alias("first")), "first-turns")
     sectioned = lookup(ranked, firsts, "conv_id", hot=True).selectExpr(
-        *rows.columns, f"(rank - first) DIV {int(section_turns)} AS section"
+        *rows.columns, f"(rank - first) DIV {int(section_turns)} AS section", "true AS is_long"
     )
     return lookup(whole, long, "conv_id", "left_anti", hot=True).union(sectioned)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberfit.llm.additive_model import AdditiveModel
 from emberfit.llm.bpe import encode_texts
-from emberfit.llm.chat import format_chats
+from emberfit.llm.chat import format_chats, summarize_chats
 from emberfit.llm.clustering import ClusterSettings, cluster_embeddings
 from emberfit.llm.corpus import read_input
 from emberfit.llm.embedding_duplicates import embedding_duplicate_groups
@@ -68,7 +68,7 @@ def archive_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Write the pages as WARC files, and list the records that reading them back finds."""
     archive = output_folder(spark, output_dir, "warc")
     write_warc(read_input(spark, input_dir, "pages"), archive)
-    return read_warc(spark, archive).drop("html")
+    return read_warc(spark, archive, with_html=False)
 
 
 def store_token_ids(
@@ -128,6 +128,11 @@ def format_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
     return format_chats(read_input(spark, input_dir, "conversations"))
 
 
+def digest_conversations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Format the conversations, and list the turns and the loss text that parsing them finds."""
+    return summarize_chats(format_conversations(spark, input_dir))
+
+
 def report_periodic_runs(
     spark: SparkSession, input_dir: str, settings: RunSettings = RunSettings()
 ) -> DataFrame:

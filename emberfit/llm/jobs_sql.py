@@ -40,6 +40,21 @@ SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, compo
 FROM components
 """
 
+_TURN_ORDER = "ORDER BY turn NULLS LAST, role, text"
+TURN_AND_LOSS_DIGESTS = f"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' {_TURN_ORDER}) AS said,
+        string_agg(if(role = 'assistant', text, ''), '' {_TURN_ORDER}) AS loss
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(loss) AS loss_chars,
+    sha256(loss) AS loss_sha256
+FROM joined
+"""
+
 
 def _nearest_centroids(round_no: int) -> str:
     return f"""
