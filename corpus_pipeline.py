@@ -4,7 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 result is written as Parquet to the shared folder and read again, so a lost executor never costs
 more than part of one stage. All stages but the last return the columns that they were given.
 
-Every stage accepts an empty table, nulls in any column, and texts of any length.
+Every stage accepts an empty table, nulls in any column, and texts of any length. Extra columns pass
+through the first four unchanged, even under names that the operators use themselves, and the last
+leaves them out.
 """
 
 from __future__ import annotations
