@@ -62,7 +62,7 @@ def nearest_neighbours(
     columns are ignored, and an empty table gives an empty result.
     """
     rows, asked = (
-        keyed_vectors(df, vec_id, vector).dropna().withColumn("length", F.array_size("vector"))
+        keyed_vectors(df, vec_id, vector).withColumn("length", F.array_size("vector"))
         for df in (embeddings, queries)
     )
     lengths = rows.groupBy("length").count().join(asked.select("length").distinct(), "length")

@@ -7,6 +7,7 @@ tells its sequence and its place there. So the whole corpus is one packing probl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -85,10 +86,11 @@ def pack_pieces(
     gets nulls. The new columns replace any of the same name, and an empty table stays empty.
     """
     _require_capacity(capacity)
-    size = F.col(quoted(length))
-    rows = pieces.drop("sequence_id", "offset").select(
+    size, pieces = F.col(quoted(length)), pieces.drop("sequence_id", "offset")
+    hashable = [quoted(name) for name, kind in pieces.dtypes if not re.search("map<|variant", kind)]
+    rows = pieces.select(
         F.when(size.between(1, capacity), size).otherwise(0).cast("int").alias("length"),
-        F.xxhash64(F.lit(seed), F.struct("*")).alias("draw"),
+        F.xxhash64(F.lit(seed), *hashable).alias("draw"),
         # This tells exact copies apart, so that the sort can spread them over tasks as well.
         F.monotonically_increasing_id().alias("copy"),
         F.struct("*").alias("row"),
