@@ -120,14 +120,11 @@ class VersionedTable:
 
     def replace_with_local(self, rows: pa.Table, number: int | None = None) -> None:
         """Like ``replace``, but without a job, for a model or other rows that are at hand."""
+        self._write(partial(self._save_local, rows), FULL, number)
 
-        def save(folder: str) -> None:
-            content = pa.BufferOutputStream()
-            pq.write_table(rows, content, use_dictionary=False, write_statistics=False)
-            files.write_bytes(self.spark, f"{folder}/rows.parquet", content.getvalue().to_pybytes())
-            files.write_bytes(self.spark, f"{folder}/_SUCCESS", b"")
-
-        self._write(save, FULL, number)
+    def append_local(self, rows: pa.Table, number: int | None = None) -> None:
+        """Like ``append``, but without a job, for a table that has neither keys nor buckets."""
+        self._write(partial(self._save_local, rows), ADDED, number)
 
     def append(self, df: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return their stored copy."""
@@ -139,6 +136,12 @@ class VersionedTable:
             raise ValueError("an upsert needs a table with keys")
         return self._extend(df, CHANGED, number)
 
+    def _save_local(self, rows: pa.Table, folder: str) -> None:
+        content = pa.BufferOutputStream()
+        pq.write_table(rows, content, use_dictionary=False, write_statistics=False)
+        files.write_bytes(self.spark, f"{folder}/rows.parquet", content.getvalue().to_pybytes())
+        files.write_bytes(self.spark, f"{folder}/_SUCCESS", b"")
+
     def _extend(self, df: DataFrame, kind: str, number: int | None) -> DataFrame:
         self._schema = df.schema
         written = self._write(self._laid_out(df, 1), kind, number)
