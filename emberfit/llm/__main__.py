@@ -18,6 +18,7 @@ JOBS = {
         jobs.search_neighbours,
         jobs.group_similar_embeddings,
         jobs.report_periodic_runs,
+        jobs.remove_loops,
         jobs.plan_packing,
         jobs.pack_sequences,
         jobs.assign_clusters,

@@ -86,6 +86,29 @@ def cluster_embeddings(
     return Clustering(members, _described(members, centroids))
 
 
+def assign_to_clusters(
+    embeddings: DataFrame,
+    clusters: DataFrame,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+    settings: ClusterSettings = ClusterSettings(),
+) -> DataFrame:
+    """The ``members`` that further vectors would be of the stored ``clusters`` of an earlier run.
+
+    It takes one scan and moves no centroid. Pass the settings of that run: clusters that do not fit
+    their sizes are refused, as is a table without any. Odd rows and ties are treated as in
+    ``cluster_embeddings``.
+    """
+    first = clusters.select("cluster", "centroid").orderBy("cluster").limit(settings.clusters + 1)
+    stored = first.toArrow().to_pydict()
+    numbers, centroids = stored["cluster"], stored["centroid"]
+    if not numbers or numbers != list(range(min(len(numbers), settings.clusters))):
+        raise ValueError(f"expected 1 to {settings.clusters} clusters, numbered from 0")
+    if any(len(centroid or ()) != settings.dimensions for centroid in centroids):
+        raise ValueError(f"every centroid must have {settings.dimensions} components")
+    return _assigned(_packed(embeddings, vec_id, vector, settings), np.array(centroids, np.int64))
+
+
 def _packed(df: DataFrame, vec_id: str, vector: str, settings: ClusterSettings) -> DataFrame:
     def pack(vectors):
         with np.errstate(over="ignore"):

@@ -18,8 +18,8 @@ from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.mixing import Mixture, plan_mix
 from emberfit.llm.near_duplicates import near_duplicate_groups
 from emberfit.llm.neighbours import nearest_neighbours
-from emberfit.llm.packing import assemble_sequences, cut_documents, pack_pieces
-from emberfit.llm.periodic_runs import summarize_runs
+from emberfit.llm.packing import assemble_sequences, cut_documents, pack_pieces, shuffle_sequences
+from emberfit.llm.periodic_runs import collapse_periodic_runs, summarize_runs
 from emberfit.llm.quality import score_quality, train_quality_model
 from emberfit.llm.run_search import RunSettings
 from emberfit.llm.secret_scan import RULES, find_secrets
@@ -141,6 +141,15 @@ def report_periodic_runs(
     return summarize_runs(documents, settings=settings)
 
 
+def remove_loops(
+    spark: SparkSession, input_dir: str, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """The documents, with only the first period of every passage that repeats back to back."""
+    documents = spread(read_input(spark, input_dir, "documents"), "doc_id")
+    length = "n_chars" if "n_chars" in documents.columns else None
+    return collapse_periodic_runs(documents, settings=settings, length=length)
+
+
 def plan_packing(
     spark: SparkSession,
     input_dir: str,
@@ -157,10 +166,12 @@ def pack_sequences(
     input_dir: str,
     capacity: int = SEQUENCE_TOKENS,
     tokenizer_path: str | None = None,
+    seed: int = 0,
 ) -> DataFrame:
-    """The documents as training sequences, each with its ids and the pieces that they come from."""
+    """The documents as training sequences in random order, each with its ids and their pieces."""
     pieces = _pieces(spark, input_dir, capacity, tokenizer_path)
-    return assemble_sequences(pack_pieces(pieces, capacity), capacity)
+    placed = pack_pieces(pieces, capacity, seed=seed)
+    return assemble_sequences(shuffle_sequences(placed, seed), capacity)
 
 
 def assign_clusters(

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted
@@ -25,6 +25,9 @@ from emberfit.sources.workspace import materialize
 # A count per length is collected, and the plan has a few patterns per length.
 MAX_CAPACITY = 1 << 17
 
+# Each turn of the shuffle moves half of the sequences, so this mixes 2 ** 40 of them with ease.
+SHUFFLE_TURNS = 96
+
 
 def cut_documents(
     documents: DataFrame,
@@ -80,7 +83,7 @@ def pack_pieces(
 
     No sequence exceeds the ``capacity``, and its pieces lie side by side from offset 0. Which of
     several equally long pieces goes where depends on the rows and the ``seed``, not on their order
-    or partitioning. Neighbouring sequences are made of the same lengths, so shuffle them to train.
+    or partitioning. Neighbouring sequences are made of the same lengths; see ``shuffle_sequences``.
 
     A repeated row is packed each time. A row whose length is null or not between 1 and the capacity
     gets nulls. The new columns replace any of the same name, and an empty table stays empty.
@@ -113,6 +116,24 @@ def pack_pieces(
     return ranked.withColumn("place", place_of("rank")).select("row.*", "place.*")
 
 
+def shuffle_sequences(placed: DataFrame, seed: int = 0) -> DataFrame:
+    """Renumber the sequences of ``pack_pieces`` at random, so that a range of ids is a fair mix.
+
+    The ids still count from 0 without gaps, and no row moves. Every turn pairs each id with its
+    mirror image about a random point, and a hash decides whether the two swap (Hoang et al., 2012).
+    A null id stays null, the other columns stay as they are, and so does an empty table.
+    """
+    count = (placed.agg(F.max("sequence_id")).first()[0] or 0) + 1
+
+    def swap_or_not(number: Column, turn: Column) -> Column:
+        partner = F.pmod(F.xxhash64(F.lit(seed), turn) % count - number, count)
+        swaps = F.xxhash64(F.lit(seed), turn, F.greatest(number, partner)) < 0
+        return F.when(swaps, partner).otherwise(number)
+
+    turns = F.sequence(F.lit(1), F.lit(SHUFFLE_TURNS))
+    return placed.withColumn("sequence_id", F.reduce(turns, F.col("sequence_id"), swap_or_not))
+
+
 def assemble_sequences(placed: DataFrame, capacity: int) -> DataFrame:
     """Per sequence of packed ``cut_documents``: its ``ids``, and its ``pieces`` in order.
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted
 from emberfit.llm.batches import byte_strings, lists, ranges, text_bytes, with_computed
@@ -68,6 +69,31 @@ def find_periodic_runs(
     return with_computed(documents, text, lambda: find, FIELDS, keep)
 
 
+def collapse_periodic_runs(
+    documents: DataFrame,
+    text: str = "text",
+    settings: RunSettings = RunSettings(),
+    length: str | None = None,
+) -> DataFrame:
+    """The same rows and columns, with every text as ``find_periodic_runs`` collapses it.
+
+    A column named as ``length`` gets a changed text's number of characters. A row without runs, one
+    with a null text too, stays as it is, and so does an empty table. Repeated rows stay repeated,
+    and the other columns may have any names.
+    """
+    names = documents.columns
+    numbers = [f"_{place}" for place in range(len(names))]
+    source = numbers[names.index(text)]
+    marked = documents.toDF(*numbers).withColumn("has_text", F.col(source).isNotNull())
+    found = find_periodic_runs(marked, source, settings, marked.drop(source).columns)
+    changes = {source: F.when(F.col("has_text"), F.col("collapsed"))}
+    if length:
+        counted = found.schema[numbers[names.index(length)]]
+        characters = F.length("collapsed").cast(counted.dataType)
+        changes[counted.name] = F.coalesce(F.when(F.size("runs") > 0, characters), counted.name)
+    return found.withColumns(changes).select(*numbers).toDF(*names)
+
+
 def summarize_runs(
     documents: DataFrame,
     doc_id: str = "doc_id",

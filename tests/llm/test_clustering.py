@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from emberfit.llm import bit_planes, clustering, jobs
-from emberfit.llm.clustering import ClusterSettings, cluster_embeddings
+from emberfit.llm.clustering import ClusterSettings, assign_to_clusters, cluster_embeddings
 from emberfit.llm.jobs_sql import INTEGER_CLUSTERS
 from tests.helpers import as_tuples, assert_same_rows, query
 from tests.llm.helpers import die_once, embeddings, table, with_clashing_columns
@@ -115,3 +115,27 @@ def test_impossible_settings_are_refused(change):
 
 def test_the_job_equals_its_sql(spark, small_dir):
     assert_same_rows(jobs.assign_clusters(spark, small_dir), query(small_dir, INTEGER_CLUSTERS))
+
+
+def test_new_vectors_join_the_nearest_of_the_stored_clusters(spark, tmp_path):
+    old, new = np.random.default_rng(2).normal(size=(2, 40, 64))
+    result = cluster_embeddings(embeddings(spark, old.tolist()), settings=ClusterSettings(rounds=1))
+    result.clusters.write.parquet(str(tmp_path / "clusters"))
+    stored = spark.read.parquet(str(tmp_path / "clusters"))
+    centroids = np.array([row.centroid for row in sorted(stored.collect())])
+    vectors = np.vstack([old, new])
+    distances = ((np.floor(64 * vectors)[:, None] - centroids) ** 2).sum(axis=2)
+    rows = with_clashing_columns(embeddings(spark, [*vectors.tolist(), None, [1.0]]))
+    members = sorted(assign_to_clusters(rows, stored).collect())
+    assert members == list(zip(range(80), distances.argmin(axis=1), distances.min(axis=1)))
+    assert members[:40] == sorted(result.members.collect())
+    assert assign_to_clusters(embeddings(spark, []), stored).collect() == []
+
+
+@pytest.mark.parametrize(
+    "stored", [[], [(1, [0])], [(0, [0])] * 2, [(0, None)], [(0, [0, 0])], [*enumerate([[0]] * 3)]]
+)
+def test_stored_clusters_that_do_not_fit_the_settings_are_refused(spark, stored):
+    clusters = table(spark, stored, "cluster int, centroid array<bigint>")
+    with pytest.raises(ValueError):
+        assign_to_clusters(embeddings(spark, []), clusters, settings=ClusterSettings(2, 1, 1))
