@@ -2,6 +2,9 @@
 
 Where ``weight`` names a column, a row stands for that many equal rows. That lets a job count its
 repeats first and take statistics of the much smaller table of counts.
+
+With ``over``, a mean or deviation is a window over those keys, for groups known to be small. Given
+an ``order`` as well, its rows are always added in that order, and so always give the same bits.
 """
 
 from __future__ import annotations
@@ -26,14 +29,22 @@ def _weighted_count(column: str, weight: str) -> str:
     return f"sum(if({_present(column)} IS NULL, 0, {quoted(weight)}))"
 
 
+def _window(over: Sequence[str], order: Sequence[str]) -> str:
+    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    ordering = f" ORDER BY {listed(order)} {frame}" if order else ""
+    return f" OVER (PARTITION BY {listed(over)}{ordering})" if over else ""
+
+
 def group_count(column: str, weight: str | None = None) -> Column:
     """The number of values that are not missing."""
     return F.expr(_weighted_count(column, weight) if weight else f"count({_present(column)})")
 
 
-def group_mean(column: str, weight: str | None = None, over: Sequence[str] = ()) -> Column:
-    """The mean, null without values. With ``over`` it is a window, for groups known to be small."""
-    window = f" OVER (PARTITION BY {listed(over)})" if over else ""
+def group_mean(
+    column: str, weight: str | None = None, over: Sequence[str] = (), order: Sequence[str] = ()
+) -> Column:
+    """The mean, null without values."""
+    window = _window(over, order)
     if weight is None:
         return F.expr(f"avg({_present(column)}){window}")
     total = f"sum({quoted(weight)} * {_present(column)}){window}"
@@ -55,11 +66,13 @@ def group_std(column: str) -> Column:
     return F.expr(f"stddev_samp({_present(column)})")
 
 
-def weighted_std(column: str, weight: str, mean: str) -> Column:
+def weighted_std(
+    column: str, weight: str, mean: str, over: Sequence[str] = (), order: Sequence[str] = ()
+) -> Column:
     """The sample standard deviation of weighted rows that carry their group's ``mean``.
 
     Squaring offsets from the mean, not raw values, keeps a tight group far from zero accurate.
     """
-    offset = f"({_present(column)} - {quoted(mean)})"
-    squares = f"sum({quoted(weight)} * {offset} * {offset})"
-    return F.expr(f"sqrt(try_divide({squares}, {_weighted_count(column, weight)} - 1))")
+    offset, window = f"({_present(column)} - {quoted(mean)})", _window(over, order)
+    squares = f"sum({quoted(weight)} * {offset} * {offset}){window}"
+    return F.expr(f"sqrt(try_divide({squares}, {_weighted_count(column, weight)}{window} - 1))")

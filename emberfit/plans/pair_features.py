@@ -142,23 +142,22 @@ def count_atom_uses(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def describe_molecules(uses: DataFrame, atoms: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per molecule: ``pair_rows``, both ends' statistics and its used atoms' positions.
 
-    The window is bounded: it holds one row per atom index, and a pair's index is a smallint.
+    The window is bounded: it holds one row per atom index, and a pair's index is a smallint. It
+    adds the atoms in index order, so that a rerun gives the same bits and finds its saved trees.
     """
-    keys = [*within, MOLECULE]
-    statistics = {}
+    keys, order = [*within, MOLECULE], ["atom_index"]
+    means, deviations, statistics = {}, {}, {}
     for end, axis in product(ENDS, AXES):
-        weight = f"uses_{end}"
+        weight, mean, deviation = f"uses_{end}", f"c_{axis}_{end}", f"std_{axis}_{end}"
+        means[mean] = aggregates.group_mean(axis, weight, keys, order)
+        deviations[deviation] = aggregates.weighted_std(axis, weight, mean, keys, order)
         statistics |= {
-            f"c_{axis}_{end}": aggregates.group_mean(axis, weight),
+            mean: F.max(mean),
             f"min_{axis}_{end}": aggregates.group_min(axis, weight),
             f"max_{axis}_{end}": aggregates.group_max(axis, weight),
             f"count_{axis}_{end}": aggregates.group_count(axis, weight),
-            f"std_{axis}_{end}": aggregates.weighted_std(axis, weight, f"mean_{axis}_{end}"),
+            deviation: F.max(deviation),
         }
-    means = {
-        f"mean_{axis}_{end}": aggregates.group_mean(axis, f"uses_{end}", over=keys)
-        for end, axis in product(ENDS, AXES)
-    }
     distances = {
         f"distance_{end}": geometry.centroid_sq_norm(*(f"c_{axis}_{end}" for axis in AXES))
         for end in ENDS
@@ -166,6 +165,7 @@ def describe_molecules(uses: DataFrame, atoms: DataFrame, within: Sequence[str]
     return (
         uses.join(atoms, ATOM_KEY, "left")
         .withColumns(means)
+        .withColumns(deviations)
         .groupBy(*keys)
         .agg(
             F.expr("sum(uses_0) AS pair_rows"),
