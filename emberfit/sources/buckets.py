@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted, seeded_hash
@@ -19,8 +20,21 @@ FOLDER_COLUMN = "bucket_no"
 # out. A dictionary would have to be read whole for any one page.
 PAGE_OPTIONS = {"parquet.page.row.count.limit": 1000, "parquet.enable.dictionary": False}
 
-# Up to so many values are collected and written into a filter. More are joined to their buckets.
-MAX_LISTED_VALUES = 400
+# Values are collected and written into filters. Planning one takes as long as scanning some 100 MB,
+# so a table gets one for every so many of its bytes. More values are joined to their buckets.
+VALUES_PER_FILTER = 400
+BYTES_PER_FILTER = 256 << 20
+MAX_LISTED_VALUES = 20_000
+
+
+class Probe(NamedTuple):
+    """One scan of a table: for each number of buckets those to open, and a filter for their rows.
+
+    Without either, it is a scan of everything.
+    """
+
+    buckets: Mapping[int, Collection[int]] | None = None
+    condition: Column | None = None
 
 
 class Buckets(NamedTuple):
@@ -47,26 +61,36 @@ class Buckets(NamedTuple):
         ordered = hashed.sortWithinPartitions(*folders, HASH_COLUMN)
         return ordered.write.partitionBy(*folders).options(**PAGE_OPTIONS)
 
-    def folders_of(self, rows: DataFrame, counts: Collection[int]) -> dict[int, list[str]]:
-        """For each number of buckets, the folders in which the values of ``rows`` belong."""
-        touched = (f"collect_set('{FOLDER_COLUMN}=' || {self._number(count)})" for count in counts)
-        return dict(zip(counts, rows.selectExpr(*touched).first())) if counts else {}
-
-    def condition_for(self, rows: DataFrame) -> Column | None:
-        """A filter for the non-null values of ``rows``, unless they are too many to list.
+    def probes_for(self, rows: DataFrame, counts: Collection[int]) -> list[Probe]:
+        """The scans that find the non-null values of ``rows`` in files of ``counts`` buckets.
 
-        It names every hash by itself, since Parquet checks a page only against the ends of a list.
+        Each filter takes a run of neighbouring hashes, and so opens only a few buckets. Values that
+        are too many to list get a single probe without a filter.
         """
-        distinct = rows.selectExpr(f"{quoted(self.column)} AS value", f"{self._hash} AS hash")
-        listed = distinct.dropna().distinct().take(MAX_LISTED_VALUES + 1)
-        if len(listed) > MAX_LISTED_VALUES:
-            return None
+        filters = math.ceil(max(counts, default=1) / self.count_for(BYTES_PER_FILTER))
+        limit = min(filters * VALUES_PER_FILTER, MAX_LISTED_VALUES)
+        hashed = rows.selectExpr(f"{self._hash} AS hash", f"{quoted(self.column)} AS value")
+        if len(listed := hashed.dropna().distinct().take(limit + 1)) <= limit:
+            runs = list(batched(sorted(listed), VALUES_PER_FILTER)) or [()]
+            return [self._probe(run, counts) for run in runs]
+        touched = (f"collect_set({self._number(count)})" for count in counts)
+        return [Probe(dict(zip(counts, rows.selectExpr(*touched).first())) if counts else None)]
+
+    def _probe(self, listed: Sequence[Row], counts: Collection[int]) -> Probe:
+        """It names every hash by itself, as Parquet checks a page only against a list's ends."""
         has_hash = " OR ".join(f"{HASH_COLUMN} = {row.hash}L" for row in listed) or "false"
-        return F.col(quoted(self.column)).isin([row.value for row in listed]) & F.expr(has_hash)
+        has_value = F.col(quoted(self.column)).isin([row.value for row in listed])
+        buckets = {count: {row.hash // _hashes_in(count) for row in listed} for count in counts}
+        return Probe(buckets, has_value & F.expr(has_hash))
 
     @property
     def _hash(self) -> str:
         return f"shiftrightunsigned({seeded_hash('bucket', 0, self.column)}, 1)"
 
     def _number(self, count: int) -> str:
-        return f"int({self._hash} DIV {(1 << 63) // count + 1})"
+        return f"int({self._hash} DIV {_hashes_in(count)})"
+
+
+def _hashes_in(count: int) -> int:
+    """How many consecutive hashes make one of ``count`` buckets."""
+    return (1 << 63) // count + 1

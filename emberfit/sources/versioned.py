@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emberfit.functions.sql import listed, quoted
+from emberfit.functions.sql import listed
+from emberfit.operators.columns import union_all
 from emberfit.operators.joins import rows_matching
 from emberfit.sources import files
-from emberfit.sources.buckets import HASH_COLUMN, Buckets
+from emberfit.sources.buckets import FOLDER_COLUMN, HASH_COLUMN, Buckets, Probe
 
 # The kinds of version. In name order, a merged one follows the write of its number that it took in.
 ADDED = "added"
@@ -35,6 +36,9 @@ GROWTH_BEFORE_MERGE = 2.5
 # A fresh write has a file per task. From this share of a bucket on, it is put into buckets at once.
 UNSORTED_SHARE = 1 / 16
 
+_WHOLE = (Probe(),)
+_VERSION_NUMBER = r"bigint(regexp_extract(_metadata.file_path, r'.*/(\d{12})-[^/]+/')) AS _version"
+
 
 class Version(NamedTuple):
     """A finished write. It stands in for the writes from number ``since`` to its own."""
@@ -100,14 +104,14 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows. A table that was never written is empty if its schema is known."""
-        return self._merge(self.versions(before), self._scan)
+        return self._merge(self.versions(before))
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The table's rows that agree with any of ``rows`` in the column of its buckets."""
-        versions, condition = self.versions(before), self._buckets.condition_for(rows)
-        folders = self._buckets.folders_of(rows, {version.buckets for version in versions} - {1})
-        found = self._merge(versions, partial(self._scan, folders=folders, condition=condition))
-        if condition is None:
+        versions = self.versions(before)
+        probes = self._buckets.probes_for(rows, {version.buckets for version in versions} - {1})
+        found = self._merge(versions, probes)
+        if probes[0].condition is None:
             return rows_matching(found, rows, self._buckets.column, self.keys)
         return found
 
@@ -156,7 +160,7 @@ class VersionedTable:
     def _compact(self, due: Sequence[Version]) -> None:
         size = sum(self._bytes_in(version.path) for version in due)
         count = self._buckets.count_for(size) if self._buckets else 1
-        merged = self._merge(due, self._scan)
+        merged = self._merge(due)
         if count == 1:
             merged = merged.repartition(1) if self._buckets else merged.hint("rebalance")
         details = f"_{min(due[0].number, due[0].since)}_{count}"
@@ -186,48 +190,49 @@ class VersionedTable:
                 unseen.append(version)
         self._writes |= {version[:2]: version for version in reversed(unseen)}
 
-    def _merge(self, versions: Sequence[Version], scan: Callable[..., DataFrame]) -> DataFrame:
+    def _merge(self, versions: Sequence[Version], probes: Sequence[Probe] = _WHOLE) -> DataFrame:
         oldest, later = versions[:1], versions[1:]
         if all(version.kind == ADDED for version in later):
-            return scan(versions)
+            return self._scan(versions, probes)
         if not self.keys:
             raise ValueError(f"{self.path} has upserted rows, so reading it needs its keys")
         # The oldest version is the large one. It is only filtered, never ranked.
-        changes = scan(later)
-        unchanged = scan(oldest).join(changes, self.keys, "left_anti")
-        has_repeats = len(later) > 1 and changes.inputFiles()
-        return (self._newest_per_key(changes) if has_repeats else changes).unionByName(unchanged)
+        changes = self._scan(later, probes, _VERSION_NUMBER)
+        unchanged = self._scan(oldest, probes).join(changes, self.keys, "left_anti")
+        if len(later) > 1 and changes.inputFiles():
+            rank = f"row_number() OVER (PARTITION BY {listed(self.keys)} ORDER BY _version DESC)"
+            changes = changes.selectExpr("*", f"{rank} AS _rank").where("_rank = 1")
+        return changes.drop("_version", "_rank").unionByName(unchanged)
 
     def _scan(
-        self,
-        versions: Sequence[Version],
-        folders: dict[int, list[str]] | None = None,
-        condition: Column | None = None,
+        self, versions: Sequence[Version], probes: Sequence[Probe] = _WHOLE, *extras: str
     ) -> DataFrame:
-        """The rows of the versions. Of those in buckets, optionally only the named ``folders``."""
-        paths = []
-        for version in versions:
-            if folders and version.buckets > 1:
-                named = (f"{version.path}/{folder}" for folder in folders[version.buckets])
-                paths += filter(partial(files.exists, self.spark), named)
-            else:
-                paths.append(version.path)
-        if not paths and self._schema is None:
-            raise FileNotFoundError(f"no finished version in {self.path}")
-        if not paths:
+        """The rows that the probes find in the versions, followed by any further expressions."""
+        located = ((self._paths(versions, probe), probe.condition) for probe in probes)
+        if not (due := [(paths, condition) for paths, condition in located if paths]):
+            if self._schema is None:
+                raise FileNotFoundError(f"no finished version in {self.path}")
             return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.option("recursiveFileLookup", any(v.buckets > 1 for v in versions))
         if self._schema is not None:
             hashes = [StructField(HASH_COLUMN, LongType())] if self._buckets else []
             reader = reader.schema(StructType([*self._schema, *hashes]))
-        rows = reader.parquet(*paths)
-        return (rows if condition is None else rows.where(condition)).drop(HASH_COLUMN)
-
-    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
-        number = r"bigint(regexp_extract(_metadata.file_path, r'.*/(\d{12})-[^/]+/'))"
-        rank = f"row_number() OVER (PARTITION BY {listed(self.keys)} ORDER BY {number} DESC)"
-        ranked = changes.selectExpr(*map(quoted, changes.columns), f"{rank} AS _rank")
-        return ranked.where("_rank = 1").drop("_rank")
+        scans = []
+        for paths, condition in due:
+            rows = reader.parquet(*paths).selectExpr("*", *extras)
+            scans.append(rows if condition is None else rows.where(condition))
+        return union_all(scans).drop(HASH_COLUMN)
+
+    def _paths(self, versions: Sequence[Version], probe: Probe) -> list[str]:
+        paths = []
+        for version in versions:
+            if probe.buckets and version.buckets > 1:
+                numbers = sorted(probe.buckets[version.buckets])
+                named = (f"{version.path}/{FOLDER_COLUMN}={number}" for number in numbers)
+                paths += filter(partial(files.exists, self.spark), named)
+            else:
+                paths.append(version.path)
+        return paths
 
 
 def first_to_merge(sizes: Sequence[int]) -> int:

@@ -71,10 +71,10 @@ def executed_plan(df: DataFrame) -> str:
 
 
 def scanned(df: DataFrame, metric: str) -> int:
-    """A metric of the file scan of a query that has nothing but that, filters and projections."""
+    """A metric of the file scans of a query that has nothing but those, filters and projections."""
     df.collect()
-    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply(metric).value()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(no).metrics().apply(metric).value() for no in range(scans.size()))
 
 
 def _in_order(result: DataFrame | pa.Table) -> pa.Table:

@@ -5,7 +5,7 @@ import pytest
 from emberfit.sources import buckets, versioned
 from emberfit.sources.buckets import Buckets
 from emberfit.sources.versioned import VersionedTable, read_output, write_output
-from tests.helpers import as_tuples, assert_same_rows, scanned
+from tests.helpers import as_tuples, assert_same_rows, executed_plan, scanned
 
 
 @pytest.fixture
@@ -120,6 +120,35 @@ def test_a_hundred_molecules_cost_about_the_same_in_a_table_ten_times_larger(spa
     assert scanned(table.matching(atoms(spark, 7, 8)), "numFiles") == 1
 
 
+def test_more_molecules_than_fit_one_filter_still_read_only_their_pages(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(buckets, "VALUES_PER_FILTER", 10)
+    monkeypatch.setattr(buckets, "BYTES_PER_FILTER", 1 << 19)
+    table = atom_table(spark, tmp_path, 1 << 20)
+    table.append(atoms(spark, 0, 10_000))
+    count = table.versions()[0].buckets
+    for molecules in (11, 35):
+        found = table.matching(atoms(spark, 0, molecules))
+        assert_same_rows(found, atoms(spark, 0, molecules))
+        assert scanned(found, "numOutputRows") <= 1100 * molecules
+        assert scanned(found, "numFiles") < count + molecules / 10
+    dense = table.matching(atoms(spark, 0, 10 * count + 1))
+    assert "Join" in executed_plan(dense)
+    assert_same_rows(dense, atoms(spark, 0, 10 * count + 1))
+
+
+def test_several_filters_find_the_newest_row_of_every_key_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "VALUES_PER_FILTER", 3)
+    monkeypatch.setattr(buckets, "BYTES_PER_FILTER", 10_000)
+    table = atom_table(spark, tmp_path, 20_000)
+    for seed, last in enumerate((300, 6, 3)):
+        table.upsert(atoms(spark, 0, last, seed))
+    assert len(table.versions()) == 3 < table.versions()[0].buckets
+    expected = atoms(spark, 0, 3, 2).union(atoms(spark, 3, 6, 1)).union(atoms(spark, 6, 9))
+    assert_same_rows(table.matching(atoms(spark, -2, 9)), expected)
+
+
 @pytest.mark.parametrize("listed", [400, 0], ids=["filtered", "joined"])
 def test_awkward_values_match_exactly_and_null_does_not(spark, tmp_path, monkeypatch, listed):
     monkeypatch.setattr(buckets, "MAX_LISTED_VALUES", listed)
