@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from emberfit.models.tree_tables import TreeScorer, predict_by_group
 from emberfit.models.trees import BoostingSettings
 from emberfit.sources.workspace import shared_folder
 from tests import brute_force
-from tests.helpers import assert_same_rows, executed_plan
+from tests.helpers import assert_same_rows, executed_plan, scanned
 
 FEATURES = ["a", "b", "c", "absent"]
 SETTINGS = BoostingSettings(rounds=16, max_depth=3, min_leaf_rows=30, feature_share=1.0)
@@ -130,6 +130,26 @@ def test_trees_do_not_depend_on_tasks_blocks_or_cohorts(table, monkeypatch):
     assert_same_rows(apart, together, tolerance=1e-5)
 
 
+def test_many_cohorts_together_read_the_rows_less_than_twice(spark):
+    rows = spark.range(6000).selectExpr("if(id < 2000, 'hot', string(id % 100)) AS model_key")
+    keys, rows_read = [], 0
+    for cohort, source in boosting._cohorts(rows, rows.groupBy("model_key").count(), 12):
+        found = Counter(row.model_key for row in source.collect())
+        assert all(found[group.model_key] == group["count"] for group in cohort)
+        keys += [group.model_key for group in cohort]
+        rows_read += scanned(source, "numOutputRows")
+    assert len(keys) == len(set(keys)) == 101 and 6000 <= rows_read < 2 * 6000
+
+
+def test_shelving_the_rows_changes_no_tree(table, monkeypatch):
+    trials = [replace(SETTINGS, rounds=1, max_depth=1)]
+    together = train_by_group(table, "kind", FEATURES, "y", "id", trials).toArrow()
+    monkeypatch.setattr(boosting, "MAX_COHORT_MODELS", 1)
+    monkeypatch.setattr(boosting, "MAX_SCANNING_COHORTS", 1)
+    shelved = train_by_group(table, "kind", FEATURES, "y", "id", trials)
+    assert_same_rows(shelved, together, tolerance=1e-5)
+
+
 def test_retried_tasks_change_no_tree(table, models, fail_first_attempts):
     fail_first_attempts()
     assert_same_rows(train_by_group(table, "kind", FEATURES, "y", "id", [SETTINGS]), models)
