@@ -147,12 +147,13 @@ def resume_network_training(
     """Train the stored network synchronously in two runs, and report the whole learning curve.
 
     The second run knows the first only through ``checkpoints``. So does a later call with the same
-    ``output_dir``, which continues wherever training stopped.
+    ``output_dir``, which continues wherever training stopped, or starts afresh if the candidates or
+    the stored weights have changed.
     """
-    folder = output_folder(spark, output_dir, "pulsar-checkpoints")
-    checkpoints = model_table(spark, f"{folder}/checkpoints")
+    folder = f"{output_folder(spark, output_dir, 'pulsar-checkpoints')}/checkpoints"
     network, rate = stored_pulsar_mlp(spark, input_dir), PULSAR_TRAINING.learning_rate
     with _judged_shards(spark, input_dir) as shards:
+        checkpoints = training.full_batch_checkpoints(shards, network, rate, folder)
         if not checkpoints.exists():
             training.train_full_batch(shards, network, min(stop_after, steps), rate, checkpoints)
         _, curve = training.train_full_batch(shards, network, steps, rate, checkpoints)

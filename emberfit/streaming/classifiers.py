@@ -120,7 +120,8 @@ def stream_train_digits(
     """Train the dense network on each arriving image once, then classify all labelled images.
 
     About a fifth of them is held out. Version n + 1 of ``model`` holds weights and optimizer state
-    after batch n, so a replayed batch starts from the same state as its first attempt did.
+    after batch n, so a replayed batch starts from the same state as its first attempt did. A long
+    batch, such as a backlog, is also saved midway in ``checkpoints`` and goes on from there.
     """
     folder = output_folder(spark, output_dir, "streamed-training")
     model = model_table(spark, f"{folder}/model")
@@ -133,7 +134,8 @@ def stream_train_digits(
         if not model.has_version(batch_no + 1):
             state, _ = TrainingState.load(model, before=batch_no + 1)
             with random_image_shards(batch, batch.count(), settings) as shards:
-                learn_once(shards, state, settings).save(model, batch_no + 1, **shards.description)
+                state = learn_once(shards, state, settings, f"{folder}/checkpoints/{batch_no}")
+                state.save(model, batch_no + 1, **shards.description)
 
     stream = _labelled_stream(spark, input_dir, files_per_batch).withColumn("split", split)
     for_each_batch(filter_equals(stream, "split", "train"), folder, learn)
