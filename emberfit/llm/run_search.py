@@ -9,6 +9,9 @@ Occurrences at most half a block apart form an arithmetic progression, which is
 Two periods of a run with a longer period cannot lie within the block's own progression, so the run
 carries one end of that progression onto the same end of a later one. A window thus gives a few
 candidate periods however many occurrences it holds, and each is extended by exact comparison.
+
+The exception is a run of hardly more than two periods, one on each side of the place where two
+progressions touch. If such runs are wanted, every occurrence of the later one is a candidate.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ class RunSettings:
     min_repeats: int = 3
 
     def __post_init__(self):
-        if self.min_repeats < 3:
-            raise ValueError("the search is exact only for runs of at least three periods")
+        if self.min_repeats < 2:
+            raise ValueError("a run has at least two periods")
 
     @property
     def first_level(self) -> int:
@@ -62,7 +65,7 @@ def search_runs(words: Ragged, settings: RunSettings) -> Runs:
     matcher = _BlockMatcher(closed, settings.first_level)
     found = [np.empty((3, 0), np.int64)]
     for level in range(settings.first_level, matcher.levels):
-        for blocks, periods in matcher.candidates(level, settings.window(1 << level)):
+        for blocks, periods in matcher.candidates(level, settings):
             start, end = matcher.stretch(blocks, periods)
             is_run = end - start >= np.maximum(settings.min_words, settings.min_repeats * periods)
             found.append(_distinct(np.stack([start, end, periods])[:, is_run]))
@@ -85,10 +88,12 @@ class _BlockMatcher:
             self._in_row = ranges(np.zeros_like(rows.sizes), rows.sizes)[self._sorted]
             self._tree = WaveletTree(self._in_row)
 
-    def candidates(self, level: int, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks, each with a shift of at most ``window`` that may be the period of a run on it."""
+    def candidates(
+        self, level: int, settings: RunSettings
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks, each with a shift within its window that may be the period of a run on it."""
         size, names = 1 << level, self._suffixes.names[level][self._sorted]
-        places = np.flatnonzero(self._in_row % size == 0)
+        places, window = np.flatnonzero(self._in_row % size == 0), settings.window(size)
         spans = np.stack([names.searchsorted(names[places], side) for side in ("left", "right")])
         blocks = last = self._sorted[places]
         row_starts = blocks - self._in_row[places]
@@ -104,7 +109,13 @@ class _BlockMatcher:
             own, met = self.stretch(blocks[dense], steps), self.stretch(last[dense], steps)
             for shifts in np.where(met == own, steps, met - own):
                 yield blocks[dense][shifts <= window], shifts[shifts <= window]
-            last[dense] += (met[1] - size - last[dense]) // steps * steps
+            further = (met[1] - size - last[dense]) // steps
+            if settings.min_repeats == 2:
+                nearest, touches = (last - blocks)[dense], (own[0] < met[0]) & (met[0] <= own[1])
+                counts = touches * (1 + np.minimum(further, (window - nearest) // steps))
+                shifts = nearest.repeat(counts) + ranges(0 * counts, counts) * steps.repeat(counts)
+                yield blocks[dense].repeat(counts), shifts
+            last[dense] += further * steps
 
     def stretch(self, positions: np.ndarray, periods: np.ndarray) -> np.ndarray:
         """The starts and the ends of the longest stretches that keep a period from a position."""
