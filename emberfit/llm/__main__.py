@@ -21,6 +21,7 @@ JOBS = {
         jobs.remove_loops,
         jobs.plan_packing,
         jobs.pack_sequences,
+        jobs.pack_model_inputs,
         jobs.assign_clusters,
     )
 }

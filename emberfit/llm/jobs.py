@@ -18,7 +18,13 @@ from emberfit.llm.minhash import MinHashSettings
 from emberfit.llm.mixing import Mixture, plan_mix
 from emberfit.llm.near_duplicates import near_duplicate_groups
 from emberfit.llm.neighbours import nearest_neighbours
-from emberfit.llm.packing import assemble_sequences, cut_documents, pack_pieces, shuffle_sequences
+from emberfit.llm.packing import (
+    assemble_sequences,
+    cut_documents,
+    pack_pieces,
+    pad_sequences,
+    shuffle_sequences,
+)
 from emberfit.llm.periodic_runs import collapse_periodic_runs, summarize_runs
 from emberfit.llm.quality import score_quality, train_quality_model
 from emberfit.llm.run_search import RunSettings
@@ -174,6 +180,19 @@ def pack_sequences(
     return assemble_sequences(shuffle_sequences(placed, seed), capacity)
 
 
+def pack_model_inputs(
+    spark: SparkSession,
+    input_dir: str,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_path: str | None = None,
+    seed: int = 0,
+    pad_id: int = END_OF_PACKED_DOCUMENT,
+) -> DataFrame:
+    """The training sequences as padded arrays of token ids, positions and attention segments."""
+    sequences = pack_sequences(spark, input_dir, capacity, tokenizer_path, seed)
+    return pad_sequences(sequences, capacity, pad_id)
+
+
 def assign_clusters(
     spark: SparkSession, input_dir: str, settings: ClusterSettings = ClusterSettings()
 ) -> DataFrame:

@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberfit.functions.sql import quoted
-from emberfit.llm.batches import byte_strings, map_batches, offsets_of, ranges, slices
+from emberfit.llm.batches import (
+    byte_strings,
+    list_offsets,
+    lists,
+    map_batches,
+    offsets_of,
+    ranges,
+    slices,
+    text_bytes,
+)
 from emberfit.llm.corpus import with_rank
 from emberfit.llm.packing_plan import Pattern, plan_sequences
 from emberfit.llm.vocabulary import Vocabulary, library_encoder, read_tokenizer
@@ -152,6 +161,44 @@ def assemble_sequences(placed: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pad_sequences(sequences: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """Per row of ``assemble_sequences``: its ``sequence_id`` and three arrays of ``capacity``.
+
+    ``input_ids`` are its ids, followed by ``pad_id``. ``position_ids`` count from 0 in each piece.
+    ``segment_ids`` number the pieces from 1: a token should attend only within its segment. Both
+    are 0 on the padding, which thus differs from the text even where ``pad_id`` is the end id.
+
+    Null ids or pieces count as none. A sequence that exceeds the capacity, or whose pieces do not
+    add up to its ids, fails the job. Every row, repeated or not, gives one row, without a shuffle.
+    Other columns are ignored, and an empty table stays empty.
+    """
+    _require_capacity(capacity)
+    names = ["sequence_id", "input_ids", "position_ids", "segment_ids"]
+
+    def pad(batches):
+        for batch in slices(batches):
+            data, offsets = text_bytes(batch["ids"])
+            lengths, first_pieces = batch["lengths"].flatten(), list_offsets(batch["lengths"])
+            lengths, counts = np.asarray(lengths, np.int64), np.diff(first_pieces)
+            tokens = np.diff(offsets_of(lengths)[first_pieces])
+            if (4 * tokens != np.diff(offsets)).any() or tokens.max() > capacity:
+                raise ValueError(f"a sequence does not fit its pieces or {capacity} tokens")
+            arrays = np.zeros((3, len(batch), capacity), np.int32)
+            arrays[0] = pad_id
+            arrays[:, np.arange(capacity) < tokens[:, None]] = (
+                data.view("<u4"),
+                ranges(0 * lengths, lengths),
+                ranges(np.ones_like(counts), counts).repeat(lengths),
+            )
+            bounds = np.arange(len(batch) + 1) * capacity
+            columns = (lists(array.ravel(), bounds) for array in arrays)
+            yield pa.record_batch([batch["sequence_id"], *columns], names)
+
+    rows = sequences.selectExpr("bigint(sequence_id) sequence_id", "ids", "pieces.length lengths")
+    schema = ", ".join(["sequence_id bigint", *(f"{name} array<int>" for name in names[1:])])
+    return map_batches(rows, pad, schema)
+
+
 def _require_capacity(capacity: int) -> None:
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"a sequence holds between 1 and {MAX_CAPACITY} tokens")
