@@ -64,6 +64,7 @@ def cluster_embeddings(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     settings: ClusterSettings = ClusterSettings(),
+    start: DataFrame | None = None,
 ) -> Clustering:
     """Run Lloyd's rounds, and assign every vector to the nearest of the final centroids.
 
@@ -71,13 +72,17 @@ def cluster_embeddings(
     are fewer if the vectors are. A round moves each to the mean of its vectors, rounded down, and
     leaves one without vectors where it is. Of equally near centroids the first wins.
 
+    Given the stored ``clusters`` of an earlier run as ``start``, the rounds go on from those, and
+    clusters keep their numbers. On the same vectors, the two runs together equal one long run.
+    A table that does not fit the settings is refused, as by ``assign_to_clusters``.
+
     Rows without an id, and vectors that are null, have another length or hold a null or non-finite
     component, are left out. A zero vector is like any other, and a repeated row counts each time.
     Quantised components stop at 2 ** 62 either way, and a distance or inertia that exceeds 64 bits
     is reported as null. Other columns are ignored, and an empty table gives no members or clusters.
     """
     packed = materialize(_packed(embeddings, vec_id, vector, settings), "bit-planes")
-    centroids = _first_centroids(packed, settings)
+    centroids = _first_centroids(packed, settings) if start is None else _restored(start, settings)
     for _ in range(settings.rounds):
         centroids, before = _moved(packed, centroids), centroids
         if np.array_equal(centroids, before):
@@ -99,6 +104,10 @@ def assign_to_clusters(
     their sizes are refused, as is a table without any. Odd rows and ties are treated as in
     ``cluster_embeddings``.
     """
+    return _assigned(_packed(embeddings, vec_id, vector, settings), _restored(clusters, settings))
+
+
+def _restored(clusters: DataFrame, settings: ClusterSettings) -> np.ndarray:
     first = clusters.select("cluster", "centroid").orderBy("cluster").limit(settings.clusters + 1)
     stored = first.toArrow().to_pydict()
     numbers, centroids = stored["cluster"], stored["centroid"]
@@ -106,7 +115,7 @@ def assign_to_clusters(
         raise ValueError(f"expected 1 to {settings.clusters} clusters, numbered from 0")
     if any(len(centroid or ()) != settings.dimensions for centroid in centroids):
         raise ValueError(f"every centroid must have {settings.dimensions} components")
-    return _assigned(_packed(embeddings, vec_id, vector, settings), np.array(centroids, np.int64))
+    return np.array(centroids, np.int64)
 
 
 def _packed(df: DataFrame, vec_id: str, vector: str, settings: ClusterSettings) -> DataFrame:

@@ -117,6 +117,17 @@ def test_the_job_equals_its_sql(spark, small_dir):
     assert_same_rows(jobs.assign_clusters(spark, small_dir), query(small_dir, INTEGER_CLUSTERS))
 
 
+def test_rounds_go_on_from_stored_clusters_as_in_one_long_run(spark):
+    vectors = np.random.default_rng(3).normal(size=(200, 4))
+    rows, settings = embeddings(spark, vectors.tolist()), ClusterSettings(5, 1, 4)
+    first = cluster_embeddings(rows, settings=settings)
+    second = cluster_embeddings(rows.repartition(3), settings=settings, start=first.clusters)
+    assert_plain(second, list(enumerate(vectors)), ClusterSettings(5, 2, 4))
+    assert second.clusters.first().inertia < first.clusters.first().inertia
+    idle = cluster_embeddings(rows.limit(0), settings=settings, start=first.clusters)
+    assert as_tuples(idle.clusters) == [(*row[:2], 0, 0, 0) for row in as_tuples(first.clusters)]
+
+
 def test_new_vectors_join_the_nearest_of_the_stored_clusters(spark, tmp_path):
     old, new = np.random.default_rng(2).normal(size=(2, 40, 64))
     result = cluster_embeddings(embeddings(spark, old.tolist()), settings=ClusterSettings(rounds=1))
