@@ -301,3 +301,8 @@ def test_impossible_settings_are_refused():
     for change in ({"feature_share": 0}, {"rounds": 0}, {"max_leaves": 1}):
         with pytest.raises(ValueError):
             BoostingSettings(**change)
+
+
+def test_the_tasks_of_a_pass_leave_no_core_idle_in_their_last_wave():
+    sizes = [100, 20_000, 24_000_000, 24_000_001, 51_000_000]
+    assert [boosting._task_count(rows, 12) for rows in sizes] == [1, 5, 12, 24, 36]
