@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from pathlib import Path
@@ -19,7 +20,7 @@ from emberfit.models import (
 )
 from emberfit.models.boosting import train_by_group, train_gbt
 from emberfit.models.tree_tables import TreeScorer, predict_by_group
-from emberfit.models.trees import BoostingSettings
+from emberfit.models.trees import SPLIT, BoostingSettings
 from emberfit.sources.workspace import shared_folder
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, scanned
@@ -306,3 +307,29 @@ def test_impossible_settings_are_refused():
 def test_the_tasks_of_a_pass_leave_no_core_idle_in_their_last_wave():
     sizes = [100, 20_000, 24_000_000, 24_000_001, 51_000_000]
     assert [boosting._task_count(rows, 12) for rows in sizes] == [1, 5, 12, 24, 36]
+
+
+def test_a_task_needs_about_the_same_memory_for_many_models_as_for_one():
+    class OneTask:
+        record, tasks = boosting_passes.row_record(20), 1
+
+        def add_up(self, summand, shared, *_):
+            block = np.zeros(10 * len(shared), self.record)
+            block["model_no"] = np.arange(len(block)) // 10
+            tracemalloc.start()
+            self.sums = dict(summand(iter([block]), shared))
+            _, self.peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            return dict.fromkeys(self.sums, np.zeros(len(SPLIT)))
+
+    def peak(count: int) -> int:
+        task, settings = OneTask(), replace(SETTINGS, bins=255)
+        models = {no: boosting_passes.Model(no, 0, 100, settings) for no in range(count)}
+        for model in models.values():
+            model.start_trees()
+        boosting_passes._advance(task, models, 100 * count)
+        assert len(task.sums) == 10 * count
+        return task.peak
+
+    peak(1)
+    assert peak(12) < 2 * peak(1)
