@@ -21,6 +21,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 PACKED_POINTS = "_points"
 MAX_PACKED_POINTS = 256
 
+# So many words of 64 bits mark the matched ones among a run of neighbouring rows in a file.
+MASK_WORDS = 16
+
 
 def dedup_first(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), copies: str | None = None
@@ -211,6 +214,26 @@ def rows_matching(
     return join_summary(rows, distinct_values(wanted, name), [name], row_id, "left_semi")
 
 
+def unmatched_rows(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], file: str, position: str
+) -> DataFrame:
+    """An anti-join for wide stored rows, each known by its ``file`` and its ``position`` there.
+
+    Only keys and positions are shuffled. The matches come back as a bit per stored row, which is
+    little enough to broadcast for some 200 million rows.
+    """
+    file, position = quoted(file), quoted(position)
+    placed = rows.selectExpr("*", f"{file} AS _source", f"{position} DIV {64 * MASK_WORDS} AS _run")
+    word, bit = f"int({position} DIV 64 % {MASK_WORDS})", f"shiftleft(1L, int({position} % 64))"
+    run, words = ["_source", "_run"], [f"_word_{no}" for no in range(MASK_WORDS)]
+    marks = (f"bit_or(if({word} = {no}, {bit}, 0L)) AS {name}" for no, name in enumerate(words))
+    # The join scatters a run's rows, so masks made before the shuffle would be larger than those.
+    matched = placed.join(others, list(keys), "left_semi").repartition(*run)
+    masked = join_summary(placed, matched.groupBy(*run).agg(*map(F.expr, marks)), run)
+    kept = masked.where(f"coalesce(array({listed(words)})[{word}] & {bit}, 0) = 0")
+    return kept.drop(*run, *words)
+
+
 def with_group_stats(
     df: DataFrame,
     keys: Sequence[str],

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from emberfit.functions.sql import listed
 from emberfit.operators.columns import union_all
-from emberfit.operators.joins import rows_matching
+from emberfit.operators.joins import rows_matching, unmatched_rows
 from emberfit.sources import files
 from emberfit.sources.buckets import FOLDER_COLUMN, HASH_COLUMN, Buckets, Probe
 
@@ -36,7 +36,12 @@ GROWTH_BEFORE_MERGE = 2.5
 # A fresh write has a file per task. From this share of a bucket on, it is put into buckets at once.
 UNSORTED_SHARE = 1 / 16
 
+# A version so large and wide is not shuffled to meet its changes; its rows are dropped by position.
+MIN_MASKED_BYTES = 64 << 20
+MIN_MASKED_COLUMNS = 16
+
 _WHOLE = (Probe(),)
+_POSITION = "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row"
 _VERSION_NUMBER = r"bigint(regexp_extract(_metadata.file_path, r'.*/(\d{12})-[^/]+/')) AS _version"
 
 
@@ -198,12 +203,20 @@ class VersionedTable:
             raise ValueError(f"{self.path} has upserted rows, so reading it needs its keys")
         # The oldest version is the large one. It is only filtered, never ranked.
         changes = self._scan(later, probes, _VERSION_NUMBER)
-        unchanged = self._scan(oldest, probes).join(changes, self.keys, "left_anti")
+        unchanged = self._unchanged(*oldest, probes, changes)
         if len(later) > 1 and changes.inputFiles():
             rank = f"row_number() OVER (PARTITION BY {listed(self.keys)} ORDER BY _version DESC)"
             changes = changes.selectExpr("*", f"{rank} AS _rank").where("_rank = 1")
         return changes.drop("_version", "_rank").unionByName(unchanged)
 
+    def _unchanged(self, old: Version, probes: Sequence[Probe], changes: DataFrame) -> DataFrame:
+        rows = self._scan([old], probes)
+        is_wide_scan = probes is _WHOLE and len(rows.columns) >= MIN_MASKED_COLUMNS
+        if not is_wide_scan or self._bytes_in(old.path) < MIN_MASKED_BYTES:
+            return rows.join(changes, self.keys, "left_anti")
+        rows = self._scan([old], probes, *_POSITION)
+        return unmatched_rows(rows, changes, self.keys, "_file", "_row").drop("_file", "_row")
+
     def _scan(
         self, versions: Sequence[Version], probes: Sequence[Probe] = _WHOLE, *extras: str
     ) -> DataFrame:
