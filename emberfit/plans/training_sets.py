@@ -21,13 +21,19 @@ from emberfit.plans.pair_features import (
 from emberfit.sources.schemas import TARGET, TRAIN_PAIRS
 from emberfit.sources.tables import read_table
 from emberfit.sources.versioned import VersionedTable
-from emberfit.sources.workspace import output_folder
+from emberfit.sources.workspace import default_setting, output_folder
 
 HAS_TARGET = is_finite(TARGET)
 IS_TRAINABLE = f"type IS NOT NULL AND {HAS_TARGET}"
 
 HELD_OUT_SHARE = 0.25
 
+# A task writes up to so many types side by side, where Spark would first sort all its rows by type.
+# Each open file holds one row group in memory.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+MAX_OPEN_FILES = 16
+ROW_GROUP_BYTES = 8 << 20
+
 
 def type_training_matrix(
     spark: SparkSession, input_dir: str, coupling_type: str = "1JHC"
@@ -99,8 +105,12 @@ def write_training_set(records: DataFrame, path: str) -> None:
 
     Folders are named by a hash of the type, since a type may be any text, even an empty one.
     """
-    keyed = records.withColumn("type_hash", F.expr("xxhash64(type)"))
-    VersionedTable(records.sparkSession, path).replace(keyed, partition_by=["type_hash"])
+    spark, keyed = records.sparkSession, records.withColumn("type_hash", F.expr("xxhash64(type)"))
+    with (
+        default_setting(spark, OPEN_FILES_SETTING, MAX_OPEN_FILES),
+        default_setting(spark, "parquet.block.size", ROW_GROUP_BYTES),
+    ):
+        VersionedTable(spark, path).replace(keyed, partition_by=["type_hash"])
 
 
 def read_training_set(
