@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from emberfit.models import sharding, training
+from emberfit.models import blocks, sharding, training
 from emberfit.models.layers import Architecture
 from emberfit.models.network import Network, load_model, model_table, restore_weights, save_model
 from emberfit.models.scoring import score_network
@@ -319,3 +319,20 @@ def test_equal_pixels_give_the_same_bits_wherever_they_stand(spark, configure, a
     )
     scored = score_network(copies, Network.random(architecture, PIXEL_RESCALER), "pixels")
     assert len({tuple(row.logits) for row in scored.select("logits").collect()}) == 1
+
+
+def test_averaging_in_slices_bounds_each_sum_and_changes_no_weight(spark, monkeypatch):
+    settings, sizes, add_up = MiniBatchSettings(1, 0.01), [], blocks.RowBlocks.add_up
+
+    def watched(*arguments):
+        sums = add_up(*arguments)
+        sizes.extend(map(len, sums.values()))
+        return sums
+
+    with shards_of(examples(spark)) as shards:
+        whole, _ = training.train_mini_batch(shards, NETWORK, settings)
+        monkeypatch.setattr(training, "STATE_SLICE_VALUES", 32)
+        monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+        monkeypatch.setattr(blocks.RowBlocks, "add_up", watched)
+        sliced, _ = training.train_mini_batch(shards, NETWORK, settings)
+    assert max(sizes) == 32 and sliced.weights.tolist() == whole.weights.tolist()
