@@ -336,3 +336,18 @@ def test_averaging_in_slices_bounds_each_sum_and_changes_no_weight(spark, monkey
         monkeypatch.setattr(blocks.RowBlocks, "add_up", watched)
         sliced, _ = training.train_mini_batch(shards, NETWORK, settings)
     assert max(sizes) == 32 and sliced.weights.tolist() == whole.weights.tolist()
+
+
+def test_a_step_collects_one_gradient_however_many_tasks_there_are(spark, monkeypatch):
+    network, collected = Network.random(DIGIT_MLP, PIXEL_RESCALER), []
+    rows = spark.range(60, numPartitions=6).selectExpr("array_repeat(id, 784) x", "id % 10 y")
+    to_arrow = type(rows).toArrow
+
+    def watched(df):
+        collected.append(to_arrow(df))
+        return collected[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", watched)
+    with Shards(rows, "x", "y", 784) as shards:
+        assert shards.tasks == 6 and training.measure(shards, network).gradient.any()
+    assert 1 <= sum(table.nbytes for table in collected) / network.weights.nbytes < 1.1
