@@ -340,7 +340,7 @@ def test_a_further_count_reads_only_the_features_with_crowded_cells(spark, tmp_p
     ids.selectExpr("0 AS group_no", "1D AS a", "double(id) AS b").write.parquet(path)
     rows = spark.read.parquet(path).selectExpr("group_no", "array(a, b, -b) AS features")
     span = np.array([[10.0], [19.0], [0]])
-    counted = binning._count_cells(rows, [{1: span, 2: span}])
+    counted = binning._count_cells(rows, 3, [{1: span, 2: span}])
     ((key, cells),) = binning._unpacked(counted.toArrow().to_batches())
     assert key == (0, 1) and cells[binning.LOW].tolist() == list(range(10, 20))
     assert "struct<group_no:int,b:double>" in executed_plan(counted)
