@@ -41,6 +41,9 @@ LOCATED_PAIR_SCHEMA = f"""{TEST_PAIRS.ddl},
     atom_0 string, x_0 float, y_0 float, z_0 float, atom_1 string, x_1 float, y_1 float, z_1 float,
     x_diff double, y_diff double, z_diff double"""
 
+# Roughly what a pair takes on disk with its features and prediction. It only guides the layout.
+PREDICTED_PAIR_BYTES = 200
+
 
 def stream_pair_files(
     spark: SparkSession,
@@ -173,10 +176,11 @@ def stream_predict_couplings(
     table = stored("predictions", ["id"], f"{TEST_PAIRS.ddl}, {FEATURE_SCHEMA}, predictions double")
 
     def predict(pairs: DataFrame, batch_no: int) -> None:
+        expected_bytes = pairs.count() * PREDICTED_PAIR_BYTES
         if table.exists(before=batch_no):
             pairs = pairs_to_revise(table.matching(pairs, before=batch_no), pairs)
         features = derive_features(pairs, atoms.matching(pairs))
-        table.upsert(scorer.predict(features, "type", "predictions"), batch_no)
+        table.upsert(scorer.predict(features, "type", "predictions"), batch_no, expected_bytes)
 
     for_each_batch(stream_table(spark, input_dir, TEST_PAIRS, files_per_batch), folder, predict)
     return pack_features(table.read(), "id", "type", trailing=["predictions"])

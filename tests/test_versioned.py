@@ -205,3 +205,19 @@ def test_a_wide_table_is_read_past_its_changes_without_being_shuffled(
     assert merged.columns == stored.columns
     assert as_tuples(merged) == as_tuples(stored.join(changed, "key", "left_anti").union(changed))
     assert not re.search(r"Exchange hashpartitioning|\bSort\b", executed_plan(merged))
+
+
+@pytest.mark.parametrize("expected_bytes, writes", [(150_000, 1), (30_000, 2), (0, 2)])
+def test_an_upsert_of_known_size_is_written_only_once(spark, tmp_path, expected_bytes, writes):
+    def opened() -> VersionedTable:
+        return VersionedTable(spark, str(tmp_path), ["key"], wide.schema, Buckets("key", 40_000))
+
+    wide = spark.range(2000, numPartitions=2).selectExpr("id AS key", "sha2(string(id), 256) text")
+    opened().upsert(wide, 3, expected_bytes)
+    opened().upsert(wide, 3, expected_bytes)
+    (version,) = opened().versions()
+    assert version.buckets > 4 and len(list(tmp_path.iterdir())) == writes
+    changed = wide.where("key < 5").selectExpr("key", "'new' AS text")
+    opened().upsert(changed, expected_bytes=expected_bytes)
+    assert_same_rows(opened().read(), wide.where("key >= 5").union(changed))
+    assert_same_rows(opened().matching(changed), changed)
