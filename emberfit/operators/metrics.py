@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberfit.functions.scores import argmax_class, cross_entropy, in_top_k, label_rank
 from emberfit.functions.sql import double_literal, is_finite, quoted
+from emberfit.models.arrays import from_packed
 from emberfit.operators.running import with_running_totals
 from emberfit.sources.workspace import materialize
 
@@ -104,16 +105,21 @@ def staged_absolute_errors(
 
     The rows of a group share a model. If it ends early, its last prediction stands, and if there is
     none, the error is null. Errors are added up batch by batch, so no row is copied per round.
+    An array may also be packed, as the bytes of its doubles.
     """
     keys = list(by)
     rows = df.select(*map(quoted, [*keys, label, stages]))
 
+    def numbers(column: pa.Array) -> np.ndarray:
+        is_list = pa.types.is_nested(column.type)
+        return column.flatten().to_numpy() if is_list else from_packed(column, np.float64)
+
     def add_up(batches):
         for batch in batches:
             places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
             for members in places.group_by(keys).aggregate([("_place", "list")])["_place_list"]:
                 own = batch.take(members.values)
-                predicted = own[stages].flatten().to_numpy().reshape(len(own), -1)
+                predicted = numbers(own[stages]).reshape(len(own), -1)
                 misses = abs(predicted - own[label].to_numpy()[:, None])
                 sums = misses.sum(axis=0).tolist() or [None]
                 per_round = [sums[min(no, len(sums) - 1)] for no in range(1, rounds + 1)]

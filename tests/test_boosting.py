@@ -21,6 +21,7 @@ from emberfit.models import (
 from emberfit.models.boosting import train_by_group, train_gbt
 from emberfit.models.tree_tables import TreeScorer, predict_by_group
 from emberfit.models.trees import SPLIT, BoostingSettings
+from emberfit.operators.metrics import staged_absolute_errors
 from emberfit.sources.workspace import shared_folder
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, scanned
@@ -344,3 +345,16 @@ def test_a_further_count_reads_only_the_features_with_crowded_cells(spark, tmp_p
     ((key, cells),) = binning._unpacked(counted.toArrow().to_batches())
     assert key == (0, 1) and cells[binning.LOW].tolist() == list(range(10, 20))
     assert "struct<group_no:int,b:double>" in executed_plan(counted)
+
+
+def test_packed_stages_give_the_errors_of_plain_ones(table, models, in_small_parts):
+    def errors(packed: bool):
+        staged = TreeScorer(models).predict(table.where("id > 2"), "kind", "s", True, packed)
+        assert dict(staged.dtypes)["s"] == ("binary" if packed else "array<double>")
+        return staged_absolute_errors(staged, "y", "s", SETTINGS.rounds, ["kind"]).toArrow()
+
+    plain = errors(packed=False)
+    assert plain["mae"].null_count == SETTINGS.rounds
+    assert_same_rows(errors(packed=True), plain)
+    in_small_parts()
+    assert_same_rows(errors(packed=True), plain)
