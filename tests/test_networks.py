@@ -14,6 +14,7 @@ from emberfit.models.training import MiniBatchSettings, TrainingState
 from emberfit.operators.scaling import Scaler
 from emberfit.plans.networks import DIGIT_CNN, DIGIT_MLP, PIXEL_RESCALER
 from tests import brute_force
+from tests.memory import peak_bytes
 
 NETWORK = Network.random(Architecture.dense(3, 8, 6, 2), Scaler.dividing_by(1, 3))
 INPUTS = np.random.default_rng(0).normal(size=(1200, 3))
@@ -351,3 +352,12 @@ def test_a_step_collects_one_gradient_however_many_tasks_there_are(spark, monkey
     with Shards(rows, "x", "y", 784) as shards:
         assert shards.tasks == 6 and training.measure(shards, network).gradient.any()
     assert 1 <= sum(table.nbytes for table in collected) / network.weights.nbytes < 1.1
+
+
+def test_adam_updates_every_weight_of_a_large_network_without_copying_it():
+    before = np.random.default_rng(0).random((4, DIGIT_MLP.weight_count))
+    vectors, gradient = before[:3].copy(), before[3].copy()
+    assert peak_bytes(lambda: training._adam_step(vectors, gradient, 1, 0.01)) < gradient.nbytes / 2
+    first, second = 0.9 * before[1] + 0.1 * before[3], 0.999 * before[2] + 0.001 * before[3] ** 2
+    weights = before[0] - 0.01 * 0.001**0.5 / 0.1 * first / (np.sqrt(second) + 1e-8)
+    np.testing.assert_allclose(vectors, [weights, first, second], rtol=1e-12, atol=1e-14)
